@@ -110,6 +110,11 @@ class Config:
         """The metric column behind each name under which a winner is saved."""
         return {name: SCORERS[scorer] for name, scorer in self.scoring.items()}
 
+    @property
+    def tuning_metric(self) -> str:
+        """The metric column by which grid points are compared."""
+        return SCORERS[self.reg_param_scoring]
+
     def grid(self, kind: str) -> list[dict[str, Any]]:
         """Every combination of the values searched for a model kind, in tie-breaking order."""
         values = self.grids.get(kind, DEFAULT_GRIDS[kind])

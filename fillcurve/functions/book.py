@@ -1,4 +1,4 @@
-"""Liquidity measures of a single snapshot or bar. A zero divisor gives null."""
+"""Liquidity measures of a single snapshot, bar or sale. A zero divisor gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,16 @@ def liquidity_proxy() -> Column:
     return F.try_divide("avg_bid_ask_spread", "vwap")
 
 
+def selling_cost(proceeds: Column) -> Column:
+    """The mean price of a sale's ``filled_size``; null if nothing filled."""
+    return F.try_divide(proceeds, "filled_size")
+
+
+def slippage() -> Column:
+    """The share of ``order_size`` that stays unsold; 0 for an order of nothing."""
+    return F.expr("if(order_size > 0, (order_size - filled_size) / order_size, 0)")
+
+
 def discount_bp() -> Column:
     """How far a sale's mean price lies below the best bid, in basis points."""
     return 10_000 * (1 - F.try_divide(PRICE_LABEL, "l1_bidprice"))

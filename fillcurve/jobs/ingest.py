@@ -12,6 +12,7 @@ from fillcurve.functions.times import day_first_time, hour_start, year_first_tim
 from fillcurve.operators.cleaning import rejection_reason, valid_bars, valid_snapshots
 from fillcurve.operators.enrichment import enrich_book
 from fillcurve.schema import BAR_VALUES
+from fillcurve.session import cached
 from fillcurve.sources import deliveries
 from fillcurve.sources.feeds import read_hourly_bars, read_minute_book
 from fillcurve.sources.files import write_table
@@ -48,13 +49,10 @@ def load_hourly_bars(spark: SparkSession, source: str, target: str, config: Conf
 
 
 def _load(feed: DataFrame, time: Column, keep_valid: Callable[[DataFrame], DataFrame], target: str) -> Loaded:
-    feed.persist()
-    try:
+    with cached(feed):
         valid, kept = _store(keep_valid(feed), f"{target}/valid")
         flawed = feed.withColumn("status", rejection_reason(feed, time)).where("status IS NOT NULL")
         rejected, set_aside = _store(flawed, f"{target}/rejected")
-    finally:
-        feed.unpersist()
     log.info("%s: read %d rows, kept %d", target, kept + set_aside, kept)
     return Loaded(valid, rejected, kept + set_aside, kept)
 

@@ -49,7 +49,7 @@ class FeatureStore:
         self.features = daily_table(spark, f"{path}/features", "trade_date")
         self._slots = daily_table(spark, f"{path}/slots", minute_time("slot"))
         self._bars = daily_table(spark, f"{path}/bars", "hour_start")
-        self._starts = StoredTable(spark, f"{path}/starts", F.lit(0))
+        self._starts = StoredTable(spark, f"{path}/starts")
 
     def read(self) -> DataFrame:
         """The features of every usable interval, over all loads so far."""
@@ -58,9 +58,9 @@ class FeatureStore:
     def apply(self, load_id: str, book: DataFrame, bars: DataFrame) -> Revision:
         """Take in one load of both raw feeds, and recompute the symbol-days that it can affect."""
         slots, bars = materialize(feature_slots(book, self.config)), current_bars(bars)
-        self._slots.accumulate(load_id, slots, ["symbol", "slot"], self._slots.partitions_of(slots))
+        self._slots.accumulate(load_id, slots, ["symbol", "slot"])
         self._bars.upsert(load_id, bars, HOUR_KEY, BAR_PRECEDENCE)
-        self._starts.merge(load_id, first_anchors(slots, self.config), _earliest_starts, partitions=["0"])
+        self._starts.merge(load_id, first_anchors(slots, self.config), _earliest_starts)
 
         scope = materialize(self._affected_days(slots, bars))
         revision = Revision(scope, self.features.partitions_of(scope))

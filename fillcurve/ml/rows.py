@@ -1,0 +1,196 @@
+"""Training rows, packed into NumPy blocks that the learners pass over many times.
+
+``SparkRows`` spreads the blocks over the cluster and brings back only sums and fitted subtrees. ``TaskRows`` offers
+the same passes over a group that Spark has already brought into one task, after checking that it is small.
+"""
+
+import copy
+import functools
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fillcurve.schema import FEATURES
+from fillcurve.session import materialize
+
+BLOCK_ROWS = 50_000
+PARTITION_ROWS = (4_000, 500_000)
+MAX_COLLECTED_PARTIALS = 8
+MERGE_FAN_IN = 64
+
+_PAYLOAD = "payload binary"
+
+
+class Block(NamedTuple):
+    """Some training rows: their ids, labels and feature matrix, and any per-row state that a booster keeps."""
+
+    row_id: np.ndarray
+    label: np.ndarray
+    x: np.ndarray
+    state: np.ndarray | None = None
+
+
+Step = Callable[[Block], Block]
+Emit = Callable[[Block], Iterable[tuple[int, Any]]]
+Finish = Callable[[int, list], Any]
+
+
+def feature_array() -> Column:
+    """The model inputs in their standard order, as the array column ``x``."""
+    return F.expr(f"array({', '.join(FEATURES)}) AS x")
+
+
+def feature_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The Arrow form of ``feature_array`` as a matrix with one row per table row."""
+    x = x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x
+    return x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), len(FEATURES))
+
+
+def matrix_rows(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow array column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def to_block(rows: pa.Table) -> Block:
+    """Arrow rows with the columns row_id, label and x as a block."""
+    return Block(rows["row_id"].to_numpy(), rows["label"].to_numpy(), feature_matrix(rows["x"]))
+
+
+def _pack(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            yield _pack(tuple(to_block(pa.Table.from_batches(waiting))))
+            waiting = []
+    if waiting:
+        yield _pack(tuple(to_block(pa.Table.from_batches(waiting))))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], steps: Iterable[Step]) -> Iterator[Block]:
+    for arrays in _unpack(batches):
+        yield functools.reduce(lambda block, step: step(block), steps, Block(*arrays))
+
+
+def _merged(values: Iterator[Any], merge: Callable) -> Iterator[pa.RecordBatch]:
+    if (first := next(values, None)) is not None:
+        yield _pack(functools.reduce(merge, values, first))
+
+
+class SparkRows:
+    """The rows of a DataFrame with row_id, the features and ``label``, as a checkpointed and cached table of blocks."""
+
+    def __init__(self, df: DataFrame, label: str) -> None:
+        self.count = df.count()
+        self._cores = df.sparkSession.sparkContext.defaultParallelism
+        fewest, most = PARTITION_ROWS
+        self._partitions = max(math.ceil(self.count / most), min(self._cores, math.ceil(self.count / fewest)), 2)
+        rows = df.select("row_id", F.col(label).alias("label"), feature_array())
+        ordered = rows.repartition(self._partitions, "row_id").sortWithinPartitions("row_id")
+        self._table = materialize(ordered.mapInArrow(_pack_blocks, _PAYLOAD)).persist()
+        self._steps: tuple[Step, ...] = ()
+
+    def __enter__(self) -> "SparkRows":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._table.unpersist()
+
+    def total(self, summarise: Callable[[Block], Any], merge: Callable = np.add) -> Any:
+        """One summary of all blocks. Tasks merge their own, and further stages merge those of the tasks."""
+        steps = self._steps
+        partials = self._table.mapInArrow(lambda rows: _merged(map(summarise, _blocks(rows, steps)), merge), _PAYLOAD)
+        count = self._partitions
+        while count > MAX_COLLECTED_PARTIALS:
+            count = math.ceil(count / MERGE_FAN_IN)
+            partials = partials.repartition(count).mapInArrow(lambda rows: _merged(_unpack(rows), merge), _PAYLOAD)
+        return functools.reduce(merge, (pickle.loads(row.payload) for row in partials.collect()))
+
+    def update(self, step: Step, store_every: int) -> None:
+        """Change every block. Passes replay the latest steps, until ``store_every`` of them are checkpointed."""
+        self._steps += (step,)
+        if len(self._steps) >= store_every:
+            outdated, self._table, self._steps = self._table, self._stored(self._steps), ()
+            outdated.unpersist()
+
+    @contextmanager
+    def derived(self, step: Step) -> Iterator["SparkRows"]:
+        """A changed copy of the rows, cached while the context lasts."""
+        rows = copy.copy(self)
+        rows._table, rows._steps = self._stored((*self._steps, step)), ()
+        with rows:
+            yield rows
+
+    def regroup(self, emit: Emit, finish: Finish, rows_emitted: int) -> dict[int, Any]:
+        """Shuffle the keyed parts that the blocks emit, and return what ``finish`` makes of each key's parts."""
+        steps = self._steps
+
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, steps):
+                for key, part in emit(block):
+                    yield _pack(part).append_column("key", pa.array([key])).append_column("block", block.row_id[:1])
+
+        def result(group: pa.Table) -> pa.Table:
+            key = group["key"][0].as_py()
+            finished = finish(key, list(_unpack([group.sort_by("block")])))
+            return pa.table(_pack((key, finished)))
+
+        tasks = max(2 * self._cores, math.ceil(rows_emitted / PARTITION_ROWS[1]))
+        shuffled = self._table.mapInArrow(parts, f"{_PAYLOAD}, key bigint, block bigint").repartition(tasks, "key")
+        return dict(_unpack([shuffled.groupBy("key").applyInArrow(result, _PAYLOAD).toArrow()]))
+
+    def _stored(self, steps: tuple[Step, ...]) -> DataFrame:
+        changed = self._table.mapInArrow(lambda rows: (_pack(tuple(block)) for block in _blocks(rows, steps)), _PAYLOAD)
+        return materialize(changed).persist()
+
+
+class TaskRows:
+    """One block, with the passes of ``SparkRows``."""
+
+    def __init__(self, block: Block) -> None:
+        self.count = len(block.label)
+        self._block = block
+
+    def total(self, summarise: Callable[[Block], Any], merge: Callable = np.add) -> Any:
+        return summarise(self._block)
+
+    def update(self, step: Step, store_every: int) -> None:
+        self._block = step(self._block)
+
+    @contextmanager
+    def derived(self, step: Step) -> Iterator["TaskRows"]:
+        yield TaskRows(step(self._block))
+
+    def regroup(self, emit: Emit, finish: Finish, rows_emitted: int) -> dict[int, Any]:
+        return {key: finish(key, [part]) for key, part in emit(self._block)}
+
+
+Rows = SparkRows | TaskRows
+
+
+class Trial(NamedTuple):
+    """One model to fit: its settings, and the fold (row_id modulo ``folds``) that it must not see, if any."""
+
+    settings: dict[str, Any]
+    fold: int | None = None
+    folds: int = 1
+
+    def sees(self, block: Block) -> np.ndarray:
+        """Which rows of the block this model is fitted on."""
+        return np.ones(len(block.row_id), bool) if self.fold is None else block.row_id % self.folds != self.fold

@@ -148,11 +148,23 @@ def attach_features(books: DataFrame, intervals: DataFrame) -> DataFrame:
     return books.join(intervals, list(INTERVAL_KEY))
 
 
+def features_with_books(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of ``interval_features``, each with the bid book of its interval."""
+    slots = materialize(feature_slots(book, config, labels=True))
+    books = _interval_books(slots, bid_columns(book), config)
+    return attach_features(books, _intervals(slots, book, current_bars(bars), config))
+
+
 def order_features(orders: DataFrame, *extra: str) -> DataFrame:
     """Lay out rows that have an ``order_size`` and the trailing features as key, 38 model inputs and ``extra``."""
     return orders.selectExpr(*INTERVAL_KEY, "order_size", "double(order_size) AS vol", *TRAILING_NAMES, *extra)
 
 
+def scenario_features(intervals: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The unscaled model inputs of every configured order size in every interval."""
+    return order_features(expand_scenarios(intervals, config.order_sizes))
+
+
 def _labelled(priced_intervals: DataFrame, config: Config) -> DataFrame:
     curves = cost_curves(priced_intervals, config.order_sizes)
     return order_features(curves.where(f"{PRICE_LABEL} IS NOT NULL"), *LABELS)
@@ -165,13 +177,10 @@ def extract_features(
 
     With ``labels`` it also holds the mean fill price and unsold share, and omits orders of which nothing fills.
     """
-    slots = materialize(feature_slots(book, config, labels))
-    intervals = _intervals(slots, book, current_bars(bars), config)
     if labels:
-        books = _interval_books(slots, bid_columns(book), config)
-        features = _labelled(materialize(attach_features(books, intervals)), config)
+        features = _labelled(materialize(features_with_books(book, bars, config)), config)
     else:
-        features = order_features(expand_scenarios(materialize(intervals), config.order_sizes))
+        features = scenario_features(materialize(interval_features(book, bars, config)), config)
     return standardize(features, FEATURES) if scale else features
 
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillcurve.config import INTERVAL_MINUTES
+from fillcurve.config import DEFAULT_CONFIG, INTERVAL_MINUTES, Config
 from fillcurve.functions.times import interval_start
 from fillcurve.operators.cleaning import SNAPSHOT_PRECEDENCE
+from fillcurve.operators.features import features_with_books, order_features, scenario_features
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.pricing import bid_columns, level_fill, resample_book, sweep_bids
-from fillcurve.schema import INTERVAL_KEY, LABELS, book_depth
+from fillcurve.operators.scaling import fit_scaler, standardize
+from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, book_depth
+from fillcurve.session import materialize
 
 
 def distinct_orders(orders: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -31,6 +34,18 @@ def price_orders(orders: DataFrame, snapshots: DataFrame, minutes: int = INTERVA
     return priced.select("order_id", *INTERVAL_KEY, "order_size", "status", *results)
 
 
+def features_of_orders(orders: DataFrame, book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Model inputs and labels of every order of positive size whose interval has features.
+
+    They are scaled like the feature table of the same feeds, so that no order affects another.
+    """
+    market = materialize(features_with_books(book, bars, config))
+    scaler = fit_scaler(scenario_features(market, config), FEATURES)
+    placed = distinct_orders(orders.where("order_size > 0"), config.interval_minutes)
+    priced = sweep_bids(join_lookup(placed, market, INTERVAL_KEY, ["order_id"]))
+    return standardize(order_features(priced, "order_id", *LABELS), FEATURES, scaler)
+
+
 def last_quotes(minutes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each (symbol, minute_ts) in ``minutes``, the bids last quoted at or before it on the same date.
 

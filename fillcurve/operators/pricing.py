@@ -1,13 +1,15 @@
 """What a sale fetches: condensing snapshots into an interval's bid book, and sweeping that book."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.config import INTERVAL_MINUTES, ORDER_SIZES
+from fillcurve.functions.book import selling_cost, slippage
 from fillcurve.functions.times import interval_start
-from fillcurve.schema import PRICE_LABEL, SLIPPAGE, SYMBOL_KEY, book_depth, level_columns
+from fillcurve.schema import PRICE_LABEL, SLIPPAGE, SYMBOL_KEY, book_depth, level_columns, quoted
 
 
 def bid_columns(book: DataFrame) -> list[str]:
@@ -47,42 +49,51 @@ def sweep_bids(orders: DataFrame) -> DataFrame:
     """Sell ``order_size`` into the row's bid levels in level order, whatever their prices.
 
     Adds filled_size, selling_cost_label (the mean price of what filled, null if nothing did) and slippage (the
-    unsold share). The walk is one projection per level, which Spark compiles into a single loop.
+    unsold share). An order ends at the first level whose cumulative size covers it, and takes all earlier ones whole.
     """
-    walk = orders.selectExpr("*", "double(order_size) AS _remaining", "0D AS filled_size", "0D AS _proceeds")
-    for level in range(1, book_depth(orders.columns) + 1):
-        walk = walk.withColumn("_fill", level_fill(F.col(f"l{level}_bidsize"), F.col("_remaining"))).withColumns(
-            {
-                "_remaining": F.expr("_remaining - _fill"),
-                "filled_size": F.expr("filled_size + _fill"),
-                "_proceeds": F.expr(f"_proceeds + if(_fill = 0, 0, _fill * l{level}_bidprice)"),
-            }
+    levels = range(1, book_depth(orders.columns) + 1)
+    sizes = itertools.accumulate((f"coalesce(l{level}_bidsize, 0)" for level in levels), "{} + {}".format, initial="0D")
+    values = itertools.accumulate(
+        (f"coalesce(l{level}_bidsize * l{level}_bidprice, 0)" for level in levels), "{} + {}".format, initial="0D"
+    )
+    endings = " ".join(
+        f"WHEN order_size <= _size_{level} "
+        f"THEN _value_{level - 1} + (order_size - _size_{level - 1}) * l{level}_bidprice"
+        for level in levels
+    )
+    covered = " OR ".join(f"order_size <= _size_{level}" for level in (0, *levels))
+    cumulative = orders.selectExpr(
+        "*",
+        *[f"{size} AS _size_{level}" for level, size in enumerate(sizes)],
+        *[f"{value} AS _value_{level}" for level, value in enumerate(values)],
+    )
+    return _with_labels(
+        cumulative.selectExpr(
+            *map(quoted, orders.columns),
+            f"if({covered}, greatest(order_size, 0D), _size_{levels[-1]}) AS filled_size",
+            f"CASE {endings} ELSE _value_{levels[-1]} END AS _proceeds",
         )
-    return _with_labels(walk.drop("_fill"))
+    )
 
 
 def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
     """As ``sweep_bids``, for books of varying depth held as an array of (bid_price, bid_size), best first."""
 
-    def state(remaining: Column, filled: Column, proceeds: Column) -> Column:
-        return F.struct(remaining.alias("_remaining"), filled.alias("filled_size"), proceeds.alias("_proceeds"))
+    def state(remaining: Column, proceeds: Column) -> Column:
+        return F.struct(remaining.alias("remaining"), proceeds.alias("proceeds"))
 
     def take(so_far: Column, level: Column) -> Column:
-        fill = level_fill(level["bid_size"], so_far["_remaining"])
-        return state(
-            so_far["_remaining"] - fill, so_far["filled_size"] + fill, so_far["_proceeds"] + fill * level["bid_price"]
-        )
+        fill = level_fill(level["bid_size"], so_far["remaining"])
+        return state(so_far["remaining"] - fill, so_far["proceeds"] + fill * level["bid_price"])
 
-    walk = F.aggregate(levels, state(F.col("order_size").cast("double"), F.lit(0.0), F.lit(0.0)), take)
-    return _with_labels(orders.withColumn("_walk", walk).select(*orders.columns, "_walk.*"))
+    walked = orders.withColumn("_end", F.aggregate(levels, state(F.expr("double(order_size)"), F.lit(0.0)), take))
+    totals = {"filled_size": F.expr("order_size - _end.remaining"), "_proceeds": F.col("_end.proceeds")}
+    return _with_labels(walked.withColumns(totals).drop("_end"))
 
 
-def _with_labels(walk: DataFrame) -> DataFrame:
-    labels = {
-        PRICE_LABEL: F.try_divide("_proceeds", "filled_size"),
-        SLIPPAGE: F.expr("if(order_size > 0, _remaining / order_size, 0)"),
-    }
-    return walk.withColumns(labels).drop("_remaining", "_proceeds")
+def _with_labels(fills: DataFrame) -> DataFrame:
+    labels = {PRICE_LABEL: selling_cost(F.col("_proceeds")), SLIPPAGE: slippage()}
+    return fills.withColumns(labels).drop("_proceeds")
 
 
 def cost_curves(books: DataFrame, order_sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:

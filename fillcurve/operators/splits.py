@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillcurve.schema import INTERVAL_KEY
+from fillcurve.schema import INTERVAL_KEY, SCENARIO_KEY
+from fillcurve.session import cached
 
 SEED = 42
 HOLDOUT_SHARE = 0.25
@@ -15,6 +16,11 @@ SPLITS = ("row", "interval", "time")
 _DRAWS = 2**30
 
 
+def with_row_id(features: DataFrame) -> DataFrame:
+    """Give freshly extracted features a ``row_id``, a hash of their key, to draw the split and the folds from."""
+    return features.withColumn("row_id", F.xxhash64(*SCENARIO_KEY))
+
+
 def is_holdout(features: DataFrame, by: str = "row", share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
     """True for a random share of rows or of whole intervals, or for the latest share of distinct times.
 
@@ -38,12 +44,9 @@ def in_latest_dates(features: DataFrame, share: float = HOLDOUT_SHARE) -> Column
 
 def _among_latest(df: DataFrame, time: Column, data_type: str, how_many: Callable[[int], int]) -> Column:
     # The calendar bounds the number of distinct times, however many securities and rows there are.
-    times = df.select(time.alias("time")).distinct().persist()
-    try:
+    with cached(df.select(time.alias("time")).distinct()) as times:
         wanted = how_many(times.count())
         if wanted == 0:
             return F.lit(False)
         earliest = times.orderBy(F.desc("time")).limit(wanted).selectExpr("string(min(time))").first()[0]
-    finally:
-        times.unpersist()
     return time >= F.lit(earliest).cast(data_type)

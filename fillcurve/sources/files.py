@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from fillcurve.schema import ddl, quoted, require_columns
 
-# Spark reads a field as null when it equals this text. With one that never occurs, only a field with nothing in
-# it is null, and a quoted empty text stays text.
-_EMPTY_FIELD = "\0"
+# Spark reads a field as null if it has nothing in it or equals the null marker. With a marker that never occurs,
+# a quoted empty text stays text.
+_UNUSED_MARKER = "\0"
 
 
 def format_of(path: str) -> str:
@@ -24,7 +24,7 @@ def conform(df: DataFrame, types: Mapping[str, str], source: str, optional: Coll
 
 
 def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', nullValue=_EMPTY_FIELD, multiLine=multiline)
+    return spark.read.options(header=True, escape='"', multiLine=multiline)
 
 
 def csv_header(spark: SparkSession, path: str, multiline: bool = False) -> list[str]:
@@ -41,8 +41,9 @@ def read_csv(
     Undeclared columns are read as text, and fields that do not fit their type as null. ``multiline`` allows line
     breaks inside quoted fields, at the cost of reading each file in a single task.
     """
-    schema = ddl({name or _EMPTY_FIELD: types.get(name, "string") for name in header})
-    return _csv_reader(spark, multiline).option("enforceSchema", False).schema(schema).csv(path).toDF(*header)
+    # An unnamed column passes the header check, quoted or not, only under Spark's own, empty marker.
+    reader = _csv_reader(spark, multiline).options(enforceSchema=False, nullValue="" if "" in header else _UNUSED_MARKER)
+    return reader.schema(ddl({name: types.get(name, "string") for name in header})).csv(path)
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:

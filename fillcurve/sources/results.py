@@ -39,7 +39,7 @@ def read_features(spark: SparkSession, path: str, labelled: bool = False, config
             features = features.withColumnRenamed("", "time_interval")
     stand_ins = {"row_id": F.monotonically_increasing_id(), "symbol": F.lit(config.symbol), "order_size": F.lit(None)}
     features = features.withColumns({name: value for name, value in stand_ins.items() if name not in features.columns})
-    return conform(features, FEATURE_TYPES, path, optional=[SLIPPAGE] if labelled else LABELS)
+    return conform(features, FEATURE_TYPES, path, optional=[SLIPPAGE] if labelled else LABELS).fillna("", "symbol")
 
 
 def write_metrics(metrics: DataFrame, path: str) -> None:

@@ -21,18 +21,20 @@ from pyspark.sql.types import StructType
 
 from fillcurve.errors import InputError
 from fillcurve.operators.cleaning import latest_per_key
-from fillcurve.session import materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_WHOLE = "all"
+
 
 class StoredTable:
-    """The table at ``path``. ``partition`` gives each row a date or a number that depends on its key alone."""
+    """The table at ``path``. ``day`` gives each row a date that depends on its key alone; without it, all share one."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, day: Column | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.partition = partition.cast("string")
+        self._is_whole = day is None
+        self._partition = F.lit(_WHOLE) if day is None else day.cast("string")
         self._location = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._location(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,6 +42,10 @@ class StoredTable:
         """Whether that load has been merged in full."""
         return len(self._manifests(load_id)) > 0
 
+    def changed_by(self, load_id: str) -> list[str]:
+        """The partitions that a finished load rewrote."""
+        return self._last_manifest(load_id)["changed"]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of the last finished load."""
         manifest = self._last_manifest()
@@ -54,14 +60,13 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+        return [_WHOLE] if self._is_whole else rows.agg(F.collect_set(self._partition)).first()[0]
 
     def merge(self, load_id: str, rows: DataFrame, combine: Combine, partitions: Collection[str] | None = None) -> None:
         """Replace ``partitions``, by default those of ``rows``, with ``combine(their stored rows, rows)``."""
         if self.has_load(load_id):
             return
         if partitions is None:
-            rows = materialize(rows)
             partitions = self.partitions_of(rows)
         last = self._last_manifest() or {"number": 0, "schema": rows.schema.jsonValue(), "attempts": {}}
         merged = combine(self._scan(last, partitions), rows)
@@ -69,31 +74,40 @@ class StoredTable:
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/data/{attempt}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        merged.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        merged.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         written = [
             status.getPath().getName().removeprefix("part=")
             for status in self._files.globStatus(self._location(f"{folder}/part=*"))
         ]
+        if not set(written) <= set(partitions):
+            raise InputError(f"load {load_id!r} has rows outside the partitions that it was merged with")
         kept = {value: earlier for value, earlier in last["attempts"].items() if value not in partitions}
-        attempts = kept | dict.fromkeys(written, attempt)
-        self._publish(load_id, {"number": last["number"] + 1, "schema": merged.schema.jsonValue(), "attempts": attempts})
+        manifest = {
+            "number": last["number"] + 1,
+            "schema": merged.schema.jsonValue(),
+            "changed": sorted(partitions),
+            "attempts": kept | dict.fromkeys(written, attempt),
+        }
+        self._publish(load_id, manifest)
+
+    def overwrite(self, load_id: str, rows: DataFrame) -> None:
+        """Let ``rows`` be all that their partitions hold."""
+        self.merge(load_id, rows, lambda stored, new: new)
 
     def upsert(self, load_id: str, rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]) -> None:
         """Keep for each key the row with the greatest ``precedence``, whether it is stored or new."""
         self.merge(load_id, rows, lambda stored, new: latest_per_key(stored.unionByName(new), keys, precedence))
 
-    def accumulate(
-        self, load_id: str, totals: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
-    ) -> None:
+    def accumulate(self, load_id: str, totals: DataFrame, keys: Sequence[str]) -> None:
         """Add every column of ``totals`` that is not a key to the stored row of its key."""
         sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in keys]
-        self.merge(load_id, totals, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums), partitions)
+        self.merge(load_id, totals, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums))
 
     def replace(self, load_id: str, rows: DataFrame, scope: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Delete the stored rows that match a row of ``scope`` in all its columns, and insert ``rows``."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(scope, scope.columns, "left_anti"))
+            return stored.join(scope, scope.columns, "left_anti").unionByName(new).selectExpr(*new.columns)
 
         self.merge(load_id, rows, combine, self.partitions_of(scope) if partitions is None else partitions)
 
@@ -114,8 +128,8 @@ class StoredTable:
         name = "*" if load_id is None else quote(load_id, safe="")
         return self._files.globStatus(self._location(f"{self.path}/loads/{'[0-9]' * 10}-{name}.json")) or []
 
-    def _last_manifest(self) -> dict | None:
-        manifests = self._manifests()
+    def _last_manifest(self, load_id: str | None = None) -> dict | None:
+        manifests = self._manifests(load_id)
         if len(manifests) == 0:
             return None
         stream = self._files.open(manifests[len(manifests) - 1].getPath())

@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def models_path(data_dir: str) -> str:
+    """Where the saved models lie."""
+    return table_path(data_dir, "saved_models")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str]) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), types, name)
 
