@@ -18,9 +18,10 @@ def format_of(path: str) -> str:
 
 def conform(df: DataFrame, types: Mapping[str, str], source: str, optional: Collection[str] = ()) -> DataFrame:
     """The declared columns, in their order and with their types. Only ``optional`` ones may be absent."""
-    present = [name.lower() for name in df.columns]
-    require_columns(present, [name for name in types if name not in optional], source)
-    return df.selectExpr(*[f"CAST({name} AS {types[name]}) AS {name}" for name in types if name in present])
+    present = {name.lower(): data_type for name, data_type in df.dtypes}
+    require_columns(list(present), [name for name in types if name not in optional], source)
+    found = {name: wanted for name, wanted in types.items() if name in present}
+    return df.selectExpr(*[n if present[n] == wanted else f"CAST({n} AS {wanted}) AS {n}" for n, wanted in found.items()])
 
 
 def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

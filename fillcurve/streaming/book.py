@@ -13,7 +13,7 @@ from fillcurve.operators.features import measured_snapshots
 from fillcurve.operators.pricing import bid_columns, bid_totals, book_from_totals, cost_curves
 from fillcurve.operators.rolling import feature_sql, slot_totals, total_columns
 from fillcurve.schema import BAR_SPREAD, BOOK_MEASURES, HORIZONS, INTERVAL_KEY, LABELS, SCENARIO_KEY, trailing
-from fillcurve.session import cached
+from fillcurve.session import cached, materialize
 from fillcurve.sources.files import write_table
 from fillcurve.sources.stored_table import StoredTable, daily_table
 from fillcurve.streaming.batches import for_each_load, for_each_load_of_feeds
@@ -136,12 +136,10 @@ def keep_latest_quotes(book: DataFrame, path: str, config: Config = DEFAULT_CONF
     board = quote_board(book.sparkSession, path)
     bids = valid_snapshots(book).select("symbol", "minute_ts", *SNAPSHOT_PRECEDENCE, *bid_columns(book))
 
-    def merge(load_id: str, newest: DataFrame) -> None:
-        with cached(newest):
-            # Spark commits a batch's state only if all of it is read, even when the board already has the batch.
-            newest.count()
-            quotes = cost_curves(newest, config.order_sizes)
-            quotes = quotes.select("symbol", "order_size", "snapshot_id", "minute_ts", *LABELS)
-            board.replace(load_id, quotes, newest.select("symbol"))
+    def merge(load_id: str, changed: DataFrame) -> None:
+        # Spark commits a batch's state only if all of it is read, even when the board already has the batch.
+        newest = materialize(changed)
+        quotes = cost_curves(newest, config.order_sizes).select("symbol", "order_size", "snapshot_id", "minute_ts", *LABELS)
+        board.replace(load_id, quotes, newest.select("symbol"))
 
     return for_each_load(latest_per_key(bids, ["symbol"], ["minute_ts", *SNAPSHOT_PRECEDENCE]), merge).outputMode("update")

@@ -17,7 +17,7 @@ from fillcurve.operators.cleaning import labelled_rows, scorable_rows
 from fillcurve.operators.features import scenario_features
 from fillcurve.operators.scaling import Scaler, standardize
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES, SCENARIO_KEY, ddl
-from fillcurve.session import cached, small_frame
+from fillcurve.session import materialize, small_frame
 from fillcurve.sources.models import bundle_frame
 from fillcurve.sources.stored_table import StoredTable, daily_table
 from fillcurve.streaming.batches import for_each_load, for_each_load_of_feeds
@@ -63,14 +63,7 @@ def track_accuracy(features: DataFrame, model: Model, path: str) -> DataStreamWr
     """Keep the model's four metrics per trade date, over all labelled rows so far. State is one row per date."""
     table = accuracy_table(features.sparkSession, path)
     daily = evaluate(predict(labelled_rows(features), model), [F.to_date("time_interval").alias("trade_date")])
-
-    def store(load_id: str, metrics: DataFrame) -> None:
-        with cached(metrics):
-            # Spark commits a batch's state only if all of it is read, even when the table already has the batch.
-            metrics.count()
-            table.overwrite(load_id, metrics)
-
-    return for_each_load(daily, store).outputMode("complete")
+    return for_each_load(daily, lambda load_id, rows: table.overwrite(load_id, materialize(rows))).outputMode("complete")
 
 
 def refitted_model_table(spark: SparkSession, path: str) -> StoredTable:
