@@ -52,7 +52,7 @@ def _resample(members: Sequence[tuple[Trial, int]], block: Block, number: int) -
     trial, position = members[number]
     counts = _resample_counts(block.row_id, (trial.settings["seed"] << 20) + position) * trial.sees(block)
     drawn = np.flatnonzero(counts)
-    return Sample(block.x[drawn], block.label[drawn], counts[drawn])
+    return Sample(block.x.take(drawn, axis=0), block.label[drawn], counts[drawn])
 
 
 def fit_forests(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
@@ -77,8 +77,8 @@ def fit_forests(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
 
 def _residuals(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
     number, trial = running[position]
-    seen = trial.sees(block)
-    return Sample(block.x[seen], (block.label - block.state[number])[seen], np.ones(seen.sum(), np.uint8))
+    seen = np.flatnonzero(trial.sees(block))
+    return Sample(block.x.take(seen, axis=0), (block.label - block.state[number])[seen], np.ones(len(seen), np.uint8))
 
 
 def _add_trees(steps: Sequence[tuple[int, Tree, float]], block: Block) -> Block:
@@ -109,8 +109,8 @@ def fit_gradient_boosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
 
 def _weighted(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
     number, trial = running[position]
-    seen = trial.sees(block)
-    return Sample(block.x[seen], block.label[seen], np.exp(block.state[number][seen]))
+    seen = np.flatnonzero(trial.sees(block))
+    return Sample(block.x.take(seen, axis=0), block.label[seen], np.exp(block.state[number][seen]))
 
 
 def _errors(running: Sequence[tuple[int, Trial]], trees: Sequence[Tree], block: Block) -> np.ndarray:

@@ -14,27 +14,32 @@ LEAF = -1
 class Tree(NamedTuple):
     """A regression tree as parallel arrays over its nodes, the root first.
 
-    A row goes to node ``lo`` if its ``feature`` is at most ``value``, else to ``hi``. At a leaf, ``value`` is the
-    result. ``gains`` holds each feature's squared-error reduction, and is known only for trees fitted in this run.
+    A row goes to the first of a node's two ``children`` if its ``feature`` is at most ``value``, else to the second.
+    At a leaf, ``value`` is the result. ``gains`` holds each feature's squared-error reduction, and is not saved.
     """
 
     feature: np.ndarray
     value: np.ndarray
-    lo: np.ndarray
-    hi: np.ndarray
+    children: np.ndarray
     gains: np.ndarray | None = None
 
-    def step(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The children that the given rows of ``x`` reach from their inner nodes."""
-        return np.where(x[rows, self.feature[nodes]] <= self.value[nodes], self.lo[nodes], self.hi[nodes])
+    def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the given rows of ``x`` that stand at inner nodes, and the children that they move to."""
+        features = self.feature.take(nodes)
+        if LEAF in features:
+            inner = np.flatnonzero(features != LEAF)
+            rows, nodes, features = rows.take(inner), nodes.take(inner), features.take(inner)
+        above = x.take(rows * x.shape[1] + features) > self.value.take(nodes)
+        return rows, self.children.take(2 * nodes + above).astype(np.intp)
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf in which each row of ``x`` ends."""
-        nodes = np.zeros(len(x), np.intp)
-        rows = np.arange(len(x))
-        while len(rows := rows[self.feature[nodes[rows]] != LEAF]):
-            nodes[rows] = self.step(x, rows, nodes[rows])
-        return nodes
+        x, reached = np.ascontiguousarray(x), np.zeros(len(x), np.intp)
+        rows, nodes = np.arange(len(x)), reached
+        while len(rows):
+            rows, nodes = self.descend(x, rows, nodes)
+            reached[rows] = nodes
+        return reached
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.value[self.leaves(x)]
@@ -73,7 +78,7 @@ def predict_all(models: Sequence[Model], x: np.ndarray) -> np.ndarray:
             outputs[:, column] = _weighted_median(votes.T, weights)
         else:
             # Unlike a matrix product, these sums give equal rows equal results wherever they stand in a batch.
-            linear = (x * model.coefficients).sum(axis=1)
+            linear = (x * model.coefficients).sum(axis=1) if model.coefficients.any() else 0
             outputs[:, column] = model.intercept + linear + sum(weight * vote for weight, vote in zip(weights, votes))
     return outputs
 

@@ -8,7 +8,7 @@ import copy
 import functools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -21,8 +21,10 @@ from fillcurve.schema import FEATURES
 from fillcurve.session import materialize
 
 BLOCK_ROWS = 50_000
-PARTITION_ROWS = (4_000, 500_000)
-MAX_COLLECTED_PARTIALS = 8
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 2_500, 500_000
+# A smaller table is read from its checkpoint in less time than a scan of Spark's cache takes to plan.
+CACHED_FROM_ROWS = 500_000
+MAX_COLLECTED_PARTIALS = 16
 MERGE_FAN_IN = 64
 
 _PAYLOAD = "payload binary"
@@ -64,8 +66,8 @@ def to_block(rows: pa.Table) -> Block:
     return Block(rows["row_id"].to_numpy(), rows["label"].to_numpy(), feature_matrix(rows["x"]))
 
 
-def _pack(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+def _pack(value: Any, **tags: np.integer) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"payload": pickle.dumps(value, pickle.HIGHEST_PROTOCOL), **tags}])
 
 
 def _unpack(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
@@ -99,11 +101,11 @@ class SparkRows:
     def __init__(self, df: DataFrame, label: str) -> None:
         self.count = df.count()
         self._cores = df.sparkSession.sparkContext.defaultParallelism
-        fewest, most = PARTITION_ROWS
-        self._partitions = max(math.ceil(self.count / most), min(self._cores, math.ceil(self.count / fewest)), 2)
+        busy_cores = min(self._cores, math.ceil(self.count / MIN_PARTITION_ROWS))
+        self._partitions = max(2, busy_cores, math.ceil(self.count / MAX_PARTITION_ROWS))
         rows = df.select("row_id", F.col(label).alias("label"), feature_array())
         ordered = rows.repartition(self._partitions, "row_id").sortWithinPartitions("row_id")
-        self._table = materialize(ordered.mapInArrow(_pack_blocks, _PAYLOAD)).persist()
+        self._table = self._kept(ordered.mapInArrow(_pack_blocks, _PAYLOAD))
         self._steps: tuple[Step, ...] = ()
 
     def __enter__(self) -> "SparkRows":
@@ -120,7 +122,7 @@ class SparkRows:
         while count > MAX_COLLECTED_PARTIALS:
             count = math.ceil(count / MERGE_FAN_IN)
             partials = partials.repartition(count).mapInArrow(lambda rows: _merged(_unpack(rows), merge), _PAYLOAD)
-        return functools.reduce(merge, (pickle.loads(row.payload) for row in partials.collect()))
+        return functools.reduce(merge, _unpack([partials.toArrow()]))
 
     def update(self, step: Step, store_every: int) -> None:
         """Change every block. Passes replay the latest steps, until ``store_every`` of them are checkpointed."""
@@ -137,27 +139,33 @@ class SparkRows:
         with rows:
             yield rows
 
-    def regroup(self, emit: Emit, finish: Finish, rows_emitted: int) -> dict[int, Any]:
-        """Shuffle the keyed parts that the blocks emit, and return what ``finish`` makes of each key's parts."""
+    def regroup(self, emit: Emit, finish: Finish, sizes: Sequence[float]) -> dict[int, Any]:
+        """Shuffle the parts that blocks emit for keys 0, 1, ..., and return what ``finish`` makes of each key's parts.
+
+        ``sizes`` gives the rows that each key will get, which the caller has bounded to what one task can hold.
+        """
         steps = self._steps
 
         def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, steps):
                 for key, part in emit(block):
-                    yield _pack(part).append_column("key", pa.array([key])).append_column("block", block.row_id[:1])
+                    yield _pack(part, key=np.int32(key), origin=block.row_id[0])
 
         def result(group: pa.Table) -> pa.Table:
             key = group["key"][0].as_py()
-            finished = finish(key, list(_unpack([group.sort_by("block")])))
-            return pa.table(_pack((key, finished)))
+            return pa.table(_pack((key, finish(key, list(_unpack([group.sort_by("origin")]))))))
 
-        tasks = max(2 * self._cores, math.ceil(rows_emitted / PARTITION_ROWS[1]))
-        shuffled = self._table.mapInArrow(parts, f"{_PAYLOAD}, key bigint, block bigint").repartition(tasks, "key")
+        tasks = min(len(sizes), max(2 * self._cores, math.ceil(sum(sizes) / MAX_PARTITION_ROWS)))
+        shuffled = self._table.mapInArrow(parts, f"{_PAYLOAD}, key int, origin bigint").repartitionById(tasks, "key")
         return dict(_unpack([shuffled.groupBy("key").applyInArrow(result, _PAYLOAD).toArrow()]))
 
     def _stored(self, steps: tuple[Step, ...]) -> DataFrame:
         changed = self._table.mapInArrow(lambda rows: (_pack(tuple(block)) for block in _blocks(rows, steps)), _PAYLOAD)
-        return materialize(changed).persist()
+        return self._kept(changed)
+
+    def _kept(self, blocks: DataFrame) -> DataFrame:
+        stored = materialize(blocks)
+        return stored.persist() if self.count >= CACHED_FROM_ROWS else stored
 
 
 class TaskRows:
@@ -177,7 +185,7 @@ class TaskRows:
     def derived(self, step: Step) -> Iterator["TaskRows"]:
         yield TaskRows(step(self._block))
 
-    def regroup(self, emit: Emit, finish: Finish, rows_emitted: int) -> dict[int, Any]:
+    def regroup(self, emit: Emit, finish: Finish, sizes: Sequence[float]) -> dict[int, Any]:
         return {key: finish(key, [part]) for key, part in emit(self._block)}
 
 

@@ -24,6 +24,9 @@ HISTOGRAM_BYTES_PER_PASS = 32 * 2**20
 
 # Means that differ by less than this share of their size are floating-point dust, not a reason to split.
 _SAME_MEAN = 1e-12
+# Multiplying a histogram by these sums the bins on either side of every cut.
+_BELOW_CUT = np.triu(np.ones((BINS, BINS - 1)))
+_ABOVE_CUT = 1 - _BELOW_CUT
 
 
 class Sample(NamedTuple):
@@ -42,6 +45,13 @@ class Limits(NamedTuple):
     min_weight: float
 
 
+class Bud(NamedTuple):
+    """A leaf from which one task will grow a branch."""
+
+    weight: float
+    depth_left: int
+
+
 def bin_edges(rows: Rows) -> np.ndarray:
     """Candidate thresholds per feature. Blocks are random slices, so the mean of their quantiles serves well."""
     shares = np.arange(1, BINS) / BINS
@@ -62,8 +72,8 @@ def with_thresholds(tree: Tree, edges: np.ndarray) -> Tree:
 
 
 def _leaves(values: np.ndarray) -> Tree:
-    links = np.zeros(len(values), np.int32)
-    return Tree(np.full(len(values), LEAF, np.int16), values, links, links.copy(), np.zeros(len(FEATURES)))
+    count = len(values)
+    return Tree(np.full(count, LEAF, np.int16), values, np.zeros((count, 2), np.int32), np.zeros(len(FEATURES)))
 
 
 def _concatenate(trees: Sequence[Tree]) -> Tree:
@@ -71,6 +81,23 @@ def _concatenate(trees: Sequence[Tree]) -> Tree:
     return Tree(*map(np.concatenate, arrays), sum(gains))
 
 
+def _best_cuts(histogram: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per leaf, the best candidate and cut, and its merit: the fall in squared error times the leaf's weight."""
+    lines = histogram.reshape(2, -1, BINS)
+    cuts, merits = np.empty(lines.shape[1], int), np.empty(lines.shape[1])
+    # Short stretches keep the intermediate arrays in the processor's cache.
+    for start in range(0, len(cuts), 256):
+        stretch = slice(start, start + 256)
+        (left, left_total), (right, right_total) = lines[:, stretch] @ _BELOW_CUT, lines[:, stretch] @ _ABOVE_CUT
+        gap = left_total / np.maximum(left, min_weight) - right_total / np.maximum(right, min_weight)
+        merit = left * right * gap * gap * (np.minimum(left, right) >= min_weight)
+        cuts[stretch] = merit.argmax(axis=1)
+        merits[stretch] = merit[np.arange(len(merit)), cuts[stretch]]
+    cuts, merits = cuts.reshape(histogram.shape[1:3]), merits.reshape(histogram.shape[1:3])
+    best = merits.argmax(axis=0), np.arange(merits.shape[1])
+    return best[0], cuts[best], merits[best]
+
+
 class Sapling:
     """A tree that is still growing. ``open`` lists the leaves of its deepest level that may yet be split."""
 
@@ -78,53 +105,56 @@ class Sapling:
         self.limits, self.seed, self.depth = limits, tuple(seed), 0
         self.tree = _leaves(np.zeros(1))
         self.open, self.open_weight = np.zeros(1, int), np.array([np.inf])
-        self.handed_over: dict[int, tuple[int, float]] = {}
+        self.handed_over: dict[int, Bud] = {}
         self._draw_candidates()
 
+    @functools.cached_property
+    def _random(self) -> np.random.Generator:
+        return np.random.default_rng(self.seed)
+
     def _draw_candidates(self) -> None:
-        everything = np.broadcast_to(np.arange(len(FEATURES), dtype=np.int16), (len(self.open), len(FEATURES)))
+        features = np.arange(len(FEATURES), dtype=np.int16)[None].repeat(len(self.open), axis=0)
         if self.limits.max_features < len(FEATURES):
-            everything = np.random.default_rng([*self.seed, self.depth]).permuted(everything, axis=1)
-        self.candidates = everything[:, : self.limits.max_features]
+            self._random.permuted(features, axis=1, out=features)
+        self.candidates = features[:, : self.limits.max_features]
 
     def histogram(self, sample: Sample, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Weight and weighted target per open leaf, candidate feature and bin, for ``rows`` lying in ``nodes``."""
+        """Weight and weighted target per candidate feature, open leaf and bin, for ``rows`` lying in ``nodes``."""
         slot_of = np.full(len(self.tree.value), -1)
         slot_of[self.open] = np.arange(len(self.open))
         slots = slot_of[nodes]
-        rows, slots = rows[slots >= 0], slots[slots >= 0]
+        in_open_leaf = np.flatnonzero(slots >= 0)
+        rows, slots = rows.take(in_open_leaf), slots.take(in_open_leaf)
         width = self.candidates.shape[1]
-        bins = sample.bins[rows] if width == len(FEATURES) else sample.bins[rows[:, None], self.candidates[slots]]
-        cells = (slots * (width * BINS))[:, None] + np.arange(width) * BINS
-        cells += bins
-        weight = sample.weight[rows]
-        sums = [
-            np.bincount(cells.ravel(), np.repeat(amount, width), self.candidates.size * BINS)
-            for amount in (weight, weight * sample.target[rows])
-        ]
-        return np.array(sums, float).reshape(2, len(self.open), width, BINS)
+        if width == len(FEATURES):
+            bins = sample.bins.take(rows, axis=0).T
+        else:
+            bins = sample.bins.take(self.candidates.T.take(slots, axis=1) + rows * len(FEATURES))
+        weight = sample.weight.take(rows).astype(float)
+        weighted_target, first_cells, size = weight * sample.target.take(rows), slots * BINS, len(self.open) * BINS
+        sums = np.empty((2, width, size))
+        for position, column in enumerate(bins):
+            cells = first_cells + column
+            sums[0, position] = np.bincount(cells, weight, size)
+            sums[1, position] = np.bincount(cells, weighted_target, size)
+        return sums.reshape(2, width, len(self.open), BINS)
 
     def split(self, histogram: np.ndarray) -> None:
         """Split every open leaf where that lowers the squared error most, and open the children."""
-        left = np.cumsum(histogram[..., :-1], axis=-1)
-        right = np.cumsum(histogram[..., :0:-1], axis=-1)[..., ::-1]
         if self.depth == 0:
             weight, total = histogram[:, 0, 0].sum(axis=-1)
             self.tree.value[0] = total / weight if weight else np.nan
-        with np.errstate(divide="ignore", invalid="ignore"):
-            merit = left[0] * right[0] * (left[1] / left[0] - right[1] / right[0]) ** 2
-        merit[np.minimum(left[0], right[0]) < self.limits.min_weight] = 0
-        slot = np.arange(len(self.open))
-        candidate, cut = np.divmod(merit.reshape(len(slot), -1).argmax(axis=1), BINS - 1)
-        weights, totals = np.stack([left[:, slot, candidate, cut], right[:, slot, candidate, cut]], axis=-1)
-        means, merit = totals / np.maximum(weights, self.limits.min_weight), merit[slot, candidate, cut]
+        candidate, cut, merit = _best_cuts(histogram, self.limits.min_weight)
+        slot, below = np.arange(len(self.open)), _BELOW_CUT[:, cut].T
+        weights, totals = np.einsum("knb,snb->kns", histogram[:, candidate, slot], np.array([below, 1 - below]))
+        means = totals / np.maximum(weights, self.limits.min_weight)
         worth = (merit > 0) & (np.abs(means[:, 0] - means[:, 1]) > _SAME_MEAN * np.abs(means[:, 0]))
 
         parents, features = self.open[worth], self.candidates[slot, candidate][worth]
         children = len(self.tree.value) + np.arange(2 * len(parents))
         self.tree = tree = _concatenate([self.tree, _leaves(means[worth].ravel())])
         tree.feature[parents], tree.value[parents] = features, cut[worth]
-        tree.lo[parents], tree.hi[parents] = children[::2], children[1::2]
+        tree.children[parents] = children.reshape(-1, 2)
         np.add.at(tree.gains, features, merit[worth] / weights[worth].sum(axis=1))
 
         self.depth += 1
@@ -137,7 +167,7 @@ class Sapling:
         """Close the open leaves that are light enough to be grown on by one task each."""
         light = self.open_weight <= branch_rows
         for node, weight in zip(self.open[light].tolist(), self.open_weight[light]):
-            self.handed_over[node] = (self.limits.max_depth - self.depth, weight)
+            self.handed_over[node] = Bud(weight, self.limits.max_depth - self.depth)
         self.open, self.open_weight, self.candidates = self.open[~light], self.open_weight[~light], self.candidates[~light]
 
 
@@ -176,8 +206,8 @@ def _add_each(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndar
 
 
 def _finish_branches(rows: Rows, saplings: Sequence[Sapling], sample_of: Sampler) -> list[Tree]:
-    def key_of(number: int, node: int) -> int:
-        return node * len(saplings) + number
+    places = [(number, node) for number, sapling in enumerate(saplings) for node in sapling.handed_over]
+    key_of = {place: key for key, place in enumerate(places)}
 
     def emit(block: Block) -> Iterator[tuple[int, list[np.ndarray]]]:
         for number, sapling in enumerate(saplings):
@@ -187,18 +217,17 @@ def _finish_branches(rows: Rows, saplings: Sequence[Sapling], sample_of: Sampler
             nodes, starts = np.unique(leaves[order], return_index=True)
             for node, members in zip(nodes.tolist(), np.split(order, starts[1:])):
                 if node in sapling.handed_over:
-                    yield key_of(number, node), [array[members] for array in sample]
+                    yield key_of[number, node], [array[members] for array in sample]
 
     def finish(key: int, parts: list[list[np.ndarray]]) -> tuple:
-        node, number = divmod(key, len(saplings))
+        number, node = places[key]
         parent = saplings[number]
-        branch = Sapling(parent.limits._replace(max_depth=parent.handed_over[node][0]), [*parent.seed, node])
+        branch = Sapling(parent.limits._replace(max_depth=parent.handed_over[node].depth_left), [*parent.seed, node])
         return tuple(_grow_in_task(branch, Sample(*map(np.concatenate, zip(*parts)))))
 
-    emitted = sum(weight for sapling in saplings for _, weight in sapling.handed_over.values())
-    branches = rows.regroup(emit, finish, int(emitted))
+    branches = rows.regroup(emit, finish, [saplings[number].handed_over[node].weight for number, node in places])
     return [
-        _graft(sapling.tree, {node: Tree(*branches[key_of(number, node)]) for node in sapling.handed_over})
+        _graft(sapling.tree, {node: Tree(*branches[key_of[number, node]]) for node in sapling.handed_over})
         for number, sapling in enumerate(saplings)
     ]
 
@@ -207,9 +236,7 @@ def _grow_in_task(sapling: Sapling, sample: Sample) -> Tree:
     rows, nodes = np.arange(len(sample.bins)), np.zeros(len(sample.bins), int)
     while len(sapling.open):
         sapling.split(sapling.histogram(sample, rows, nodes))
-        moving = sapling.tree.feature[nodes] != LEAF
-        rows = rows[moving]
-        nodes = sapling.tree.step(sample.bins, rows, nodes[moving])
+        rows, nodes = sapling.tree.descend(sample.bins, rows, nodes)
     return sapling.tree
 
 
@@ -217,11 +244,11 @@ def _graft(top: Tree, branches: dict[int, Tree]) -> Tree:
     """Append each branch to the tree, and let its root take the place of the leaf from which it was grown."""
     parts, roots, size = [top], {}, len(top.value)
     for node, branch in branches.items():
-        arrays = (branch.feature, branch.value, branch.lo + (size - 1), branch.hi + (size - 1))
+        arrays = (branch.feature, branch.value, branch.children + (size - 1))
         roots[node] = [array[0] for array in arrays]
         parts.append(Tree(*[array[1:] for array in arrays], branch.gains))
         size += len(branch.value) - 1
     tree = _concatenate(parts)
     for node, root in roots.items():
-        tree.feature[node], tree.value[node], tree.lo[node], tree.hi[node] = root
+        tree.feature[node], tree.value[node], tree.children[node] = root
     return tree

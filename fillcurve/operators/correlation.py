@@ -1,51 +1,68 @@
 """The Pearson matrix of many columns, each pair over the rows in which both values are finite."""
 
+import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillcurve.operators.cleaning import blank_non_finite
-
-_SUMS = ("n", "a", "b", "aa", "bb", "ab")
-# A variance this small beside the mean square is floating-point dust, and the column counts as constant.
-_CONSTANT_RATIO = 1e-12
+_PAIR = ("column_a", "column_b")
+_MOMENTS = ("n", "mean_a", "mean_b", "scatter_aa", "scatter_bb", "scatter_ab")
+# A scatter this small beside the sums that it was taken from is floating-point dust: the column is constant.
+_DUST = 1e-13
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns; the correlation is null if either is constant on the pair's rows.
 
-    As aggregates, 40 columns would need thousands of expressions. Each task instead gets its sums for all pairs
-    from four matrix products. Values are measured from a rough median, which keeps those sums well conditioned.
+    As aggregates, 40 columns would need thousands of expressions. Each task instead gets the moments of all pairs
+    from four matrix products, and Spark pools those of the tasks. The table is read once.
     """
-    names = list(columns)
-    values = blank_non_finite(df.selectExpr(*[f"double({name}) AS {name}" for name in names]))
-    centres = np.array([found[0] if found else 0.0 for found in values.approxQuantile(names, [0.5], 0.1)])
-
-    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), len(names), len(names)))
-        for batch in batches:
-            centred = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]) - centres
-            present, centred = np.isfinite(centred).astype(float), np.nan_to_num(centred)
-            firsts, squares = centred.T @ present, (centred**2).T @ present
-            sums += [present.T @ present, firsts, firsts.T, squares, squares.T, centred.T @ centred]
-        pairs = {"column_a": np.repeat(names, len(names)), "column_b": np.tile(names, len(names))}
-        yield pa.record_batch({**pairs, **{name: matrix.ravel() for name, matrix in zip(_SUMS, sums)}})
-
-    schema = ", ".join(["column_a string", "column_b string", *[f"{name} double" for name in _SUMS]])
-    scatter_a, scatter_b, shared = (F.expr(f"{x}{y} - try_divide({x} * {y}, n)") for x, y in ("aa", "bb", "ab"))
-    both_vary = (scatter_a > _CONSTANT_RATIO * F.col("aa")) & (scatter_b > _CONSTANT_RATIO * F.col("bb"))
-    pearson = F.try_divide(shared, F.sqrt(scatter_a * scatter_b))
+    schema = ", ".join([*[f"{name} string" for name in _PAIR], *[f"{name} double" for name in _MOMENTS]])
+    values = df.selectExpr(*[f"double({name})" for name in columns])
+    pair = Window.partitionBy(*_PAIR)
+    overall = {
+        f"overall_{side}": F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), F.sum("n").over(pair))
+        for side in "ab"
+    }
+
+    def scatter(x: str, y: str) -> Column:
+        return F.expr(f"sum(scatter_{x}{y} + n * ((mean_{x} - overall_{x}) * (mean_{y} - overall_{y})))")
+
+    def varies(side: str) -> Column:
+        return scatter(side, side) > _DUST**2 * F.expr(f"sum(n * mean_{side} * mean_{side})")
+
+    pearson = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
-        values.mapInArrow(pair_sums, schema)
-        .groupBy("column_a", "column_b")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .select(
-            "column_a",
-            "column_b",
-            F.col("n").cast("bigint").alias("pair_count"),
-            F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
+        values.mapInArrow(functools.partial(_task_moments, list(columns)), schema)
+        .withColumns(overall)
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("n").cast("bigint").alias("pair_count"),
+            F.when(varies("a") & varies("b"), bounded).alias("correlation"),
         )
     )
+
+
+def _task_moments(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, means and scatter of every pair. Measuring values from an early median keeps the sums well conditioned."""
+    centres = np.full(len(names), np.nan)
+    sums = np.zeros((4, len(names), len(names)))
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        finite = np.isfinite(values)
+        for position in np.flatnonzero(np.isnan(centres) & finite.any(axis=1)):
+            centres[position] = np.median(values[position, finite[position]])
+        centred, present = np.where(finite, values - centres[:, None], 0), finite.astype(float)
+        sums += [present @ present.T, centred @ present.T, centred**2 @ present.T, centred @ centred.T]
+
+    counts, firsts, squares, products = sums
+    shifts = firsts / np.maximum(counts, 1)
+    means, own = np.nan_to_num(centres)[:, None] + shifts, squares - firsts * shifts
+    own[own <= _DUST * squares] = 0
+    moments = (counts, means, means.T, own, own.T, products - counts * (shifts * shifts.T))
+    pairs = (np.repeat(names, len(names)), np.tile(names, len(names)))
+    yield pa.record_batch([*pairs, *[matrix.ravel() for matrix in moments]], names=[*_PAIR, *_MOMENTS])

@@ -24,7 +24,7 @@ from fillcurve.operators.rolling import (
     rolling_time,
     slot_totals,
 )
-from fillcurve.operators.scaling import standardize
+from fillcurve.operators.scaling import Scaler, fit_scaler, standardize
 from fillcurve.schema import (
     BAR_SPREAD,
     BOOK_MEASURES,
@@ -33,11 +33,12 @@ from fillcurve.schema import (
     INTERVAL_KEY,
     LABELS,
     PRICE_LABEL,
+    SCENARIO_KEY,
     TRAILING,
     TRAILING_NAMES,
     trailing,
 )
-from fillcurve.session import materialize
+from fillcurve.session import materialize, on_all_cores
 
 WARMUP_MINUTES = 6 * MINUTES_PER_DAY
 SHORT_FEATURES = tuple(feature for feature in TRAILING if feature.length <= HORIZONS["1h"])
@@ -55,8 +56,8 @@ def slot_minutes(config: Config) -> int:
 
 def feature_slots(book: DataFrame, config: Config, labels: bool = False) -> DataFrame:
     """Slot totals of the raw minute feed; with ``labels``, also those of every bid price and size."""
-    bids = dict.fromkeys(bid_columns(book), "sum") if labels else {}
-    return slot_totals(measured_snapshots(book), {**BOOK_MEASURES, **bids}, slot_minutes(config))
+    bids = bid_columns(book) if labels else []
+    return slot_totals(measured_snapshots(book), BOOK_MEASURES, slot_minutes(config), also_sum=bids)
 
 
 def with_bar_spread(slots: DataFrame, bars: DataFrame, lag_hours: int = 0, name: str = BAR_SPREAD) -> DataFrame:
@@ -91,7 +92,7 @@ def trim_warmup(slots: DataFrame, starts: DataFrame, minutes: int = WARMUP_MINUT
 def trailing_at_anchors(slots: DataFrame, bars: DataFrame, config: Config) -> DataFrame:
     """The 37 trailing features at the start of every anchored interval."""
     totals = with_bar_spread(slots, bars, config.bar_lag_hours)
-    return rolling_time(totals, TRAILING, slot_minutes(config)).where(is_anchor(config))
+    return rolling_time(totals, TRAILING).where(is_anchor(config))
 
 
 def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config) -> DataFrame:
@@ -113,7 +114,7 @@ def _carry_open(timed: DataFrame, book: DataFrame, bars: DataFrame, lag_hours: i
 def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 37 trailing features at every quoted minute of the raw feeds."""
     slots = with_bar_spread(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1), current_bars(bars))
-    return _with_time(rolling_time(slots, TRAILING, 1), "minute_ts", TRAILING_NAMES)
+    return _with_time(rolling_time(slots, TRAILING), "minute_ts", TRAILING_NAMES)
 
 
 def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     bars = current_bars(bars)
     slots = with_bar_spread(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1), bars)
     spans = {feature.suffix: feature.length for feature in SHORT_FEATURES}
-    flagged = flag_session_open(_carry_open(rolling_time(slots, SHORT_FEATURES, 1), book, bars), spans)
+    flagged = flag_session_open(_carry_open(rolling_time(slots, SHORT_FEATURES), book, bars), spans)
     return _with_time(flagged, "minute_ts", [f"open_{suffix}" for suffix in spans] + [f.name for f in SHORT_FEATURES])
 
 
@@ -139,8 +140,8 @@ def interval_features(book: DataFrame, bars: DataFrame, config: Config = DEFAULT
 
 def _interval_books(slots: DataFrame, bids: Sequence[str], config: Config) -> DataFrame:
     start = minute_time(F.expr(f"slot - pmod(slot, {config.interval_minutes})")).alias("time_interval")
-    sums = [F.sum(f"{name}_sum").alias(name) for name in bids]
-    return book_from_totals(slots.groupBy("symbol", start).agg(F.sum("snapshots").alias("snapshots"), *sums))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("snapshots", *bids)]
+    return book_from_totals(slots.groupBy("symbol", start).agg(*sums))
 
 
 def attach_features(books: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -148,50 +149,54 @@ def attach_features(books: DataFrame, intervals: DataFrame) -> DataFrame:
     return books.join(intervals, list(INTERVAL_KEY))
 
 
-def features_with_books(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """The rows of ``interval_features``, each with the bid book of its interval."""
-    slots = materialize(feature_slots(book, config, labels=True))
-    books = _interval_books(slots, bid_columns(book), config)
-    return attach_features(books, _intervals(slots, book, current_bars(bars), config))
+def feature_intervals(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG, labels: bool = True) -> DataFrame:
+    """The rows of ``interval_features``, computed once for several uses; with ``labels``, each with its bid book."""
+    slots = materialize(feature_slots(book, config, labels))
+    intervals = _intervals(slots, book, current_bars(bars), config)
+    if labels:
+        intervals = attach_features(_interval_books(slots, bid_columns(book), config), intervals)
+    return on_all_cores(materialize(intervals))
 
 
-def order_features(orders: DataFrame, *extra: str) -> DataFrame:
-    """Lay out rows that have an ``order_size`` and the trailing features as key, 38 model inputs and ``extra``."""
-    return orders.selectExpr(*INTERVAL_KEY, "order_size", "double(order_size) AS vol", *TRAILING_NAMES, *extra)
+def model_columns(orders: DataFrame, scaler: Scaler | None, *extra: str) -> DataFrame:
+    """Lay out rows with an order size and trailing features as key, 38 model inputs and ``extra``; scale ``vol``."""
+    rows = orders.selectExpr(*SCENARIO_KEY, "double(order_size) AS vol", *TRAILING_NAMES, *extra)
+    return standardize(rows, ["vol"], scaler) if scaler else rows
 
 
-def scenario_features(intervals: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """The unscaled model inputs of every configured order size in every interval."""
-    return order_features(expand_scenarios(intervals, config.order_sizes))
+def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None = None) -> DataFrame:
+    """One row per interval and order size. The features that these rows share are scaled before they are copied."""
+    if scaler:
+        intervals = standardize(intervals, TRAILING_NAMES, scaler)
+    if labels:
+        return model_columns(cost_curves(intervals, config.order_sizes).where("filled_size != 0"), scaler, *LABELS)
+    return model_columns(expand_scenarios(intervals, config.order_sizes), scaler)
 
 
-def _labelled(priced_intervals: DataFrame, config: Config) -> DataFrame:
-    curves = cost_curves(priced_intervals, config.order_sizes)
-    return order_features(curves.where(f"{PRICE_LABEL} IS NOT NULL"), *LABELS)
+def batch_scaler(intervals: DataFrame, config: Config, labels: bool) -> Scaler:
+    """The scaler that gives every feature mean 0 and variance 1 over all ``feature_rows`` of these intervals."""
+    return fit_scaler(feature_rows(intervals, config, labels), FEATURES)
 
 
 def extract_features(
-    book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG, labels: bool = True, scale: bool = True
+    book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG, labels: bool = True, scaler: Scaler | None = None
 ) -> DataFrame:
-    """One row per symbol, usable interval and order size, with the 38 features z-scored over the whole result.
+    """One row per symbol, usable interval and order size, with 38 features scaled by ``scaler`` or on this batch.
 
     With ``labels`` it also holds the mean fill price and unsold share, and omits orders of which nothing fills.
     """
-    if labels:
-        features = _labelled(materialize(features_with_books(book, bars, config)), config)
-    else:
-        features = scenario_features(materialize(interval_features(book, bars, config)), config)
-    return standardize(features, FEATURES) if scale else features
+    intervals = feature_intervals(book, bars, config, labels)
+    return feature_rows(intervals, config, labels, scaler or batch_scaler(intervals, config, labels))
 
 
 def bar_look_ahead(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The hourly spread feature from each snapshot's own, unfinished hour, beside that from the hour before."""
-    bars, step = current_bars(bars), slot_minutes(config)
-    slots = slot_totals(valid_snapshots(book), {}, step)
+    bars = current_bars(bars)
+    slots = slot_totals(valid_snapshots(book), [], slot_minutes(config))
     slots = with_bar_spread(with_bar_spread(slots, bars, 0, "own_hour"), bars, 1, "lagged")
     features = trailing({"own_hour": "mean", "lagged": "mean"}, {"spread": HORIZONS["1h"]})
     columns = ["own_hour_spread", "lagged_spread", "own_hour_spread - lagged_spread AS look_ahead"]
-    return _with_time(rolling_time(slots, features, step).where(is_anchor(config)), "time_interval", columns)
+    return _with_time(rolling_time(slots, features).where(is_anchor(config)), "time_interval", columns)
 
 
 def row_funnel(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:

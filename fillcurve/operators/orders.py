@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from fillcurve.config import DEFAULT_CONFIG, INTERVAL_MINUTES, Config
 from fillcurve.functions.times import interval_start
 from fillcurve.operators.cleaning import SNAPSHOT_PRECEDENCE
-from fillcurve.operators.features import features_with_books, order_features, scenario_features
+from fillcurve.operators.features import batch_scaler, feature_intervals, model_columns
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.pricing import bid_columns, level_fill, resample_book, sweep_bids
-from fillcurve.operators.scaling import fit_scaler, standardize
-from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, book_depth
-from fillcurve.session import materialize
+from fillcurve.operators.scaling import standardize
+from fillcurve.schema import INTERVAL_KEY, LABELS, TRAILING_NAMES, book_depth
 
 
 def distinct_orders(orders: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
@@ -39,11 +38,11 @@ def features_of_orders(orders: DataFrame, book: DataFrame, bars: DataFrame, conf
 
     They are scaled like the feature table of the same feeds, so that no order affects another.
     """
-    market = materialize(features_with_books(book, bars, config))
-    scaler = fit_scaler(scenario_features(market, config), FEATURES)
+    market = feature_intervals(book, bars, config, labels=True)
+    scaler = batch_scaler(market, config, labels=False)
     placed = distinct_orders(orders.where("order_size > 0"), config.interval_minutes)
-    priced = sweep_bids(join_lookup(placed, market, INTERVAL_KEY, ["order_id"]))
-    return standardize(order_features(priced, "order_id", *LABELS), FEATURES, scaler)
+    matched = join_lookup(placed, standardize(market, TRAILING_NAMES, scaler), INTERVAL_KEY, ["order_id"])
+    return model_columns(sweep_bids(matched), scaler, "order_id", *LABELS)
 
 
 def last_quotes(minutes: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """What a sale fetches: condensing snapshots into an interval's bid book, and sweeping that book."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from fillcurve.config import INTERVAL_MINUTES, ORDER_SIZES
 from fillcurve.functions.book import selling_cost, slippage
 from fillcurve.functions.times import interval_start
-from fillcurve.schema import PRICE_LABEL, SLIPPAGE, SYMBOL_KEY, book_depth, level_columns, quoted
+from fillcurve.schema import PRICE_LABEL, SLIPPAGE, SYMBOL_KEY, book_depth, level_columns
 
 
 def bid_columns(book: DataFrame) -> list[str]:
@@ -51,29 +50,33 @@ def sweep_bids(orders: DataFrame) -> DataFrame:
     Adds filled_size, selling_cost_label (the mean price of what filled, null if nothing did) and slippage (the
     unsold share). An order ends at the first level whose cumulative size covers it, and takes all earlier ones whole.
     """
-    levels = range(1, book_depth(orders.columns) + 1)
-    sizes = itertools.accumulate((f"coalesce(l{level}_bidsize, 0)" for level in levels), "{} + {}".format, initial="0D")
-    values = itertools.accumulate(
-        (f"coalesce(l{level}_bidsize * l{level}_bidprice, 0)" for level in levels), "{} + {}".format, initial="0D"
-    )
+    return _fill(_with_cumulative_bids(orders))
+
+
+def _with_cumulative_bids(books: DataFrame) -> DataFrame:
+    """Add the quantity and the value that the best k levels hold together, for k from 0 to the book's depth."""
+    size = value = "0D"
+    cumulative = ["0D AS _size_0", "0D AS _value_0"]
+    for level in range(1, book_depth(books.columns) + 1):
+        size += f" + coalesce(l{level}_bidsize, 0)"
+        value += f" + coalesce(l{level}_bidsize * l{level}_bidprice, 0)"
+        cumulative += [f"{size} AS _size_{level}", f"{value} AS _value_{level}"]
+    return books.selectExpr("*", *cumulative)
+
+
+def _fill(orders: DataFrame) -> DataFrame:
+    depth = book_depth(orders.columns)
+    covered = " OR ".join(f"order_size <= _size_{k}" for k in range(depth + 1))
     endings = " ".join(
-        f"WHEN order_size <= _size_{level} "
-        f"THEN _value_{level - 1} + (order_size - _size_{level - 1}) * l{level}_bidprice"
-        for level in levels
+        f"WHEN order_size <= _size_{k + 1} THEN _value_{k} + (order_size - _size_{k}) * l{k + 1}_bidprice"
+        for k in range(depth)
     )
-    covered = " OR ".join(f"order_size <= _size_{level}" for level in (0, *levels))
-    cumulative = orders.selectExpr(
+    fills = orders.selectExpr(
         "*",
-        *[f"{size} AS _size_{level}" for level, size in enumerate(sizes)],
-        *[f"{value} AS _value_{level}" for level, value in enumerate(values)],
-    )
-    return _with_labels(
-        cumulative.selectExpr(
-            *map(quoted, orders.columns),
-            f"if({covered}, greatest(order_size, 0D), _size_{levels[-1]}) AS filled_size",
-            f"CASE {endings} ELSE _value_{levels[-1]} END AS _proceeds",
-        )
+        f"if({covered}, greatest(order_size, 0D), _size_{depth}) AS filled_size",
+        f"CASE {endings} ELSE _value_{depth} END AS _proceeds",
     )
+    return _with_labels(fills.drop(*[f"_{total}_{k}" for total in ("size", "value") for k in range(depth + 1)]))
 
 
 def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
@@ -98,4 +101,4 @@ def _with_labels(fills: DataFrame) -> DataFrame:
 
 def cost_curves(books: DataFrame, order_sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Price every order size against every book. Orders do not deplete the book for each other."""
-    return sweep_bids(expand_scenarios(books, order_sizes))
+    return _fill(expand_scenarios(_with_cumulative_bids(books), order_sizes))

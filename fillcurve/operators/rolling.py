@@ -1,11 +1,14 @@
 """Trailing sums and means over time and over rows.
 
 No window is partitioned by security alone. History is cut into chunks of bounded length, and each chunk gets a
-copy of the rows just before it. Sums are only ever added, never taken as differences of running totals, so one
-wild quote cannot disturb the windows that do not hold it.
+copy of the rows just before it.
+
+Spark adds up a sliding frame anew for every row, which for 120 hours means thousands of additions. A window is
+therefore taken as the difference of two running totals. Those carry their floating-point error along (Neumaier's
+compensated summation), so that a wild quote does not blur the later windows that no longer hold it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,101 +22,39 @@ CHUNK_MINUTES = 60 * MINUTES_PER_DAY
 CHUNK_ROWS = 4_000
 SESSION_OPEN_MINUTE = 8 * 60
 
-_HOUR = 60
+_PARTS = ("sum", "lost", "count")
 
 
-def slot_totals(df: DataFrame, measures: Mapping[str, str], step: int, keys: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+def slot_totals(
+    df: DataFrame, measures: Iterable[str], step: int, keys: Sequence[str] = SYMBOL_KEY, also_sum: Iterable[str] = ()
+) -> DataFrame:
     """Reduce snapshots to one row per ``slot``, the minute number at which a ``step``-minute span starts.
 
     Every other column can be added up: ``snapshots``, ``anchors`` (those stamped exactly at the slot's start),
-    ``<measure>_sum`` and, for measures that are averaged, ``<measure>_count``.
+    each measure's ``<measure>_sum`` and ``<measure>_count``, and the columns in ``also_sum``.
     """
-    totals = [f"sum({measure}) AS {measure}_sum" for measure in measures]
-    totals += [f"count({measure}) AS {measure}_count" for measure, how in measures.items() if how == "mean"]
+    totals = ["count(*) AS snapshots", "count_if(_minute = slot) AS anchors"]
+    totals += [f"{total}({measure}) AS {measure}_{total}" for measure in measures for total in ("sum", "count")]
+    totals += [f"sum({name}) AS {name}" for name in also_sum]
     return (
         df.withColumn("_minute", minute_number("minute_ts"))
         .withColumn("slot", F.expr(f"_minute - pmod(_minute, {step})"))
         .groupBy(*keys, "slot")
-        .agg(*map(F.expr, ["count(*) AS snapshots", "count_if(_minute = slot) AS anchors", *totals]))
+        .agg(*map(F.expr, totals))
     )
 
 
-def total_columns(feature: Trailing) -> list[str]:
-    """The slot totals that a feature is made from: a sum, and for a mean also a count."""
-    return [f"{feature.measure}_{part}" for part in (("sum", "count") if feature.aggregate == "mean" else ("sum",))]
-
-
-def feature_sql(feature: Trailing, totals: Sequence[str]) -> str:
-    """The feature in SQL, given an expression for each of its ``total_columns`` over the window."""
-    return f"{totals[0] if len(totals) == 1 else 'try_divide({}, {})'.format(*totals)} AS {feature.name}"
-
-
-def _overlapping_chunks(df: DataFrame, position: str, length: int, reach: int) -> DataFrame:
-    """Place each row in its own ``_chunk`` and in any later one that starts within ``reach`` of it."""
-    own, last = f"floor({position} / {length})", f"floor(({position} + {reach}) / {length})"
-    return df.selectExpr("*", f"explode(sequence({own}, {last})) AS _chunk").selectExpr("*", f"_chunk = {own} AS _own")
+def feature_sql(feature: Trailing, total: str, count: str, min_count: int = 1) -> str:
+    """The feature in SQL, from the sum and the count of its values; null below ``min_count`` values."""
+    value = f"({total}) / ({count})" if feature.aggregate == "mean" else total
+    return f"if({count} >= {min_count}, {value}, null) AS {feature.name}"
 
 
 def rolling_time(
-    slots: DataFrame,
-    features: Sequence[Trailing],
-    step: int,
-    keys: Sequence[str] = SYMBOL_KEY,
-    chunk_minutes: int = CHUNK_MINUTES,
+    slots: DataFrame, features: Sequence[Trailing], keys: Sequence[str] = SYMBOL_KEY, chunk_minutes: int = CHUNK_MINUTES
 ) -> DataFrame:
-    """Each feature over [slot - length, slot), for every row of ``slot_totals``; null without values.
-
-    Spark adds up a sliding frame anew for every row. A horizon of many hours is therefore taken as the sum of
-    one-hour windows that end an hour apart, which needs 120 additions for 120 hours instead of 7,200.
-    """
-    if _HOUR % step or any(feature.length % step for feature in features):
-        raise ValueError(f"slots of {step} minutes must divide an hour and every horizon")
-    long = [feature for feature in features if feature.length > _HOUR and feature.length % _HOUR == 0]
-    short = [feature for feature in features if feature not in long]
-    chunk = ", ".join([*keys, "_chunk"])
-    carried = [*keys, "_chunk", "_own", "slot", "anchors"]
-
-    def over_minutes(total: str, length: int) -> str:
-        frame = f"RANGE BETWEEN {length} PRECEDING AND 1 PRECEDING"
-        return f"sum({total}) OVER (PARTITION BY {chunk} ORDER BY slot {frame})"
-
-    def over_hours(total: str, length: int) -> str:
-        frame = f"RANGE BETWEEN {length - _HOUR} PRECEDING AND CURRENT ROW"
-        return f"sum({total}_hour) OVER (PARTITION BY {chunk}, _minute_of_hour ORDER BY slot {frame})"
-
-    rows = _overlapping_chunks(slots, "slot", chunk_minutes, max(feature.length for feature in features))
-    if long:
-        rows = _pad_an_hour(rows, [*keys, "_chunk"], ["anchors", *_distinct_totals(features)], step)
-    return (
-        rows.selectExpr(
-            *carried,
-            f"pmod(slot, {_HOUR}) AS _minute_of_hour",
-            *[feature_sql(each, [over_minutes(t, each.length) for t in total_columns(each)]) for each in short],
-            *[f"{over_minutes(total, _HOUR)} AS {total}_hour" for total in _distinct_totals(long)],
-        )
-        .selectExpr("*", *[feature_sql(each, [over_hours(t, each.length) for t in total_columns(each)]) for each in long])
-        .where("_own")
-        .selectExpr(*keys, "slot", "anchors", *[feature.name for feature in features])
-    )
-
-
-def _distinct_totals(features: Sequence[Trailing]) -> list[str]:
-    return list(dict.fromkeys(total for feature in features for total in total_columns(feature)))
-
-
-def _pad_an_hour(rows: DataFrame, chunk: Sequence[str], totals: Sequence[str], step: int) -> DataFrame:
-    """Add empty slots to the first hour of each gap, so that every non-empty one-hour window ends on a row."""
-    following = f"lead(slot) OVER (PARTITION BY {', '.join(chunk)} ORDER BY slot)"
-    return (
-        rows.selectExpr("*", f"least({_HOUR}, {following} - slot - {step}) AS _gap")
-        .selectExpr("*", f"explode(sequence(0L, _gap, {step}L)) AS _pad")
-        .selectExpr(
-            *chunk,
-            "_own AND _pad = 0 AS _own",
-            "slot + _pad AS slot",
-            *[f"if(_pad = 0, {total}, null) AS {total}" for total in totals],
-        )
-    )
+    """Each feature over [slot - length, slot), null without values. The slots' step must divide every length."""
+    return _trailing(slots, features, keys, "slot", chunk_minutes, keep=["slot", "anchors"], need_all=False)
 
 
 def rolling_rows(
@@ -124,17 +65,56 @@ def rolling_rows(
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Each feature over the ``length`` rows just before, however old; null unless all of them have a value."""
-    measures = dict.fromkeys(feature.measure for feature in features)
+    measures = _measures(features)
     numbered = number_rows(df.select(*keys, *order, *measures), keys, order, "_position")
-    rows = _overlapping_chunks(numbered, "_position", chunk_rows, max(feature.length for feature in features))
+    totals = numbered.selectExpr(
+        "*", *[f"{name} AS {name}_sum" for name in measures], *[f"int({name} IS NOT NULL) AS {name}_count" for name in measures]
+    )
+    return _trailing(totals, features, keys, "_position", chunk_rows, keep=order, need_all=True)
+
+
+def _measures(features: Sequence[Trailing]) -> list[str]:
+    return list(dict.fromkeys(feature.measure for feature in features))
+
+
+def _trailing(
+    totals: DataFrame,
+    features: Sequence[Trailing],
+    keys: Sequence[str],
+    position: str,
+    chunk_length: int,
+    keep: Sequence[str],
+    need_all: bool,
+) -> DataFrame:
+    """The features over [position - length, position), from rows with a distinct position and measure totals."""
+    reach = max(feature.length for feature in features)
+    own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
+    in_order = f"PARTITION BY {', '.join([*keys, '_chunk'])} ORDER BY {position}"
+
+    def running(column: str, back: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {back + 1} PRECEDING"
+        return f"coalesce(sum({column}) OVER ({in_order} {frame}), 0) AS {column}_{back}"
+
+    def value_of(feature: Trailing) -> str:
+        total, lost, count = (f"({feature.measure}_{p}_0 - {feature.measure}_{p}_{feature.length})" for p in _PARTS)
+        return feature_sql(feature, f"{total} + {lost}", count, feature.length if need_all else 1)
+
+    measures = _measures(features)
+    window_ends = [running(f"{measure}_{part}", 0) for measure in measures for part in ("lost", "count")]
+    window_starts = [running(f"{feature.measure}_{part}", feature.length) for feature in features for part in _PARTS]
+    return (
+        totals.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
+        .selectExpr("*", *[running(f"{measure}_sum", 0) for measure in measures])
+        .selectExpr("*", *[f"{_lost_in_adding(f'{m}_sum_0', f'{m}_sum')} AS {m}_lost" for m in measures])
+        .selectExpr("*", *window_ends, *dict.fromkeys(window_starts))
+        .where(f"_chunk = {own_chunk}")
+        .selectExpr(*keys, *keep, *map(value_of, features))
+    )
 
-    def over_rows(feature: Trailing) -> str:
-        frame = f"ROWS BETWEEN {feature.length} PRECEDING AND 1 PRECEDING"
-        over = f"({feature.measure}) OVER (PARTITION BY {', '.join([*keys, '_chunk'])} ORDER BY _position {frame})"
-        divisor = feature.length if feature.aggregate == "mean" else 1
-        return f"if(count{over} = {feature.length}, sum{over} / {divisor}, null) AS {feature.name}"
 
-    return rows.selectExpr(*keys, *order, "_own", *map(over_rows, features)).where("_own").drop("_own")
+def _lost_in_adding(a: str, b: str) -> str:
+    """Exactly what floating-point addition drops from the sum of two columns."""
+    return f"if(abs({a}) >= abs({b}), {a} - ({a} + {b}) + {b}, {b} - ({a} + {b}) + {a})"
 
 
 def is_session_open(span: int) -> Column:

@@ -52,12 +52,16 @@ def standardize(df: DataFrame, columns: Sequence[str], scaler: Scaler | None = N
 
 def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str], row_id: str = "row_id") -> DataFrame:
     """Scale the columns with the statistics of each row's own key."""
-    spreads = F.sort_array(F.collect_list(F.struct("position", "mean", "deviation")))
-    scalers = _moments(df, columns, keys).groupBy(*keys).agg(spreads.alias("_spreads"))
-    scaled = {
-        name: F.expr(_z_score(name, f"_spreads[{position}].mean", f"_spreads[{position}].deviation"))
-        for position, name in enumerate(columns)
-    }
+    spreads = F.sort_array(F.collect_list(F.struct("position", "mean", "deviation"))).alias("spreads")
+    scalers = (
+        _moments(df, columns, keys)
+        .groupBy(*keys)
+        .agg(spreads)
+        .selectExpr(
+            *keys, *[f"spreads[{n}].{part} AS {name}_{part}" for n, name in enumerate(columns) for part in Spread._fields]
+        )
+    )
+    scaled = {name: F.expr(_z_score(name, f"{name}_mean", f"{name}_deviation")) for name in columns}
     return join_lookup(df, scalers, keys, [row_id]).withColumns(scaled).selectExpr(*df.columns)
 
 

@@ -3,33 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillcurve.config import Config
 from fillcurve.functions.times import minute_number
 from fillcurve.jobs import ingest, upserts
 from fillcurve.jobs.refresh import FeatureStore
 from fillcurve.schema import BAR_SPREAD, BAR_VALUES, level_columns
 from fillcurve.session import new_work_folder
 from fillcurve.sources import deliveries, tables
-from fillcurve.sources.files import write_table
-from fillcurve.sources.replay import arrival_cuts, cut_into_loads
-from fillcurve.sources.results import read_features, write_features
-
-# Archived texts may hold line breaks, and Spark writes many files, so whole files make good tasks.
-REPLAYED_CSV = Config(multiline_csv=True)
+from fillcurve.sources.replay import arrival_cuts, cut_into_loads, replay_as_csv
+from fillcurve.sources.results import read_features
 
 
 def ingest_minute_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the minute feed from CSV into a typed table, setting incomplete and unreadable snapshots aside."""
     folder = new_work_folder(spark, "minute-book")
-    write_table(tables.minute_book(spark, data_dir), f"{folder}/feed", "csv")
-    return ingest.load_minute_book(spark, f"{folder}/feed", folder, REPLAYED_CSV).valid
+    config = replay_as_csv(tables.minute_book(spark, data_dir), f"{folder}/feed")
+    return ingest.load_minute_book(spark, f"{folder}/feed", folder, config).valid
 
 
 def ingest_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly feed from CSV into a typed table, setting incomplete and unreadable bars aside."""
     folder = new_work_folder(spark, "hourly-bars")
-    write_table(tables.hourly_bars(spark, data_dir), f"{folder}/feed", "csv")
-    return ingest.load_hourly_bars(spark, f"{folder}/feed", folder, REPLAYED_CSV).valid
+    config = replay_as_csv(tables.hourly_bars(spark, data_dir), f"{folder}/feed")
+    return ingest.load_hourly_bars(spark, f"{folder}/feed", folder, config).valid
 
 
 def enrich_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +70,8 @@ def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "feature-store")
     for number, load in enumerate(cut_into_loads(tables.stored_features(spark, data_dir), F.col("row_id"))):
         files = f"{folder}/run-{number}"
-        write_features(load, files, time_header="")
-        table = upserts.merge_features(f"{folder}/store", str(number), read_features(spark, files, config=REPLAYED_CSV))
+        config = replay_as_csv(load, files)
+        table = upserts.merge_features(f"{folder}/store", str(number), read_features(spark, files, config=config))
     return table.read()
 
 

@@ -11,10 +11,10 @@ from fillcurve.ml.selection import select_best
 from fillcurve.operators.cleaning import labelled_rows, scorable_rows
 from fillcurve.operators.orders import features_of_orders
 from fillcurve.schema import PRICE_LABEL, SCENARIO_KEY
-from fillcurve.session import new_work_folder
+from fillcurve.session import new_work_folder, on_all_cores
 from fillcurve.sources import tables
 from fillcurve.sources.models import load_model, load_models
-from fillcurve.sources.results import write_features
+from fillcurve.sources.replay import replay_as_csv
 
 
 def _from_ticks(spark: SparkSession, data_dir: str, bundle: str, labels: bool) -> RunResult:
@@ -24,8 +24,8 @@ def _from_ticks(spark: SparkSession, data_dir: str, bundle: str, labels: bool) -
 
 def _from_features(spark: SparkSession, data_dir: str, bundle: str, labels: bool) -> RunResult:
     paths = RunPaths.under(new_work_folder(spark, "prediction"), model=tables.models_path(data_dir))
-    write_features(tables.stored_features(spark, data_dir), paths.features, time_header="")
-    return run(spark, "PREDICTION_ONLY", paths, Config(bundle=bundle, multiline_csv=True), labels)
+    config = replay_as_csv(tables.stored_features(spark, data_dir), paths.features, Config(bundle=bundle))
+    return run(spark, "PREDICTION_ONLY", paths, config, labels)
 
 
 def predict_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def predict_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's prediction for every complete stored feature row."""
-    rows = scorable_rows(tables.stored_features(spark, data_dir))
+    rows = scorable_rows(on_all_cores(tables.stored_features(spark, data_dir)))
     return predict_with_each(rows, load_models(spark, tables.models_path(data_dir)), ["row_id"]).drop("model_kind")
 
 
 def select_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each security and metric, the saved model that predicts its labelled history best."""
-    rows = labelled_rows(tables.stored_features(spark, data_dir))
+    rows = labelled_rows(on_all_cores(tables.stored_features(spark, data_dir)))
     outputs = predict_with_each(rows, load_models(spark, tables.models_path(data_dir)), ["symbol", PRICE_LABEL])
     scores = evaluate(outputs, ["symbol", "model_id", "model_kind"]).drop("scored_rows")
     return select_best(scores, DEFAULT_CONFIG.metrics, F.col("model_id"), ["symbol"], decimals=6)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillcurve.config import DEFAULT_CONFIG
 from fillcurve.functions.times import minute_number
-from fillcurve.operators.features import extract_features
-from fillcurve.operators.scaling import fit_scaler
-from fillcurve.schema import FEATURES
+from fillcurve.operators.features import batch_scaler, feature_intervals
 from fillcurve.session import new_work_folder
 from fillcurve.sources import tables
 from fillcurve.sources.models import load_model
@@ -67,8 +66,8 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selling prices predicted from the two live feeds, with a model and a scaler that were saved beforehand."""
     folder = new_work_folder(spark, "stream")
-    history = extract_features(*tables.feeds(spark, data_dir), labels=False, scale=False)
-    save_scaler(spark, fit_scaler(history, FEATURES), f"{folder}/scaler")
+    history = feature_intervals(*tables.feeds(spark, data_dir), labels=False)
+    save_scaler(spark, batch_scaler(history, DEFAULT_CONFIG, labels=False), f"{folder}/scaler")
 
     model = load_model(spark, tables.models_path(data_dir), bundle="forest")
     scaler = load_scaler(spark, f"{folder}/scaler")

@@ -3,7 +3,6 @@
 import functools
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY,
 from fillcurve.session import materialize, new_work_folder, small_frame
 from fillcurve.sources import tables
 from fillcurve.sources.models import load_model, save_linear_models, save_model
-from fillcurve.sources.results import write_features
+from fillcurve.sources.replay import replay_as_csv
 
 MIN_SYMBOL_ROWS = 20
 
@@ -67,8 +66,8 @@ def _saved_and_reloaded(spark: SparkSession, model: Model) -> Model:
 
 
 def _train_on_stored(spark: SparkSession, data_dir: str, paths: RunPaths, config: Config) -> DataFrame:
-    write_features(tables.stored_features(spark, data_dir), paths.features, time_header="")
-    return run(spark, "TRAINING_ONLY", paths, replace(config, multiline_csv=True)).predictions
+    config = replay_as_csv(tables.stored_features(spark, data_dir), paths.features, config)
+    return run(spark, "TRAINING_ONLY", paths, config).predictions
 
 
 @_empty_without_rows(f"{_SCENARIO}, {_SELECTED}")

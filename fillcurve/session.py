@@ -60,6 +60,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A scanned or materialized table, spread out if it has fewer parts than there are cores, ahead of costly work."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions use it."""

@@ -135,12 +135,10 @@ def _one_list(fields: Mapping[str, pa.Array]) -> pa.Array:
 
 
 def _encode_trees(trees: Sequence[Tree], weights: Sequence[float]) -> pa.Array:
-    feature, value, lo, hi = (
-        np.concatenate([np.empty(0, data_type), *[tree[field] for tree in trees]], dtype=data_type)
-        for field, data_type in enumerate((np.int32, np.float64, np.int32, np.int32))
-    )
+    nothing = Tree(np.empty(0, np.int16), np.empty(0), np.empty((0, 2), np.int32))
+    feature, value, children = (np.concatenate([tree[field] for tree in (nothing, *trees)]) for field in range(3))
     leaf = feature == LEAF
-    inner_only = [pa.array(array, mask=leaf) for array in (feature, value, lo, hi)]
+    inner_only = [pa.array(array, mask=leaf) for array in (feature, value, *children.T)]
     fields = [pa.array(FEATURES).take(inner_only[0]), *inner_only[1:], pa.array(value, mask=~leaf)]
     offsets = np.cumsum([0, *[len(tree.value) for tree in trees]], dtype=np.int32)
     nodes = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _NODE_FIELDS))
@@ -182,7 +180,7 @@ def _decode_tree(nodes: pa.StructArray | None) -> Tree:
     feature = _positions(names)
     inner = feature != LEAF
     value = pc.if_else(inner, threshold, leaf_value).to_numpy(zero_copy_only=False)
-    lo, hi = (links.fill_null(-1).to_numpy() for links in (lo, hi))
+    children = np.column_stack([lo.fill_null(-1), hi.fill_null(-1)])
 
     level = np.zeros(1, int)
     for _ in range(len(feature)):
@@ -192,6 +190,6 @@ def _decode_tree(nodes: pa.StructArray | None) -> Tree:
             raise ModelError("a broken tree lacks a threshold or a finite leaf value")
         level = level[inner[level]]
         if len(level) == 0:
-            return Tree(feature, value, lo, hi)
-        level = np.union1d(lo[level], hi[level])
+            return Tree(feature, value, children)
+        level = np.unique(children[level])
     raise ModelError("a broken tree has a path that never reaches a leaf")

@@ -1,17 +1,35 @@
-"""Replaying an archived table, unchanged, in the form in which live data arrives: as loads or as a stream.
+"""Replaying an archived table, unchanged, in the form in which live data arrives: as files, loads or a stream.
 
 This is how history is back-filled through the same jobs that then keep the tables current.
 """
 
+import dataclasses
 import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillcurve.config import DEFAULT_CONFIG, Config
+from fillcurve.session import on_all_cores
+from fillcurve.sources.files import write_table
+from fillcurve.sources.results import write_features
+
 LOADS = 3
 
 
+def replay_as_csv(df: DataFrame, path: str, config: Config = DEFAULT_CONFIG) -> Config:
+    """Write a feed or a feature table as CSV files, and return ``config`` as it must be to read them.
+
+    Feature files lead with an unnamed time column. Archived texts may hold line breaks, which readers must allow.
+    """
+    if "time_interval" in df.columns:
+        write_features(on_all_cores(df), path, time_header="")
+    else:
+        write_table(on_all_cores(df), path, "csv")
+    return dataclasses.replace(config, multiline_csv=True)
+
+
 def arrival_cuts(df: DataFrame, arrival: Column, loads: int = LOADS) -> list[float]:
     """Values of the numeric ``arrival`` that cut a table into loads of about equal size."""
     shares = [load / loads for load in range(1, loads)]

@@ -11,7 +11,7 @@ from fillcurve.operators.cleaning import SNAPSHOT_PRECEDENCE, latest_per_key, re
 from fillcurve.operators.enrichment import enrich_book
 from fillcurve.operators.features import measured_snapshots
 from fillcurve.operators.pricing import bid_columns, bid_totals, book_from_totals, cost_curves
-from fillcurve.operators.rolling import feature_sql, slot_totals, total_columns
+from fillcurve.operators.rolling import feature_sql, slot_totals
 from fillcurve.schema import BAR_SPREAD, BOOK_MEASURES, HORIZONS, INTERVAL_KEY, LABELS, SCENARIO_KEY, trailing
 from fillcurve.session import cached, materialize
 from fillcurve.sources.files import write_table
@@ -103,17 +103,18 @@ def keep_trailing_liquidity(book: DataFrame, path: str) -> DataStreamWriter:
     A batch is reduced to five-minute totals before each of those is copied into the twelve windows that hold it.
     """
     windows = _liquidity_table(book.sparkSession, path)
-    shares = [("snapshots", suffix, length) for suffix, length in _LIQUIDITY_HORIZONS.items()]
-    shares += [(total, feature.suffix, feature.length) for feature in _LIQUIDITY for total in total_columns(feature)]
+    totals = ["snapshots", *[f"{measure}_{total}" for measure in BOOK_MEASURES for total in ("sum", "count")]]
+    shares = [
+        F.expr(f"if(age <= {length}, {total}, null) AS {total}_{suffix}")
+        for suffix, length in _LIQUIDITY_HORIZONS.items()
+        for total in totals
+    ]
     ages = F.sequence(F.lit(INTERVAL_MINUTES), F.lit(max(_LIQUIDITY_HORIZONS.values())), F.lit(INTERVAL_MINUTES))
 
     def merge(load_id: str, snapshots: DataFrame) -> None:
         with cached(slot_totals(snapshots, BOOK_MEASURES, INTERVAL_MINUTES)) as slots:
-            added = slots.withColumn("age", F.explode(ages)).select(
-                "symbol",
-                minute_time(F.expr("slot + age")).alias("window_end"),
-                *[F.expr(f"if(age <= {length}, {total}, null) AS {total}_{suffix}") for total, suffix, length in shares],
-            )
+            window_end = minute_time(F.expr("slot + age")).alias("window_end")
+            added = slots.withColumn("age", F.explode(ages)).select("symbol", window_end, *shares)
             windows.accumulate(load_id, added, ["symbol", "window_end"])
 
     return for_each_load(measured_snapshots(book), merge)
@@ -122,7 +123,7 @@ def keep_trailing_liquidity(book: DataFrame, path: str) -> DataStreamWriter:
 def read_trailing_liquidity(spark: SparkSession, path: str) -> DataFrame:
     """Snapshot counts, depth, imbalance and spread of the windows that ``keep_trailing_liquidity`` keeps."""
     counts = [f"coalesce(snapshots_{suffix}, 0) AS snapshots_{suffix}" for suffix in _LIQUIDITY_HORIZONS]
-    features = [feature_sql(each, [f"{total}_{each.suffix}" for total in total_columns(each)]) for each in _LIQUIDITY]
+    features = [feature_sql(f, f"{f.measure}_sum_{f.suffix}", f"{f.measure}_count_{f.suffix}") for f in _LIQUIDITY]
     return _liquidity_table(spark, path).read().selectExpr("symbol", "window_end", *counts, *features)
 
 

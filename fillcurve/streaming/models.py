@@ -14,9 +14,9 @@ from fillcurve.ml.linear import linear_model, squared_loss_svr
 from fillcurve.ml.model import Model
 from fillcurve.ml.scoring import evaluate, predict
 from fillcurve.operators.cleaning import labelled_rows, scorable_rows
-from fillcurve.operators.features import scenario_features
-from fillcurve.operators.scaling import Scaler, standardize
-from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES, SCENARIO_KEY, ddl
+from fillcurve.operators.features import feature_rows
+from fillcurve.operators.scaling import Scaler
+from fillcurve.schema import SAVED_MODEL_TYPES, SCENARIO_KEY, ddl
 from fillcurve.session import materialize, small_frame
 from fillcurve.sources.models import bundle_frame
 from fillcurve.sources.stored_table import StoredTable, daily_table
@@ -40,8 +40,8 @@ def keep_predictions(
 
     def merge(load_id: str, new_book: DataFrame, new_bars: DataFrame) -> None:
         scope, dates = store.apply(load_id, new_book, new_bars)
-        revised = scenario_features(store.features.read(dates).join(scope, scope.columns, "left_semi"), config)
-        scored = predict(standardize(revised, FEATURES, scaler), model)
+        revised = store.features.read(dates).join(scope, scope.columns, "left_semi")
+        scored = predict(feature_rows(revised, config, labels=False, scaler=scaler), model)
         rows = scored.select(*SCENARIO_KEY, "y_pred", F.to_date("time_interval").alias("trade_date"))
         predictions.replace(load_id, rows, scope, dates)
 
