@@ -76,6 +76,10 @@ class Config:
         _require_among("scaler", [self.scaler], ("per_batch", "saved"))
         if not self.models or not self.scoring or self.cv < 2:
             raise ConfigError("training needs at least one model kind, one metric and two folds")
+        if not all(map(self.grid, self.grids)):
+            raise ConfigError("every setting in a grid needs at least one value")
+        if self.bar_lag_hours < 0:
+            raise ConfigError("bar_lag_hours cannot be negative")
         if not self.order_sizes:
             raise ConfigError("vol_set1 and vol_set2 hold no order size")
         if self.interval_minutes == 0 or MINUTES_PER_DAY % self.interval_minutes:
@@ -100,7 +104,7 @@ class Config:
 
     @property
     def interval_minutes(self) -> int:
-        match = re.fullmatch(r"([0-9]+)([TH])", "".join(map(str, self.time_window)))
+        match = re.fullmatch(r"([0-9]+)([TH])", "".join(map(str, self.time_window or ())))
         if not match:
             raise ConfigError(f"time_window must be a count and a unit, T or H, not {self.time_window!r}")
         return int(match[1]) * UNIT_MINUTES[match[2]]

@@ -9,14 +9,15 @@ ERROR_METRICS = ("mse", "mae")
 METRICS = (*ERROR_METRICS, "explained_var", "r2")
 
 
-def regression_metrics(label: str = PRICE_LABEL, prediction: str = "y_pred") -> list[Column]:
+def regression_metrics(label: Column | str = PRICE_LABEL, prediction: str = "y_pred") -> list[Column]:
     """mse, mae, explained_var and r2, for use in a batch or streaming aggregation.
 
     Where all labels are equal, the last two are 1 for a flawless prediction and 0 otherwise.
     """
-    error = F.col(label) - F.col(prediction)
+    label = F.col(label) if isinstance(label, str) else label
+    error = label - F.col(prediction)
     mse = F.avg(error * error)
-    label_variance = _variance(F.col(label))
+    label_variance = _variance(label)
 
     def share_explained(unexplained: Column) -> Column:
         return F.coalesce(1 - F.try_divide(unexplained, label_variance), (unexplained == 0).cast("double"))

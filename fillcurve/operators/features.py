@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, MINUTES_PER_DAY, Config
 from fillcurve.functions.book import liquidity_proxy
-from fillcurve.functions.numeric import all_finite
 from fillcurve.functions.times import minute_number, minute_time
 from fillcurve.operators.cleaning import current_bars, valid_snapshots
 from fillcurve.operators.enrichment import delay_bars, enrich_book, with_book_measures
@@ -99,7 +98,7 @@ def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config) ->
     """Drop the warm-up, intervals with a missing feature and, unless it was carried over, the opening hour."""
     if config.open_policy == "drop":
         anchored = anchored.where(~is_session_open(HORIZONS["1h"]))
-    complete = trim_warmup(anchored.where(all_finite(TRAILING_NAMES)), starts)
+    complete = trim_warmup(anchored.dropna(subset=TRAILING_NAMES), starts)
     return _with_time(complete, "time_interval", TRAILING_NAMES)
 
 

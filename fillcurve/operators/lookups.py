@@ -31,6 +31,12 @@ def join_lookup(
     return salted_join(facts, lookup, keys, spread_by, how)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The table, computed once, and marked for broadcasting only if it is measured to be small."""
+    df = materialize(df)
+    return F.broadcast(df) if _byte_size(df) <= BROADCAST_BYTES else df
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.session import materialize
 
 
@@ -31,7 +32,8 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
         .select(*keys, "_piece", (_sum_before("size", keys, "_piece") - F.col("first_row") + 1).alias("_shift"))
     )
-    return rows.join(shifts, [*keys, "_piece"]).select(*df.columns, F.expr("_row + _shift").alias(name))
+    shifted = rows.join(broadcast_if_small(shifts), [*keys, "_piece"])
+    return shifted.select(*df.columns, F.expr("_row + _shift").alias(name))
 
 
 def running_totals(

@@ -10,6 +10,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tables this small never repay the optimising compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -36,3 +38,14 @@ def awkward_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan small tables like large ones: without merging their partitions, and without automatic broadcasts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

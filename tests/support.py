@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime as dt
+import io
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fillcurve.schema import FEATURE_TYPES, FEATURES, HOURLY_BAR_TYPES, IMBALANCE, PRICE_LABEL, ddl, minute_book_types
 from fillcurve.session import small_frame
+from fillcurve.sources.stored_table import StoredTable
 
 BOOK_TYPES = minute_book_types(5)
 
@@ -96,3 +100,34 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
+
+
+def physical_plan(df):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def r2(labels, predictions):
+    return 1 - np.mean((labels - predictions) ** 2) / np.var(labels)
+
+
+def ridge(x, labels, c_value=1.0):
+    """The squared-loss support vector weights, intercept last, from a least-squares problem with added rows."""
+    design = np.column_stack([x, np.ones(len(x))])
+    penalty = np.eye(design.shape[1]) / np.sqrt(2 * c_value)
+    return np.linalg.lstsq(np.vstack([design, penalty]), np.append(labels, np.zeros(len(penalty))))[0]
+
+
+@contextlib.contextmanager
+def stopping_before(table_name, load_id):
+    """Let a load fail after writing its files to the named stored table, but before they become part of it."""
+    publish = StoredTable._publish
+
+    def stop(table, published_id, manifest):
+        if table.path.endswith(table_name) and published_id == load_id:
+            raise OSError("stopped")
+        publish(table, published_id, manifest)
+
+    with mock.patch.object(StoredTable, "_publish", stop):
+        yield
