@@ -98,8 +98,9 @@ def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config) ->
     """Drop the warm-up, intervals with a missing feature and, unless it was carried over, the opening hour."""
     if config.open_policy == "drop":
         anchored = anchored.where(~is_session_open(HORIZONS["1h"]))
-    complete = trim_warmup(anchored.dropna(subset=TRAILING_NAMES), starts)
-    return _with_time(complete, "time_interval", TRAILING_NAMES)
+    # Not dropna: over this many computed columns, Spark takes exponential time to infer constraints from it.
+    complete = anchored.where(" AND ".join(f"{name} IS NOT NULL" for name in TRAILING_NAMES))
+    return _with_time(trim_warmup(complete, starts), "time_interval", TRAILING_NAMES)
 
 
 def _with_time(slots: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
