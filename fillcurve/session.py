@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,11 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="fillcurve-", ignore_cleanup_errors=True)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -44,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors can read and write")
-    return _single_machine_folder().name
+    folder = tempfile.mkdtemp(prefix="fillcurve-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

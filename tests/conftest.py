@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         # Tables this small never repay the optimising compiler's time.
@@ -18,7 +19,9 @@ def spark():
         # A zone with clock changes exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/London",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the package from the working folder, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 
