@@ -18,13 +18,14 @@ _PATH_OPTIONS = {
     "scaler": ("-s", "saved scaler, written by TRAINING and read by PREDICTION if so configured"),
     "predictions": ("-p", "prediction table"),
     "metrics": ("-ev", "folder for the JSON object with the four metrics"),
+    "export": ("-x", "where training also saves its winner on its own, as a bare model"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fillcurve", description="Train or apply models of the price that a sale fetches.")
     parser.add_argument("-m", "--mode", required=True, choices=MODES)
-    parser.add_argument("-l", "--labels", action="store_true", help="in prediction, also use labels and report accuracy")
+    parser.add_argument("-l", "--labels", action="store_true", help="in prediction, use labels and report accuracy")
     parser.add_argument("-c", "--config", type=Path, help="JSON file of settings; without it the defaults apply")
     for name, (flag, purpose) in _PATH_OPTIONS.items():
         option = "--" + name.replace("_", "-")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import operator
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from fillcurve.operators.features import (
     usable_intervals,
 )
 from fillcurve.schema import HORIZONS, HOUR_KEY
-from fillcurve.session import materialize
+from fillcurve.session import in_parallel, materialize
 from fillcurve.sources.stored_table import StoredTable, daily_table
 
 _REACH_MINUTES = max(HORIZONS.values())
@@ -58,9 +59,12 @@ class FeatureStore:
     def apply(self, load_id: str, book: DataFrame, bars: DataFrame) -> Revision:
         """Take in one load of both raw feeds, and recompute the symbol-days that it can affect."""
         slots, bars = materialize(feature_slots(book, self.config)), current_bars(bars)
-        self._slots.accumulate(load_id, slots, ["symbol", "slot"])
-        self._bars.upsert(load_id, bars, HOUR_KEY, BAR_PRECEDENCE)
-        self._starts.merge(load_id, first_anchors(slots, self.config), _earliest_starts)
+        merges = [
+            lambda: self._slots.accumulate(load_id, slots, ["symbol", "slot"]),
+            lambda: self._bars.upsert(load_id, bars, HOUR_KEY, BAR_PRECEDENCE),
+            lambda: self._starts.merge(load_id, first_anchors(slots, self.config), _earliest_starts),
+        ]
+        in_parallel(self.features.spark, operator.call, merges)
 
         scope = materialize(self._affected_days(slots, bars))
         revision = Revision(scope, self.features.partitions_of(scope))

@@ -3,16 +3,18 @@
 import functools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from fillcurve.ml.model import Model, Tree
+from fillcurve.ml.model import LEAF, Model, Tree
 from fillcurve.ml.rows import Block, Rows, Trial
-from fillcurve.ml.trees import Limits, Sample, Sapling, bin_edges, grow, to_bins, with_thresholds
+from fillcurve.ml.trees import Limits, Sample, Sapling, bin_edges, grow, run_numbers, to_bins, with_thresholds
 from fillcurve.schema import FEATURES
 
 ADABOOST_LOSS_POWERS = {"linear": 1, "square": 2}
 
+_ANY_WEIGHT = 1e-300
 _FOREST_TREES_AT_ONCE = 400
 _DEEP_TREES_PER_CHECKPOINT = 3
 _SHALLOW_TREES_PER_CHECKPOINT = 6
@@ -36,8 +38,11 @@ def _limits(settings: dict, rows: float) -> Limits:
 
 
 def _binned(edges: np.ndarray, start: np.ndarray, block: Block) -> Block:
-    """The block with binned features and one line of state per value of ``start``."""
-    return block._replace(x=to_bins(block.x, edges), state=np.repeat(start[:, None], len(block.x), axis=1))
+    """The block with binned features, like rows side by side, and one line of state per value of ``start``."""
+    bins = to_bins(block.x, edges)
+    order = np.lexsort(bins.T)
+    state = np.repeat(start[:, None], len(bins), axis=1)
+    return Block(block.row_id[order], block.label[order], bins[order], run_numbers(bins[order]), state)
 
 
 def _resample_counts(row_id: np.ndarray, seed: int) -> np.ndarray:
@@ -52,13 +57,14 @@ def _resample(members: Sequence[tuple[Trial, int]], block: Block, number: int) -
     trial, position = members[number]
     counts = _resample_counts(block.row_id, (trial.settings["seed"] << 20) + position) * trial.sees(block)
     drawn = np.flatnonzero(counts)
-    return Sample(block.x.take(drawn, axis=0), block.label[drawn], counts[drawn])
+    return Sample(block.x.take(drawn, axis=0), block.label[drawn], counts[drawn], block.run[drawn])
 
 
 def fit_forests(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
     """A random forest for every trial: the mean of trees that each learn from their own resample."""
     edges, (counts, means) = bin_edges(rows), _rows_and_means(rows, trials)
-    wanted = [(number, position) for number, trial in enumerate(trials) for position in range(trial.settings["n_trees"])]
+    sizes = [trial.settings["n_trees"] for trial in trials]
+    wanted = [(number, position) for number, size in enumerate(sizes) for position in range(size)]
     forests: list[list[Tree]] = [[] for _ in trials]
     with rows.derived(functools.partial(_binned, edges, np.empty(0))) as binned:
         for start in range(0, len(wanted), _FOREST_TREES_AT_ONCE):
@@ -78,7 +84,8 @@ def fit_forests(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
 def _residuals(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
     number, trial = running[position]
     seen = np.flatnonzero(trial.sees(block))
-    return Sample(block.x.take(seen, axis=0), (block.label - block.state[number])[seen], np.ones(len(seen), np.uint8))
+    residuals = block.label - block.state[number]
+    return Sample(block.x.take(seen, axis=0), residuals[seen], np.ones(len(seen), np.uint8), block.run[seen])
 
 
 def _add_trees(steps: Sequence[tuple[int, Tree, float]], block: Block) -> Block:
@@ -107,20 +114,34 @@ def fit_gradient_boosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
     ]
 
 
+class _Verdict(NamedTuple):
+    """What is needed to shift a booster's weights towards the rows that its latest tree got wrong."""
+
+    number: int
+    tree: Tree
+    vote: float
+    worst_error: float
+    loss_power: int
+    total_weight: float
+
+
+def _equally_weighted(edges: np.ndarray, trials: Sequence[Trial], block: Block) -> Block:
+    block = _binned(edges, np.empty(0), block)
+    return block._replace(state=np.array([trial.sees(block) for trial in trials], float))
+
+
 def _weighted(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
-    number, trial = running[position]
-    seen = np.flatnonzero(trial.sees(block))
-    return Sample(block.x.take(seen, axis=0), block.label[seen], np.exp(block.state[number][seen]))
+    return Sample(block.x, block.label, block.state[running[position][0]], block.run)
 
 
 def _errors(running: Sequence[tuple[int, Trial]], trees: Sequence[Tree], block: Block) -> np.ndarray:
     """Per tree: its largest error, its weighted errors raised to the power of the loss, and the total weight."""
     summaries = []
-    for position, ((_, trial), tree) in enumerate(zip(running, trees)):
-        bins, label, weight = _weighted(running, block, position)
-        errors = np.abs(label - tree.predict(bins))
+    for (number, trial), tree in zip(running, trees):
+        weight = block.state[number]
+        errors = np.abs(block.label - tree.predict(block.x)) * (weight > 0)
         loss = (weight * errors ** ADABOOST_LOSS_POWERS[trial.settings["loss"]]).sum()
-        summaries.append((errors.max(initial=0), loss, weight.sum()))
+        summaries.append((errors.max(), loss, weight.sum()))
     return np.array(summaries)
 
 
@@ -128,16 +149,16 @@ def _merge_errors(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.column_stack([np.maximum(first[:, 0], second[:, 0]), first[:, 1:] + second[:, 1:]])
 
 
-def _reweigh(steps: Sequence[tuple], block: Block) -> Block:
-    log_weights = block.state.copy()
-    for number, tree, vote, worst, power, total_weight in steps:
-        loss = np.minimum(np.abs(block.label - tree.predict(block.x)) / worst, 1) ** power
-        log_weights[number] -= vote * (1 - loss) + math.log(total_weight)
-    return block._replace(state=log_weights)
+def _reweigh(verdicts: Sequence[_Verdict], block: Block) -> Block:
+    weights = block.state.copy()
+    for number, tree, vote, worst_error, loss_power, total_weight in verdicts:
+        loss = np.minimum(np.abs(block.label - tree.predict(block.x)) / worst_error, 1) ** loss_power
+        weights[number] *= np.exp(vote * (loss - 1) - math.log(total_weight))
+    return block._replace(state=weights)
 
 
 def fit_adaboosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """AdaBoost.R2 (Drucker, 1997) for every trial. Rows keep the logarithm of their weight.
+    """AdaBoost.R2 (Drucker, 1997) for every trial. Rows keep a weight per trial, 0 if it must not see them.
 
     A trial stops early at a tree that is flawless, or whose weighted loss reaches a half.
     """
@@ -145,15 +166,16 @@ def fit_adaboosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
     grown: list[list[Tree]] = [[] for _ in trials]
     votes: list[list[float]] = [[] for _ in trials]
     running = list(enumerate(trials))
-    with rows.derived(functools.partial(_binned, edges, np.zeros(len(trials)))) as binned:
+    with rows.derived(functools.partial(_equally_weighted, edges, trials)) as binned:
         while running:
-            saplings = [Sapling(Limits(trial.settings["max_depth"], len(FEATURES), 1e-300), ()) for _, trial in running]
+            depths = [trial.settings["max_depth"] for _, trial in running]
+            saplings = [Sapling(Limits(depth, len(FEATURES), _ANY_WEIGHT)) for depth in depths]
             trees = grow(binned, saplings, functools.partial(_weighted, running), branch_rows=0)
             errors = binned.total(functools.partial(_errors, running, trees), _merge_errors)
-            steps = []
+            verdicts = []
             for (number, trial), tree, (worst, loss, total_weight) in zip(running, trees, errors):
                 power = ADABOOST_LOSS_POWERS[trial.settings["loss"]]
-                flawless = worst <= 1e-12 * np.abs(tree.value).max()
+                flawless = worst <= 1e-12 * np.abs(tree.value[tree.feature == LEAF]).max()
                 loss = 0.0 if flawless else loss / (total_weight * worst**power)
                 if loss >= 0.5 and grown[number]:
                     continue
@@ -161,7 +183,7 @@ def fit_adaboosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
                 grown[number].append(with_thresholds(tree._replace(gains=tree.gains / total_weight), edges))
                 votes[number].append(vote)
                 if 0 < loss < 0.5 and len(grown[number]) < trial.settings["n_trees"]:
-                    steps.append((number, tree, vote, worst, power, total_weight))
-            binned.update(functools.partial(_reweigh, steps), _SHALLOW_TREES_PER_CHECKPOINT)
-            running = [(number, trials[number]) for number, *_ in steps]
+                    verdicts.append(_Verdict(number, tree, vote, worst, power, total_weight))
+            binned.update(functools.partial(_reweigh, verdicts), _SHALLOW_TREES_PER_CHECKPOINT)
+            running = [(verdict.number, trials[verdict.number]) for verdict in verdicts]
     return [Model("AB", trees=trees, weights=weights) for trees, weights in zip(grown, votes)]

@@ -113,7 +113,8 @@ def fit_least_squares(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
 def fit_support_vectors(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
     """A linear support vector regressor without a free margin for every trial. All trials share each pass."""
     fits = [
-        _AbsoluteLossFit(sums, trial.settings["c_value"]) for trial, sums in zip(trials, _moments_per_trial(rows, trials))
+        _AbsoluteLossFit(sums, trial.settings["c_value"])
+        for trial, sums in zip(trials, _moments_per_trial(rows, trials))
     ]
     # Every fit starts at the exact minimum of the squared loss, where the trials with that loss stay.
     running = [(trial, fit) for trial, fit in zip(trials, fits) if trial.settings["loss"] == ABSOLUTE_LOSS]

@@ -10,6 +10,8 @@ from fillcurve.schema import FEATURES
 
 LEAF = -1
 
+_SMALL_TREE_NODES = 15
+
 
 class Tree(NamedTuple):
     """A regression tree as parallel arrays over its nodes, the root first.
@@ -34,6 +36,8 @@ class Tree(NamedTuple):
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf in which each row of ``x`` ends."""
+        if len(self.value) <= _SMALL_TREE_NODES:
+            return np.broadcast_to(self._leaves_below(x, 0), len(x)).astype(np.intp)
         x, reached = np.ascontiguousarray(x), np.zeros(len(x), np.intp)
         rows, nodes = np.arange(len(x)), reached
         while len(rows):
@@ -41,8 +45,16 @@ class Tree(NamedTuple):
             reached[rows] = nodes
         return reached
 
+    def _leaves_below(self, x: np.ndarray, node: int) -> np.ndarray:
+        """Testing every row at every node is quicker, in a small tree, than following each row's own path."""
+        if self.feature[node] == LEAF:
+            return np.int8(node)
+        low, high = (self._leaves_below(x, child) for child in self.children[node])
+        return low + (x[:, self.feature[node]] > self.value[node]) * (high - low)
+
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(x)]
+        """The result for each row of ``x``."""
+        return self.value.take(self.leaves(x))
 
 
 @dataclass(frozen=True, eq=False)

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillcurve.schema import FEATURES
+from fillcurve.operators.lookups import salt_hot_keys
+from fillcurve.schema import FEATURES, TRAILING_NAMES
 from fillcurve.session import materialize
 
 BLOCK_ROWS = 50_000
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 2_500, 500_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 10_000, 500_000
 # A smaller table is read from its checkpoint in less time than a scan of Spark's cache takes to plan.
 CACHED_FROM_ROWS = 500_000
 MAX_COLLECTED_PARTIALS = 16
@@ -31,11 +32,12 @@ _PAYLOAD = "payload binary"
 
 
 class Block(NamedTuple):
-    """Some training rows: their ids, labels and feature matrix, and any per-row state that a booster keeps."""
+    """Some training rows: their ids, labels and feature matrix, and what the tree learners keep per row."""
 
     row_id: np.ndarray
     label: np.ndarray
     x: np.ndarray
+    run: np.ndarray | None = None
     state: np.ndarray | None = None
 
 
@@ -103,8 +105,11 @@ class SparkRows:
         self._cores = df.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(self._cores, math.ceil(self.count / MIN_PARTITION_ROWS))
         self._partitions = max(2, busy_cores, math.ceil(self.count / MAX_PARTITION_ROWS))
-        rows = df.select("row_id", F.col(label).alias("label"), feature_array())
-        ordered = rows.repartition(self._partitions, "row_id").sortWithinPartitions("row_id")
+        # An interval's rows stay together, which the tree learners profit from, and intervals are mixed at random.
+        interval = F.xxhash64(*TRAILING_NAMES).alias("interval")
+        rows = df.select("row_id", interval, F.col(label).alias("label"), feature_array())
+        spread = salt_hot_keys(rows, ["interval"], ["row_id"], MIN_PARTITION_ROWS)
+        ordered = spread.repartition(self._partitions, "interval", "salt").sortWithinPartitions("interval", "row_id")
         self._table = self._kept(ordered.mapInArrow(_pack_blocks, _PAYLOAD))
         self._steps: tuple[Step, ...] = ()
 

@@ -30,11 +30,12 @@ _ABOVE_CUT = 1 - _BELOW_CUT
 
 
 class Sample(NamedTuple):
-    """The rows from which one tree learns: binned features, the value to predict, and positive weights."""
+    """The rows from which one tree learns: binned features, the value to predict, weights and ``run_numbers``."""
 
     bins: np.ndarray
     target: np.ndarray
     weight: np.ndarray
+    run: np.ndarray
 
 
 class Limits(NamedTuple):
@@ -64,6 +65,11 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, x.T)])
 
 
+def run_numbers(bins: np.ndarray) -> np.ndarray:
+    """Equal numbers for neighbouring rows that differ only in the first feature, as an interval's order sizes do."""
+    return np.append(0, np.cumsum((bins[1:, 1:] != bins[:-1, 1:]).any(axis=1))).astype(np.int32)
+
+
 def with_thresholds(tree: Tree, edges: np.ndarray) -> Tree:
     """A tree grown on bins as one that reads the features themselves."""
     inner, value = tree.feature != LEAF, tree.value.copy()
@@ -81,6 +87,16 @@ def _concatenate(trees: Sequence[Tree]) -> Tree:
     return Tree(*map(np.concatenate, arrays), sum(gains))
 
 
+def _tally(bins: np.ndarray, slots: np.ndarray, amounts: np.ndarray, leaves: int) -> np.ndarray:
+    """Each of the two lines of ``amounts`` summed per line of ``bins``, leaf slot and bin."""
+    sums, first_cells = np.empty((2, len(bins), leaves * BINS)), slots * BINS
+    for position, line in enumerate(bins):
+        cells = first_cells + line
+        sums[0, position] = np.bincount(cells, amounts[0], leaves * BINS)
+        sums[1, position] = np.bincount(cells, amounts[1], leaves * BINS)
+    return sums.reshape(2, len(bins), leaves, BINS)
+
+
 def _best_cuts(histogram: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per leaf, the best candidate and cut, and its merit: the fall in squared error times the leaf's weight."""
     lines = histogram.reshape(2, -1, BINS)
@@ -101,7 +117,7 @@ def _best_cuts(histogram: np.ndarray, min_weight: float) -> tuple[np.ndarray, np
 class Sapling:
     """A tree that is still growing. ``open`` lists the leaves of its deepest level that may yet be split."""
 
-    def __init__(self, limits: Limits, seed: Sequence[int]) -> None:
+    def __init__(self, limits: Limits, seed: Sequence[int] = ()) -> None:
         self.limits, self.seed, self.depth = limits, tuple(seed), 0
         self.tree = _leaves(np.zeros(1))
         self.open, self.open_weight = np.zeros(1, int), np.array([np.inf])
@@ -125,19 +141,18 @@ class Sapling:
         slots = slot_of[nodes]
         in_open_leaf = np.flatnonzero(slots >= 0)
         rows, slots = rows.take(in_open_leaf), slots.take(in_open_leaf)
-        width = self.candidates.shape[1]
-        if width == len(FEATURES):
-            bins = sample.bins.take(rows, axis=0).T
-        else:
-            bins = sample.bins.take(self.candidates.T.take(slots, axis=1) + rows * len(FEATURES))
         weight = sample.weight.take(rows).astype(float)
-        weighted_target, first_cells, size = weight * sample.target.take(rows), slots * BINS, len(self.open) * BINS
-        sums = np.empty((2, width, size))
-        for position, column in enumerate(bins):
-            cells = first_cells + column
-            sums[0, position] = np.bincount(cells, weight, size)
-            sums[1, position] = np.bincount(cells, weighted_target, size)
-        return sums.reshape(2, width, len(self.open), BINS)
+        amounts = np.array([weight, weight * sample.target.take(rows)])
+        if self.candidates.shape[1] < len(FEATURES):
+            bins = sample.bins.take(self.candidates.T.take(slots, axis=1) + rows * len(FEATURES))
+            return _tally(bins, slots, amounts, len(self.open))
+
+        # For all features but the first, the rows of a run that lie in one leaf count as a single row.
+        runs = sample.run.take(rows)
+        starts = np.flatnonzero(np.append(len(rows) > 0, (runs[1:] != runs[:-1]) | (slots[1:] != slots[:-1])))
+        by_row = _tally(sample.bins.take(rows * len(FEATURES))[None], slots, amounts, len(self.open))
+        shared_bins, run_amounts = sample.bins[rows[starts], 1:].T, np.add.reduceat(amounts, starts, axis=1)
+        return np.concatenate([by_row, _tally(shared_bins, slots[starts], run_amounts, len(self.open))], axis=1)
 
     def split(self, histogram: np.ndarray) -> None:
         """Split every open leaf where that lowers the squared error most, and open the children."""
@@ -168,7 +183,8 @@ class Sapling:
         light = self.open_weight <= branch_rows
         for node, weight in zip(self.open[light].tolist(), self.open_weight[light]):
             self.handed_over[node] = Bud(weight, self.limits.max_depth - self.depth)
-        self.open, self.open_weight, self.candidates = self.open[~light], self.open_weight[~light], self.candidates[~light]
+        self.open, self.open_weight = self.open[~light], self.open_weight[~light]
+        self.candidates = self.candidates[~light]
 
 
 Sampler = Callable[[Block, int], Sample]
@@ -198,7 +214,10 @@ def _next_pass(saplings: Sequence[Sapling]) -> dict[int, Sapling]:
 
 def _histograms(saplings: dict[int, Sapling], sample_of: Sampler, block: Block) -> list[np.ndarray]:
     samples = ((sapling, sample_of(block, number)) for number, sapling in saplings.items())
-    return [each.histogram(sample, np.arange(len(sample.bins)), each.tree.leaves(sample.bins)) for each, sample in samples]
+    return [
+        sapling.histogram(sample, np.arange(len(sample.bins)), sapling.tree.leaves(sample.bins))
+        for sapling, sample in samples
+    ]
 
 
 def _add_each(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
@@ -217,13 +236,14 @@ def _finish_branches(rows: Rows, saplings: Sequence[Sapling], sample_of: Sampler
             nodes, starts = np.unique(leaves[order], return_index=True)
             for node, members in zip(nodes.tolist(), np.split(order, starts[1:])):
                 if node in sapling.handed_over:
-                    yield key_of[number, node], [array[members] for array in sample]
+                    yield key_of[number, node], [array.take(members, axis=0) for array in sample[:3]]
 
     def finish(key: int, parts: list[list[np.ndarray]]) -> tuple:
         number, node = places[key]
         parent = saplings[number]
         branch = Sapling(parent.limits._replace(max_depth=parent.handed_over[node].depth_left), [*parent.seed, node])
-        return tuple(_grow_in_task(branch, Sample(*map(np.concatenate, zip(*parts)))))
+        bins, target, weight = map(np.concatenate, zip(*parts))
+        return tuple(_grow_in_task(branch, Sample(bins, target, weight, run_numbers(bins))))
 
     branches = rows.regroup(emit, finish, [saplings[number].handed_over[node].weight for number, node in places])
     return [

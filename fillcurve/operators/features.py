@@ -149,7 +149,9 @@ def attach_features(books: DataFrame, intervals: DataFrame) -> DataFrame:
     return books.join(intervals, list(INTERVAL_KEY))
 
 
-def feature_intervals(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG, labels: bool = True) -> DataFrame:
+def feature_intervals(
+    book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG, labels: bool = True
+) -> DataFrame:
     """The rows of ``interval_features``, computed once for several uses; with ``labels``, each with its bid book."""
     slots = materialize(feature_slots(book, config, labels))
     intervals = _intervals(slots, book, current_bars(bars), config)

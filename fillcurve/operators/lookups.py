@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.schema import quoted
@@ -49,23 +49,32 @@ def salted_join(
 
     Only their lookup rows are copied, once per piece. All other keys join whole, so the result is exact.
     """
-    hot_keys = materialize(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces"))
+    hot_keys = _hot_keys(facts, keys, rows_per_task)
+    salted = _with_salt(facts, hot_keys, keys, F.pmod(F.xxhash64(*spread_by), "_pieces"))
+    copied = _with_salt(lookup, hot_keys, keys, F.expr("explode(sequence(0L, _pieces - 1))"))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def salt_hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """Add ``salt``, which cuts the heaviest keys into parts of about ``rows_per_piece`` and is 0 for the others."""
+    return _with_salt(df, _hot_keys(df, keys, rows_per_piece), keys, F.pmod(F.xxhash64(*spread_by), "_pieces"))
+
+
+def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+    return materialize(
+        df.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
         .where("_pieces > 1")
         .orderBy(F.desc("_pieces"))
         .limit(MAX_SALTED_KEYS)
         .select(F.struct(*keys).alias("_key"), "_pieces")
     )
 
-    def with_pieces(df: DataFrame) -> DataFrame:
-        # Structs compare nulls as equal, so a flood of null keys is spread like any other.
-        return df.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_key"), "left").fillna(1, "_pieces")
 
-    salted = with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_pieces"))
-    copied = with_pieces(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-    helpers = ("_key", "_pieces")
-    return salted.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+def _with_salt(df: DataFrame, hot_keys: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    # Structs compare nulls as equal, so a flood of null keys is spread like any other.
+    sized = df.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_key"), "left").fillna(1, "_pieces")
+    return sized.withColumn("salt", salt).drop("_key", "_pieces")
 
 
 def split_groups(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_piece: int) -> DataFrame:

@@ -33,7 +33,9 @@ def price_orders(orders: DataFrame, snapshots: DataFrame, minutes: int = INTERVA
     return priced.select("order_id", *INTERVAL_KEY, "order_size", "status", *results)
 
 
-def features_of_orders(orders: DataFrame, book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def features_of_orders(
+    orders: DataFrame, book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Model inputs and labels of every order of positive size whose interval has features.
 
     They are scaled like the feature table of the same feeds, so that no order affects another.

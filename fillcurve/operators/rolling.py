@@ -68,7 +68,9 @@ def rolling_rows(
     measures = _measures(features)
     numbered = number_rows(df.select(*keys, *order, *measures), keys, order, "_position")
     totals = numbered.selectExpr(
-        "*", *[f"{name} AS {name}_sum" for name in measures], *[f"int({name} IS NOT NULL) AS {name}_count" for name in measures]
+        "*",
+        *[f"{name} AS {name}_sum" for name in measures],
+        *[f"int({name} IS NOT NULL) AS {name}_count" for name in measures],
     )
     return _trailing(totals, features, keys, "_position", chunk_rows, keep=order, need_all=True)
 

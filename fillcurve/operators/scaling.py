@@ -58,7 +58,8 @@ def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str
         .groupBy(*keys)
         .agg(spreads)
         .selectExpr(
-            *keys, *[f"spreads[{n}].{part} AS {name}_{part}" for n, name in enumerate(columns) for part in Spread._fields]
+            *keys,
+            *[f"spreads[{n}].{part} AS {name}_{part}" for n, name in enumerate(columns) for part in Spread._fields],
         )
     )
     scaled = {name: F.expr(_z_score(name, f"{name}_mean", f"{name}_deviation")) for name in columns}

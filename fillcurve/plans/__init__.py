@@ -1,5 +1,5 @@
 """Ready-made queries and jobs over a data folder that holds one Parquet table per name.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something write it to a new folder
-under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something write it to ``output``, or else
+to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL.
 """

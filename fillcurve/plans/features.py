@@ -69,20 +69,24 @@ def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.row_funnel(*tables.feeds(spark, data_dir))
 
 
-def _extract(spark: SparkSession, data_dir: str, config: Config, labels: bool) -> DataFrame:
+def _extract(spark: SparkSession, data_dir: str, config: Config, output: str | None, labels: bool) -> DataFrame:
     table = features.extract_features(*read_feeds(spark, data_dir, config), config, labels)
-    write_features(table, new_work_folder(spark, "features"))
+    write_features(table, output or new_work_folder(spark, "features"))
     return table
 
 
-def extract_features_labelled(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def extract_features_labelled(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
     """The scaled, labelled feature table for training and evaluation, also written as CSV."""
-    return _extract(spark, data_dir, config, labels=True)
+    return _extract(spark, data_dir, config, output, labels=True)
 
 
-def extract_features_unlabelled(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def extract_features_unlabelled(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
     """The scaled feature table for prediction, also written as CSV."""
-    return _extract(spark, data_dir, config, labels=False)
+    return _extract(spark, data_dir, config, output, labels=False)
 
 
 def standardize_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +95,10 @@ def standardize_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_within(blank_non_finite(rows, LABELS), FEATURES, ["symbol"])
 
 
-def scale_with_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_with_training_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Interval features scaled by a scaler that was fitted on the earlier dates only, saved and read back."""
     intervals = materialize(interval_features(spark, data_dir))
     intervals = intervals.select(*INTERVAL_KEY, in_latest_dates(intervals).alias("is_holdout"), *TRAILING_NAMES)
-    path = new_work_folder(spark, "scaler")
+    path = output or new_work_folder(spark, "scaler")
     save_scaler(spark, centre_constants(fit_scaler(intervals.where("NOT is_holdout"), TRAILING_NAMES)), path)
     return standardize(intervals, TRAILING_NAMES, load_scaler(spark, path))

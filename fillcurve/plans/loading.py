@@ -13,16 +13,16 @@ from fillcurve.sources.replay import arrival_cuts, cut_into_loads, replay_as_csv
 from fillcurve.sources.results import read_features
 
 
-def ingest_minute_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_minute_book(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the minute feed from CSV into a typed table, setting incomplete and unreadable snapshots aside."""
-    folder = new_work_folder(spark, "minute-book")
+    folder = output or new_work_folder(spark, "minute-book")
     config = replay_as_csv(tables.minute_book(spark, data_dir), f"{folder}/feed")
     return ingest.load_minute_book(spark, f"{folder}/feed", folder, config).valid
 
 
-def ingest_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_hourly_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the hourly feed from CSV into a typed table, setting incomplete and unreadable bars aside."""
-    folder = new_work_folder(spark, "hourly-bars")
+    folder = output or new_work_folder(spark, "hourly-bars")
     config = replay_as_csv(tables.hourly_bars(spark, data_dir), f"{folder}/feed")
     return ingest.load_hourly_bars(spark, f"{folder}/feed", folder, config).valid
 
@@ -44,9 +44,9 @@ def read_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.bars(tables.feed_files(spark, data_dir))
 
 
-def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every delivered file, count its usable lines and quarantine those that cannot be loaded."""
-    return ingest.check_deliveries(tables.feed_files(spark, data_dir), new_work_folder(spark, "quarantine"))
+    return ingest.check_deliveries(tables.feed_files(spark, data_dir), output or new_work_folder(spark, "quarantine"))
 
 
 def upsert_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

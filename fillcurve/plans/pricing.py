@@ -1,7 +1,5 @@
 """What sales of many sizes, and actual sell orders, would fetch."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fillcurve.operators import cost_reports, orders, pricing, scenarios
@@ -11,8 +9,6 @@ from fillcurve.session import new_work_folder
 from fillcurve.sources import deliveries, tables
 from fillcurve.sources.files import write_table
 
-log = logging.getLogger(__name__)
-
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_snapshots(tables.minute_book(spark, data_dir))
@@ -35,12 +31,11 @@ def cost_curves_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.selectExpr("file_id", *SCENARIO_KEY, "size(bids) AS book_levels", *LABELS)
 
 
-def cost_curves_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_curves_by_config(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cost curves under every saved setting. Unusable settings are written to a report, with the reason."""
     configs = scenarios.check_configs(tables.run_configs(spark, data_dir))
-    report = new_work_folder(spark, "unusable-configs")
+    report = output or new_work_folder(spark, "unusable-configs")
     write_table(configs.where("problem IS NOT NULL").select("config_id", "config_name", "problem"), report, "csv")
-    log.info("unusable configurations are listed in %s", report)
     return scenarios.cost_curves_per_config(_snapshots(spark, data_dir), configs)
 
 

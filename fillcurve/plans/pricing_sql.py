@@ -9,7 +9,8 @@ ORDERS = """orders AS (
 
 RESAMPLE_BOOK = f"{_WITH_CURVES} FROM books"
 
-SELLING_COST_CURVES = f"{_WITH_CURVES} SELECT symbol, time_interval, order_size, selling_cost_label, slippage FROM curves"
+SELLING_COST_CURVES = f"""{_WITH_CURVES}
+SELECT symbol, time_interval, order_size, selling_cost_label, slippage FROM curves"""
 
 DISCOUNTS = f"""{_WITH_CURVES}
 SELECT symbol, order_size, hour(time_interval)::INT AS hour_of_day, slippage,
@@ -23,7 +24,8 @@ levels AS (
     FROM file_levels GROUP BY ALL),
 stacked AS (
     SELECT *, max(above) OVER (PARTITION BY file_id, time_interval ORDER BY book_level) AS most_above
-    FROM (SELECT *, sum(size) OVER (PARTITION BY file_id, time_interval ORDER BY book_level) - size AS above FROM levels)),
+    FROM (SELECT *, sum(size) OVER (PARTITION BY file_id, time_interval ORDER BY book_level) - size AS above
+          FROM levels)),
 fills AS (
     SELECT *, CASE WHEN order_size > most_above THEN least(size, order_size - above) ELSE 0 END AS fill
     FROM stacked, sizes)
@@ -33,7 +35,8 @@ FROM fills GROUP BY file_id, symbol, time_interval, order_size"""
 
 COST_CURVES_BY_CONFIG = f"""WITH {SNAPSHOTS},
 usable AS MATERIALIZED (
-    SELECT *, TRY_CAST(time_window[1] AS INT)::BIGINT * CASE time_window[2] WHEN 'T' THEN 1 WHEN 'H' THEN 60 END AS minutes
+    SELECT *, CASE time_window[2] WHEN 'T' THEN 1 WHEN 'H' THEN 60 END
+              * TRY_CAST(time_window[1] AS INT)::BIGINT AS minutes
     FROM run_configs
     WHERE {each("len(#) = 3 AND list_count(#) = 3 AND #[3] > 0", ["vol_set1", "vol_set2"], " AND ")}
       AND len(time_window) = 2 AND regexp_full_match(time_window[1], '[0-9]+') AND 1440 % nullif(minutes, 0) = 0),

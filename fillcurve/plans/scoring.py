@@ -17,35 +17,38 @@ from fillcurve.sources.models import load_model, load_models
 from fillcurve.sources.replay import replay_as_csv
 
 
-def _from_ticks(spark: SparkSession, data_dir: str, bundle: str, labels: bool) -> RunResult:
-    paths = RunPaths.under(new_work_folder(spark, "prediction"), input_dir=data_dir, model=tables.models_path(data_dir))
+def _from_ticks(spark: SparkSession, data_dir: str, output: str | None, bundle: str, labels: bool) -> RunResult:
+    folder = output or new_work_folder(spark, "prediction")
+    paths = RunPaths.under(folder, input_dir=data_dir, model=tables.models_path(data_dir))
     return run(spark, "PREDICTION", paths, Config(bundle=bundle), labels)
 
 
-def _from_features(spark: SparkSession, data_dir: str, bundle: str, labels: bool) -> RunResult:
-    paths = RunPaths.under(new_work_folder(spark, "prediction"), model=tables.models_path(data_dir))
+def _from_features(spark: SparkSession, data_dir: str, output: str | None, bundle: str, labels: bool) -> RunResult:
+    folder = output or new_work_folder(spark, "prediction")
+    paths = RunPaths.under(folder, model=tables.models_path(data_dir))
     config = replay_as_csv(tables.stored_features(spark, data_dir), paths.features, Config(bundle=bundle))
     return run(spark, "PREDICTION_ONLY", paths, config, labels)
 
 
-def predict_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_from_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each order size's selling price, predicted from the raw feeds by the bare model of bundle 'forest'."""
-    return _from_ticks(spark, data_dir, "forest", labels=False).predictions.select(*SCENARIO_KEY, "y_pred")
+    return _from_ticks(spark, data_dir, output, "forest", labels=False).predictions.select(*SCENARIO_KEY, "y_pred")
 
 
-def evaluate_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_from_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live model's accuracy on labelled features built from the raw feeds."""
-    return _from_ticks(spark, data_dir, "live", labels=True).metrics
+    return _from_ticks(spark, data_dir, output, "live", labels=True).metrics
 
 
-def predict_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_from_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live model's prediction for every complete stored feature row."""
-    return _from_features(spark, data_dir, "live", labels=False).predictions.select("row_id", *SCENARIO_KEY, "y_pred")
+    scored = _from_features(spark, data_dir, output, "live", labels=False).predictions
+    return scored.select("row_id", *SCENARIO_KEY, "y_pred")
 
 
-def evaluate_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_from_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The previous model's accuracy on the labelled stored features."""
-    return _from_features(spark, data_dir, "previous", labels=True).metrics
+    return _from_features(spark, data_dir, output, "previous", labels=True).metrics
 
 
 def predict_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ SNAPSHOTS = f"""snapshots AS (
            l1_askprice - l1_bidprice AS level1_spread,
            level1_spread / nullif(l1_askprice, 0) AS level1_spread_perc,
            {each("l#_bidsize", LEVELS, " + ")} AS tot_bidsize, {each("l#_asksize", LEVELS, " + ")} AS tot_asksize,
-           l1_bidsize / nullif(tot_bidsize, 0) AS l1_bidsize_perc, l1_asksize / nullif(tot_asksize, 0) AS l1_asksize_perc
+           l1_bidsize / nullif(tot_bidsize, 0) AS l1_bidsize_perc,
+           l1_asksize / nullif(tot_asksize, 0) AS l1_asksize_perc
     FROM (SELECT *, {minute_time("time_minute")} AS minute_ts FROM minute_book)
     WHERE symbol IS NOT NULL AND minute_ts IS NOT NULL AND {each("isfinite(#)", QUOTES, " AND ")})"""
 
@@ -94,7 +95,8 @@ files AS (
                 WHEN coalesce(csv_text, '') = '' THEN 'empty'
                 WHEN feed = 'minute' AND depth > 0 AND 'Time_Minute' IN header THEN 'ok'
                 WHEN feed = 'hour'
-                 AND list_has_all(header, ['Time_Hour', 'VWAP', 'TWAP', 'Avg_Bid_Ask_Spread', 'Low', 'Volume']) THEN 'ok'
+                 AND list_has_all(header, ['Time_Hour', 'VWAP', 'TWAP', 'Avg_Bid_Ask_Spread', 'Low', 'Volume'])
+                THEN 'ok'
                 ELSE 'missing_columns' END AS status
     FROM file_headers),
 file_fields AS (

@@ -97,5 +97,5 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a linear price model that was refitted and saved after every batch."""
     folder = new_work_folder(spark, "stream")
     catch_up(models.refit_linear(_features(spark, data_dir, folder), folder), f"{folder}/checkpoint")
-    factors = "inline(array_append(coefficients, struct('intercept' AS feature, intercept AS weight))) AS (factor, weight)"
+    factors = "inline(array_append(coefficients, ('intercept' AS feature, intercept AS weight))) AS (factor, weight)"
     return models.refitted_model_table(spark, folder).read().selectExpr(factors, "train_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, DEFAULT_GRIDS, Config
 from fillcurve.errors import NoTrainingRowsError
-from fillcurve.jobs.runs import RunPaths, export_model, run
+from fillcurve.jobs.runs import RunPaths, run
 from fillcurve.ml import fitting, grouped_linear
 from fillcurve.ml.audit import audit_splits
 from fillcurve.ml.importance import FACTORS, coefficients, feature_importance, top_features
@@ -18,14 +18,14 @@ from fillcurve.ml.model import Model
 from fillcurve.ml.per_symbol import predict_each_symbol, train_each_symbol
 from fillcurve.ml.rows import SparkRows
 from fillcurve.ml.scoring import evaluate, predict
-from fillcurve.ml.search import cross_validate, grid_search, in_parallel
+from fillcurve.ml.search import cross_validate, grid_search
 from fillcurve.operators import splits
 from fillcurve.operators.cleaning import labelled_rows
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY, SLIPPAGE
-from fillcurve.session import materialize, new_work_folder, small_frame
+from fillcurve.session import in_parallel, materialize, new_work_folder, small_frame
 from fillcurve.sources import tables
-from fillcurve.sources.models import load_model, save_linear_models, save_model
+from fillcurve.sources.models import has_model, load_model, save_linear_models, save_model
 from fillcurve.sources.replay import replay_as_csv
 
 MIN_SYMBOL_ROWS = 20
@@ -59,8 +59,8 @@ def _labelled(spark: SparkSession, data_dir: str, label: str = PRICE_LABEL) -> D
     return labelled_rows(tables.stored_features(spark, data_dir), label)
 
 
-def _saved_and_reloaded(spark: SparkSession, model: Model) -> Model:
-    path = new_work_folder(spark, "model")
+def _saved_and_reloaded(spark: SparkSession, model: Model, output: str | None) -> Model:
+    path = output or new_work_folder(spark, "model")
     save_model(spark, model, path)
     return load_model(spark, path)
 
@@ -71,28 +71,34 @@ def _train_on_stored(spark: SparkSession, data_dir: str, paths: RunPaths, config
 
 
 @_empty_without_rows(f"{_SCENARIO}, {_SELECTED}")
-def train_from_ticks(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def train_from_ticks(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
     """Build features from the raw feeds, tune and select models, save them, and predict with the winner."""
-    paths = RunPaths.under(new_work_folder(spark, "training"), input_dir=data_dir)
+    paths = RunPaths.under(output or new_work_folder(spark, "training"), input_dir=data_dir)
     scored = run(spark, "TRAINING", paths, config).predictions
     return scored.select(*SCENARIO_KEY, PRICE_LABEL, "is_holdout", "model_kind", "y_pred")
 
 
 @_empty_without_rows(f"row_id bigint, {_SELECTED}")
-def train_from_features(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def train_from_features(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
     """Tune and select models on feature files, save them, and predict with the winner."""
-    scored = _train_on_stored(spark, data_dir, RunPaths.under(new_work_folder(spark, "training")), config)
+    scored = _train_on_stored(spark, data_dir, RunPaths.under(output or new_work_folder(spark, "training")), config)
     return scored.select("row_id", PRICE_LABEL, "is_holdout", "model_kind", "y_pred")
 
 
 @_empty_without_rows(f"{_SCENARIO}, y_pred double")
-def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train least squares on stored history and export it; in a second run, predict the raw feeds from that file."""
-    config, folder = Config(models=["LR"]), new_work_folder(spark, "train-then-predict")
-    training = RunPaths.under(f"{folder}/training")
-    _train_on_stored(spark, data_dir, training, config)
+def train_then_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train least squares on stored history and export it; in a second run, predict the raw feeds from that file.
+
+    If ``output`` already holds the exported model, as after a stop between the runs, only the second one is made.
+    """
+    config, folder = Config(models=["LR"]), output or new_work_folder(spark, "train-then-predict")
     prediction = RunPaths.under(f"{folder}/prediction", input_dir=data_dir)
-    export_model(spark, training.model, prediction.model, config)
+    if not has_model(spark, prediction.model):
+        _train_on_stored(spark, data_dir, RunPaths.under(f"{folder}/training", export=prediction.model), config)
     return run(spark, "PREDICTION", prediction, config).predictions.select(*SCENARIO_KEY, "y_pred")
 
 
@@ -104,83 +110,85 @@ def split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @_empty_without_rows(_WEIGHTS)
-def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The least-squares coefficients of the selling price."""
-    return coefficients(spark, _saved_and_reloaded(spark, fitting.fit_linear(_labelled(spark, data_dir))))
+    return coefficients(spark, _saved_and_reloaded(spark, fitting.fit_linear(_labelled(spark, data_dir)), output))
 
 
 @_empty_without_rows(_WEIGHTS)
-def fit_svr_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_svr_squared(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coefficients of the linear support vector regressor with squared loss."""
-    return coefficients(spark, _saved_and_reloaded(spark, fitting.fit_linear_svr(_labelled(spark, data_dir))))
+    return coefficients(spark, _saved_and_reloaded(spark, fitting.fit_linear_svr(_labelled(spark, data_dir)), output))
 
 
 @_empty_without_rows(f"{_WEIGHTS}, objective double")
-def fit_svr_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_svr_absolute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coefficients of the linear support vector regressor with absolute loss, and the objective they reach."""
     rows = _labelled(spark, data_dir)
-    model = _saved_and_reloaded(spark, fitting.fit_linear_svr(rows, loss=ABSOLUTE_LOSS))
+    model = _saved_and_reloaded(spark, fitting.fit_linear_svr(rows, loss=ABSOLUTE_LOSS), output)
     loss = predict(rows, model).selectExpr(f"sum(abs({PRICE_LABEL} - y_pred))").first()[0]
     penalty = (model.coefficients @ model.coefficients + model.intercept**2) / 2
     return coefficients(spark, model).withColumn("objective", F.lit(float(penalty + loss)))
 
 
-def _fit_and_predict(spark: SparkSession, data_dir: str, fit: Callable, label: str = PRICE_LABEL) -> DataFrame:
+def _fit_and_predict(
+    spark: SparkSession, data_dir: str, output: str | None, fit: Callable, label: str = PRICE_LABEL
+) -> DataFrame:
     rows = splits.split_holdout(_labelled(spark, data_dir, label))
-    model = _saved_and_reloaded(spark, fit(rows.where("NOT is_holdout"), label))
+    model = _saved_and_reloaded(spark, fit(rows.where("NOT is_holdout"), label), output)
     return predict(rows, model).select("row_id", label, "is_holdout", "y_pred")
 
 
 @_empty_without_rows(_HELD_OUT.format(PRICE_LABEL))
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A random forest's selling price for its training rows and for a held-out quarter."""
-    return _fit_and_predict(spark, data_dir, fitting.fit_random_forest)
+    return _fit_and_predict(spark, data_dir, output, fitting.fit_random_forest)
 
 
 @_empty_without_rows(_HELD_OUT.format(PRICE_LABEL))
-def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gradient_boosting(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The selling price of gradient-boosted trees for their training rows and for a held-out quarter."""
-    return _fit_and_predict(spark, data_dir, fitting.fit_gradient_boosting)
+    return _fit_and_predict(spark, data_dir, output, fitting.fit_gradient_boosting)
 
 
 @_empty_without_rows(_HELD_OUT.format(PRICE_LABEL))
-def fit_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_adaboost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """AdaBoost's selling price for its training rows and for a held-out quarter."""
-    return _fit_and_predict(spark, data_dir, fitting.fit_adaboost)
+    return _fit_and_predict(spark, data_dir, output, fitting.fit_adaboost)
 
 
 @_empty_without_rows(_HELD_OUT.format(SLIPPAGE))
-def fit_slippage_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_slippage_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A forest's prediction of the share of an order that stays unsold."""
     fit = functools.partial(fitting.fit_random_forest, n_trees=25, max_depth=12, max_features=len(FEATURES))
-    return _fit_and_predict(spark, data_dir, fit, SLIPPAGE)
+    return _fit_and_predict(spark, data_dir, output, fit, SLIPPAGE)
 
 
-def _tune(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _tune(spark: SparkSession, data_dir: str, output: str | None, kind: str) -> DataFrame:
     report, best = grid_search(_labelled(spark, data_dir), kind, DEFAULT_CONFIG.grid(kind), DEFAULT_CONFIG.cv)
     if best is not None:
-        save_model(spark, best, new_work_folder(spark, "model"))
+        save_model(spark, best, output or new_work_folder(spark, "model"))
     return report
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the random forest's grid, and save the best setting fitted on all rows."""
-    return _tune(spark, data_dir, "RF")
+    return _tune(spark, data_dir, output, "RF")
 
 
-def tune_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_adaboost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate AdaBoost's grid, and save the best setting fitted on all rows."""
-    return _tune(spark, data_dir, "AB")
+    return _tune(spark, data_dir, output, "AB")
 
 
-def tune_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_gradient_boosting(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the gradient-boosted trees' grid, and save the best setting fitted on all rows."""
-    return _tune(spark, data_dir, "GB")
+    return _tune(spark, data_dir, output, "GB")
 
 
-def tune_linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_linear_svr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the support vector regressor's grid, and save the best setting fitted on all rows."""
-    return _tune(spark, data_dir, "LinearSVR")
+    return _tune(spark, data_dir, output, "LinearSVR")
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +213,11 @@ def top_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_features(feature_importance(spark, [forest])).select("importance_rank", "factor", "importance")
 
 
-def train_per_symbol(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def train_per_symbol(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
     """Give every security with enough rows its own winning models and hold-out metrics, and predict with them."""
-    folder, rows = new_work_folder(spark, "per-symbol"), _labelled(spark, data_dir)
+    folder, rows = output or new_work_folder(spark, "per-symbol"), _labelled(spark, data_dir)
     eligible = rows.groupBy("symbol").count().where(F.col("count") >= MIN_SYMBOL_ROWS).select("symbol")
     rows = splits.split_holdout(join_lookup(rows, eligible, ["symbol"], ["row_id"]), config.split_by)
     train_each_symbol(rows.where("NOT is_holdout"), f"{folder}/models", config)
@@ -217,10 +227,11 @@ def train_per_symbol(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return scored
 
 
-def tune_linear_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_linear_per_symbol(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A tuned linear price model for every security, saved so that each can be loaded by its symbol."""
-    fits = materialize(grouped_linear.tune_per_symbol(_labelled(spark, data_dir), DEFAULT_GRIDS["LinearSVR"]["c_value"]))
-    save_linear_models(fits, "LinearSVR", new_work_folder(spark, "models"))
+    c_values = DEFAULT_GRIDS["LinearSVR"]["c_value"]
+    fits = materialize(grouped_linear.tune_per_symbol(_labelled(spark, data_dir), c_values))
+    save_linear_models(fits, "LinearSVR", output or new_work_folder(spark, "models"))
     factors = F.explode(F.map_from_arrays(F.lit(list(FACTORS)), "weights")).alias("factor", "weight")
     return fits.select("symbol", factors, "best_c", "cv_mse", "train_rows")
 

@@ -1,11 +1,14 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
@@ -45,7 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -71,6 +78,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def in_parallel(spark: SparkSession, task: Callable, items: Iterable, threads: int = 5) -> list:
+    """Run ``task`` on all items side by side, so that a series of short jobs does not leave the cluster idle."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Each thread needs its own copy of the caller's job properties, because Spark writes to them.
+        running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        return [each.result() for each in running]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or statistics as a DataFrame. Passing them as Arrow starts no Python task."""
     struct = StructType.fromDDL(schema)

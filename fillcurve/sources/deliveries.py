@@ -32,6 +32,7 @@ def _level_positions(header: Column) -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Each file once, with its deliveries, lines, status, depth and the positions of the fields to be read."""
     header, is_minute = F.col("header"), F.col("feed") == "minute"
+    first_incomplete = F.array_position(F.transform("levels", lambda level: F.array_contains(level, 0)), True)
     level_fields = F.flatten(F.slice("levels", 1, F.col("book_levels")))
     bar_fields = F.array(*[F.array_position(header, name) for name in BAR_HEADERS])
     status = (
@@ -47,7 +48,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         # Taking the header from a generator stops Spark from splitting it again for every name looked up.
         .withColumn("header", F.explode(F.array(F.split(F.split("csv_text", r"\r?\n", 2)[0], ","))))
         .withColumn("levels", _level_positions(header))
-        .withColumn("book_levels", F.expr("int(array_position(transform(levels, l -> array_contains(l, 0)), true) - 1)"))
+        .withColumn("book_levels", first_incomplete.cast("int") - 1)
         .withColumn("time_field", F.array_position(header, F.when(is_minute, MINUTE_TIME).otherwise(HOUR_TIME)))
         .withColumn("value_fields", F.when(is_minute, level_fields).otherwise(bar_fields).cast("array<int>"))
         .withColumn("status", status)

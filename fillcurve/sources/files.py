@@ -21,7 +21,8 @@ def conform(df: DataFrame, types: Mapping[str, str], source: str, optional: Coll
     present = {name.lower(): data_type for name, data_type in df.dtypes}
     require_columns(list(present), [name for name in types if name not in optional], source)
     found = {name: wanted for name, wanted in types.items() if name in present}
-    return df.selectExpr(*[n if present[n] == wanted else f"CAST({n} AS {wanted}) AS {n}" for n, wanted in found.items()])
+    columns = [name if present[name] == wanted else f"CAST({name} AS {wanted})" for name, wanted in found.items()]
+    return df.selectExpr(*columns).toDF(*found)
 
 
 def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
@@ -43,7 +44,8 @@ def read_csv(
     breaks inside quoted fields, at the cost of reading each file in a single task.
     """
     # An unnamed column passes the header check, quoted or not, only under Spark's own, empty marker.
-    reader = _csv_reader(spark, multiline).options(enforceSchema=False, nullValue="" if "" in header else _UNUSED_MARKER)
+    null_marker = "" if "" in header else _UNUSED_MARKER
+    reader = _csv_reader(spark, multiline).options(enforceSchema=False, nullValue=null_marker)
     return reader.schema(ddl({name: types.get(name, "string") for name in header})).csv(path)
 
 

@@ -26,7 +26,9 @@ TREES_PER_ROW = 10
 _NODE_FIELDS = ("feature", "threshold", "lo", "hi", "leaf_value")
 
 
-def bundle_frame(spark: SparkSession, models: Mapping[str | None, Model], bundle: str = DEFAULT_CONFIG.bundle) -> DataFrame:
+def bundle_frame(
+    spark: SparkSession, models: Mapping[str | None, Model], bundle: str = DEFAULT_CONFIG.bundle
+) -> DataFrame:
     """The given winner of each metric as table rows."""
     return spark.createDataFrame(encode_bundle(models, bundle), ddl(SAVED_MODEL_TYPES))
 
@@ -94,6 +96,14 @@ def load_model(
     return find_model(spark, path, metric, bundle, symbol)[1]
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any saved model."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def _read(spark: SparkSession, path: str, symbol: str | None) -> DataFrame:
     try:
         saved = spark.read.parquet(path)
@@ -110,7 +120,8 @@ def _load(saved: DataFrame) -> dict[int, Model]:
     if (nodes or 0) > MAX_LOADED_NODES:
         raise ModelError(f"the models have {nodes} nodes; at most {MAX_LOADED_NODES} can be sent to the executors")
     rows = saved.toArrow()
-    return {key: decode_model(rows.filter(pc.field("model_id") == key)) for key in sorted(set(rows["model_id"].to_pylist()))}
+    model_ids = sorted(set(rows["model_id"].to_pylist()))
+    return {model_id: decode_model(rows.filter(pc.equal(rows["model_id"], model_id))) for model_id in model_ids}
 
 
 def encode_bundle(models: Mapping[str | None, Model], bundle: str, first_id: int = 1) -> pa.Table:

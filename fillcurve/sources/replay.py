@@ -8,7 +8,6 @@ import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
 from fillcurve.session import on_all_cores
@@ -49,4 +48,5 @@ def replay_as_stream(df: DataFrame, arrival: Column, landing: str) -> DataFrame:
     for load in loads:
         load.write.mode("append").parquet(landing)
     files = len(spark.read.schema(df.schema).parquet(landing).inputFiles())
-    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", math.ceil(files / len(loads))).parquet(landing)
+    files_per_batch = max(files // len(loads), 1)
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)

@@ -104,7 +104,9 @@ class StoredTable:
         sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in keys]
         self.merge(load_id, totals, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums))
 
-    def replace(self, load_id: str, rows: DataFrame, scope: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def replace(
+        self, load_id: str, rows: DataFrame, scope: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
         """Delete the stored rows that match a row of ``scope`` in all its columns, and insert ``rows``."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def ingest_book(book: DataFrame, path: str) -> DataStreamWriter:
             write_table(rows.where(valid), f"{path}/book/load={load_id}")
             write_table(rows.where(~valid), f"{path}/quarantine/load={load_id}")
 
-    return for_each_load(book.withColumn("minute_ts", day_first_time("time_minute")).withColumn("status", status), append)
+    timed = book.withColumn("minute_ts", day_first_time("time_minute"))
+    return for_each_load(timed.withColumn("status", status), append)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +141,9 @@ def keep_latest_quotes(book: DataFrame, path: str, config: Config = DEFAULT_CONF
     def merge(load_id: str, changed: DataFrame) -> None:
         # Spark commits a batch's state only if all of it is read, even when the board already has the batch.
         newest = materialize(changed)
-        quotes = cost_curves(newest, config.order_sizes).select("symbol", "order_size", "snapshot_id", "minute_ts", *LABELS)
+        priced = cost_curves(newest, config.order_sizes)
+        quotes = priced.select("symbol", "order_size", "snapshot_id", "minute_ts", *LABELS)
         board.replace(load_id, quotes, newest.select("symbol"))
 
-    return for_each_load(latest_per_key(bids, ["symbol"], ["minute_ts", *SNAPSHOT_PRECEDENCE]), merge).outputMode("update")
+    newest_books = latest_per_key(bids, ["symbol"], ["minute_ts", *SNAPSHOT_PRECEDENCE])
+    return for_each_load(newest_books, merge).outputMode("update")

@@ -63,7 +63,12 @@ def track_accuracy(features: DataFrame, model: Model, path: str) -> DataStreamWr
     """Keep the model's four metrics per trade date, over all labelled rows so far. State is one row per date."""
     table = accuracy_table(features.sparkSession, path)
     daily = evaluate(predict(labelled_rows(features), model), [F.to_date("time_interval").alias("trade_date")])
-    return for_each_load(daily, lambda load_id, rows: table.overwrite(load_id, materialize(rows))).outputMode("complete")
+
+    def store(load_id: str, metrics: DataFrame) -> None:
+        # Spark commits a batch's state only if all of it is read, even when the table already has the batch.
+        table.overwrite(load_id, materialize(metrics))
+
+    return for_each_load(daily, store).outputMode("complete")
 
 
 def refitted_model_table(spark: SparkSession, path: str) -> StoredTable:

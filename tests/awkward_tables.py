@@ -83,7 +83,8 @@ def _minute_book(rng, times):
 def _hourly_bars(rng, times):
     hours = sorted({(symbol, time.replace(minute=0)) for symbol, time in times})
     hours += [("BLANK", at("2024-04-02 12:00")), ("UNQUOTED", at("2024-04-02 12:00"))]
-    oddities = [{"vwap": 0.0}, {"low": 0.0}, {"low": math.nan}, {"twap": math.inf}, {"maxtimehour": None}, {"symbol": None}]
+    oddities = [{"vwap": 0.0}, {"low": 0.0}, {"low": math.nan}, {"twap": math.inf}]
+    oddities += [{"maxtimehour": None}, {"symbol": None}]
     rows = []
     for symbol, hour in hours:
         for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2, 3])):
@@ -162,7 +163,8 @@ def _stored_features(rng):
     rows += [row | {"row_id": 3 * row["row_id"]} for row in rows_of("ONEFOLD", 24, 2_000, lambda x: 40 + x[:, 0])]
     for number, symbol in enumerate(STRANGE_SYMBOLS):
         rows += rows_of(symbol, 1 + number % 4, 3_000 + 10 * number, lambda x: 45 + x[:, 1])
-    oddities = [{}, {PRICE_LABEL: None}, {PRICE_LABEL: math.nan}, {"slippage": math.inf}, {"vol": None}, {FEATURES[-1]: math.nan}]
+    oddities = [{}, {PRICE_LABEL: None}, {PRICE_LABEL: math.nan}, {"slippage": math.inf}]
+    oddities += [{"vol": None}, {FEATURES[-1]: math.nan}]
     return rows + [rows[n // 2] | {"row_id": 9_000 + n} | oddities[n % 7 % 6] for n in range(60)]
 
 
@@ -175,7 +177,11 @@ def _saved_models():
         coefficients = [{"feature": feature, "weight": weight} for feature, weight in terms]
         return dict(zip(schema.SAVED_MODEL_TYPES, (number, bundle, metric, kind, intercept, coefficients, list(trees))))
 
-    stumps = [stump(0.5, FEATURES[8], 0.0, 44, 56), stump(0.25, "vol", 0.3, 52, 47), stump(0.25, FEATURES[5], 0.1, 50, 0)]
+    stumps = [
+        stump(0.5, FEATURES[8], 0.0, 44, 56),
+        stump(0.25, "vol", 0.3, 52, 47),
+        stump(0.25, FEATURES[5], 0.1, 50, 0),
+    ]
     return [
         model(1, "live", "mean_mse", "LR", 50.0),
         model(7, "live", None, "GB", 1.0, [("vol", -0.5)], [*stumps, {"weight": 1.0, "nodes": [{"leaf_value": -1.0}]}]),
@@ -193,7 +199,8 @@ def _run_configs():
         ([-10, 11, 10], [5, 5, 1], ["024", "H"]),
         ([9, 1, 1], [500_000, 900_000, 399_999], ["1", "T"]),
         *[(bounds, *sound[1:]) for bounds in (None, [], [1, 2], [1, 9, 0], [9, 1, -1], [1, None, 1], [1, 9, 1, 1])],
-        *[(*sound[:2], window) for window in (None, ["5"], ["0", "T"], ["7", "T"], ["5", "t"], ["5", None], ["5\n", "T"])],
+        *[(*sound[:2], window) for window in (None, ["5"], ["0", "T"], ["7", "T"])],
+        *[(*sound[:2], window) for window in (["5", "t"], ["5", None], ["5\n", "T"])],
         *[(*sound[:2], window) for window in (["+5", "T"], ["9" * 30, "H"], ["2000000000", "H"], ["5", "T", "T"])],
     ]
     return [dict(zip(schema.RUN_CONFIG_TYPES, (number, None, *values))) for number, values in enumerate(settings)]

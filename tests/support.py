@@ -37,7 +37,8 @@ def bar(number, symbol, hour, **changes):
     """A sound hourly bar, with any fields changed."""
     times = dict.fromkeys(("time_hour", "mintimehour", "maxtimehour"), f"{hour:%Y-%m-%d %H:%M:%S}")
     values = {"vwap": 100.0, "twap": 100.5, "avg_bid_ask_spread": 0.25, "low": 99.0, "volume": 5_000.0}
-    return {"bar_id": number, "symbol": symbol, **times, **values, "received_at": hour + dt.timedelta(hours=1)} | changes
+    received = hour + dt.timedelta(hours=1)
+    return {"bar_id": number, "symbol": symbol, **times, **values, "received_at": received} | changes
 
 
 def feature_rows(x, labels, symbol="AAA", first_id=0):
@@ -89,7 +90,7 @@ def run_sql(statement, data_dir):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both tables have the same columns, types and rows in any order; doubles may differ by the tolerance."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     order = [(name, "ascending") for name in sorted(actual.schema.names, key=doubles.__contains__)]

@@ -57,7 +57,9 @@ def test_unusable_settings_are_rejected(settings):
         Config(**settings)
 
 
-@pytest.mark.parametrize(("kind", "settings"), [("RF", {"depth": 3}), ("AB", {"loss": "cubic"}), ("GB", {"n_trees": 0})])
+@pytest.mark.parametrize(
+    ("kind", "settings"), [("RF", {"depth": 3}), ("AB", {"loss": "cubic"}), ("GB", {"n_trees": 0})]
+)
 def test_unusable_model_settings_are_rejected(kind, settings):
     with pytest.raises(ConfigError, match=kind):
         full_settings(kind, settings)

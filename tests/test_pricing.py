@@ -41,7 +41,8 @@ def test_deep_books_are_walked_by_level_number_in_either_layout(spark):
     rng = np.random.default_rng(1)
     levels = [(100.0 - level, float(rng.integers(-200, 900))) for level in range(40)]
     book, sizes = bid_book(spark, levels, rng.permutation(40).tolist()), range(0, 20_000, 450)
-    bids = F.array(*[F.struct(F.lit(price).alias("bid_price"), F.lit(size).alias("bid_size")) for price, size in levels])
+    bids = F.arrays_zip(*[F.lit(list(side)) for side in zip(*levels)])
+    bids = bids.cast("array<struct<bid_price:double,bid_size:double>>")
     from_array = sweep_bid_array(expand_scenarios(book.select(bids.alias("bids")), sizes), "bids")
     assert_same_rows(cost_curves(book, sizes).select("order_size", *LABELS), from_array.select("order_size", *LABELS))
 

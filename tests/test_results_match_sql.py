@@ -15,7 +15,6 @@ from fillcurve.plans import (
     scoring_sql,
     streams,
     streams_sql,
-    training,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -89,10 +88,18 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
+def check(spark, query, data_dir):
     expected = run_sql(STATEMENTS[query], data_dir)
     assert len(expected) > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_dir, query):
+    check(spark, query, awkward_dir)
+
+
+# The streaming tests compare the streams on these tables, and restart them midway too.
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ != streams.__name__])
+def test_on_ordinary_tables(spark, small_dir, query):
+    check(spark, query, small_dir)

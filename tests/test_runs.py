@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,13 @@ import pytest
 from fillcurve import __main__ as command_line
 from fillcurve.config import Config
 from fillcurve.errors import ConfigError, NoTrainingRowsError
+from fillcurve.jobs import runs
 from fillcurve.jobs.runs import RunPaths, export_model, run
+from fillcurve.plans import features_sql, training
 from fillcurve.schema import FEATURES, PRICE_LABEL, SCENARIO_KEY
+from fillcurve.sources.models import load_model
 from fillcurve.sources.results import read_metrics, write_features
-from tests.support import assert_same_rows, feature_frame, feature_rows, r2
+from tests.support import assert_same_rows, feature_frame, feature_rows, r2, run_sql
 
 QUICK = Config(models=["RF", "LR"], grids={"RF": {"n_trees": [8]}})
 
@@ -38,7 +42,8 @@ def test_a_later_run_predicts_like_the_training_run(spark, small_dir, tmp_path):
     config, paths = replace(QUICK, scaler="saved"), RunPaths.under(str(tmp_path), input_dir=small_dir)
     trained = run(spark, "TRAINING", paths, config).predictions
     held_out = trained.where("is_holdout").toPandas()
-    assert 0.9 < r2(held_out[PRICE_LABEL], held_out.y_pred) == pytest.approx(read_metrics(spark, paths.metrics).first().r2)
+    written_r2 = read_metrics(spark, paths.metrics).first().r2
+    assert 0.9 < r2(held_out[PRICE_LABEL], held_out.y_pred) == pytest.approx(written_r2)
 
     export_model(spark, paths.model, f"{tmp_path}/bare", config)
     predicted = run(spark, "PREDICTION", replace(paths, model=f"{tmp_path}/bare"), config, labels=True)
@@ -59,12 +64,15 @@ def test_held_out_labels_never_reach_a_model(spark, tmp_path):
     np.testing.assert_array_equal(*outputs)
 
 
-def test_the_command_line_trains_on_and_scores_one_securitys_csv_files(spark, medium_dir, tmp_path, monkeypatch, capsys):
+def test_the_command_line_trains_on_and_scores_one_securitys_csv_files(
+    spark, medium_dir, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     feeds = {name: pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("minute_book", "hourly_bars")}
     busiest = feeds["minute_book"].symbol.mode()[0]
     for name, feed in feeds.items():
-        feed[feed.symbol == busiest].iloc[:, 2:-1].rename(columns=str.title).to_csv(tmp_path / f"{name}.csv", index=False)
+        without_bookkeeping = feed[feed.symbol == busiest].iloc[:, 2:-1]
+        without_bookkeeping.rename(columns=str.title).to_csv(tmp_path / f"{name}.csv", index=False)
     files = {"input_file_minute": "minute_book.csv", "input_file_hour": "hourly_bars.csv"}
     (tmp_path / "config.json").write_text(json.dumps({"general": files, "training": {"models": ["LR"]}}))
     options = [f"--{name.replace('_', '-')}={path}" for name, path in vars(RunPaths.under(str(tmp_path))).items()]
@@ -77,3 +85,13 @@ def test_the_command_line_trains_on_and_scores_one_securitys_csv_files(spark, me
     on_holdout, on_all = map(json.loads, capsys.readouterr().out.splitlines())
     assert 0.2 < on_holdout["scored_rows"] / on_all["scored_rows"] < 0.3
     assert on_all["r2"] == pytest.approx(on_holdout["r2"], abs=0.05)
+
+
+def test_prediction_resumes_from_the_exported_model_without_training_again(spark, small_dir, tmp_path):
+    first = training.train_then_predict(spark, small_dir, str(tmp_path)).toArrow()
+    with mock.patch.object(runs, "train_winners", side_effect=AssertionError("trained twice")):
+        assert_same_rows(training.train_then_predict(spark, small_dir, str(tmp_path)), first)
+
+    features = run_sql(features_sql.EXTRACT_FEATURES_UNLABELLED, small_dir)
+    from_bundle = load_model(spark, f"{tmp_path}/training/model").predict(features.select(FEATURES).to_pandas().values)
+    assert_same_rows(first, features.select(SCENARIO_KEY).append_column("y_pred", [from_bundle]), tolerance=1e-6)

@@ -55,7 +55,8 @@ def test_splits_take_a_quarter_of_their_unit(spark, medium_dir):
     assert set(flags.row_id) == set(labelled_table(medium_dir).row_id)
     intervals = flags.groupby(["symbol", "time_interval"]).holdout_by_interval
     assert (intervals.nunique() == 1).all()
-    for units in (flags.holdout_by_row, intervals.first(), *[g for _, g in flags.groupby(flags.row_id % 20).holdout_by_row]):
+    every_twentieth = [group for _, group in flags.groupby(flags.row_id % 20).holdout_by_row]
+    for units in (flags.holdout_by_row, intervals.first(), *every_twentieth):
         assert abs(units.sum() - len(units) / 4) <= 2 * math.sqrt(len(units))
     times = np.sort(flags.time_interval.unique())
     assert (flags.holdout_by_time == flags.time_interval.isin(times[-math.ceil(len(times) / 4) :])).all()

@@ -22,7 +22,8 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
-    assert_same_rows(salted_join(facts, lookup, ["key"], ["id"], how, rows_per_task=120), facts.join(lookup, "key", how))
+    salted = salted_join(facts, lookup, ["key"], ["id"], how, rows_per_task=120)
+    assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -64,7 +64,8 @@ def test_enrichment_reports_its_row_counts(spark, awkward_dir):
 def test_unloadable_files_are_quarantined(spark, awkward_dir, tmp_path):
     report = ingest.check_deliveries(tables.feed_files(spark, awkward_dir), str(tmp_path / "quarantine"))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert_same_rows(quarantined.select("file_id", "status"), report.where("status != 'ok'").select("file_id", "status"))
+    unloadable = report.where("status != 'ok'")
+    assert_same_rows(quarantined.select("file_id", "status"), unloadable.select("file_id", "status"))
 
 
 @pytest.mark.parametrize(("name", "header"), [("a", ""), ("b", "time_interval"), ("c.parquet", "time_interval")])

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fillcurve.errors import InputError
 from fillcurve.jobs.refresh import FeatureStore

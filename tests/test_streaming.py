@@ -63,7 +63,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, small_dir, batches, query):
 
 def test_the_refitted_model_has_seen_every_row_once(spark, awkward_dir, batches):
     rows = labelled_table(awkward_dir)
-    fitted = streams.stream_linear_refit(spark, awkward_dir).toPandas().set_index("factor").loc[[*FEATURES, "intercept"]]
+    report = streams.stream_linear_refit(spark, awkward_dir).toPandas()
+    fitted = report.set_index("factor").loc[[*FEATURES, "intercept"]]
     np.testing.assert_allclose(fitted.weight, ridge(rows[list(FEATURES)], rows[PRICE_LABEL]), atol=1e-8)
     assert set(fitted.train_rows) == {len(rows)}
     assert batches == [0, 1, 1, 2]

@@ -52,7 +52,7 @@ def test_a_tree_is_the_same_wherever_its_branches_are_grown(spark, monkeypatch,
     x, labels = planted(300, 0, levels=5)
 
     def sample_of(block, number):
-        return trees.Sample(block.x.astype(np.uint8), block.label, np.ones(len(block.x)))
+        return trees.Sample(block.x.astype(np.uint8), block.label, np.ones(len(block.x)), trees.run_numbers(block.x))
 
     with SparkRows(feature_frame(spark, feature_rows(x, labels)), PRICE_LABEL) as rows:
         saplings = [trees.Sapling(trees.Limits(depth, WIDTH, 1), [0]) for depth in (4, 4, 1)]
@@ -61,6 +61,14 @@ def test_a_tree_is_the_same_wherever_its_branches_are_grown(spark, monkeypatch,
         np.testing.assert_allclose(tree.predict(x), exhaustive_tree(x, labels, np.ones(300), depth))
 
 
+def test_rows_that_share_an_interval_are_still_split_by_order_size():
+    x, labels = (np.repeat(values, 5, axis=0) for values in planted(60, 12, levels=5))
+    x[:, 0] = np.arange(300) % 5
+    labels += x[:, 0] ** 2 * (x[:, 3] > 1)
+    model = fit_rows(in_task(x, labels), "GB", {"n_trees": 1, "max_depth": 4, "learning_rate": 1.0})
+    np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, labels, np.ones(300), 4))
+
+
 def test_gradient_boosting_fits_residuals_from_the_mean(spark):
     x, labels = planted(200, 1, levels=5)
     expected = np.full(200, labels.mean())
