@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fillcurve.schema import quoted
 
 
-def _finite_sql(name: str) -> str:
-    # Spark orders NaN above infinity, so one comparison rejects both.
-    return f"abs({quoted(name)}) < double('inf')"
+def _zero_if_finite(name: str) -> str:
+    # NaN and infinity times zero are NaN. Over many columns this runs several times faster than comparisons.
+    return f"{quoted(name)} * 0D"
 
 
 def double_sql(value: float) -> str:
@@ -21,14 +21,15 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def all_finite(names: Iterable[str]) -> Column:
+def all_finite(names: Sequence[str]) -> Column:
     """True if no named column is null, NaN or infinite; never null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL AND {_finite_sql(name)}" for name in names) or "true")
+    present = [f"{quoted(name)} IS NOT NULL" for name in names]
+    return F.expr(" AND ".join([*present, f"{' + '.join(map(_zero_if_finite, names)) or 0} = 0"]))
 
 
 def finite_or_null(name: str) -> Column:
     """The column with NaN and infinite values turned into nulls."""
-    return F.expr(f"if({_finite_sql(name)}, {quoted(name)}, null)")
+    return F.expr(f"nanvl({quoted(name)} + {_zero_if_finite(name)}, null)")
 
 
 def row_sum(names: Iterable[str]) -> Column:

@@ -122,10 +122,10 @@ def walk_forward(df: DataFrame, c_value: float = 1.0) -> DataFrame:
             F.arrow_udf(solve, "array<double>")("cells").alias("weights"),
         )
     )
-    terms = [f"weights[{position}] * {name}" for position, name in enumerate([*FEATURES, "1"])]
+    terms = F.zip_with("weights", F.array(*FEATURES, F.lit(1.0)), lambda weight, value: weight * value)
     return (
         join_lookup(rows, fits, ["week_start"], ["row_id"])
-        .selectExpr("week_start", "train_rows", PRICE_LABEL, f"{' + '.join(terms)} AS y_pred")
+        .withColumn("y_pred", F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
         .groupBy("week_start", "train_rows")
         .agg(F.count("*").alias("test_rows"), *regression_metrics())
     )

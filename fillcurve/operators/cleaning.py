@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.functions.numeric import all_finite, finite_or_null
+from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, hour_start, year_first_time
 from fillcurve.schema import BAR_VALUES, FEATURES, HOUR_KEY, PRICE_LABEL, quoted
 
@@ -45,8 +46,7 @@ def select_matching(df: DataFrame, pattern: str, keep: Sequence[str] = ()) -> Da
 def _replace_time_text(df: DataFrame, text: str, name: str, parsed: Column) -> DataFrame:
     position = df.columns.index(text)
     before, after = map(quoted, df.columns[:position]), map(quoted, df.columns[position + 1 :])
-    # Filters cannot move below a generator, so later tests on the time do not each parse the text again.
-    timed = df.withColumn(name, F.explode(F.array(parsed)))
+    timed = df.withColumn(name, computed_once(parsed))
     return timed.select(*before, name, F.to_date(name).alias("trade_date"), F.hour(name).alias("hour_of_day"), *after)
 
 

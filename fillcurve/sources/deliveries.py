@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.config import INTERVAL_MINUTES
+from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, interval_start, year_first_time
 from fillcurve.schema import BAR_VALUES
 
@@ -23,10 +24,12 @@ _DECIMAL = r"^[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 def _level_positions(header: Column) -> Column:
     """For level 1, 2 and so on, the positions of its four columns; the last level listed is always incomplete."""
     levels = F.sequence(F.lit(1), F.floor(F.size(header) / len(LEVEL_HEADERS)) + 1)
-    return F.transform(
-        levels,
-        lambda level: F.array(*[F.array_position(header, F.format_string(f"L%d_{h}", level)) for h in LEVEL_HEADERS]),
-    )
+
+    def positions(level: Column) -> Column:
+        names = [F.concat(F.lit("L"), level.cast("string"), F.lit(f"_{field}")) for field in LEVEL_HEADERS]
+        return F.array(*[F.array_position(header, name) for name in names])
+
+    return F.transform(levels, positions)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -45,9 +48,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
         files.groupBy("file_id")
         .agg(F.count("*").alias("deliveries"), *[F.first(name).alias(name) for name in ("symbol", "feed", "csv_text")])
         .withColumn("lines", F.split("csv_text", r"\r?\n"))
-        # Taking the header from a generator stops Spark from splitting it again for every name looked up.
-        .withColumn("header", F.explode(F.array(F.split(F.split("csv_text", r"\r?\n", 2)[0], ","))))
-        .withColumn("levels", _level_positions(header))
+        .withColumn("header", computed_once(F.split(F.split("csv_text", r"\r?\n", 2)[0], ",")))
+        .withColumn("levels", computed_once(_level_positions(header)))
         .withColumn("book_levels", first_incomplete.cast("int") - 1)
         .withColumn("time_field", F.array_position(header, F.when(is_minute, MINUTE_TIME).otherwise(HOUR_TIME)))
         .withColumn("value_fields", F.when(is_minute, level_fields).otherwise(bar_fields).cast("array<int>"))
