@@ -24,7 +24,9 @@ def double_sql(value: float) -> str:
 def all_finite(names: Sequence[str]) -> Column:
     """True if no named column is null, NaN or infinite; never null."""
     present = [f"{quoted(name)} IS NOT NULL" for name in names]
-    return F.expr(" AND ".join([*present, f"{' + '.join(map(_zero_if_finite, names)) or 0} = 0"]))
+    # Spark keeps a variant of a condition for each way of renaming its columns, so each one names only a few.
+    sums = [" + ".join(map(_zero_if_finite, names[start : start + 4])) + " = 0" for start in range(0, len(names), 4)]
+    return F.expr(" AND ".join([*present, *sums]) or "true")
 
 
 def finite_or_null(name: str) -> Column:

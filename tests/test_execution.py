@@ -5,8 +5,11 @@ from unittest import mock
 import pytest
 
 from fillcurve.errors import ConfigError
+from fillcurve.operators.cleaning import labelled_rows
 from fillcurve.plans import exploration, features, loading, pricing
+from fillcurve.schema import FEATURES
 from fillcurve.session import CHECKPOINT_SETTING, shared_folder
+from fillcurve.sources import tables
 from tests.support import physical_plan
 
 
@@ -43,3 +46,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ConfigError, match=CHECKPOINT_SETTING):
         shared_folder(cluster({}))
+
+
+def test_renaming_checked_columns_does_not_overwhelm_the_planner(spark, small_dir):
+    rows = labelled_rows(tables.stored_features(spark, small_dir))
+    renamed = rows.select("*", *[rows[name].alias(f"copy_of_{name}") for name in FEATURES[:12]])
+    assert renamed._jdf.queryExecution().analyzed().constraints().size() < 200
