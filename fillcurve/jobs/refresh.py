@@ -1,9 +1,7 @@
 """Keeping the unscaled feature table current as feed rows arrive, without rebuilding history."""
 
-import datetime as dt
 import math
 import operator
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +23,6 @@ from fillcurve.session import in_parallel, materialize
 from fillcurve.sources.stored_table import StoredTable, daily_table
 
 _REACH_MINUTES = max(HORIZONS.values())
-_REACH_DAYS = math.ceil(_REACH_MINUTES / MINUTES_PER_DAY)
 _DAY_KEY = ["symbol", "trade_date"]
 
 
@@ -83,15 +80,12 @@ class FeatureStore:
         return spans.selectExpr("symbol", "explode(sequence(first_date, last_date)) AS trade_date").distinct()
 
     def _recompute(self, revision: Revision) -> DataFrame:
-        history = revision.scope.selectExpr(
-            "symbol", f"explode(sequence(trade_date - {_REACH_DAYS}, trade_date)) AS trade_date"
-        )
-        slots = (
-            self._slots.read(_with_days_before(revision.dates, _REACH_DAYS))
-            .withColumn("trade_date", F.to_date(minute_time("slot")))
-            .join(history.distinct(), _DAY_KEY, "left_semi")
-        )
-        bars = self._bars.read(_with_days_before(revision.dates, math.ceil((self.config.bar_lag_hours + 1) / 24)))
+        reach = max(_REACH_MINUTES, 60 * self.config.bar_lag_hours + HORIZONS["1h"])
+        earlier = f"explode(sequence(trade_date - {math.ceil(reach / MINUTES_PER_DAY)}, trade_date)) AS trade_date"
+        history = revision.scope.selectExpr("symbol", earlier)
+        dates = self.features.partitions_of(history)
+        slots = self._slots.read(dates).withColumn("trade_date", F.to_date(minute_time("slot")))
+        slots, bars = slots.join(history.distinct(), _DAY_KEY, "left_semi"), self._bars.read(dates)
         features = usable_intervals(trailing_at_anchors(slots, bars, self.config), self._starts.read(), self.config)
         return features.withColumn("trade_date", F.to_date("time_interval")).join(revision.scope, _DAY_KEY, "left_semi")
 
@@ -106,7 +100,3 @@ def _date_span(df: DataFrame, first: Column, last: Column) -> DataFrame:
     return df.select(
         "symbol", F.to_date(minute_time(first)).alias("first_date"), F.to_date(minute_time(last)).alias("last_date")
     )
-
-
-def _with_days_before(dates: Iterable[str], days: int) -> set[str]:
-    return {str(dt.date.fromisoformat(date) - dt.timedelta(back)) for date in dates for back in range(days + 1)}

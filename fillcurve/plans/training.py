@@ -4,6 +4,7 @@ import functools
 import logging
 from collections.abc import Callable
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from fillcurve.ml import fitting, grouped_linear
 from fillcurve.ml.audit import audit_splits
 from fillcurve.ml.importance import FACTORS, coefficients, feature_importance, top_features
 from fillcurve.ml.linear import ABSOLUTE_LOSS
+from fillcurve.ml.mllib import fit_with_mllib
 from fillcurve.ml.model import Model
 from fillcurve.ml.per_symbol import predict_each_symbol, train_each_symbol
 from fillcurve.ml.rows import SparkRows
@@ -159,8 +161,12 @@ def fit_adaboost(spark: SparkSession, data_dir: str, output: str | None = None)
 
 @_empty_without_rows(_HELD_OUT.format(SLIPPAGE))
 def fit_slippage_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A forest's prediction of the share of an order that stays unsold."""
-    fit = functools.partial(fitting.fit_random_forest, n_trees=25, max_depth=12, max_features=len(FEATURES))
+    """A shallow forest's prediction of the share of an order that stays unsold."""
+
+    def fit(rows: DataFrame, label: str) -> Model:
+        forest = RandomForestRegressor(labelCol=label, numTrees=20, maxDepth=9, featureSubsetStrategy="all")
+        return fit_with_mllib(rows, forest.setSeed(splits.SEED))
+
     return _fit_and_predict(spark, data_dir, output, fit, SLIPPAGE)
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -57,9 +58,9 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return df.checkpoint()
 
 

@@ -40,6 +40,7 @@ def _quoted_times(rng):
     for day, minute in itertools.product(range(0, 140, 3), (0, 3, 5, 10)):
         yield "SLOW", at("2023-12-20 10:00") + dt.timedelta(days=day, minutes=minute)
     yield from [("AAA", at("2024-04-02 08:05"))] * 90
+    yield from [("FAR", at(time)) for time in ("1000-01-01 00:03", "1969-12-31 23:58", "9999-12-31 10:00")]
     for symbol, minute in itertools.product(STRANGE_SYMBOLS, (0, 7)):
         yield symbol, at("2024-04-02 09:00") + dt.timedelta(minutes=minute)
 
@@ -69,7 +70,7 @@ def _minute_book(rng, times):
         row |= {IMBALANCE: rng.uniform(-1, 1), "l1_askprice": row["l1_askprice"] + rng.integers(0, 6) / 64}
         if rng.random() < 0.3:
             row["time_minute"] = f"{time.day}/{time.month}/{time.year} {time.hour}:{time.minute}"
-        if rng.random() < 0.1:
+        if rng.random() < 0.1 and symbol != "FAR":
             row["received_at"] = time + dt.timedelta(minutes=int(rng.choice([6, 10, 9_000])), microseconds=number % 2)
         # The start of this history arrives last, which moves the end of its warm-up.
         if symbol == "NIGHT" and time < at("2024-03-25 00:00"):
@@ -81,7 +82,7 @@ def _minute_book(rng, times):
 
 
 def _hourly_bars(rng, times):
-    hours = sorted({(symbol, time.replace(minute=0)) for symbol, time in times})
+    hours = sorted({(symbol, time.replace(minute=0)) for symbol, time in times if symbol != "FAR"})
     hours += [("BLANK", at("2024-04-02 12:00")), ("UNQUOTED", at("2024-04-02 12:00"))]
     oddities = [{"vwap": 0.0}, {"low": 0.0}, {"low": math.nan}, {"twap": math.inf}]
     oddities += [{"maxtimehour": None}, {"symbol": None}]

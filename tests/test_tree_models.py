@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from fillcurve.ml import rows as training_rows
 from fillcurve.ml import trees
 from fillcurve.ml.fitting import fit_adaboost, fit_gradient_boosting, fit_random_forest, fit_rows
 from fillcurve.ml.importance import feature_importance, top_features
+from fillcurve.ml.mllib import fit_with_mllib
 from fillcurve.ml.model import LEAF, Model
 from fillcurve.ml.rows import Block, SparkRows, TaskRows
 from fillcurve.schema import FEATURES, PRICE_LABEL
@@ -103,13 +104,19 @@ def test_adaboost_stops_at_a_flawless_or_a_useless_tree():
 
 
 def test_the_forest_is_as_accurate_as_sparks_own(spark):
-    (x, labels), (new_x, new_labels) = planted(1_500, 4), planted(500, 5)
-    rows, new_rows = (feature_frame(spark, feature_rows(*pair)) for pair in ((x, labels), (new_x, new_labels)))
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
-    theirs = RandomForestRegressor(labelCol=PRICE_LABEL, numTrees=30, maxDepth=6, featureSubsetStrategy="20", seed=1)
-    their_outputs = theirs.fit(assemble(rows)).transform(assemble(new_rows)).select("prediction").toPandas().prediction
-    ours = fit_random_forest(rows, n_trees=30, max_depth=6, max_features=20)
-    assert r2(new_labels, ours.predict(new_x)) == pytest.approx(r2(new_labels, their_outputs), abs=0.02)
+    rows, (new_x, new_labels) = feature_frame(spark, feature_rows(*planted(1_500, 4))), planted(500, 5)
+    regressor = RandomForestRegressor(labelCol=PRICE_LABEL, numTrees=30, maxDepth=6, featureSubsetStrategy="20", seed=1)
+    ours, theirs = fit_random_forest(rows, n_trees=30, max_depth=6, max_features=20), fit_with_mllib(rows, regressor)
+    assert r2(new_labels, ours.predict(new_x)) == pytest.approx(r2(new_labels, theirs.predict(new_x)), abs=0.02)
+
+
+@pytest.mark.parametrize(("kind", "size"), [(RandomForestRegressor, "numTrees"), (GBTRegressor, "maxIter")])
+def test_mllib_models_predict_the_same_after_conversion(spark, kind, size):
+    x, labels = planted(300, 13)
+    rows, regressor = feature_frame(spark, feature_rows(x, labels)), kind(labelCol=PRICE_LABEL, seed=1, **{size: 3})
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    expected = regressor.fit(vectors).transform(vectors).select("prediction").toPandas().prediction
+    np.testing.assert_allclose(fit_with_mllib(rows, regressor).predict(x), expected)
 
 
 def test_a_forest_does_not_depend_on_row_order(spark):
