@@ -104,6 +104,7 @@ class Config:
 
     @property
     def interval_minutes(self) -> int:
+        """The length of an interval."""
         match = re.fullmatch(r"([0-9]+)([TH])", "".join(map(str, self.time_window or ())))
         if not match:
             raise ConfigError(f"time_window must be a count and a unit, T or H, not {self.time_window!r}")

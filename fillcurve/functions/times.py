@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 _DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})\z"
 _YEAR_FIRST = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Counting from the earliest real time keeps durations positive, so that dropping their fractions cuts them down.
+_EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def day_first_time(column: str) -> Column:
@@ -22,7 +23,7 @@ def year_first_time(column: str) -> Column:
 
 
 def minute_number(time: Column | str, step: Column | int = 1) -> Column:
-    """Minutes from 1970 to ``time``, cut down to a multiple of ``step``."""
+    """Minutes from the start of year 1 to ``time``, cut down to a multiple of ``step``."""
     time = F.col(time) if isinstance(time, str) else time
     return F.floor((time - F.expr(_EPOCH)).cast("bigint") / (60 * step)) * step
 

@@ -37,7 +37,8 @@ class FeatureStore:
     """The interval features under ``path``, and the three tables from which they are kept up to date.
 
     These hold slot totals, current bars and the start of each symbol's warm-up. Every table records the loads it
-    has finished, so applying a load again, also after a stop midway, does only the steps that are still missing.
+    has finished, so applying a load again does only the steps that are still missing. A load that stopped midway
+    must be applied again before the next one.
     """
 
     def __init__(self, spark: SparkSession, path: str, config: Config = DEFAULT_CONFIG) -> None:

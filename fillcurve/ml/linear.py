@@ -38,7 +38,7 @@ def least_squares(sums: np.ndarray) -> np.ndarray:
     """The weights with the least squared error; of several, those whose feature weights are smallest."""
     means = sums[-2] / sums[-2, -2]
     scatter = sums - sums[-2, -2] * np.outer(means, means)
-    # The rank is judged on columns of equal length, so that it does not depend on their units.
+    # The rank is decided on columns of equal length, so that it does not depend on their units.
     lengths = np.sqrt(np.diag(sums)[:-2])
     lengths[lengths == 0] = 1
     strengths, directions = np.linalg.eigh(scatter[:-2, :-2] / np.outer(lengths, lengths))

@@ -46,6 +46,7 @@ class Trailing(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The feature's column name."""
         return f"{self.measure}_{self.suffix}"
 
 

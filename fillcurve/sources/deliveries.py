@@ -18,6 +18,7 @@ HOUR_TIME, BAR_HEADERS = "Time_Hour", ("VWAP", "TWAP", "Avg_Bid_Ask_Spread", "Lo
 MISSING_MARKS = ("", "NA", "NaN", "null")
 
 _LEVEL_VALUES = ("bid_price", "bid_size", "ask_price", "ask_size")
+_LINE_END = r"\r?\n"
 _DECIMAL = r"^[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 
 
@@ -35,6 +36,7 @@ def _level_positions(header: Column) -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Each file once, with its deliveries, lines, status, depth and the positions of the fields to be read."""
     header, is_minute = F.col("header"), F.col("feed") == "minute"
+    first_line = F.split(F.coalesce("csv_text", F.lit("")), _LINE_END, 2)[0]
     first_incomplete = F.array_position(F.transform("levels", lambda level: F.array_contains(level, 0)), True)
     level_fields = F.flatten(F.slice("levels", 1, F.col("book_levels")))
     bar_fields = F.array(*[F.array_position(header, name) for name in BAR_HEADERS])
@@ -47,8 +49,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return (
         files.groupBy("file_id")
         .agg(F.count("*").alias("deliveries"), *[F.first(name).alias(name) for name in ("symbol", "feed", "csv_text")])
-        .withColumn("lines", F.split("csv_text", r"\r?\n"))
-        .withColumn("header", computed_once(F.split(F.split("csv_text", r"\r?\n", 2)[0], ",")))
+        .withColumn("lines", F.split("csv_text", _LINE_END))
+        .withColumn("header", computed_once(F.split(first_line, ",")))
         .withColumn("levels", computed_once(_level_positions(header)))
         .withColumn("book_levels", first_incomplete.cast("int") - 1)
         .withColumn("time_field", F.array_position(header, F.when(is_minute, MINUTE_TIME).otherwise(HOUR_TIME)))

@@ -103,3 +103,10 @@ def test_on_awkward_tables(spark, awkward_dir, query):
 @pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ != streams.__name__])
 def test_on_ordinary_tables(spark, small_dir, query):
     check(spark, query, small_dir)
+
+
+@pytest.mark.parametrize("query", [loading.validate_feed_files, pricing.cost_curves_by_config])
+def test_null_arrays_are_handled_without_ansi_mode_too(spark, awkward_dir, query):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    check(lenient, query, awkward_dir)

@@ -46,7 +46,7 @@ def test_time_windows_equal_plain_sums_however_history_is_cut(spark, ragged_seri
     windows = rolling_time(slots, [Trailing("x", "mean", 120, "2h")], chunk_minutes=chunk_minutes).collect()
     assert len(windows) == len({row[1:3] for row in ragged_series})
     for row in windows:
-        end = at("1970-01-01") + dt.timedelta(minutes=row.slot)
+        end = dt.datetime.min + dt.timedelta(minutes=row.slot)
         inside = [x for _, s, t, x in ragged_series if s == row.symbol and end - dt.timedelta(hours=2) <= t < end and x]
         assert row.x_2h == (closely(math.fsum(inside) / len(inside)) if inside else None)
 
