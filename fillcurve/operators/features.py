@@ -166,15 +166,18 @@ def model_columns(orders: DataFrame, scaler: Scaler | None, *extra: str) -> Data
     return standardize(rows, ["vol"], scaler) if scaler else rows
 
 
-def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None = None) -> DataFrame:
-    """One row per interval and order size. The features that these rows share are scaled before they are copied."""
-    if scaler:
-        intervals = standardize(intervals, TRAILING_NAMES, scaler)
+def fan_out(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None) -> DataFrame:
+    """One row per interval and order size. Only ``vol`` is scaled here; the trailing features are copied."""
     if labels:
         return model_columns(cost_curves(intervals, config.order_sizes).where("filled_size != 0"), scaler, *LABELS)
     return model_columns(expand_scenarios(intervals, config.order_sizes), scaler)
 
 
+def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None = None) -> DataFrame:
+    """The model inputs of every interval and order size. Shared features are scaled before they are copied."""
+    return fan_out(standardize(intervals, TRAILING_NAMES, scaler) if scaler else intervals, config, labels, scaler)
+
+
 def batch_scaler(intervals: DataFrame, config: Config, labels: bool) -> Scaler:
     """The scaler that gives every feature mean 0 and variance 1 over all ``feature_rows`` of these intervals."""
     return fit_scaler(feature_rows(intervals, config, labels), FEATURES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillcurve.config import DEFAULT_CONFIG, Config
+from fillcurve.jobs.extraction import build_feature_table
 from fillcurve.operators import features
 from fillcurve.operators.cleaning import blank_non_finite, scorable_rows
 from fillcurve.operators.rolling import rolling_rows
@@ -11,8 +12,7 @@ from fillcurve.operators.splits import in_latest_dates
 from fillcurve.schema import BOOK_MEASURES, FEATURES, INTERVAL_KEY, LABELS, TRAILING_NAMES, trailing
 from fillcurve.session import materialize, new_work_folder
 from fillcurve.sources import tables
-from fillcurve.sources.feeds import read_feeds
-from fillcurve.sources.results import load_scaler, save_scaler, write_features
+from fillcurve.sources.results import load_scaler, save_scaler
 
 ROW_FEATURES = trailing(BOOK_MEASURES, {"15r": 15, "60r": 60})
 
@@ -69,24 +69,18 @@ def feature_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.row_funnel(*tables.feeds(spark, data_dir))
 
 
-def _extract(spark: SparkSession, data_dir: str, config: Config, output: str | None, labels: bool) -> DataFrame:
-    table = features.extract_features(*read_feeds(spark, data_dir, config), config, labels)
-    write_features(table, output or new_work_folder(spark, "features"))
-    return table
-
-
 def extract_features_labelled(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """The scaled, labelled feature table for training and evaluation, also written as CSV."""
-    return _extract(spark, data_dir, config, output, labels=True)
+    return build_feature_table(spark, data_dir, output or new_work_folder(spark, "features"), config, labels=True)
 
 
 def extract_features_unlabelled(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """The scaled feature table for prediction, also written as CSV."""
-    return _extract(spark, data_dir, config, output, labels=False)
+    return build_feature_table(spark, data_dir, output or new_work_folder(spark, "features"), config, labels=False)
 
 
 def standardize_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from fillcurve.config import Config
 from fillcurve.errors import ModelError, SchemaError
 from fillcurve.jobs import ingest
+from fillcurve.jobs.extraction import build_feature_table
 from fillcurve.ml.model import Model
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES
 from fillcurve.session import small_frame
@@ -76,6 +77,11 @@ def test_feature_files_lose_nothing_and_replace_earlier_ones(spark, awkward_dir,
     assert_same_rows(read_features(spark, path, config=Config(multiline_csv=True)), features, tolerance=0)
 
 
+def test_the_written_feature_table_is_the_returned_one(spark, small_dir, tmp_path):
+    returned = build_feature_table(spark, small_dir, str(tmp_path / "features"))
+    assert_same_rows(read_features(spark, str(tmp_path / "features")).drop("row_id"), returned, tolerance=0)
+
+
 def test_a_bare_feature_file_can_be_scored_but_not_trained_on(spark, tmp_path):
     path = tmp_path / "features.csv"
     path.write_text(f",{','.join(FEATURES).upper()}\n2024-04-02 09:00:00,{','.join(['0.5'] * len(FEATURES))}\n")
