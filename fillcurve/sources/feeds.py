@@ -1,7 +1,8 @@
 """The two market-data feeds, from Parquet or from CSV with header.
 
 Column names are matched whatever their case and order. A CSV file of a single security may leave out all three
-bookkeeping columns (id, symbol and received_at), which are then filled in.
+bookkeeping columns (id, symbol and received_at), which are then filled in. Further CSV columns are carried along as
+text, and a gap in one makes its row incomplete like any other.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
-from fillcurve.schema import HOURLY_BAR_TYPES, book_depth, minute_book_types
+from fillcurve.schema import HOURLY_BAR_TYPES, book_depth, minute_book_types, quoted, require_columns
 from fillcurve.sources.files import conform, csv_header, format_of, read_csv
 
 
@@ -47,4 +48,7 @@ def _read_feed(
         "symbol": F.lit(config.symbol),
         "received_at": F.current_timestamp(),
     }
-    return conform(feed.withColumns(bookkeeping) if bookkeeping.keys().isdisjoint(header) else feed, types, path)
+    if bookkeeping.keys().isdisjoint(header):
+        feed = feed.withColumns(bookkeeping)
+    require_columns(feed.columns, types, path)
+    return feed.select(*types, *[quoted(name) for name in header if name and name not in types])

@@ -11,6 +11,7 @@ from fillcurve.errors import ModelError, SchemaError
 from fillcurve.jobs import ingest
 from fillcurve.jobs.extraction import build_feature_table
 from fillcurve.ml.model import Model
+from fillcurve.operators.features import feature_slots
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES
 from fillcurve.session import small_frame
 from fillcurve.sources import tables
@@ -26,11 +27,20 @@ TOP_LEVEL = "L1_AskSize,Time_Minute,L1_BidPrice,Venue,L1_BidSize,L1_AskPrice,Nor
 def test_a_single_securitys_file_needs_no_bookkeeping_columns(spark, tmp_path):
     (tmp_path / "book.csv").write_text(f"{TOP_LEVEL}\r\n4,2/4/2024 8:05,1,X,2,3,0.5\r\n4,2/4/2024 8:06,n/a,X,2,3,\r\n")
     first, second = read_minute_book(spark, str(tmp_path / "book.csv"), Config(symbol="ONE")).collect()
-    assert first[1:-1] == ("ONE", "2/4/2024 8:05", 1, 2, 3, 4, 0.5)
-    assert second[1:-1] == ("ONE", "2/4/2024 8:06", None, 2, 3, 4, None)
+    assert first[1:-2] == ("ONE", "2/4/2024 8:05", 1, 2, 3, 4, 0.5)
+    assert second[1:-2] == ("ONE", "2/4/2024 8:06", None, 2, 3, 4, None)
     assert first.snapshot_id < second.snapshot_id
 
 
+def test_further_columns_are_kept_and_count_towards_completeness(spark, tmp_path):
+    line = "4,2/4/2024 8:05,1,X,2,3,0.5"
+    (tmp_path / "book.csv").write_text(f",{TOP_LEVEL},No. of Trades\n0,{line},7\n1,{line},\n")
+    loaded = ingest.load_minute_book(spark, str(tmp_path / "book.csv"), str(tmp_path / "table"))
+    assert [(row.venue, row["no. of trades"]) for row in loaded.valid.collect()] == [("X", "7")]
+    assert [row.status for row in loaded.rejected.collect()] == ["incomplete"]
+    assert feature_slots(read_minute_book(spark, str(tmp_path / "book.csv")), Config()).first().snapshots == 1
+
+
 @pytest.mark.parametrize("column", ["symbol", "time_minute", "l5_asksize", "l3_bidprice"])
 def test_an_absent_column_is_named(spark, small_dir, tmp_path, column):
     pq.write_table(pq.read_table(f"{small_dir}/minute_book.parquet").drop_columns(column), tmp_path / "book.parquet")
