@@ -7,14 +7,14 @@ come from those totals, and rows are multiplied by the order sizes only after th
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, MINUTES_PER_DAY, Config
 from fillcurve.functions.book import liquidity_proxy
 from fillcurve.functions.times import minute_number, minute_time
 from fillcurve.operators.cleaning import current_bars, valid_snapshots
-from fillcurve.operators.enrichment import delay_bars, enrich_book, with_book_measures
+from fillcurve.operators.enrichment import delay_bars, match_book, with_book_measures
 from fillcurve.operators.pricing import bid_columns, book_from_totals, cost_curves, expand_scenarios
 from fillcurve.operators.rolling import (
     flag_session_open,
@@ -29,6 +29,7 @@ from fillcurve.schema import (
     BOOK_MEASURES,
     FEATURES,
     HORIZONS,
+    HOUR_KEY,
     INTERVAL_KEY,
     LABELS,
     PRICE_LABEL,
@@ -107,8 +108,25 @@ def _with_time(slots: DataFrame, time: str, columns: Sequence[str]) -> DataFrame
     return slots.withColumn(time, minute_time("slot")).selectExpr("symbol", time, *columns)
 
 
-def _carry_open(timed: DataFrame, book: DataFrame, bars: DataFrame, lag_hours: int = 0) -> DataFrame:
-    return rolling_session(timed, enrich_book(measured_snapshots(book), delay_bars(bars, lag_hours)), SHORT_FEATURES)
+def _slot_hour() -> Column:
+    return minute_time(F.expr("slot - pmod(slot, 60)")).alias("hour_start")
+
+
+def _hours_near_open(slots: DataFrame, span: int) -> DataFrame:
+    """The symbol-hours that carried windows can reach: the opening ones, and those with a day's last snapshots."""
+    day = Window.partitionBy("symbol", F.to_date("hour_start")).orderBy(F.desc("hour_start"))
+    return (
+        slots.groupBy("symbol", _slot_hour())
+        .agg(F.sum("snapshots").alias("snapshots"), F.max(is_session_open(span)).alias("is_open"))
+        .withColumn("later", F.sum("snapshots").over(day) - F.col("snapshots"))
+        .where(f"is_open OR later < {span}")
+        .select(*HOUR_KEY)
+    )
+
+
+def _carry_open(timed: DataFrame, slots: DataFrame, book: DataFrame, bars: DataFrame) -> DataFrame:
+    hours = _hours_near_open(slots, HORIZONS["1h"]).join(bars.drop("received_at"), list(HOUR_KEY), "left")
+    return rolling_session(timed, match_book(measured_snapshots(book), hours), SHORT_FEATURES)
 
 
 def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
@@ -120,16 +138,17 @@ def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
 def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 15-minute and one-hour features at every quoted minute, reaching into the last session at the open."""
     bars = current_bars(bars)
-    slots = with_bar_spread(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1), bars)
+    slots = materialize(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1))
+    timed = rolling_time(with_bar_spread(slots, bars), SHORT_FEATURES)
     spans = {feature.suffix: feature.length for feature in SHORT_FEATURES}
-    flagged = flag_session_open(_carry_open(rolling_time(slots, SHORT_FEATURES), book, bars), spans)
+    flagged = flag_session_open(_carry_open(timed, slots, book, bars), spans)
     return _with_time(flagged, "minute_ts", [f"open_{suffix}" for suffix in spans] + [f.name for f in SHORT_FEATURES])
 
 
 def _intervals(slots: DataFrame, book: DataFrame, bars: DataFrame, config: Config) -> DataFrame:
     anchored = trailing_at_anchors(slots, bars, config)
     if config.open_policy == "carry":
-        anchored = _carry_open(anchored, book, bars, config.bar_lag_hours)
+        anchored = _carry_open(anchored, slots, book, delay_bars(bars, config.bar_lag_hours))
     return usable_intervals(anchored, first_anchors(slots, config), config)
 
 
@@ -209,7 +228,7 @@ def row_funnel(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG
     bars = current_bars(bars)
     slots = materialize(feature_slots(book, config, labels=True))
     books = _interval_books(slots, bid_columns(book), config)
-    hours = slots.withColumn("hour_start", minute_time(F.expr("slot - pmod(slot, 60)")))
+    hours = slots.select("symbol", _slot_hour(), "snapshots")
     anchored = slots.where(is_anchor(config))
     curves = cost_curves(attach_features(books, _intervals(slots, book, bars, config)), config.order_sizes)
 
@@ -220,7 +239,7 @@ def row_funnel(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG
     stages = tally(book.where("symbol IS NOT NULL"), raw_rows=one)
     for stage in (
         tally(slots, valid_rows=snapshots),
-        tally(hours.join(bars, ["symbol", "hour_start"], "left_semi"), rows_with_bar=snapshots),
+        tally(hours.join(bars, list(HOUR_KEY), "left_semi"), rows_with_bar=snapshots),
         tally(books, intervals=one),
         tally(anchored, anchored=one),
         tally(
