@@ -23,10 +23,14 @@ _RANK_TOLERANCE = 1e-12
 log = logging.getLogger(__name__)
 
 
-def moments(x: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
-    """Weighted sums of products of the features, a constant 1 and the label. Those of separate rows add up."""
-    columns = np.column_stack([x, np.ones(len(label)), label])
-    return columns.T @ (columns if weight is None else columns * weight[:, None])
+def _columns(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(label)), label])
+
+
+def moments(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Sums of products of the features, a constant 1 and the label. Those of separate rows add up."""
+    columns = _columns(x, label)
+    return columns.T @ columns
 
 
 def linear_model(kind: str, weights: np.ndarray) -> Model:
@@ -99,7 +103,8 @@ def _moments_per_trial(rows: Rows, trials: Sequence[Trial]) -> list[np.ndarray]:
     views = {trial.fold: trial for trial in trials}
 
     def summarise(block: Block) -> np.ndarray:
-        return np.array([moments(block.x, block.label, trial.sees(block)) for trial in views.values()])
+        masks = [trial.sees(block) for trial in views.values()]
+        return np.array([moments(block.x[seen], block.label[seen]) for seen in masks])
 
     by_fold = dict(zip(views, rows.total(summarise)))
     return [by_fold[trial.fold] for trial in trials]
@@ -129,14 +134,16 @@ def fit_support_vectors(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
 
 
 def _reweigh(rows: Rows, running: Sequence[tuple[Trial, _AbsoluteLossFit]]) -> None:
-    probes = [(trial, fit.probe, fit.error_floor) for trial, fit in running]
+    views = {trial.fold: trial for trial, _ in running}
+    probes = [(trial.fold, fit.probe, fit.error_floor) for trial, fit in running]
 
     def summarise(block: Block) -> np.ndarray:
-        summaries = []
-        for trial, weights, floor in probes:
-            seen = trial.sees(block)
-            errors = np.abs(block.label - block.x @ weights[:-1] - weights[-1])
-            summaries.append(np.append(moments(block.x, block.label, seen / np.maximum(errors, floor)), errors @ seen))
+        columns, summaries = _columns(block.x, block.label), []
+        seen = {fold: columns[trial.sees(block)] for fold, trial in views.items()}
+        for fold, weights, floor in probes:
+            errors = np.abs(seen[fold] @ np.append(-weights, 1))
+            weighted = seen[fold] * np.maximum(errors, floor)[:, None] ** -0.5
+            summaries.append(np.append(weighted.T @ weighted, errors.sum()))
         return np.array(summaries)
 
     for (_, fit), summary in zip(running, rows.total(summarise)):
