@@ -25,12 +25,15 @@ def read_hourly_bars(spark: SparkSession, path: str, config: Config = DEFAULT_CO
     return _read_feed(spark, path, config, "bar_id", lambda names: HOURLY_BAR_TYPES)
 
 
+def feed_paths(folder: str, config: Config = DEFAULT_CONFIG) -> tuple[str, str]:
+    """Where the minute and the hourly feed lie in ``folder``."""
+    return f"{folder}/{config.input_file_minute}", f"{folder}/{config.input_file_hour}"
+
+
 def read_feeds(spark: SparkSession, folder: str, config: Config = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """The minute and the hourly feed, from the files that the configuration names in ``folder``."""
-    return (
-        read_minute_book(spark, f"{folder}/{config.input_file_minute}", config),
-        read_hourly_bars(spark, f"{folder}/{config.input_file_hour}", config),
-    )
+    book_path, bars_path = feed_paths(folder, config)
+    return read_minute_book(spark, book_path, config), read_hourly_bars(spark, bars_path, config)
 
 
 def _read_feed(

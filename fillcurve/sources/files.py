@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from fillcurve.schema import ddl, quoted, require_columns
+from fillcurve.sources.outputs import replacing
 
 # Spark reads a field as null if it has nothing in it or equals the null marker. With a marker that never occurs,
 # a quoted empty text stays text.
@@ -52,13 +53,13 @@ def read_csv(
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace ``path`` by a folder of Parquet files, or of CSV files with header from which no value is lost."""
     if file_format == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        replacing(df, path).save(format="parquet")
         return
     # Spark's CSV format for times stops at milliseconds.
     columns = [
         f"string({quoted(name)}) AS {quoted(name)}" if data_type == "timestamp_ntz" else quoted(name)
         for name, data_type in df.dtypes
     ]
-    df.selectExpr(*columns).write.mode("overwrite").csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    replacing(df.selectExpr(*columns), path).save(
+        format="csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

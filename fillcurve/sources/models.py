@@ -18,6 +18,7 @@ from fillcurve.config import DEFAULT_CONFIG
 from fillcurve.errors import ModelError
 from fillcurve.ml.model import LEAF, Model, Tree
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES, ddl, require_columns
+from fillcurve.sources.files import write_table
 
 # Models are loaded into one process and sent to every executor. At 18 bytes a node, this allows about 180 MB.
 MAX_LOADED_NODES = 10_000_000
@@ -37,7 +38,7 @@ def save_models(
     spark: SparkSession, models: Mapping[str | None, Model], path: str, bundle: str = DEFAULT_CONFIG.bundle
 ) -> None:
     """Replace ``path`` by a bundle of the given winner of each metric."""
-    bundle_frame(spark, models, bundle).write.mode("overwrite").parquet(path)
+    write_table(bundle_frame(spark, models, bundle), path)
 
 
 def save_model(spark: SparkSession, model: Model, path: str, bundle: str = DEFAULT_CONFIG.bundle) -> None:
@@ -54,7 +55,7 @@ def save_linear_models(fits: DataFrame, kind: str, path: str, bundle: str = DEFA
     )
     values = [F.lit(1), F.lit(bundle), F.lit(None), F.lit(kind), F.element_at("weights", -1), named, F.array()]
     columns = [value.cast(data_type).alias(name) for value, (name, data_type) in zip(values, SAVED_MODEL_TYPES.items())]
-    fits.select("symbol", *columns).write.mode("overwrite").parquet(path)
+    write_table(fits.select("symbol", *columns), path)
 
 
 def models_for_metric(saved: DataFrame, metric: str, bundle: str, keys: Sequence[str] = ()) -> DataFrame:

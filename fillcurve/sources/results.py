@@ -9,6 +9,7 @@ from fillcurve.operators.scaling import Scaler, Spread
 from fillcurve.schema import FEATURE_TYPES, LABELS, SLIPPAGE
 from fillcurve.session import small_frame
 from fillcurve.sources.files import conform, csv_header, format_of, read_csv, write_table
+from fillcurve.sources.outputs import replacing
 
 _SCALER_SCHEMA = "feature string, mean double, deviation double"
 
@@ -44,7 +45,7 @@ def read_features(spark: SparkSession, path: str, labelled: bool = False, config
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Replace ``path`` by a folder whose one file holds the four metrics as one JSON object."""
-    metrics.select(*METRICS).coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(metrics.select(*METRICS).coalesce(1), path).save(format="json", ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,6 @@ Untouched partitions are neither read nor rewritten. A table has one writer at a
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from fillcurve.errors import InputError
 from fillcurve.operators.cleaning import latest_per_key
+from fillcurve.sources.outputs import literal_pattern
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -78,7 +78,7 @@ class StoredTable:
         merged.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         written = [
             status.getPath().getName().removeprefix("part=")
-            for status in self._files.globStatus(self._location(f"{_literal(folder)}/part=*"))
+            for status in self._files.globStatus(self._location(f"{literal_pattern(folder)}/part=*"))
         ]
         if not set(written) <= set(partitions):
             raise InputError(f"load {load_id!r} has rows outside the partitions that it was merged with")
@@ -124,12 +124,12 @@ class StoredTable:
     def _scan(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
         folders = self._folders(manifest, partitions)
-        rows = reader.parquet(*map(_literal, folders), recursiveFileLookup=True)
+        rows = reader.parquet(*map(literal_pattern, folders), recursiveFileLookup=True)
         return rows if folders else rows.where("false")
 
     def _manifests(self, load_id: str | None = None) -> Sequence:
         name = "*" if load_id is None else quote(load_id, safe="")
-        pattern = f"{_literal(self.path)}/loads/{'[0-9]' * 10}-{name}.json"
+        pattern = f"{literal_pattern(self.path)}/loads/{'[0-9]' * 10}-{name}.json"
         return self._files.globStatus(self._location(pattern)) or []
 
     def _last_manifest(self, load_id: str | None = None) -> dict | None:
@@ -154,11 +154,6 @@ class StoredTable:
             raise OSError(f"could not publish load {load_id!r} in {self.path}")
 
 
-def _literal(path: str) -> str:
-    """The path as a pattern that matches only itself."""
-    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
-
-
 def daily_table(spark: SparkSession, path: str, time: Column | str) -> StoredTable:
     """A stored table with one partition per date of ``time``."""
     return StoredTable(spark, path, F.to_date(time))
