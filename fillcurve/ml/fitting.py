@@ -100,7 +100,7 @@ def fit_linear(df: DataFrame, label: str = PRICE_LABEL) -> Model:
 
 
 def fit_linear_svr(df: DataFrame, label: str = PRICE_LABEL, c_value: float = 1.0, loss: str = SQUARED_LOSS) -> Model:
-    """A linear support vector regressor. The squared loss takes one scan, the absolute loss a few dozen passes."""
+    """A linear support vector regressor. The squared loss takes one scan, the absolute loss ten to twenty passes."""
     if loss == SQUARED_LOSS:
         return linear_model("LinearSVR", squared_loss_svr(total_moments(df, label), c_value))
     return fit(df, "LinearSVR", label, c_value=c_value, loss=loss)

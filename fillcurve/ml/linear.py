@@ -6,6 +6,7 @@ MLlib has no support vector regressor, and its least squares does not pick the s
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,9 @@ OPTIMALITY_GAP = 5e-4
 MAX_PASSES = 300
 
 _RANK_TOLERANCE = 1e-12
+_PROBES_KEPT = 8
+_DUAL_BOUND = 0.99
+_OVERSHOOT = 1.05
 
 log = logging.getLogger(__name__)
 
@@ -65,38 +69,65 @@ def mean_squared_error(sums: np.ndarray, weights: np.ndarray) -> float:
     return max(float(residual @ sums @ residual), 0.0) / sums[-2, -2]
 
 
+class _Probe(NamedTuple):
+    """Weights to be tried, and the width over which the kink of the absolute error is rounded off for them."""
+
+    weights: np.ndarray
+    smoothing: float
+
+
 class _AbsoluteLossFit:
-    """Minimises half the squared weights plus C times the absolute errors, by reweighted least squares.
+    """Minimises half the squared weights plus C times the absolute errors, by Newton steps on a rounded-off loss.
 
-    Momentum about halves the number of passes. Each pass also yields a feasible point of the dual problem,
-    whose value is a lower bound that proves how close the fit has come.
+    The steps are primal-dual ones (Chan, Golub and Mulet, 1999), which need no line search and so take one pass each.
+    A pass also yields a feasible point of the dual problem, whose value is a lower bound that proves how close the
+    fit has come to the minimum of the loss itself.
     """
 
     def __init__(self, sums: np.ndarray, c_value: float) -> None:
-        self.c_value, self.rows = c_value, sums[-2, -2]
-        self.probe = self.best = self._solved = squared_loss_svr(sums, c_value)
-        self.error_floor = 1e-4 * math.sqrt(mean_squared_error(sums, self.probe)) + 1e-12
-        self._upper = self._last = math.inf
-        self._lower = 0.0
-        self._streak = 0
+        self.c_value = c_value
+        self.best = squared_loss_svr(sums, c_value)
+        self.probes = [_Probe(self.best, 0.1 * math.sqrt(mean_squared_error(sums, self.best)) + 1e-12)]
+        self._upper, self._lower = math.inf, 0.0
 
     @property
     def done(self) -> bool:
         return self._lower >= self._upper * (1 - OPTIMALITY_GAP)
 
-    def advance(self, sums: np.ndarray, absolute_error: float) -> None:
-        """Take in the moments weighted by one over each row's error at ``probe``, and choose the next probe."""
-        objective = self.probe @ self.probe / 2 + self.c_value * absolute_error
+    def advance(self, curvature: np.ndarray, slope: np.ndarray, absolute_error: float) -> None:
+        """Take in the sums of ``_newton_sums`` at the latest probe, and choose the next one."""
+        weights, smoothing = self.probes[-1]
+        loss, pull = self.c_value * absolute_error, self.c_value * slope
+        objective = weights @ weights / 2 + loss
         if objective < self._upper:
-            self._upper, self.best = objective, self.probe
-        pull = self.c_value * sums @ np.append(-self.probe, 1)
+            self._upper, self.best = objective, weights
         self._lower = max(self._lower, pull[-1] - pull[:-1] @ pull[:-1] / 2)
 
-        solved = squared_loss_svr(sums, self.c_value / 2)
-        self._streak = self._streak + 1 if objective <= self._last else 0
-        self.probe = solved + self._streak / (self._streak + 3) * (solved - self._solved)
-        self._solved, self._last = solved, objective
-        self.error_floor = 1e-4 * self._upper / (self.c_value * self.rows)
+        gap_from_rounding, allowed = loss - pull @ np.append(-weights, 1), OPTIMALITY_GAP * self._upper / 2
+        if gap_from_rounding > allowed:
+            smoothing *= max(0.3, 0.8 * math.sqrt(allowed / gap_from_rounding))
+        if objective > _OVERSHOOT * self._upper and len(self.probes) > 2:
+            # Without earlier probes the step is one of reweighted least squares, which cannot overshoot.
+            self.probes = [_Probe(self.best, smoothing)]
+            return
+        step = np.linalg.solve(np.eye(len(weights)) + self.c_value * curvature[:-1, :-1], pull[:-1] - weights)
+        self.probes = [*self.probes, _Probe(weights + step, smoothing)][-_PROBES_KEPT:]
+
+
+def _newton_sums(columns: np.ndarray, probes: Sequence[_Probe]) -> tuple[np.ndarray, np.ndarray, float]:
+    """At the last probe: moments weighted by the loss's curvature, columns weighted by its slope, and the error.
+
+    Each row's dual variable is rebuilt from its errors at the earlier probes, so rows carry no state between passes.
+    """
+    slope = curvature = previous = 0.0
+    for weights, smoothing in probes:
+        error = columns @ np.append(-weights, 1)
+        dual = np.clip(slope + curvature * (error - previous), -_DUAL_BOUND, _DUAL_BOUND)
+        size = np.sqrt(error * error + smoothing * smoothing)
+        slope, previous = error / size, error
+        curvature = (1 - dual * slope) / size
+    weighted = columns * np.sqrt(curvature)[:, None]
+    return weighted.T @ weighted, slope @ columns, np.abs(error).sum()
 
 
 def _moments_per_trial(rows: Rows, trials: Sequence[Trial]) -> list[np.ndarray]:
@@ -126,25 +157,24 @@ def fit_support_vectors(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
     for _ in range(MAX_PASSES):
         if not running:
             break
-        _reweigh(rows, running)
+        _step_all(rows, running)
         running = [(trial, fit) for trial, fit in running if not fit.done]
     if running:
         log.warning("%d absolute-loss fits were not proven optimal in %d passes", len(running), MAX_PASSES)
     return [linear_model("LinearSVR", fit.best) for fit in fits]
 
 
-def _reweigh(rows: Rows, running: Sequence[tuple[Trial, _AbsoluteLossFit]]) -> None:
+def _step_all(rows: Rows, running: Sequence[tuple[Trial, _AbsoluteLossFit]]) -> None:
     views = {trial.fold: trial for trial, _ in running}
-    probes = [(trial.fold, fit.probe, fit.error_floor) for trial, fit in running]
+    paths = [(trial.fold, fit.probes) for trial, fit in running]
 
-    def summarise(block: Block) -> np.ndarray:
-        columns, summaries = _columns(block.x, block.label), []
+    def summarise(block: Block) -> list[tuple]:
+        columns = _columns(block.x, block.label)
         seen = {fold: columns[trial.sees(block)] for fold, trial in views.items()}
-        for fold, weights, floor in probes:
-            errors = np.abs(seen[fold] @ np.append(-weights, 1))
-            weighted = seen[fold] * np.maximum(errors, floor)[:, None] ** -0.5
-            summaries.append(np.append(weighted.T @ weighted, errors.sum()))
-        return np.array(summaries)
-
-    for (_, fit), summary in zip(running, rows.total(summarise)):
-        fit.advance(summary[:-1].reshape(len(fit.probe) + 1, -1), summary[-1])
+        return [_newton_sums(seen[fold], probes) for fold, probes in paths]
+
+    def merge(first: list[tuple], second: list[tuple]) -> list[tuple]:
+        return [tuple(map(np.add, *pair)) for pair in zip(first, second)]
+
+    for (_, fit), sums in zip(running, rows.total(summarise, merge)):
+        fit.advance(*sums)

@@ -1,12 +1,15 @@
 """Linear fits against direct NumPy solutions. The awkward table has a constant and a repeated feature."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from fillcurve.ml.fitting import fit_linear, fit_linear_svr
 from fillcurve.ml.grouped_linear import tune_per_symbol
-from fillcurve.ml.linear import ABSOLUTE_LOSS, SQUARED_LOSS
+from fillcurve.ml.linear import ABSOLUTE_LOSS, SQUARED_LOSS, fit_support_vectors
+from fillcurve.ml.rows import Block, TaskRows, Trial
 from fillcurve.plans import training
 from fillcurve.schema import FEATURES, PRICE_LABEL
 from fillcurve.sources.models import load_model, save_linear_models
@@ -83,6 +86,15 @@ def test_the_absolute_loss_is_near_its_minimum(spark, awkward_dir):
     assert reached <= 1.001 * (duals @ labels - implied @ implied / 2)
 
 
+@pytest.mark.parametrize("copies", [1, 10**4, 10**8])
+def test_the_absolute_loss_needs_few_passes_however_many_rows_there_are(medium_dir, copies):
+    x, labels = xy(labelled_table(medium_dir))
+    rows = mock.Mock(wraps=TaskRows(Block(np.arange(len(x)), labels, x)))
+    # Multiplying C is the same as repeating every row.
+    fit_support_vectors(rows, [Trial({"c_value": copies, "loss": ABSOLUTE_LOSS})])
+    assert rows.total.call_count <= 25
+
+
 def test_the_absolute_loss_ignores_outliers_that_sway_the_squared_loss(spark):
     x = np.random.default_rng(4).normal(size=(400, len(FEATURES)))
     rows = feature_frame(spark, feature_rows(x, 2 * x[:, 0] + 1_000 * (np.arange(400) < 10)))
