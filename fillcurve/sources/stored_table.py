@@ -26,6 +26,7 @@ from fillcurve.sources.outputs import literal_pattern
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _WHOLE = "all"
+_NO_LOADS = {"number": 0, "attempts": {}}
 
 
 class StoredTable:
@@ -69,27 +70,20 @@ class StoredTable:
             return
         if partitions is None:
             partitions = self.partitions_of(rows)
-        last = self._last_manifest() or {"number": 0, "schema": rows.schema.jsonValue(), "attempts": {}}
-        merged = combine(self._scan(last, partitions), rows)
-
-        attempt = uuid.uuid4().hex
-        folder = f"{self.path}/data/{attempt}"
+        last = self._last_manifest() or {**_NO_LOADS, "schema": rows.schema.jsonValue()}
+        merged = combine(self._scan(last, partitions), rows).withColumn("part", self._partition)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        merged.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        written = [
-            status.getPath().getName().removeprefix("part=")
-            for status in self._files.globStatus(self._location(f"{literal_pattern(folder)}/part=*"))
-        ]
-        if not set(written) <= set(partitions):
-            raise InputError(f"load {load_id!r} has rows outside the partitions that it was merged with")
-        kept = {value: earlier for value, earlier in last["attempts"].items() if value not in partitions}
-        manifest = {
-            "number": last["number"] + 1,
-            "schema": merged.schema.jsonValue(),
-            "changed": sorted(partitions),
-            "attempts": kept | dict.fromkeys(written, attempt),
-        }
-        self._publish(load_id, manifest)
+        self._store(load_id, merged.hint("rebalance", "part"), partitions, last)
+
+    def derive(self, load_id: str, source: "StoredTable", transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Rebuild the partitions that the same load changed in ``source``, as ``transform`` of its rows there.
+
+        Those rows are already laid out by partition, so they are written without a shuffle.
+        """
+        if not self.has_load(load_id):
+            partitions = source.changed_by(load_id)
+            rows = transform(source.read(partitions)).withColumn("part", self._partition)
+            self._store(load_id, rows, partitions, self._last_manifest() or _NO_LOADS)
 
     def overwrite(self, load_id: str, rows: DataFrame) -> None:
         """Let ``rows`` be all that their partitions hold."""
@@ -114,6 +108,25 @@ class StoredTable:
 
         self.merge(load_id, rows, combine, self.partitions_of(scope) if partitions is None else partitions)
 
+    def _store(self, load_id: str, rows: DataFrame, partitions: Collection[str], last: dict) -> None:
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path}/data/{attempt}"
+        rows.write.partitionBy("part").parquet(folder)
+        written = [
+            status.getPath().getName().removeprefix("part=")
+            for status in self._files.globStatus(self._location(f"{literal_pattern(folder)}/part=*"))
+        ]
+        if not set(written) <= set(partitions):
+            raise InputError(f"load {load_id!r} has rows outside the partitions that it was merged with")
+        kept = {value: earlier for value, earlier in last["attempts"].items() if value not in partitions}
+        manifest = {
+            "number": last["number"] + 1,
+            "schema": rows.drop("part").schema.jsonValue(),
+            "changed": sorted(partitions),
+            "attempts": kept | dict.fromkeys(written, attempt),
+        }
+        self._publish(load_id, manifest)
+
     def _folders(self, manifest: dict, partitions: Collection[str] | None) -> list[str]:
         return [
             f"{self.path}/data/{attempt}/part={value}"

@@ -79,17 +79,19 @@ def curves_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def keep_cost_curves(book: DataFrame, path: str, config: Config = DEFAULT_CONFIG) -> DataStreamWriter:
-    """Add each batch to stored bid totals per interval, and price the intervals that it touches again."""
+    """Add each batch to stored bid totals per interval, and price the days that it touches again.
+
+    Pricing is plain arithmetic, so that costs less than merging into the stored curves, which are 20 times as long.
+    """
     totals = daily_table(book.sparkSession, f"{path}/totals", "time_interval")
     curves = curves_table(book.sparkSession, path)
 
+    def price(rows: DataFrame) -> DataFrame:
+        return cost_curves(book_from_totals(rows), config.order_sizes).select(*SCENARIO_KEY, "snapshots", *LABELS)
+
     def merge(load_id: str, snapshots: DataFrame) -> None:
-        with cached(bid_totals(snapshots, config.interval_minutes)) as added:
-            totals.accumulate(load_id, added, INTERVAL_KEY)
-            dates, touched = totals.changed_by(load_id), added.select(*INTERVAL_KEY)
-            books = book_from_totals(totals.read(dates).join(touched, list(INTERVAL_KEY), "left_semi"))
-            priced = cost_curves(books, config.order_sizes).select(*SCENARIO_KEY, "snapshots", *LABELS)
-            curves.replace(load_id, priced, touched, dates)
+        totals.accumulate(load_id, materialize(bid_totals(snapshots, config.interval_minutes)), INTERVAL_KEY)
+        curves.derive(load_id, totals, price)
 
     return for_each_load(valid_snapshots(book), merge)
 

@@ -93,3 +93,13 @@ def test_refreshed_features_equal_a_rebuild_after_every_load(spark, tmp_path):
     days = {row.time_interval.day for row in store.read().collect()}
     assert days == set(range(7, 26)) - {13}
     assert last_files[0] == last_files[1] != []
+
+
+def test_a_derived_table_follows_only_the_days_that_a_load_changed(spark, table, tmp_path):
+    doubled, folders = daily_table(spark, str(tmp_path / "doubled"), "time"), []
+    for load_id, rows in {"first": [(MONDAY, 1), (TUESDAY, 2)], "empty": [], "late": [(TUESDAY, 3)]}.items():
+        table.accumulate(load_id, totals(spark, *rows), ["time"])
+        doubled.derive(load_id, table, lambda day: day.selectExpr("time", "2 * amount AS amount"))
+        folders.append(set(doubled.live_folders()))
+    assert sorted(doubled.read().collect()) == [(MONDAY, 2), (TUESDAY, 10)]
+    assert [len(folders[0] & later) for later in folders] == [2, 2, 1]
