@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fillcurve.functions.numeric import all_finite, finite_or_null
 from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, hour_start, year_first_time
-from fillcurve.schema import BAR_VALUES, FEATURES, HOUR_KEY, PRICE_LABEL, quoted
+from fillcurve.schema import BAR_VALUES, FEATURES, HOUR_KEY, IMBALANCE, PRICE_LABEL, quoted
 
 # Among rows for the same minute or hour, the greatest in this order is the current one.
 SNAPSHOT_PRECEDENCE = ("received_at", "snapshot_id")
@@ -85,8 +85,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[Colu
 
 def latest_bars(timed_bars: DataFrame) -> DataFrame:
     """The last bar received for each symbol and clock hour, from bars whose time is parsed."""
+    values = (*BAR_VALUES, IMBALANCE) if IMBALANCE in _double_columns(timed_bars) else BAR_VALUES
     hourly = timed_bars.select(
-        "symbol", hour_start("time_hour_clean").alias("hour_start"), "bar_id", *BAR_VALUES, "received_at"
+        "symbol", hour_start("time_hour_clean").alias("hour_start"), "bar_id", *values, "received_at"
     )
     return latest_per_key(hourly, HOUR_KEY, BAR_PRECEDENCE)
 

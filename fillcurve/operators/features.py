@@ -5,7 +5,7 @@ come from those totals, and rows are multiplied by the order sizes only after th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,12 @@ from fillcurve.schema import (
     FEATURES,
     HORIZONS,
     HOUR_KEY,
+    IMBALANCE,
     INTERVAL_KEY,
     LABELS,
     PRICE_LABEL,
     SCENARIO_KEY,
+    SYMBOL_KEY,
     TRAILING,
     TRAILING_NAMES,
     trailing,
@@ -57,19 +59,31 @@ def slot_minutes(config: Config) -> int:
 def feature_slots(book: DataFrame, config: Config, labels: bool = False) -> DataFrame:
     """Slot totals of the raw minute feed; with ``labels``, also those of every bid price and size."""
     bids = bid_columns(book) if labels else []
-    return slot_totals(measured_snapshots(book), BOOK_MEASURES, slot_minutes(config), also_sum=bids)
+    return _measure_totals(book, slot_minutes(config), bids)
 
 
-def with_bar_spread(slots: DataFrame, bars: DataFrame, lag_hours: int = 0, name: str = BAR_SPREAD) -> DataFrame:
-    """Add the totals of the hourly liquidity proxy, which every snapshot of a slot shares, from current bars."""
-    proxies = delay_bars(bars, lag_hours).select(
-        "symbol", minute_number("hour_start").alias("_hour"), liquidity_proxy().alias("_proxy")
-    )
+def _measure_totals(book: DataFrame, minutes: int, also_sum: Sequence[str] = ()) -> DataFrame:
+    snapshots = measured_snapshots(book)
+    measures = [name for name in BOOK_MEASURES if name in snapshots.columns]
+    return slot_totals(snapshots, measures, minutes, also_sum=also_sum)
+
+
+def with_bar_measures(slots: DataFrame, bars: DataFrame, lag_hours: int = 0) -> DataFrame:
+    """Add the totals of what current bars supply: the liquidity proxy, and the imbalance if snapshots have none."""
+    hourly_imbalance = {} if f"{IMBALANCE}_sum" in slots.columns else {IMBALANCE: F.col(IMBALANCE)}
+    return _with_hourly_totals(slots, delay_bars(bars, lag_hours), {BAR_SPREAD: liquidity_proxy(), **hourly_imbalance})
+
+
+def _with_hourly_totals(slots: DataFrame, bars: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Add the sum and count of each measure of the hour's bar, whose value all snapshots of a slot share."""
+    values = [value.alias(f"_{name}") for name, value in measures.items()]
     return (
         slots.withColumn("_hour", F.expr("slot - pmod(slot, 60)"))
-        .join(proxies, ["symbol", "_hour"], "left")
+        .join(bars.select("symbol", minute_number("hour_start").alias("_hour"), *values), ["symbol", "_hour"], "left")
         .selectExpr(
-            *slots.columns, f"_proxy * snapshots AS {name}_sum", f"if(_proxy IS NULL, 0, snapshots) AS {name}_count"
+            *slots.columns,
+            *[f"_{name} * snapshots AS {name}_sum" for name in measures],
+            *[f"if(_{name} IS NULL, 0, snapshots) AS {name}_count" for name in measures],
         )
     )
 
@@ -91,17 +105,17 @@ def trim_warmup(slots: DataFrame, starts: DataFrame, minutes: int = WARMUP_MINUT
 
 def trailing_at_anchors(slots: DataFrame, bars: DataFrame, config: Config) -> DataFrame:
     """The 37 trailing features at the start of every anchored interval."""
-    totals = with_bar_spread(slots, bars, config.bar_lag_hours)
+    totals = with_bar_measures(slots, bars, config.bar_lag_hours)
     return rolling_time(totals, TRAILING).where(is_anchor(config))
 
 
-def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config) -> DataFrame:
+def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the warm-up, intervals with a missing feature and, unless it was carried over, the opening hour."""
     if config.open_policy == "drop":
         anchored = anchored.where(~is_session_open(HORIZONS["1h"]))
     # Not dropna: over this many computed columns, Spark takes exponential time to infer constraints from it.
     complete = anchored.where(" AND ".join(f"{name} IS NOT NULL" for name in TRAILING_NAMES))
-    return _with_time(trim_warmup(complete, starts), "time_interval", TRAILING_NAMES)
+    return _with_time(trim_warmup(complete, starts), "time_interval", [*keep, *TRAILING_NAMES])
 
 
 def _with_time(slots: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
@@ -131,15 +145,15 @@ def _carry_open(timed: DataFrame, slots: DataFrame, book: DataFrame, bars: DataF
 
 def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 37 trailing features at every quoted minute of the raw feeds."""
-    slots = with_bar_spread(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1), current_bars(bars))
+    slots = with_bar_measures(_measure_totals(book, 1), current_bars(bars))
     return _with_time(rolling_time(slots, TRAILING), "minute_ts", TRAILING_NAMES)
 
 
 def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 15-minute and one-hour features at every quoted minute, reaching into the last session at the open."""
     bars = current_bars(bars)
-    slots = materialize(slot_totals(measured_snapshots(book), BOOK_MEASURES, 1))
-    timed = rolling_time(with_bar_spread(slots, bars), SHORT_FEATURES)
+    slots = materialize(_measure_totals(book, 1))
+    timed = rolling_time(with_bar_measures(slots, bars), SHORT_FEATURES)
     spans = {feature.suffix: feature.length for feature in SHORT_FEATURES}
     flagged = flag_session_open(_carry_open(timed, slots, book, bars), spans)
     return _with_time(flagged, "minute_ts", [f"open_{suffix}" for suffix in spans] + [f.name for f in SHORT_FEATURES])
@@ -157,10 +171,11 @@ def interval_features(book: DataFrame, bars: DataFrame, config: Config = DEFAULT
     return _intervals(materialize(feature_slots(book, config)), book, current_bars(bars), config)
 
 
-def _interval_books(slots: DataFrame, bids: Sequence[str], config: Config) -> DataFrame:
-    start = minute_time(F.expr(f"slot - pmod(slot, {config.interval_minutes})")).alias("time_interval")
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("snapshots", *bids)]
-    return book_from_totals(slots.groupBy("symbol", start).agg(*sums))
+def interval_books(slots: DataFrame, minutes: int | str, keys: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """Each interval's bid book from labelled ``feature_slots``. ``minutes`` is its length, or a column holding it."""
+    start = minute_time(F.expr(f"slot - pmod(slot, {minutes})")).alias("time_interval")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("snapshots", *bid_columns(slots))]
+    return book_from_totals(slots.groupBy(*keys, start).agg(*sums))
 
 
 def attach_features(books: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -175,7 +190,7 @@ def feature_intervals(
     slots = materialize(feature_slots(book, config, labels))
     intervals = _intervals(slots, book, current_bars(bars), config)
     if labels:
-        intervals = attach_features(_interval_books(slots, bid_columns(book), config), intervals)
+        intervals = attach_features(interval_books(slots, config.interval_minutes), intervals)
     return on_all_cores(materialize(intervals))
 
 
@@ -217,7 +232,8 @@ def bar_look_ahead(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CO
     """The hourly spread feature from each snapshot's own, unfinished hour, beside that from the hour before."""
     bars = current_bars(bars)
     slots = slot_totals(valid_snapshots(book), [], slot_minutes(config))
-    slots = with_bar_spread(with_bar_spread(slots, bars, 0, "own_hour"), bars, 1, "lagged")
+    for name, lag_hours in {"own_hour": 0, "lagged": 1}.items():
+        slots = _with_hourly_totals(slots, delay_bars(bars, lag_hours), {name: liquidity_proxy()})
     features = trailing({"own_hour": "mean", "lagged": "mean"}, {"spread": HORIZONS["1h"]})
     columns = ["own_hour_spread", "lagged_spread", "own_hour_spread - lagged_spread AS look_ahead"]
     return _with_time(rolling_time(slots, features).where(is_anchor(config)), "time_interval", columns)
@@ -227,7 +243,7 @@ def row_funnel(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG
     """Per symbol, how many rows are left after each stage between the raw feed and the training table."""
     bars = current_bars(bars)
     slots = materialize(feature_slots(book, config, labels=True))
-    books = _interval_books(slots, bid_columns(book), config)
+    books = interval_books(slots, config.interval_minutes)
     hours = slots.select("symbol", _slot_hour(), "snapshots")
     anchored = slots.where(is_anchor(config))
     curves = cost_curves(attach_features(books, _intervals(slots, book, bars, config)), config.order_sizes)

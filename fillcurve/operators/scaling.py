@@ -50,8 +50,10 @@ def standardize(df: DataFrame, columns: Sequence[str], scaler: Scaler | None = N
     return df.withColumns({name: F.expr(_z_score(name, *map(double_sql, scaler[name]))) for name in columns})
 
 
-def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str], row_id: str = "row_id") -> DataFrame:
-    """Scale the columns with the statistics of each row's own key."""
+def standardize_within(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str], spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Scale the columns with the statistics of each row's own key. ``spread_by`` must vary within a key."""
     spreads = F.sort_array(F.collect_list(F.struct("position", "mean", "deviation"))).alias("spreads")
     scalers = (
         _moments(df, columns, keys)
@@ -63,7 +65,7 @@ def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str
         )
     )
     scaled = {name: F.expr(_z_score(name, f"{name}_mean", f"{name}_deviation")) for name in columns}
-    return join_lookup(df, scalers, keys, [row_id]).withColumns(scaled).selectExpr(*df.columns)
+    return join_lookup(df, scalers, keys, spread_by).withColumns(scaled).selectExpr(*df.columns)
 
 
 def _z_score(name: str, mean: str, deviation: str) -> str:

@@ -1,14 +1,23 @@
-"""Cost curves under many saved settings of order sizes and interval length at once."""
+"""Cost curves and feature tables under many saved settings of order sizes and interval length at once."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillcurve.config import MINUTES_PER_DAY, UNIT_MINUTES
+from fillcurve.config import MINUTES_PER_DAY, UNIT_MINUTES, Config
+from fillcurve.functions.times import minute_number
+from fillcurve.operators.cleaning import current_bars
+from fillcurve.operators.features import feature_slots, interval_books, trailing_at_anchors, usable_intervals
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.pricing import resample_book, sweep_bids
-from fillcurve.schema import LABELS
+from fillcurve.operators.scaling import standardize_within
+from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, SCENARIO_KEY, TRAILING_NAMES
+from fillcurve.session import materialize, on_all_cores
 
 _RANGES = ("vol_set1", "vol_set2")
+_LENGTH_KEY = ("interval_minutes", "symbol")
+_SIZE_KEY = ("config_id", "size_position", *SCENARIO_KEY)
 
 
 def check_configs(configs: DataFrame) -> DataFrame:
@@ -37,23 +46,52 @@ def _sizes(name: str) -> Column:
     return F.when(start < stop, F.sequence(start, stop - 1, step)).otherwise(F.array())
 
 
-def cost_curves_per_config(snapshots: DataFrame, checked_configs: DataFrame) -> DataFrame:
-    """Price every size of every usable setting. The feed is read once, and resampled once per distinct length."""
+def _usable(checked_configs: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The usable settings and their distinct interval lengths."""
     usable = checked_configs.where("problem IS NULL").select("config_id", "interval_minutes", *_RANGES)
     # Only 36 lengths divide a day, however many settings there are.
-    lengths = usable.agg(F.collect_set("interval_minutes")).first()[0]
-    per_length = snapshots.withColumn("interval_minutes", F.explode(F.lit(lengths).cast("array<int>")))
-    books = resample_book(per_length, F.col("interval_minutes"), ["interval_minutes", "symbol"])
+    return usable, usable.agg(F.collect_set("interval_minutes")).first()[0]
+
 
-    orders = join_lookup(books, usable, ["interval_minutes"], ["symbol", "time_interval"]).select(
+def _per_length(df: DataFrame, lengths: list[int]) -> DataFrame:
+    return df.withColumn("interval_minutes", F.explode(F.lit(lengths).cast("array<int>")))
+
+
+def _price_each_size(books: DataFrame, usable: DataFrame) -> DataFrame:
+    """Sweep each book with every size of the settings that have its interval length."""
+    orders = join_lookup(books, usable, ["interval_minutes"], INTERVAL_KEY).select(
         "*", F.posexplode(F.concat(*map(_sizes, _RANGES))).alias("position", "order_size")
     )
-    return sweep_bids(orders).selectExpr(
-        "config_id",
-        "position + 1 AS size_position",
-        "symbol",
-        "time_interval",
-        "order_size",
-        "order_size / 2 AS vol_interval",
-        *LABELS,
+    return sweep_bids(orders).withColumn("size_position", F.col("position") + 1)
+
+
+def cost_curves_per_config(snapshots: DataFrame, checked_configs: DataFrame) -> DataFrame:
+    """Price every size of every usable setting. The feed is read once, and resampled once per distinct length."""
+    usable, lengths = _usable(checked_configs)
+    books = resample_book(_per_length(snapshots, lengths), F.col("interval_minutes"), _LENGTH_KEY)
+    return _price_each_size(books, usable).select(*_SIZE_KEY, F.expr("order_size / 2 AS vol_interval"), *LABELS)
+
+
+def features_per_config(book: DataFrame, bars: DataFrame, checked_configs: DataFrame) -> DataFrame:
+    """The labelled feature table of the raw feeds under every usable setting, each scaled on its own rows.
+
+    Trailing features do not depend on the setting, so all settings share one scan of the feeds and one set of windows.
+    """
+    usable, lengths = _usable(checked_configs)
+    finest = Config(time_window=(str(math.gcd(MINUTES_PER_DAY, *lengths)), "T"))
+    slots = materialize(feature_slots(book, finest, labels=True))
+    starts = (
+        _per_length(slots, lengths)
+        .where("anchors > 0 AND slot % interval_minutes = 0")
+        .groupBy(*_LENGTH_KEY)
+        .agg(F.min("slot").alias("first_slot"))
     )
+    anchored = trailing_at_anchors(slots, current_bars(bars), finest)
+    features = usable_intervals(anchored, starts, finest, keep=["interval_minutes"])
+    on_grid = features.where(minute_number("time_interval") % F.col("interval_minutes") == 0)
+    books = interval_books(_per_length(slots, lengths), "interval_minutes", _LENGTH_KEY)
+    intervals = on_all_cores(materialize(books.join(on_grid, [*_LENGTH_KEY, "time_interval"])))
+
+    filled = _price_each_size(intervals, usable).where("filled_size != 0")
+    rows = filled.selectExpr(*_SIZE_KEY, "double(order_size) AS vol", *TRAILING_NAMES, *LABELS)
+    return standardize_within(rows, FEATURES, ["config_id"], spread_by=INTERVAL_KEY)

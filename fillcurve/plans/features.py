@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillcurve.config import DEFAULT_CONFIG, Config
 from fillcurve.jobs.extraction import build_feature_table
-from fillcurve.operators import features
+from fillcurve.operators import features, scenarios
 from fillcurve.operators.cleaning import blank_non_finite, scorable_rows
 from fillcurve.operators.rolling import rolling_rows
 from fillcurve.operators.scaling import centre_constants, fit_scaler, standardize, standardize_within
@@ -83,6 +83,12 @@ def extract_features_unlabelled(
     return build_feature_table(spark, data_dir, output or new_work_folder(spark, "features"), config, labels=False)
 
 
+def extract_features_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table under every usable saved setting, to compare interval lengths and order sizes."""
+    configs = scenarios.check_configs(tables.run_configs(spark, data_dir))
+    return scenarios.features_per_config(*tables.feeds(spark, data_dir), configs)
+
+
 def standardize_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored features scaled within each security, as a run on that security alone would scale them."""
     rows = scorable_rows(tables.stored_features(spark, data_dir)).drop("time_interval", "order_size")

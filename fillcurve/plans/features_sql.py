@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from fillcurve import schema
+from fillcurve.plans.pricing_sql import COST_CURVES_BY_CONFIG
 from fillcurve.plans.shared_sql import BARS, CURVES, FINITE, SNAPSHOTS, STORED_ROWS, each
 from fillcurve.schema import FEATURES, LABELS, TRAILING, TRAILING_NAMES, Trailing, trailing
 
@@ -93,6 +94,16 @@ EXTRACT_FEATURES_LABELLED = f"WITH {FEATURE_TABLES} FROM labelled_features"
 
 EXTRACT_FEATURES_UNLABELLED = f"WITH {FEATURE_TABLES} FROM unlabelled_features"
 
+EXTRACT_FEATURES_BY_CONFIG = f"""WITH config_curves AS MATERIALIZED ({COST_CURVES_BY_CONFIG}), {FEATURE_TABLES},
+warm AS (
+    SELECT *, order_size::DOUBLE AS vol
+    FROM config_curves JOIN (SELECT *, minute_ts AS time_interval FROM rolling) USING (symbol, time_interval)
+    QUALIFY time_interval >= min(time_interval) OVER (PARTITION BY config_id, symbol) + INTERVAL 144 HOUR),
+complete AS (
+    FROM warm WHERE hour(time_interval) >= 9 AND {each("# IS NOT NULL", [*TRAILING_NAMES, *LABELS], " AND ")})
+SELECT config_id, size_position, symbol, time_interval, order_size, {Z_SCORES}, selling_cost_label, slippage
+FROM complete JOIN (SELECT config_id, {moments(FEATURES)} FROM complete GROUP BY ALL) USING (config_id)"""
+
 LAGGED_BAR_SPREAD = f"""WITH {FEATURE_TABLES},
 finished AS (
     SELECT symbol, hour_start + INTERVAL 1 HOUR AS hour_start, onehour_bidask_spread_perc AS lagged FROM current_bars)

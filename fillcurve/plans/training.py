@@ -19,16 +19,19 @@ from fillcurve.ml.mllib import fit_with_mllib
 from fillcurve.ml.model import Model
 from fillcurve.ml.per_symbol import predict_each_symbol, train_each_symbol
 from fillcurve.ml.rows import SparkRows
-from fillcurve.ml.scoring import evaluate, predict
+from fillcurve.ml.scoring import evaluate, predict, prediction
 from fillcurve.ml.search import cross_validate, grid_search
 from fillcurve.operators import splits
 from fillcurve.operators.cleaning import labelled_rows
+from fillcurve.operators.features import batch_scaler, feature_intervals, feature_rows
 from fillcurve.operators.lookups import join_lookup
+from fillcurve.operators.scaling import centre_constants, standardize
 from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY, SLIPPAGE
 from fillcurve.session import in_parallel, materialize, new_work_folder, small_frame
 from fillcurve.sources import tables
 from fillcurve.sources.models import has_model, load_model, save_linear_models, save_model
 from fillcurve.sources.replay import replay_as_csv
+from fillcurve.sources.results import load_scaler, save_scaler
 
 MIN_SYMBOL_ROWS = 20
 
@@ -104,6 +107,25 @@ def train_then_predict(spark: SparkSession, data_dir: str, output: str | None =
     return run(spark, "PREDICTION", prediction, config).predictions.select(*SCENARIO_KEY, "y_pred")
 
 
+@_empty_without_rows(f"{_SCENARIO}, {PRICE_LABEL} double, y_pred double, y_pred_rescaled double")
+def predict_with_saved_scaler(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a scaler and a linear model on the feeds' earlier dates, save both, and predict the latest quarter of dates.
+
+    ``y_pred`` uses the saved scaler. ``y_pred_rescaled`` scales the later rows on themselves instead, as a run with
+    the 'per_batch' scaler does, which hides from the model how the market has moved since training.
+    """
+    paths = RunPaths.under(output or new_work_folder(spark, "saved-scaler"))
+    intervals = feature_intervals(*tables.feeds(spark, data_dir))
+    is_later = splits.in_latest_dates(intervals)
+    history = intervals.where(~is_later)
+    save_scaler(spark, centre_constants(batch_scaler(history, DEFAULT_CONFIG, labels=True)), paths.scaler)
+
+    rows = feature_rows(intervals, DEFAULT_CONFIG, labels=True, scaler=load_scaler(spark, paths.scaler))
+    model = _saved_and_reloaded(spark, fitting.fit_linear_svr(rows.where(~is_later)), paths.model)
+    rescaled = standardize(predict(rows.where(is_later), model), FEATURES)
+    return rescaled.select(*SCENARIO_KEY, PRICE_LABEL, "y_pred", prediction(model).alias("y_pred_rescaled"))
+
+
 def split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ways to set a quarter of the rows aside for testing: by row, by whole interval and by time."""
     rows = _labelled(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
-from fillcurve.schema import HOURLY_BAR_TYPES, book_depth, minute_book_types, quoted, require_columns
+from fillcurve.schema import HOURLY_BAR_TYPES, IMBALANCE, book_depth, minute_book_types, quoted, require_columns
 from fillcurve.sources.files import conform, csv_header, format_of, read_csv
 
 
@@ -31,9 +31,26 @@ def feed_paths(folder: str, config: Config = DEFAULT_CONFIG) -> tuple[str, str]:
 
 
 def read_feeds(spark: SparkSession, folder: str, config: Config = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """The minute and the hourly feed, from the files that the configuration names in ``folder``."""
+    """The minute and the hourly feed, from the files that the configuration names in ``folder``.
+
+    Some vendors give the book's imbalance by the hour. It is taken from the bars if the snapshots lack it.
+    """
+
+    def book_types(names: list[str]) -> dict[str, str]:
+        return _imbalance_if_named(minute_book_types(book_depth(names)), names)
+
     book_path, bars_path = feed_paths(folder, config)
-    return read_minute_book(spark, book_path, config), read_hourly_bars(spark, bars_path, config)
+    book = _read_feed(spark, book_path, config, "snapshot_id", book_types)
+    if IMBALANCE in book.columns:
+        return book, read_hourly_bars(spark, bars_path, config)
+    bars = _read_feed(spark, bars_path, config, "bar_id", lambda names: _imbalance_if_named(HOURLY_BAR_TYPES, names))
+    require_columns(bars.columns, [IMBALANCE], f"{book_path}, like {bars_path},")
+    return book, bars
+
+
+def _imbalance_if_named(types: Mapping[str, str], names: list[str]) -> dict[str, str]:
+    declared = {**types, IMBALANCE: "double"}
+    return {name: data_type for name, data_type in declared.items() if name != IMBALANCE or name in names}
 
 
 def _read_feed(

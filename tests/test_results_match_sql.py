@@ -48,6 +48,7 @@ STATEMENTS = {
     features.feature_row_funnel: features_sql.FEATURE_ROW_FUNNEL,
     features.extract_features_labelled: features_sql.EXTRACT_FEATURES_LABELLED,
     features.extract_features_unlabelled: features_sql.EXTRACT_FEATURES_UNLABELLED,
+    features.extract_features_by_config: features_sql.EXTRACT_FEATURES_BY_CONFIG,
     features.standardize_per_symbol: features_sql.STANDARDIZE_PER_SYMBOL,
     features.scale_with_training_stats: features_sql.SCALE_WITH_TRAINING_STATS,
     exploration.match_book: exploration_sql.MATCH_BOOK,

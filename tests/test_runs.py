@@ -18,7 +18,7 @@ from fillcurve.plans import features_sql, training
 from fillcurve.schema import FEATURES, PRICE_LABEL, SCENARIO_KEY
 from fillcurve.sources.models import load_model
 from fillcurve.sources.results import read_metrics, write_features
-from tests.support import assert_same_rows, feature_frame, feature_rows, r2, run_sql
+from tests.support import assert_same_rows, feature_frame, feature_rows, r2, ridge, run_sql
 
 QUICK = Config(models=["RF", "LR"], grids={"RF": {"n_trees": [8]}})
 
@@ -95,3 +95,22 @@ def test_prediction_resumes_from_the_exported_model_without_training_again(spark
     features = run_sql(features_sql.EXTRACT_FEATURES_UNLABELLED, small_dir)
     from_bundle = load_model(spark, f"{tmp_path}/training/model").predict(features.select(FEATURES).to_pandas().values)
     assert_same_rows(first, features.select(SCENARIO_KEY).append_column("y_pred", [from_bundle]), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_later_dates_are_predicted_from_earlier_statistics_and_from_their_own(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = run_sql(f"WITH {features_sql.FEATURE_TABLES} FROM raw_labelled", data_dir)
+    x, days = rows.select(FEATURES).to_pandas().values, rows["time_interval"].to_numpy().astype("datetime64[D]")
+    dates = np.unique(days)
+    later = np.isin(days, dates[len(dates) - len(dates) // 4 :])
+    assert later.any()
+
+    def scaled_like(part):
+        return (x - x[part].mean(axis=0)) / x[part].std(axis=0)
+
+    weights = ridge(scaled_like(~later)[~later], rows[PRICE_LABEL].to_numpy()[~later])
+    expected = rows.select([*SCENARIO_KEY, PRICE_LABEL]).filter(later)
+    for name, part in {"y_pred": ~later, "y_pred_rescaled": later}.items():
+        expected = expected.append_column(name, [scaled_like(part)[later] @ weights[:-1] + weights[-1]])
+    assert_same_rows(training.predict_with_saved_scaler(spark, data_dir), expected, tolerance=1e-6)
