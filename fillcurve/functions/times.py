@@ -13,8 +13,8 @@ _EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 def day_first_time(column: str) -> Column:
     """The time in a minute-feed text such as '2/4/2024 8:05'; null if it is not a real time in that form."""
-    year_first = F.regexp_replace(column, _DAY_FIRST, "$3-$2-$1 $4")
-    return F.when(F.col(column).rlike(_DAY_FIRST), year_first.try_cast("timestamp_ntz"))
+    # One match both checks and reorders: any other text matches the second branch and leaves only the separators.
+    return F.regexp_replace(column, f"{_DAY_FIRST}|^(?s).*", "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
 def year_first_time(column: str) -> Column:

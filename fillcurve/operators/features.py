@@ -5,6 +5,7 @@ come from those totals, and rows are multiplied by the order sizes only after th
 """
 
 import math
+import statistics
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ from fillcurve.operators.rolling import (
     rolling_time,
     slot_totals,
 )
-from fillcurve.operators.scaling import Scaler, fit_scaler, standardize
+from fillcurve.operators.scaling import Scaler, Spread, fit_scaler, standardize
 from fillcurve.schema import (
     BAR_SPREAD,
     BOOK_MEASURES,
@@ -200,11 +201,12 @@ def model_columns(orders: DataFrame, scaler: Scaler | None, *extra: str) -> Data
     return standardize(rows, ["vol"], scaler) if scaler else rows
 
 
-def fan_out(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None) -> DataFrame:
-    """One row per interval and order size. Only ``vol`` is scaled here; the trailing features are copied."""
+def fan_out(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None, *extra: str) -> DataFrame:
+    """One row per interval and order size. Only ``vol`` is scaled here; trailing features and ``extra`` are copied."""
     if labels:
-        return model_columns(cost_curves(intervals, config.order_sizes).where("filled_size != 0"), scaler, *LABELS)
-    return model_columns(expand_scenarios(intervals, config.order_sizes), scaler)
+        filled = cost_curves(intervals, config.order_sizes).where("filled_size != 0")
+        return model_columns(filled, scaler, *LABELS, *extra)
+    return model_columns(expand_scenarios(intervals, config.order_sizes), scaler, *extra)
 
 
 def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Scaler | None = None) -> DataFrame:
@@ -214,7 +216,11 @@ def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Sca
 
 def batch_scaler(intervals: DataFrame, config: Config, labels: bool) -> Scaler:
     """The scaler that gives every feature mean 0 and variance 1 over all ``feature_rows`` of these intervals."""
-    return fit_scaler(feature_rows(intervals, config, labels), FEATURES)
+    if labels:
+        return fit_scaler(feature_rows(intervals, config, labels), FEATURES)
+    # Every interval then has every order size, so the rows need not be multiplied to be measured.
+    sizes = Spread(statistics.fmean(config.order_sizes), statistics.pstdev(config.order_sizes))
+    return {"vol": sizes, **fit_scaler(intervals, TRAILING_NAMES)}
 
 
 def extract_features(

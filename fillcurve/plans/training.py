@@ -30,6 +30,7 @@ from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY,
 from fillcurve.session import in_parallel, materialize, new_work_folder, small_frame
 from fillcurve.sources import tables
 from fillcurve.sources.models import has_model, load_model, save_linear_models, save_model
+from fillcurve.sources.outputs import replacing
 from fillcurve.sources.replay import replay_as_csv
 from fillcurve.sources.results import load_scaler, save_scaler
 
@@ -101,10 +102,10 @@ def train_then_predict(spark: SparkSession, data_dir: str, output: str | None =
     If ``output`` already holds the exported model, as after a stop between the runs, only the second one is made.
     """
     config, folder = Config(models=["LR"]), output or new_work_folder(spark, "train-then-predict")
-    prediction = RunPaths.under(f"{folder}/prediction", input_dir=data_dir)
-    if not has_model(spark, prediction.model):
-        _train_on_stored(spark, data_dir, RunPaths.under(f"{folder}/training", export=prediction.model), config)
-    return run(spark, "PREDICTION", prediction, config).predictions.select(*SCENARIO_KEY, "y_pred")
+    paths = RunPaths.under(f"{folder}/prediction", input_dir=data_dir)
+    if not has_model(spark, paths.model):
+        _train_on_stored(spark, data_dir, RunPaths.under(f"{folder}/training", export=paths.model), config)
+    return run(spark, "PREDICTION", paths, config).predictions.select(*SCENARIO_KEY, "y_pred")
 
 
 @_empty_without_rows(f"{_SCENARIO}, {PRICE_LABEL} double, y_pred double, y_pred_rescaled double")
@@ -251,7 +252,7 @@ def train_per_symbol(
     train_each_symbol(rows.where("NOT is_holdout"), f"{folder}/models", config)
     scored = predict_each_symbol(rows, f"{folder}/models", config)
     scored = materialize(scored.select("row_id", "symbol", PRICE_LABEL, "is_holdout", "model_kind", "y_pred"))
-    evaluate(scored.where("is_holdout"), ["symbol"]).write.json(f"{folder}/metrics")
+    replacing(evaluate(scored.where("is_holdout"), ["symbol"]), f"{folder}/metrics").save(format="json")
     return scored
 
 

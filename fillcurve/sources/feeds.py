@@ -66,7 +66,7 @@ def _read_feed(
     bookkeeping = {
         row_id: F.monotonically_increasing_id(),
         "symbol": F.lit(config.symbol),
-        "received_at": F.current_timestamp(),
+        "received_at": F.localtimestamp(),
     }
     if bookkeeping.keys().isdisjoint(header):
         feed = feed.withColumns(bookkeeping)

@@ -44,9 +44,9 @@ def cut_into_loads(df: DataFrame, arrival: Column, cuts: list[float] | None = No
 def replay_as_stream(df: DataFrame, arrival: Column, landing: str) -> DataFrame:
     """Land the table load by load in the folder ``landing``, and stream it from there in as many batches."""
     spark = df.sparkSession
-    loads = cut_into_loads(df, arrival)
-    for load in loads:
+    for load in cut_into_loads(df, arrival):
         load.write.mode("append").parquet(landing)
     files = len(spark.read.schema(df.schema).parquet(landing).inputFiles())
-    files_per_batch = max(files // len(loads), 1)
+    # Rounding up spares a last batch of leftovers, as long as that leaves no fewer batches than loads.
+    files_per_batch = max(min(math.ceil(files / LOADS), (files - 1) // (LOADS - 1)), 1)
     return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)

@@ -6,17 +6,30 @@ from pyspark.sql import functions as F
 from fillcurve.config import DEFAULT_CONFIG, Config
 from fillcurve.functions.metrics import METRICS
 from fillcurve.operators.scaling import Scaler, Spread
-from fillcurve.schema import FEATURE_TYPES, LABELS, SLIPPAGE
+from fillcurve.schema import FEATURE_TYPES, LABELS, SLIPPAGE, TRAILING_NAMES
 from fillcurve.session import small_frame
 from fillcurve.sources.files import conform, csv_header, format_of, read_csv, write_table
 from fillcurve.sources.outputs import replacing
 
+PRINTED = "printed"
+
 _SCALER_SCHEMA = "feature string, mean double, deviation double"
 
 
+def with_printed_features(intervals: DataFrame) -> DataFrame:
+    """Add the struct ``printed``: the trailing features as text, which CSV outputs then use in place of the numbers.
+
+    Printing numbers is much of the cost of CSV, so those that an interval's rows share are best printed only once.
+    """
+    texts = ", ".join(f"string({name}) AS {name}" for name in TRAILING_NAMES)
+    return intervals.withColumn(PRINTED, F.expr(f"struct({texts})"))
+
+
 def write_features(features: DataFrame, path: str, time_header: str = "time_interval") -> None:
     """Replace ``path`` by the feature table, interval time first: as Parquet if the path ends so, else as CSV."""
-    others = [name for name in features.columns if name != "time_interval"]
+    others = [name for name in features.columns if name not in ("time_interval", PRINTED)]
+    if PRINTED in features.columns and format_of(path) == "csv":
+        others = [f"{PRINTED}.{name}" if name in TRAILING_NAMES else name for name in others]
     write_table(features.selectExpr("time_interval", *others).toDF(time_header, *others), path, format_of(path))
 
 

@@ -51,6 +51,8 @@ def test_a_later_run_predicts_like_the_training_run(spark, small_dir, tmp_path):
     written = spark.read.csv(paths.predictions, header=True)
     assert written.columns == ["time_interval", "symbol", "order_size", *FEATURES, PRICE_LABEL, "slippage", "y_pred"]
     assert written.count() == predicted.metrics.first().scored_rows
+    typed = written.select(*[written[name].cast(data_type) for name, data_type in predicted.predictions.dtypes])
+    assert_same_rows(typed, predicted.predictions, tolerance=0)
 
 
 def test_held_out_labels_never_reach_a_model(spark, tmp_path):
