@@ -29,7 +29,7 @@ def write_features(features: DataFrame, path: str, time_header: str = "time_inte
     """Replace ``path`` by the feature table, interval time first: as Parquet if the path ends so, else as CSV."""
     others = [name for name in features.columns if name not in ("time_interval", PRINTED)]
     if PRINTED in features.columns and format_of(path) == "csv":
-        others = [f"{PRINTED}.{name}" if name in TRAILING_NAMES else name for name in others]
+        features = features.withColumns({name: F.col(f"{PRINTED}.{name}") for name in TRAILING_NAMES})
     write_table(features.selectExpr("time_interval", *others).toDF(time_header, *others), path, format_of(path))
 
 
