@@ -13,7 +13,8 @@ from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.session import materialize
 
 
-def _ordered_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def ordered_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_piece``, which cuts the sorted rows into ranges, and ``_row``, which rises along the whole order."""
     # Range bounds come from sampling, so the pieces are stored before anything depends on them.
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(ordered.withColumns({"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
@@ -26,7 +27,7 @@ def _sum_before(name: str, keys: Sequence[str], order: str) -> Column:
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts from 1 within each non-null key."""
-    rows = _ordered_pieces(df, keys, order)
+    rows = ordered_pieces(df, keys, order)
     shifts = (
         rows.groupBy(*keys, "_piece")
         .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
@@ -40,7 +41,7 @@ def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``<column>_before``, the sum over earlier rows of the same non-null key, and ``<column>_total``."""
-    rows = _ordered_pieces(df, keys, order)
+    rows = ordered_pieces(df, keys, order)
     piece = [*keys, "_piece"]
     offsets = (
         rows.groupBy(*piece)
