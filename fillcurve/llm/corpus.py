@@ -59,6 +59,36 @@ def _match_keys(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, document_key() == keys["listed_key"], how)
 
 
+def rewrite_texts(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, after the ``changes`` that are listed by ``doc_key``.
+
+    A change either has the document ``dropped``, or lists ``edits`` in order and without overlap: the code points from
+    ``start`` to ``end`` give way to a ``replacement``. Where a text is edited, ``n_chars`` becomes its new length.
+    """
+    changes = broadcast_if_small(changes.select("doc_key", "dropped", "edits").distinct())
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc_key"))
+    rows = rows.join(changes, "doc_key", "left").where("dropped IS NOT TRUE")
+    # Only the edited texts are sent to Python.
+    edited = _edit(F.when(F.col("edits").isNotNull(), whole_text("row.text")), "edits")
+    row = F.col("row").withField("text", F.coalesce("edited", "row.text"))
+    if n_chars_type := dict(docs.dtypes).get("n_chars"):
+        row = row.withField("n_chars", F.coalesce(F.length("edited").cast(n_chars_type), "row.n_chars"))
+    return rows.withColumn("edited", edited).select(row.alias("row")).select("row.*")
+
+
+def _edit(texts: Column, edits: Column | str) -> Column:
+    def edit_one(text: str, spans: list[dict]) -> str:
+        kept_from = [0, *(span["end"] for span in spans)]
+        parts = [text[start : span["start"]] + span["replacement"] for start, span in zip(kept_from, spans)]
+        return "".join(parts) + text[kept_from[-1] :]
+
+    def edit_all(originals: pa.Array, changes: pa.Array) -> pa.Array:
+        pairs = zip(originals.to_pylist(), changes.to_pylist())
+        return pa.array([None if text is None else edit_one(text, spans) for text, spans in pairs], originals.type)
+
+    return F.arrow_udf(edit_all, "string")(texts, edits)
+
+
 def map_chunks(
     df: DataFrame,
     compute: Callable[[pa.Array], Columns],

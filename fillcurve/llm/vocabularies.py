@@ -9,19 +9,31 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 
 from fillcurve.errors import ConfigError
-from fillcurve.llm.words import WHITE_SPACE, WordCache, binary_array, bounds_of, segment_sums, text_bytes
+from fillcurve.llm.words import (
+    WHITE_SPACE,
+    WordCache,
+    binary_array,
+    bounds_of,
+    is_any_of,
+    list_array,
+    segment_sums,
+    text_bytes,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 MAX_FILE_BYTES = 64 * 2**20
 
+# How byte-level tokenizers split a text before merging.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The first UTF-8 bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_ID_LISTS = pa.list_(pa.int32())
+# It holds two cuts, so it occurs in no part of a text.
+_BETWEEN_PARTS = b" | ."
 
 
 def read_vocabulary_file(file: str, folder: str | None = None) -> bytes:
@@ -61,47 +73,40 @@ class SentencePieces:
 
     def encode_words(self, words: Sequence[bytes]) -> pa.Array:
         """The ids of each word, as it is tokenised after a space."""
-        return pa.array(self._model.encode([word.decode() for word in words], num_threads=1), _ID_LISTS)
+        return pa.array(self._model.encode([word.decode() for word in words], num_threads=1), pa.list_(pa.int32()))
 
 
 class ByteLevelPieces:
-    """A vocabulary of the ``tokenizers`` library whose pieces are byte strings."""
+    """A byte-level BPE file of the ``tokenizers`` library.
+
+    Its pieces are merged by ``tiktoken``, which gives the same ids in a fifth of the time. As in ``tokenizers``, the
+    string of a special token yields that token.
+    """
 
     def __init__(self, content: bytes) -> None:
-        self._content = content.decode()
         settings = json.loads(content)
-        splitter = settings.get("pre_tokenizer") or {}
-        if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
-            raise ConfigError("the tokenizer must split texts by the standard byte-level pattern")
-        added = settings.get("added_tokens") or []
-        if settings.get("normalizer") or any(token["rstrip"] or len(token["content"].split()) != 1 for token in added):
-            raise ConfigError("the tokenizer must not normalise texts or take white space into added tokens")
-        doubtful = _WIDE_SPACE_LEADS + bytes(token["content"].encode()[0] for token in added)
-        self._opens_word = bytes(byte > 0x20 and byte not in doubtful for byte in range(256))
+        _require_plain_byte_level(settings)
+        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        # The file writes printable bytes as themselves, and the others as the characters from 256 on.
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        unhide = {256 + place: byte for place, byte in enumerate(hidden)}
+        spelt = {number: piece for piece, number in settings["model"]["vocab"].items()}
+        spelt |= dict.fromkeys(self._special.values(), "")
+        self._pieces = [spelt.get(number, "").translate(unhide).encode("latin-1") for number in range(max(spelt) + 1)]
 
     @functools.cached_property
-    def _tokenizer(self) -> tokenizers.Tokenizer:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_str(self._content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encoding(self) -> tiktoken.Encoding:
+        ranks = {piece: number for number, piece in enumerate(self._pieces) if piece}
+        special = self._special | {_BETWEEN_PARTS.decode(): len(self._pieces)}
+        return tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     @functools.cached_property
-    def _encode_known(self) -> WordCache:
+    def _encode_cached(self) -> WordCache:
         return WordCache(self._encode)
 
     def pieces(self) -> list[bytes]:
         """The bytes that each id stands for; empty for special tokens."""
-        # The file writes printable bytes as themselves, and the others as the characters from 256 on.
-        printable = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-        hidden = sorted(set(range(256)) - set(printable))
-        unhide = {256 + place: byte for place, byte in enumerate(hidden)}
-        settings = json.loads(self._content)
-        spelt = {number: piece for piece, number in settings["model"]["vocab"].items()}
-        spelt |= {token["id"]: "" for token in settings.get("added_tokens") or []}
-        return [spelt.get(number, "").translate(unhide).encode("latin-1") for number in range(max(spelt) + 1)]
+        return self._pieces
 
     def encode_words(self, words: Sequence[bytes]) -> pa.Array:
         """The ids of each word, as it is tokenised after a space."""
@@ -114,19 +119,31 @@ class ByteLevelPieces:
         each distinct part is tokenised once.
         """
         data, text_bounds = text_bytes(texts)
-        is_space = np.frombuffer(data.translate(bytes(byte in WHITE_SPACE for byte in range(256))), bool)
+        doubtful = bytes([*range(0x21), *_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self._special)])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = is_space[:-1] & np.frombuffer(data.translate(self._opens_word), bool)[1:]
+        is_cut[:-2] = is_any_of(data, WHITE_SPACE)[:-1] & ~is_any_of(data, doubtful)[1:]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_known(parts.dictionary).take(parts.indices)
+        ids = self._encode_cached(parts.dictionary).take(parts.indices)
         counts = segment_sums(ids.value_lengths().to_numpy(), np.searchsorted(cuts, text_bounds))
         return ids.flatten().to_numpy(), bounds_of(counts)
 
-    def _encode(self, parts: Sequence[bytes], at_once: int = 4096) -> pa.Array:
-        ids = []
-        for start in range(0, len(parts), at_once):
-            texts = [part.decode() for part in parts[start : start + at_once]]
-            ids += [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return pa.array(ids, _ID_LISTS)
+    def _encode(self, parts: Sequence[bytes]) -> pa.Array:
+        ids = self._encoding.encode_to_numpy(_BETWEEN_PARTS.join([*parts, b""]).decode(), allowed_special="all")
+        is_end = ids == len(self._pieces)
+        return list_array(ids[~is_end].astype(np.int32), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
+def _require_plain_byte_level(settings: dict) -> None:
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        raise ConfigError("the tokenizer must split texts by the standard byte-level pattern")
+    if settings.get("normalizer") or "merges" not in model:
+        raise ConfigError("the tokenizer must be a BPE that does not normalise texts")
+    for token in settings["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]:
+            raise ConfigError(f"the added token {token['content']!r} depends on white space")
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ConfigError("the tokenizer's ids must follow the order of its merges")

@@ -1,7 +1,6 @@
 """The words of a chunk of texts as flat arrays, so that tasks need no Python loop over words."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Container
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +12,52 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MASKS = np.array([256**length - 1 for length in range(9)], np.uint64)
+_LONG_WORD_BYTES = 32
 
 
-class Words(NamedTuple):
-    """Word ``i`` is ``vocabulary[ids[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``.
+class Words:
+    """The longest runs without a separator in each of some texts. ``lower`` changes A to Z only.
 
-    ``starts`` and ``ends`` place the words in the bytes of all texts, laid end to end.
+    Text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``. ``starts``, ``ends`` and ``text_bounds`` are
+    positions in ``data``, the bytes of all texts laid end to end.
     """
 
-    vocabulary: pa.Array
-    ids: np.ndarray
-    bounds: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-    @property
-    def counts(self) -> np.ndarray:
-        """The number of words of each text."""
-        return np.diff(self.bounds)
-
-    def totals(self, per_distinct_word: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of a number that is given per vocabulary entry."""
-        return segment_sums(per_distinct_word[self.ids], self.bounds)
+    def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> None:
+        data, self.text_bounds = text_bytes(texts)
+        self.data, self._separators = data.lower() if lower else data, separators
+        inside = ~is_any_of(data, separators)
+        joined = np.zeros(len(data) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        joined[self.text_bounds] = False
+        self.starts, self.ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+        self.bounds = np.searchsorted(self.starts, self.text_bounds)
+        self.counts = np.diff(self.bounds)
+
+    def encoded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's place among them."""
+        packed = self.data.translate(None, self._separators)
+        encoded = binary_array(packed, bounds_of(self.ends - self.starts)).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task. All but very long words are read eight bytes a step."""
+        eight_bytes_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+        lengths = self.ends - self.starts
+        hashes = mix(lengths.astype(np.uint64), _ODD_MULTIPLIER)
+        unfinished = slice(None)
+        for read in range(0, _LONG_WORD_BYTES, 8):
+            part = eight_bytes_at[self.starts[unfinished] + read] & _MASKS[np.minimum(lengths[unfinished] - read, 8)]
+            hashes[unfinished] = mix(mix(hashes[unfinished], part), _ODD_MULTIPLIER)
+            unfinished = np.flatnonzero(lengths > read + 8)
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
+
+
+def is_any_of(data: bytes, wanted: Container[int]) -> np.ndarray:
+    """For each byte, whether it is a wanted one."""
+    return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -51,17 +74,12 @@ def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
-    """The longest runs without a separator in each text. ``lower`` changes A to Z only."""
-    data, text_bounds = text_bytes(texts)
-    data = data.lower() if lower else data
-    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[text_bounds] = False
-    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    encoded = binary_array(data.translate(None, separators), bounds_of(ends - starts)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, text_bounds), starts, ends)
+def find_words(vocabulary: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each distinct word among the distinct ``known`` ones, or -1."""
+    entries = pc.index_in(known, vocabulary).fill_null(-1).to_numpy()
+    places = np.full(len(vocabulary), -1)
+    places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+    return places
 
 
 def as_objects(values: pa.Array) -> np.ndarray:
@@ -69,11 +87,6 @@ def as_objects(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
-def hash_words(vocabulary: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every task."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(vocabulary)), np.uint64, len(vocabulary))
-
-
 def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more value each."""
     mixed = (hashes + values) * _ODD_MULTIPLIER
@@ -109,15 +122,15 @@ def segment_sums(integers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges with these starts and lengths, laid end to end."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The values cut into Arrow lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
 class WordCache:
@@ -132,9 +145,7 @@ class WordCache:
         self._results: pa.Array | None = None
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
-        entries = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+        places = find_words(vocabulary, self._words)
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
 
