@@ -17,13 +17,7 @@ from fillcurve.functions.times import minute_number, minute_time
 from fillcurve.operators.cleaning import current_bars, valid_snapshots
 from fillcurve.operators.enrichment import delay_bars, match_book, with_book_measures
 from fillcurve.operators.pricing import bid_columns, book_from_totals, cost_curves, expand_scenarios
-from fillcurve.operators.rolling import (
-    flag_session_open,
-    is_session_open,
-    rolling_session,
-    rolling_time,
-    slot_totals,
-)
+from fillcurve.operators.rolling import flag_session_open, is_session_open, rolling_session, rolling_time, slot_totals
 from fillcurve.operators.scaling import Scaler, Spread, fit_scaler, standardize
 from fillcurve.schema import (
     BAR_SPREAD,

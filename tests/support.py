@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fillcurve.schema import FEATURE_TYPES, FEATURES, HOURLY_BAR_TYPES, IMBALANCE, PRICE_LABEL, ddl, minute_book_types
+from fillcurve.schema import FEATURES, FEATURE_TYPES, HOURLY_BAR_TYPES, IMBALANCE, PRICE_LABEL, ddl, minute_book_types
 from fillcurve.session import small_frame
 from fillcurve.sources.stored_table import StoredTable
 

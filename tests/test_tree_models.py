@@ -5,8 +5,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from fillcurve.ml import rows as training_rows
-from fillcurve.ml import trees
+from fillcurve.ml import rows as training_rows, trees
 from fillcurve.ml.fitting import fit_adaboost, fit_gradient_boosting, fit_random_forest, fit_rows
 from fillcurve.ml.importance import feature_importance, top_features
 from fillcurve.ml.mllib import fit_with_mllib
