@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.errors import ConfigError
+from fillcurve.functions.segments import bounds_of, list_array, ranges, segment_numbers
 from fillcurve.llm.corpus import CHUNK_BYTES, map_chunks, rewrite_texts, share, texts_of, whole_text
 from fillcurve.llm.fm_index import FMIndex
-from fillcurve.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, list_array, ranges, segment_numbers
+from fillcurve.llm.words import NOT_ALPHANUMERIC, Words
 from fillcurve.operators.lookups import broadcast_if_small
 
 BLOCK_BYTES = 8 * 2**20

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from fillcurve.llm.words import bounds_of
+from fillcurve.functions.segments import bounds_of
 
 
 @dataclass(frozen=True)

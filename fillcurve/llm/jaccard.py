@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fillcurve.errors import ConfigError
+from fillcurve.functions.segments import list_array, ranges
 from fillcurve.llm.components import connected_components
 from fillcurve.llm.corpus import document_key, drop_documents, keep_documents, map_chunks, share, texts_of
 from fillcurve.llm.prefix_index import PrefixIndex, Threshold, spanning_links
 from fillcurve.llm.shingles import HASH_BITS, ShingleOrder
-from fillcurve.llm.words import list_array, ranges
 from fillcurve.operators.lookups import broadcast_if_small, join_lookup
 from fillcurve.session import materialize
 

@@ -16,10 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillcurve.functions.segments import list_array, ranges, segment_sums
 from fillcurve.llm.corpus import chunks, map_chunks, share, texts_of
 from fillcurve.llm.hidden_markov import HiddenMarkovModel
 from fillcurve.llm.sums import sum_over_chunks
-from fillcurve.llm.words import Words, binary_array, find_words, list_array, mix, ranges, segment_sums, text_bytes
+from fillcurve.llm.words import Words, binary_array, find_words, mix, text_bytes
 from fillcurve.operators.lookups import salted_join
 from fillcurve.session import materialize
 

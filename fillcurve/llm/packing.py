@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.errors import ConfigError, InputError
+from fillcurve.functions.segments import bounds_of, list_array
 from fillcurve.llm.corpus import map_chunks, share, texts_of
 from fillcurve.llm.vocabularies import BYTE_LEVEL_FILE, ByteLevelPieces, read_vocabulary_file
-from fillcurve.llm.words import binary_array, bounds_of, list_array
+from fillcurve.llm.words import binary_array
 from fillcurve.session import materialize
 
 SEQUENCE_TOKENS = 2048

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from fillcurve.functions.segments import bounds_of, ranges, segment_numbers, segment_sums
 from fillcurve.llm.shingles import Sets
-from fillcurve.llm.words import bounds_of, ranges, segment_numbers, segment_sums
 
 
 @dataclass(frozen=True)

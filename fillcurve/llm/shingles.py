@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fillcurve.functions.segments import bounds_of, ranges, segment_sums
 from fillcurve.llm.sums import sum_over_chunks
-from fillcurve.llm.words import Words, bounds_of, ranges, segment_sums, window_hashes
+from fillcurve.llm.words import Words, window_hashes
 
 HASH_BITS = 58
 

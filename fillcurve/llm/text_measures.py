@@ -9,19 +9,9 @@ import pyarrow.compute as pc
 import regex
 from numpy.lib.stride_tricks import sliding_window_view
 
+from fillcurve.functions.segments import bounds_of, ranges, segment_numbers, segment_sums
 from fillcurve.llm.vocabularies import ByteLevelPieces, SentencePieces
-from fillcurve.llm.words import (
-    WHITE_SPACE,
-    WordCache,
-    Words,
-    bounds_of,
-    is_any_of,
-    mix,
-    ranges,
-    segment_numbers,
-    segment_sums,
-    window_hashes,
-)
+from fillcurve.llm.words import WHITE_SPACE, WordCache, Words, is_any_of, mix, window_hashes
 
 REPEAT_WINDOW_WORDS = 8
 ENTROPY_WINDOW_TOKENS = 64
@@ -46,7 +36,7 @@ class TextMeter:
 
     def __init__(self, vocabularies: Mapping[str, SentencePieces | ByteLevelPieces]) -> None:
         self._vocabularies = vocabularies
-        self._is_fallback = {name: _fallback_pieces(each.pieces()) for name, each in vocabularies.items()}
+        self._is_fallback = {name: np.array(each.fallbacks()) for name, each in vocabularies.items()}
 
     @functools.cached_property
     def _describe_cached(self) -> WordCache:
@@ -79,12 +69,6 @@ class TextMeter:
         }
 
 
-def _fallback_pieces(pieces: Sequence[bytes]) -> np.ndarray:
-    """Which pieces are raw bytes, and not whole printable characters."""
-    spelt = (piece.decode(errors="replace") for piece in pieces)
-    return np.array(["\N{REPLACEMENT CHARACTER}" in piece or not piece.isprintable() for piece in spelt])
-
-
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     """The number of lines that have a word and equal an earlier line of their text."""
     lines = pc.split_pattern(texts, "\n")

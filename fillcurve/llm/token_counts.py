@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fillcurve.functions.segments import segment_sums
 from fillcurve.llm.corpus import map_chunks, share, texts_of
 from fillcurve.llm.vocabularies import SENTENCE_PIECE_FILE, load_vocabulary, read_vocabulary_file
-from fillcurve.llm.words import WordCache, Words, segment_sums
+from fillcurve.llm.words import WordCache, Words
 
 UNKNOWN = -1
 

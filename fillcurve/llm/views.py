@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from fillcurve.functions.segments import list_array, segment_numbers, segment_sums
 from fillcurve.llm.corpus import map_chunks, optional, texts_of
-from fillcurve.llm.words import Words, is_any_of, list_array, segment_numbers, segment_sums
+from fillcurve.llm.words import Words, is_any_of
 
 VIEWS = ("content", "metadata")
 WORD_BUCKETS = 2**15

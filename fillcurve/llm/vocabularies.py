@@ -12,16 +12,8 @@ import sentencepiece
 import tiktoken
 
 from fillcurve.errors import ConfigError
-from fillcurve.llm.words import (
-    WHITE_SPACE,
-    WordCache,
-    binary_array,
-    bounds_of,
-    is_any_of,
-    list_array,
-    segment_sums,
-    text_bytes,
-)
+from fillcurve.functions.segments import bounds_of, list_array, segment_sums
+from fillcurve.llm.words import WHITE_SPACE, WordCache, binary_array, is_any_of, text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -64,6 +56,10 @@ class SentencePieces:
         """The bytes that each id stands for; empty for special tokens."""
         return [self._piece(number) for number in range(self._model.get_piece_size())]
 
+    def fallbacks(self) -> list[bool]:
+        """Which ids stand for a raw byte."""
+        return [self._model.is_byte(number) for number in range(self._model.get_piece_size())]
+
     def _piece(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
         if self._model.is_byte(number):
@@ -108,6 +104,10 @@ class ByteLevelPieces:
         """The bytes that each id stands for; empty for special tokens."""
         return self._pieces
 
+    def fallbacks(self) -> list[bool]:
+        """Which ids stand for only part of a character."""
+        return [piece.decode(errors="ignore").encode() != piece for piece in self._pieces]
+
     def encode_words(self, words: Sequence[bytes]) -> pa.Array:
         """The ids of each word, as it is tokenised after a space."""
         return self._encode([b" " + word for word in words])

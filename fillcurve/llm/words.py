@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from fillcurve.functions.segments import bounds_of
+
 # Bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -102,37 +104,6 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where segments of these lengths start when laid end to end, and where the last one ends."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
-def segment_numbers(lengths: np.ndarray) -> np.ndarray:
-    """The segment of each element, for segments of these lengths."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def segment_sums(integers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each segment, 0 for an empty one."""
-    sums = np.zeros(len(bounds) - 1, np.int64)
-    filled = np.flatnonzero(np.diff(bounds))
-    sums[filled] = np.add.reduceat(integers, bounds[filled], dtype=np.int64)
-    return sums
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The ranges with these starts and lengths, laid end to end."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
-def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
-    """The values cut into Arrow lists of these lengths."""
-    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
-
-
 class WordCache:
     """Applies a costly function to distinct words, and remembers results up to ``max_bytes``.
 
