@@ -3,9 +3,9 @@
 No window is partitioned by security alone. History is cut into chunks of bounded length, and each chunk gets a
 copy of the rows just before it.
 
-Spark adds up a sliding frame anew for every row, which for 120 hours means thousands of additions. A window is
-therefore taken as the difference of two running totals. Those carry their floating-point error along (Neumaier's
-compensated summation), so that a wild quote does not blur the later windows that no longer hold it.
+Spark adds up a sliding frame anew for every row, which for 120 hours means thousands of additions. Time is therefore
+cut into blocks of the window's length. A window is the end of one block and the start of the next, and both are running
+sums. No value is ever subtracted, so a wild quote cannot affect the windows that do not hold it.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -22,8 +22,6 @@ CHUNK_MINUTES = 60 * MINUTES_PER_DAY
 CHUNK_ROWS = 4_000
 SESSION_OPEN_MINUTE = 8 * 60
 
-_PARTS = ("sum", "lost", "count")
-
 
 def slot_totals(
     df: DataFrame, measures: Iterable[str], step: int, keys: Sequence[str] = SYMBOL_KEY, also_sum: Iterable[str] = ()
@@ -91,32 +89,43 @@ def _trailing(
     """The features over [position - length, position), from rows with a distinct position and measure totals."""
     reach = max(feature.length for feature in features)
     own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
-    in_order = f"PARTITION BY {', '.join([*keys, '_chunk'])} ORDER BY {position}"
+    chunk = f"PARTITION BY {', '.join([*keys, '_chunk'])}"
+
+    def block(length: int) -> str:
+        return f"floor({position} / {length})"
+
+    def in_block(feature: Trailing, direction: str, until: str) -> str:
+        frame = f"ORDER BY {position} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+        return f"sum({feature.measure}_sum) OVER ({chunk}, _block_{feature.length} {frame})"
 
-    def running(column: str, back: int) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {back + 1} PRECEDING"
-        return f"coalesce(sum({column}) OVER ({in_order} {frame}), 0) AS {column}_{back}"
+    def back_to(aggregate: str, bound: str) -> str:
+        return f"{aggregate} OVER ({chunk} ORDER BY {position} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
 
     def value_of(feature: Trailing) -> str:
-        total, lost, count = (f"({feature.measure}_{p}_0 - {feature.measure}_{p}_{feature.length})" for p in _PARTS)
-        return feature_sql(feature, f"{total} + {lost}", count, feature.length if need_all else 1)
+        name, length = feature.name, feature.length
+        total = f"coalesce(if(_first_{length} < _block_{length}, _end_{name}, 0), 0) + coalesce(_start_{name}, 0)"
+        return feature_sql(feature, total, f"_since_{name} - _from_{feature.measure}", length if need_all else 1)
 
-    measures = _measures(features)
-    window_ends = [running(f"{measure}_{part}", 0) for measure in measures for part in ("lost", "count")]
-    window_starts = [running(f"{feature.measure}_{part}", feature.length) for feature in features for part in _PARTS]
-    return (
+    lengths = dict.fromkeys(feature.length for feature in features)
+    blocked = (
         totals.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
-        .selectExpr("*", *[running(f"{measure}_sum", 0) for measure in measures])
-        .selectExpr("*", *[f"{_lost_in_adding(f'{m}_sum_0', f'{m}_sum')} AS {m}_lost" for m in measures])
-        .selectExpr("*", *window_ends, *dict.fromkeys(window_starts))
-        .where(f"_chunk = {own_chunk}")
-        .selectExpr(*keys, *keep, *map(value_of, features))
+        .repartition(*keys, "_chunk")
+        .selectExpr("*", *[f"{block(length)} AS _block_{length}" for length in lengths])
     )
-
-
-def _lost_in_adding(a: str, b: str) -> str:
-    """Exactly what floating-point addition drops from the sum of two columns."""
-    return f"if(abs({a}) >= abs({b}), {a} - ({a} + {b}) + {b}, {b} - ({a} + {b}) + {a})"
+    sums = blocked.selectExpr(
+        "*",
+        *[f"{in_block(feature, 'ASC', '1 PRECEDING')} AS _start_{feature.name}" for feature in features],
+        *[f"{in_block(feature, 'DESC', 'CURRENT ROW')} AS _rest_{feature.name}" for feature in features],
+    )
+    # Going back in time, the last row that a frame has taken in is the first row of the window.
+    windows = sums.selectExpr(
+        "*",
+        *[f"{back_to(f'last(_block_{length})', f'{length} FOLLOWING')} AS _first_{length}" for length in lengths],
+        *[f"{back_to(f'last(_rest_{f.name})', f'{f.length} FOLLOWING')} AS _end_{f.name}" for f in features],
+        *[f"{back_to(f'sum({f.measure}_count)', f'{f.length} FOLLOWING')} AS _since_{f.name}" for f in features],
+        *[f"{back_to(f'sum({name}_count)', 'CURRENT ROW')} AS _from_{name}" for name in _measures(features)],
+    )
+    return windows.where(f"_chunk = {own_chunk}").selectExpr(*keys, *keep, *map(value_of, features))
 
 
 def is_session_open(span: int) -> Column:

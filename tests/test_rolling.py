@@ -61,6 +61,21 @@ def test_row_windows_equal_plain_sums_however_history_is_cut(spark, ragged_serie
         assert row.x_6r == (closely(math.fsum(before)) if len(before) == 6 and None not in before else None)
 
 
+@pytest.mark.parametrize("wild", [(3.4e38, 1e30), (1.7e308, 1.7e308)])
+def test_wild_quotes_leave_the_windows_without_them_unchanged(spark, wild):
+    def windows(values):
+        rows = [(n, "A", START + dt.timedelta(minutes=n), x) for n, x in enumerate(values)]
+        series, features = small_frame(spark, rows, SERIES), [Trailing("x", "sum", 15, "15")]
+        by_time = rolling_time(slot_totals(series, ["x"], 1), features).orderBy("slot")
+        by_rows = rolling_rows(series, features).orderBy("minute_ts")
+        return [(first.x_15, second.x_15) for first, second in zip(by_time.collect(), by_rows.collect())]
+
+    calm = np.random.default_rng(1).uniform(1, 2, 100).tolist()
+    before, after = windows(calm), windows([*calm[:20], *wild, *calm[22:]])
+    assert after[:21] + after[37:] == before[:21] + before[37:]
+    assert all(min(sums) >= 1e30 for sums in after[21:37])
+
+
 @pytest.fixture(scope="module")
 def steady_feeds(spark):
     """Eight mornings with the same quote every minute from 08:00 to 10:59, and a wider bar spread every hour."""
