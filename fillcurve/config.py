@@ -40,6 +40,8 @@ _SECTIONS = {
     "training": ("models", "cv", "reg_param_scoring", "scoring", "grids", "split_by"),
     "prediction": ("model_scoring", "bundle", "scaler"),
 }
+# Settings that users' files may hold, and that change nothing.
+_WITHOUT_EFFECT = ("modeltype",)
 
 
 @dataclass(frozen=True)
@@ -87,15 +89,14 @@ class Config:
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Mapping[str, Any]]) -> "Config":
-        """Settings from a parsed JSON document; those it leaves out keep their defaults."""
-        return cls(
-            **{
-                name: value
-                for section, names in _SECTIONS.items()
-                for name, value in document.get(section, {}).items()
-                if name in names
-            }
-        )
+        """Settings from a parsed JSON document. Those it leaves out keep their defaults; unknown ones are rejected."""
+        _require_among("section", document, _SECTIONS)
+        settings = {}
+        for section, values in document.items():
+            named = {name: value for name, value in values.items() if name not in _WITHOUT_EFFECT}
+            _require_among(f"{section} setting", named, _SECTIONS[section])
+            settings |= named
+        return cls(**settings)
 
     @property
     def order_sizes(self) -> list[int]:

@@ -27,12 +27,21 @@ def test_the_example_file_spells_out_the_defaults():
 
 
 def test_a_document_overrides_only_what_it_names():
-    config = Config.from_mapping({"fe": {"time_window": ["2", "H"], "vol_set2": [5_000, 5_002, 1], "note": "x"}})
+    features = {"time_window": ["2", "H"], "vol_set2": [5_000, 5_002, 1]}
+    config = Config.from_mapping({"fe": features, "training": {"modeltype": "Regressor"}})
     assert config.interval_minutes == 120
     assert config.order_sizes[-2:] == [95_000, 5_001]
     assert config.models == DEFAULT_CONFIG.models
 
 
+@pytest.mark.parametrize(
+    ("document", "name"), [({"trainig": {}}, "trainig"), ({"fe": {"vol_set": []}}, "vol_set"), ({"fe": {"cv": 5}}, "cv")]
+)
+def test_misspelt_and_misplaced_settings_are_named(document, name):
+    with pytest.raises(ConfigError, match=f"'{name}'"):
+        Config.from_mapping(document)
+
+
 @pytest.mark.parametrize(
     "settings",
     [
