@@ -85,7 +85,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[Colu
 
 def latest_bars(timed_bars: DataFrame) -> DataFrame:
     """The last bar received for each symbol and clock hour, from bars whose time is parsed."""
-    values = (*BAR_VALUES, IMBALANCE) if IMBALANCE in _double_columns(timed_bars) else BAR_VALUES
+    values = [name for name in (*BAR_VALUES, IMBALANCE) if name in _double_columns(timed_bars)]
     hourly = timed_bars.select(
         "symbol", hour_start("time_hour_clean").alias("hour_start"), "bar_id", *values, "received_at"
     )

@@ -15,6 +15,9 @@ SCENARIO_KEY = (*INTERVAL_KEY, "order_size")
 LEVEL_FIELDS = ("bidprice", "bidsize", "askprice", "asksize")
 IMBALANCE = "normalised_order_book_imbalance"
 BAR_VALUES = ("vwap", "twap", "avg_bid_ask_spread", "low", "volume")
+# The values of the hourly feed that features need, and the columns that they do not.
+HISTORY_BAR_VALUES = ("vwap", "avg_bid_ask_spread")
+OPTIONAL_BAR_COLUMNS = ("twap", "low", "volume", "mintimehour", "maxtimehour")
 
 # The per-snapshot measures that are rolled up into features, and the horizons in minutes.
 BOOK_MEASURES = {

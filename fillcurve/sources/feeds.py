@@ -1,8 +1,9 @@
 """The two market-data feeds, from Parquet or from CSV with header.
 
-Column names are matched whatever their case and order. A CSV file of a single security may leave out all three
-bookkeeping columns (id, symbol and received_at), which are then filled in. Further CSV columns are carried along as
-text, and a gap in one makes its row incomplete like any other.
+Column names are matched whatever their case and order. CSV files may leave out any bookkeeping column. The symbol is
+then the configured one, the arrival is the file's modification time in UTC, and ids follow file paths and line order,
+so a revision in a later file or line wins. Further CSV columns are carried along as text, and a gap in one makes its
+row incomplete like any other.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
-from fillcurve.schema import HOURLY_BAR_TYPES, IMBALANCE, book_depth, minute_book_types, quoted, require_columns
-from fillcurve.sources.files import conform, csv_header, format_of, read_csv
+from fillcurve.schema import (
+    HOURLY_BAR_TYPES,
+    IMBALANCE,
+    OPTIONAL_BAR_COLUMNS,
+    book_depth,
+    minute_book_types,
+    quoted,
+    require_columns,
+)
+from fillcurve.sources.files import conform, csv_header, format_of, number_lines, read_csv
 
 
 def read_minute_book(spark: SparkSession, path: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -33,24 +42,26 @@ def feed_paths(folder: str, config: Config = DEFAULT_CONFIG) -> tuple[str, str]:
 def read_feeds(spark: SparkSession, folder: str, config: Config = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """The minute and the hourly feed, from the files that the configuration names in ``folder``.
 
-    Some vendors give the book's imbalance by the hour. It is taken from the bars if the snapshots lack it.
+    Of the bars' values, only the spread and ``vwap`` are required. Some vendors give the book's imbalance by the hour.
+    It is taken from the bars if the snapshots lack it.
     """
 
     def book_types(names: list[str]) -> dict[str, str]:
-        return _imbalance_if_named(minute_book_types(book_depth(names)), names)
+        return _without_absent(minute_book_types(book_depth(names)), [IMBALANCE], names)
+
+    def bar_types(names: list[str]) -> dict[str, str]:
+        imbalance = {} if IMBALANCE in book.columns else {IMBALANCE: "double"}
+        return _without_absent(HOURLY_BAR_TYPES | imbalance, [IMBALANCE, *OPTIONAL_BAR_COLUMNS], names)
 
     book_path, bars_path = feed_paths(folder, config)
     book = _read_feed(spark, book_path, config, "snapshot_id", book_types)
-    if IMBALANCE in book.columns:
-        return book, read_hourly_bars(spark, bars_path, config)
-    bars = _read_feed(spark, bars_path, config, "bar_id", lambda names: _imbalance_if_named(HOURLY_BAR_TYPES, names))
-    require_columns(bars.columns, [IMBALANCE], f"{book_path}, like {bars_path},")
+    bars = _read_feed(spark, bars_path, config, "bar_id", bar_types)
+    require_columns([*book.columns, *bars.columns], [IMBALANCE], f"{book_path}, like {bars_path},")
     return book, bars
 
 
-def _imbalance_if_named(types: Mapping[str, str], names: list[str]) -> dict[str, str]:
-    declared = {**types, IMBALANCE: "double"}
-    return {name: data_type for name, data_type in declared.items() if name != IMBALANCE or name in names}
+def _without_absent(types: Mapping[str, str], optional: list[str], names: list[str]) -> dict[str, str]:
+    return {name: data_type for name, data_type in types.items() if name in names or name not in optional}
 
 
 def _read_feed(
@@ -63,12 +74,10 @@ def _read_feed(
     header = csv_header(spark, path, config.multiline_csv)
     types = declare(header)
     feed = read_csv(spark, path, header, types, config.multiline_csv)
-    bookkeeping = {
-        row_id: F.monotonically_increasing_id(),
-        "symbol": F.lit(config.symbol),
-        "received_at": F.localtimestamp(),
-    }
-    if bookkeeping.keys().isdisjoint(header):
-        feed = feed.withColumns(bookkeeping)
-    require_columns(feed.columns, types, path)
+    modified = F.expr("timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970')")
+    stand_ins = {"symbol": F.lit(config.symbol), "received_at": modified}
+    feed = feed.withColumns({name: value for name, value in stand_ins.items() if name not in header})
+    require_columns([row_id, *feed.columns], types, path)
+    if row_id not in header:
+        feed = number_lines(feed, row_id)
     return feed.select(*types, *[quoted(name) for name in header if name and name not in types])

@@ -1,15 +1,19 @@
 """Reading and writing CSV and Parquet under declared column types."""
 
+import uuid
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 
+from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.schema import ddl, quoted, require_columns
+from fillcurve.session import materialize
 from fillcurve.sources.outputs import replacing
 
 # Spark reads a field as null if it has nothing in it or equals the null marker. With a marker that never occurs,
 # a quoted empty text stays text.
-_UNUSED_MARKER = "\0"
+_UNUSED_MARKER = f"null-{uuid.uuid4().hex}"
 
 
 def format_of(path: str) -> str:
@@ -50,6 +54,23 @@ def read_csv(
     return reader.schema(ddl({name: types.get(name, "string") for name in header})).csv(path)
 
 
+def number_lines(files: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which numbers freshly read rows by file path and place in the file, however the files are split."""
+    rows = materialize(
+        files.selectExpr(
+            "*", "(_metadata.file_path, _metadata.file_block_start) AS _split", "monotonically_increasing_id() AS _row"
+        )
+    )
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = (
+        rows.groupBy("_split")
+        .agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+        .select("_split", (F.sum("rows").over(earlier) - F.col("last_row")).alias("_shift"))
+    )
+    shifted = rows.join(broadcast_if_small(shifts), "_split")
+    return shifted.selectExpr(*map(quoted, files.columns), f"_row + _shift AS {name}")
+
+
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace ``path`` by a folder of Parquet files, or of CSV files with header from which no value is lost."""
     if file_format == "parquet":

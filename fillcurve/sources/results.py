@@ -8,7 +8,7 @@ from fillcurve.functions.metrics import METRICS
 from fillcurve.operators.scaling import Scaler, Spread
 from fillcurve.schema import FEATURE_TYPES, LABELS, SLIPPAGE, TRAILING_NAMES
 from fillcurve.session import small_frame
-from fillcurve.sources.files import conform, csv_header, format_of, read_csv, write_table
+from fillcurve.sources.files import conform, csv_header, format_of, number_lines, read_csv, write_table
 from fillcurve.sources.outputs import replacing
 
 PRINTED = "printed"
@@ -42,7 +42,7 @@ def read_features(spark: SparkSession, path: str, labelled: bool = False, config
     """Read a feature table. In CSV, an unnamed first column is the interval time.
 
     The time and the 38 features are required, and if ``labelled`` the selling price. Files without row ids, symbols
-    or unscaled order sizes get generated ids, the configured symbol and null sizes.
+    or unscaled order sizes get line numbers, the configured symbol and null sizes.
     """
     if format_of(path) == "parquet":
         features = spark.read.parquet(path)
@@ -51,8 +51,11 @@ def read_features(spark: SparkSession, path: str, labelled: bool = False, config
         features = read_csv(spark, path, header, {**FEATURE_TYPES, "": "timestamp_ntz"}, config.multiline_csv)
         if "time_interval" not in header:
             features = features.withColumnRenamed("", "time_interval")
-    stand_ins = {"row_id": F.monotonically_increasing_id(), "symbol": F.lit(config.symbol), "order_size": F.lit(None)}
-    features = features.withColumns({name: value for name, value in stand_ins.items() if name not in features.columns})
+    present = [name.lower() for name in features.columns]
+    if "row_id" not in present:
+        features = number_lines(features, "row_id")
+    stand_ins = {"symbol": F.lit(config.symbol), "order_size": F.lit(None)}
+    features = features.withColumns({name: value for name, value in stand_ins.items() if name not in present})
     return conform(features, FEATURE_TYPES, path, optional=[SLIPPAGE] if labelled else LABELS).fillna("", "symbol")
 
 
