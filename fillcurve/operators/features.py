@@ -16,13 +16,12 @@ from fillcurve.functions.book import liquidity_proxy
 from fillcurve.functions.times import minute_number, minute_time
 from fillcurve.operators.cleaning import current_bars, valid_snapshots
 from fillcurve.operators.enrichment import delay_bars, match_book, with_book_measures
-from fillcurve.operators.pricing import bid_columns, book_from_totals, cost_curves, expand_scenarios
+from fillcurve.operators.pricing import bid_columns, book_from_totals, cost_curves, expand_scenarios, with_filled_sizes
 from fillcurve.operators.rolling import flag_session_open, is_session_open, rolling_session, rolling_time, slot_totals
 from fillcurve.operators.scaling import Scaler, Spread, fit_scaler, standardize
 from fillcurve.schema import (
     BAR_SPREAD,
     BOOK_MEASURES,
-    FEATURES,
     HORIZONS,
     HOUR_KEY,
     IMBALANCE,
@@ -209,12 +208,16 @@ def feature_rows(intervals: DataFrame, config: Config, labels: bool, scaler: Sca
 
 
 def batch_scaler(intervals: DataFrame, config: Config, labels: bool) -> Scaler:
-    """The scaler that gives every feature mean 0 and variance 1 over all ``feature_rows`` of these intervals."""
-    if labels:
-        return fit_scaler(feature_rows(intervals, config, labels), FEATURES)
-    # Every interval then has every order size, so the rows need not be multiplied to be measured.
-    sizes = Spread(statistics.fmean(config.order_sizes), statistics.pstdev(config.order_sizes))
-    return {"vol": sizes, **fit_scaler(intervals, TRAILING_NAMES)}
+    """The scaler that gives every feature mean 0 and variance 1 over all ``feature_rows`` of these intervals.
+
+    An interval's trailing features are measured once, and weighted by its number of rows.
+    """
+    if not labels:
+        sizes = Spread(statistics.fmean(config.order_sizes), statistics.pstdev(config.order_sizes))
+        return {"vol": sizes, **fit_scaler(intervals, TRAILING_NAMES)}
+    sized = with_filled_sizes(intervals, config.order_sizes)
+    orders = sized.selectExpr("explode(filled_sizes) AS vol").selectExpr("double(vol)")
+    return {**fit_scaler(orders, ["vol"]), **fit_scaler(sized, TRAILING_NAMES, "cardinality(filled_sizes)")}
 
 
 def extract_features(

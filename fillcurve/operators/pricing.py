@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillcurve.config import INTERVAL_MINUTES, ORDER_SIZES
 from fillcurve.functions.book import selling_cost, slippage
+from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import interval_start
 from fillcurve.schema import PRICE_LABEL, SLIPPAGE, SYMBOL_KEY, book_depth, level_columns
 
@@ -36,7 +37,11 @@ def resample_book(snapshots: DataFrame, minutes: int = INTERVAL_MINUTES, keys: S
 
 def expand_scenarios(books: DataFrame, order_sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Repeat each row once per ``order_size``, in place: no join and no shuffle."""
-    return books.withColumn("order_size", F.expr(f"explode(array({', '.join(f'{size}L' for size in order_sizes)}))"))
+    return books.withColumn("order_size", F.expr(f"explode({_size_array(order_sizes)})"))
+
+
+def _size_array(order_sizes: Sequence[int]) -> str:
+    return f"array({', '.join(f'{size}L' for size in order_sizes)})"
 
 
 def level_fill(size: Column, remaining: Column) -> Column:
@@ -64,16 +69,26 @@ def _with_cumulative_bids(books: DataFrame) -> DataFrame:
     return books.selectExpr("*", *cumulative)
 
 
+def _filled_size(depth: int) -> str:
+    covered = " OR ".join(f"order_size <= _size_{k}" for k in range(depth + 1))
+    return f"if({covered}, greatest(order_size, 0D), _size_{depth})"
+
+
+def with_filled_sizes(books: DataFrame, order_sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+    """Add ``filled_sizes``, the order sizes of which the row's book fills something."""
+    fills = f"filter({_size_array(order_sizes)}, order_size -> {_filled_size(book_depth(books.columns))} != 0)"
+    return _with_cumulative_bids(books).select(*books.columns, computed_once(F.expr(fills)).alias("filled_sizes"))
+
+
 def _fill(orders: DataFrame) -> DataFrame:
     depth = book_depth(orders.columns)
-    covered = " OR ".join(f"order_size <= _size_{k}" for k in range(depth + 1))
     endings = " ".join(
         f"WHEN order_size <= _size_{k + 1} THEN _value_{k} + (order_size - _size_{k}) * l{k + 1}_bidprice"
         for k in range(depth)
     )
     fills = orders.selectExpr(
         "*",
-        f"if({covered}, greatest(order_size, 0D), _size_{depth}) AS filled_size",
+        f"{_filled_size(depth)} AS filled_size",
         f"CASE {endings} ELSE _value_{depth} END AS _proceeds",
     )
     return _with_labels(fills.drop(*[f"_{total}_{k}" for total in ("size", "value") for k in range(depth + 1)]))
@@ -89,7 +104,8 @@ def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
         fill = level_fill(level["bid_size"], so_far["remaining"])
         return state(so_far["remaining"] - fill, so_far["proceeds"] + fill * level["bid_price"])
 
-    walked = orders.withColumn("_end", F.aggregate(levels, state(F.expr("double(order_size)"), F.lit(0.0)), take))
+    end = F.aggregate(levels, state(F.expr("double(order_size)"), F.lit(0.0)), take)
+    walked = orders.withColumn("_end", computed_once(end))
     totals = {"filled_size": F.expr("order_size - _end.remaining"), "_proceeds": F.col("_end.proceeds")}
     return _with_labels(walked.withColumns(totals).drop("_end"))
 

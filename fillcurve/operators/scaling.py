@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fillcurve.functions.numeric import double_sql
 from fillcurve.operators.lookups import join_lookup
+from fillcurve.operators.statistics import weighted_moments
 
 # A deviation this small beside the mean is floating-point dust, and the column counts as constant.
 _CONSTANT_RATIO = 1e-13
@@ -23,19 +24,21 @@ class Spread(NamedTuple):
 Scaler = Mapping[str, Spread]
 
 
-def _moments(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def _moments(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str], weight: str, constant_ratio: float
+) -> DataFrame:
     """One row per key and column ``position``. Long rows keep the aggregate small enough for generated code."""
-    deviation = f"if(stddev_pop(value) > {_CONSTANT_RATIO} * abs(avg(value)), stddev_pop(value), 0)"
+    values = df.selectExpr(*keys, f"{weight} AS weight", f"posexplode(array({', '.join(columns)})) AS (position, value)")
     return (
-        df.selectExpr(*keys, f"posexplode(array({', '.join(columns)})) AS (position, value)")
-        .groupBy(*keys, "position")
-        .agg(F.avg("value").alias("mean"), F.expr(deviation).alias("deviation"))
+        weighted_moments(values, [*keys, "position"])
+        .withColumn("deviation", F.sqrt(F.try_divide("squares", "count")))
+        .selectExpr(*keys, "position", "mean", f"if(deviation > {constant_ratio} * abs(mean), deviation, 0) deviation")
     )
 
 
-def fit_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
-    """Measure the columns in one pass. One without values counts as constant at 0."""
-    moments = _moments(df, columns).where("mean IS NOT NULL").collect()
+def fit_scaler(df: DataFrame, columns: Sequence[str], weight: str = "1") -> Scaler:
+    """Measure the columns in one pass, counting each row ``weight`` times. One without values is constant at 0."""
+    moments = _moments(df, columns, (), weight, _CONSTANT_RATIO).where("mean IS NOT NULL").collect()
     return dict.fromkeys(columns, Spread(0.0, 0.0)) | {columns[position]: Spread(*rest) for position, *rest in moments}
 
 
@@ -51,12 +54,16 @@ def standardize(df: DataFrame, columns: Sequence[str], scaler: Scaler | None = N
 
 
 def standardize_within(
-    df: DataFrame, columns: Sequence[str], keys: Sequence[str], spread_by: Sequence[str] = ("row_id",)
+    df: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    spread_by: Sequence[str] = ("row_id",),
+    constant_ratio: float = _CONSTANT_RATIO,
 ) -> DataFrame:
     """Scale the columns with the statistics of each row's own key. ``spread_by`` must vary within a key."""
     spreads = F.sort_array(F.collect_list(F.struct("position", "mean", "deviation"))).alias("spreads")
     scalers = (
-        _moments(df, columns, keys)
+        _moments(df, columns, keys, "1", constant_ratio)
         .groupBy(*keys)
         .agg(spreads)
         .selectExpr(

@@ -10,7 +10,8 @@ from fillcurve.functions.times import minute_number
 from fillcurve.operators.cleaning import current_bars
 from fillcurve.operators.features import feature_slots, interval_books, trailing_at_anchors, usable_intervals
 from fillcurve.operators.lookups import join_lookup
-from fillcurve.operators.pricing import resample_book, sweep_bids
+from fillcurve.operators.pricing import bid_columns, sweep_bids
+from fillcurve.operators.rolling import slot_totals
 from fillcurve.operators.scaling import standardize_within
 from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, SCENARIO_KEY, TRAILING_NAMES
 from fillcurve.session import materialize, on_all_cores
@@ -66,9 +67,10 @@ def _price_each_size(books: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def cost_curves_per_config(snapshots: DataFrame, checked_configs: DataFrame) -> DataFrame:
-    """Price every size of every usable setting. The feed is read once, and resampled once per distinct length."""
+    """Price every size of every usable setting. The feed is reduced once, to slots that divide all lengths."""
     usable, lengths = _usable(checked_configs)
-    books = resample_book(_per_length(snapshots, lengths), F.col("interval_minutes"), _LENGTH_KEY)
+    slots = slot_totals(snapshots, [], math.gcd(MINUTES_PER_DAY, *lengths), also_sum=bid_columns(snapshots))
+    books = interval_books(_per_length(slots, lengths), "interval_minutes", _LENGTH_KEY)
     return _price_each_size(books, usable).select(*_SIZE_KEY, F.expr("order_size / 2 AS vol_interval"), *LABELS)
 
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillcurve.functions.numeric import finite_or_null
-from fillcurve.operators.ordering import running_totals
+from fillcurve.operators.lookups import broadcast_if_small
+from fillcurve.operators.ordering import ordered_pieces
 from fillcurve.session import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PERCENTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
+BLOCK_VALUES = 4_096
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -22,30 +24,74 @@ def _long_form(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     return values.unionByName(blanks)
 
 
-def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def weighted_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``count``, ``mean``, ``squares`` about it, ``least`` and ``most`` of ``value``, counted ``weight`` times a row.
+
+    Spark's stable variance is taken for each whole-number weight, and those few results are then pooled.
+    """
+    return (
+        values.groupBy(*keys, "weight")
+        .agg(*[F.expr(f"{name}(value) AS {name}") for name in ("count", "avg", "var_pop", "min", "max")])
+        .withColumn("count", F.expr("count * weight"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("count"),
+            F.expr("try_divide(sum(count * avg), sum(count)) AS mean"),
+            F.expr("filter(collect_list((count, avg, var_pop)), part -> part.count > 0) AS squares"),
+            F.min("min").alias("least"),
+            F.max("max").alias("most"),
+        )
+        .withColumn("squares", F.expr("aggregate(squares, 0D, (s, p) -> s + p.count * (p.var_pop + pow(p.avg - mean, 2)))"))
+    )
+
+
+def describe_values(values: DataFrame, keys: Sequence[str], block_values: int = BLOCK_VALUES) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of ``value`` per non-null key.
 
-    Spark's ``percentile`` gathers a group's values in one task. Here equal values are counted, the counts are
-    accumulated in a distributed sort, and each quartile is read from the rows that hold its ranks.
+    Spark's ``percentile`` gathers a group's values in one task. Here equal values are counted and sorted across the
+    cluster. Counts per block of that order tell which few blocks hold the quartiles, and only those are ranked.
     """
-    counts = values.groupBy(*keys, "value").agg(F.count("value").alias("rows"))
-    ranked = running_totals(counts.withColumn("mass", F.expr("rows * value")), keys, ["value"], ["rows", "mass"])
-    squared_distance = F.expr("rows * pow(value - try_divide(mass_total, rows_total), 2)")
-    count = F.sum("rows")
-    return ranked.groupBy(*keys).agg(
-        count.alias("value_count"),
-        F.try_divide(F.sum("mass"), count).alias("mean_value"),
-        F.sqrt(F.try_divide(F.sum(squared_distance), count - 1)).alias("std_value"),
-        F.min("value").alias("min_value"),
-        *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
-        F.max("value").alias("max_value"),
+    counts = ordered_pieces(values.groupBy(*keys, "value").agg(F.count("value").alias("weight")), keys, ["value"])
+    counts = counts.withColumn("block", F.expr(f"_row DIV {block_values}"))
+    whole = Window.partitionBy(*keys)
+    holds = [f"(total - 1) * {share} BETWEEN before - 1 AND before + weight" for share in QUARTILES.values()]
+    blocks = (
+        counts.groupBy(*keys, "block")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"total": F.sum("weight").over(whole), "before": _weight_before(whole.orderBy("block"))})
+        .where(" OR ".join(holds))
+        .drop("weight")
+    )
+    in_block = Window.partitionBy(*keys, "block").orderBy("_row")
+    quartiles = (
+        counts.join(broadcast_if_small(blocks), [*keys, "block"])
+        .withColumn("before", F.col("before") + _weight_before(in_block))
+        .groupBy(*keys)
+        .agg(*[_quantile(share).alias(name) for name, share in QUARTILES.items()])
     )
+    return (
+        weighted_moments(counts, keys)
+        .join(quartiles, list(keys))
+        .selectExpr(
+            *keys,
+            "count AS value_count",
+            "mean AS mean_value",
+            "if(count > 1, sqrt(squares / (count - 1)), null) AS std_value",
+            "least AS min_value",
+            *QUARTILES,
+            "most AS max_value",
+        )
+    )
+
+
+def _weight_before(window: WindowSpec) -> Column:
+    return F.sum("weight").over(window) - F.col("weight")
 
 
 def _quantile(share: float) -> Column:
-    position = (F.col("rows_total") - 1) * share
-    below = F.max(F.when(F.col("rows_before") <= F.floor(position), F.col("value")))
-    above = F.max(F.when(F.col("rows_before") <= F.ceil(position), F.col("value")))
+    position = (F.col("total") - 1) * share
+    below = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
+    above = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
     return below + (above - below) * F.max(position % 1)
 
 

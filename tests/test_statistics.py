@@ -1,15 +1,21 @@
 import math
+import re
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fillcurve.config import Config
 from fillcurve.operators.correlation import correlation_matrix
+from fillcurve.operators.features import batch_scaler, feature_intervals, feature_rows
 from fillcurve.operators.scaling import centre_constants, fit_scaler, standardize
-from fillcurve.operators.statistics import PERCENTILES, profile_columns
+from fillcurve.operators.statistics import PERCENTILES, describe_values, profile_columns
 from fillcurve.plans import exploration, pricing, pricing_sql
+from fillcurve.schema import FEATURES
 from fillcurve.session import small_frame
-from tests.support import run_sql
+from fillcurve.sources import tables
+from tests.support import physical_plan, run_sql
 
 
 def assert_near_rank(estimate, values, share, error):
@@ -36,6 +42,25 @@ def test_quartiles_stay_exact_when_a_column_spans_many_tasks(spark):
     assert row.std_value == pytest.approx(values.std(ddof=1))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("block_values", [1, 7])
+def test_only_the_blocks_that_hold_quartiles_are_ranked(spark, block_values):
+    values = np.random.default_rng(6).normal(size=402).round(2)
+    profile = describe_values(small_frame(spark, [("a", x) for x in values], "key string, value double"), ["key"], block_values)
+    assert profile.first()[5:8] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
+    steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(profile), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Window")
+
+
+def test_a_scaler_from_weighted_intervals_equals_that_of_their_rows(spark, awkward_dir):
+    config = Config(vol_set1=[-5, 20, 5])
+    intervals = feature_intervals(*tables.feeds(spark, awkward_dir), config)
+    from_rows = fit_scaler(feature_rows(intervals, config, labels=True), FEATURES)
+    with mock.patch("fillcurve.operators.features.fan_out", side_effect=AssertionError("rows were multiplied")):
+        weighted = batch_scaler(intervals, config, labels=True)
+    np.testing.assert_allclose([weighted[name] for name in FEATURES], [from_rows[name] for name in FEATURES], rtol=1e-11)
+
+
 def test_the_approximate_profile_keeps_its_rank_error(spark, medium_dir):
     book = pq.read_table(f"{medium_dir}/minute_book.parquet").to_pandas()
     profile = exploration.approx_book_profile(spark, medium_dir).collect()
