@@ -60,13 +60,13 @@ class FeatureStore:
         merges = [
             lambda: self._slots.accumulate(load_id, slots, ["symbol", "slot"]),
             lambda: self._bars.upsert(load_id, bars, HOUR_KEY, BAR_PRECEDENCE),
-            lambda: self._starts.merge(load_id, first_anchors(slots, self.config), _earliest_starts),
+            lambda: self._starts.overwrite(load_id, first_anchors(slots, self.config), _earliest_starts),
         ]
         in_parallel(self.features.spark, operator.call, merges)
 
         scope = materialize(self._affected_days(slots, bars))
         revision = Revision(scope, self.features.partitions_of(scope))
-        self.features.replace(load_id, self._recompute(revision), scope, revision.dates)
+        self.features.replace(load_id, self._recompute(revision), scope)
         return revision
 
     def _affected_days(self, slots: DataFrame, bars: DataFrame) -> DataFrame:

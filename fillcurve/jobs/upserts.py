@@ -16,7 +16,6 @@ from fillcurve.operators.cleaning import (
     valid_snapshots,
 )
 from fillcurve.schema import HOUR_KEY, LABELS, PRICE_LABEL, SCENARIO_KEY
-from fillcurve.session import cached
 from fillcurve.sources.stored_table import StoredTable, daily_table
 
 
@@ -39,6 +38,6 @@ def merge_features(path: str, load_id: str, features: DataFrame) -> StoredTable:
     """Keep one complete feature row per symbol, interval and order size: a labelled one, then the newest."""
     table = daily_table(features.sparkSession, path, "time_interval")
     absent_labels = {name: F.lit(None).cast("double") for name in LABELS if name not in features.columns}
-    with cached(blank_non_finite(scorable_rows(features).withColumns(absent_labels), LABELS)) as rows:
-        table.upsert(load_id, rows, SCENARIO_KEY, [F.col(PRICE_LABEL).isNotNull(), "row_id"])
+    rows = blank_non_finite(scorable_rows(features).withColumns(absent_labels), LABELS)
+    table.upsert(load_id, rows, SCENARIO_KEY, [f"{PRICE_LABEL} IS NOT NULL", "row_id"])
     return table

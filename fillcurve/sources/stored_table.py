@@ -1,13 +1,13 @@
 """A partitioned Parquet table into which loads are merged, each wholly or not at all, and at most once.
 
-Overwriting partitions in place would lose rows if a job stopped between removing old files and moving new ones
-in. A load therefore writes the partitions that it changes to a fresh folder, and then publishes a small manifest
-that says where every partition lies now::
+A load writes only the keys that it changes, as a new layer in a fresh folder. It then publishes a small manifest that
+lists the layers of every partition and the rule by which they are merged when read::
 
     <path>/data/<attempt>/part=<value>/*.parquet
     <path>/loads/<number>-<load id>.json
 
-Untouched partitions are neither read nor rewritten. A table has one writer at a time.
+A partition that has reached ``max_layers`` is merged into one layer by the next load that touches it. A table has one
+writer at a time, and all its loads follow one rule.
 """
 
 import json
@@ -15,26 +15,28 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillcurve.errors import InputError
 from fillcurve.operators.cleaning import latest_per_key
+from fillcurve.schema import quoted
 from fillcurve.sources.outputs import literal_pattern
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+MAX_LAYERS = 8
 
 _WHOLE = "all"
-_NO_LOADS = {"number": 0, "attempts": {}}
+_NO_LOADS = {"number": 0, "layers": {}}
 
 
 class StoredTable:
     """The table at ``path``. ``day`` gives each row a date that depends on its key alone; without it, all share one."""
 
-    def __init__(self, spark: SparkSession, path: str, day: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, day: Column | None = None, max_layers: int = MAX_LAYERS) -> None:
         self.spark = spark
         self.path = path
+        self._max_layers = max_layers
         self._is_whole = day is None
         self._partition = F.lit(_WHOLE) if day is None else day.cast("string")
         self._location = spark._jvm.org.apache.hadoop.fs.Path
@@ -45,100 +47,99 @@ class StoredTable:
         return len(self._manifests(load_id)) > 0
 
     def changed_by(self, load_id: str) -> list[str]:
-        """The partitions that a finished load rewrote."""
+        """The partitions that a finished load wrote to."""
         return self._last_manifest(load_id)["changed"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of the last finished load."""
+    def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished load: all of it, or some partitions, or the keys that match ``among``."""
         manifest = self._last_manifest()
         if manifest is None:
             raise InputError(f"no load has finished in {self.path}")
-        return self._scan(manifest, partitions)
+        wanted = manifest["layers"].keys() & (manifest["layers"] if partitions is None else partitions)
+        layered = {value for value in wanted if len(manifest["layers"][value]) > 1}
+        rows = self._scan(manifest, wanted - layered, among)
+        if layered:
+            rows = rows.unionByName(_merged(self._scan(manifest, layered, among), **manifest["rule"]))
+        return rows.where("NOT _deleted").drop("_load", "_deleted")
 
     def live_folders(self) -> list[str]:
         """The folders that the table consists of. A retention job may remove the other ones under ``data``."""
-        manifest = self._last_manifest()
-        return self._folders(manifest, None) if manifest else []
+        manifest = self._last_manifest() or _NO_LOADS
+        return self._folders(manifest, manifest["layers"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         return [_WHOLE] if self._is_whole else rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def merge(self, load_id: str, rows: DataFrame, combine: Combine, partitions: Collection[str] | None = None) -> None:
-        """Replace ``partitions``, by default those of ``rows``, with ``combine(their stored rows, rows)``."""
-        if self.has_load(load_id):
-            return
-        if partitions is None:
-            partitions = self.partitions_of(rows)
-        last = self._last_manifest() or {**_NO_LOADS, "schema": rows.schema.jsonValue()}
-        merged = combine(self._scan(last, partitions), rows).withColumn("part", self._partition)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        self._store(load_id, merged.hint("rebalance", "part"), partitions, last)
-
-    def derive(self, load_id: str, source: "StoredTable", transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Rebuild the partitions that the same load changed in ``source``, as ``transform`` of its rows there.
-
-        Those rows are already laid out by partition, so they are written without a shuffle.
-        """
-        if not self.has_load(load_id):
-            partitions = source.changed_by(load_id)
-            rows = transform(source.read(partitions)).withColumn("part", self._partition)
-            self._store(load_id, rows, partitions, self._last_manifest() or _NO_LOADS)
-
-    def overwrite(self, load_id: str, rows: DataFrame) -> None:
-        """Let ``rows`` be all that their partitions hold."""
-        self.merge(load_id, rows, lambda stored, new: new)
-
-    def upsert(self, load_id: str, rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]) -> None:
-        """Keep for each key the row with the greatest ``precedence``, whether it is stored or new."""
-        self.merge(load_id, rows, lambda stored, new: latest_per_key(stored.unionByName(new), keys, precedence))
+    def upsert(self, load_id: str, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> None:
+        """Keep for each key the row that is greatest in the SQL expressions ``precedence``, and then the newest."""
+        self._add_layer(load_id, rows, {"how": "latest", "keys": list(keys), "precedence": list(precedence)})
 
     def accumulate(self, load_id: str, totals: DataFrame, keys: Sequence[str]) -> None:
         """Add every column of ``totals`` that is not a key to the stored row of its key."""
-        sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in keys]
-        self.merge(load_id, totals, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*sums))
+        self._add_layer(load_id, totals, {"how": "sum", "keys": list(keys)})
 
-    def replace(
-        self, load_id: str, rows: DataFrame, scope: DataFrame, partitions: Collection[str] | None = None
-    ) -> None:
-        """Delete the stored rows that match a row of ``scope`` in all its columns, and insert ``rows``."""
+    def replace(self, load_id: str, rows: DataFrame, scope: DataFrame) -> None:
+        """Delete the stored rows that match a row of ``scope`` in all its columns, and insert ``rows`` in that scope."""
+        deletions = scope.withColumn("_deleted", F.lit(True))
+        changes = rows.withColumn("_deleted", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
+        self._add_layer(load_id, changes, {"how": "replace", "keys": scope.columns})
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(scope, scope.columns, "left_anti").unionByName(new).selectExpr(*new.columns)
-
-        self.merge(load_id, rows, combine, self.partitions_of(scope) if partitions is None else partitions)
+    def overwrite(
+        self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Let a small table consist of ``rows``, or of ``combine(its stored rows, rows)``."""
+        if self.has_load(load_id):
+            return
+        last = self._last_manifest()
+        if combine:
+            rows = combine(self.read() if last else rows.limit(0), rows)
+        emptied = {**(last or _NO_LOADS), "layers": {}}
+        self._store(load_id, _as_layer(rows, emptied), {"how": "overwrite"}, emptied)
 
-    def _store(self, load_id: str, rows: DataFrame, partitions: Collection[str], last: dict) -> None:
+    def _add_layer(self, load_id: str, rows: DataFrame, rule: dict) -> None:
+        if self.has_load(load_id):
+            return
+        last = self._last_manifest() or _NO_LOADS
+        if last.get("rule", rule) != rule:
+            raise InputError(f"{self.path} merges its loads by {last['rule']}, not by {rule}")
+        layer = _as_layer(rows, last)
+        full = {value for value, layers in last["layers"].items() if len(layers) >= self._max_layers}
+        if compacted := full and full.intersection(self.partitions_of(rows)):
+            layer = layer.unionByName(self._scan(last, compacted))
+            last = {**last, "layers": {value: own for value, own in last["layers"].items() if value not in compacted}}
+        if compacted or rule["how"] != "replace":
+            layer = _merged(layer, **rule).where(~(F.col("_deleted") & self._partition.isin(compacted)))
+        self._store(load_id, layer, rule, last)
+
+    def _store(self, load_id: str, layer: DataFrame, rule: dict, last: dict) -> None:
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/data/{attempt}"
-        rows.write.partitionBy("part").parquet(folder)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        layer.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         written = [
             status.getPath().getName().removeprefix("part=")
             for status in self._files.globStatus(self._location(f"{literal_pattern(folder)}/part=*"))
         ]
-        if not set(written) <= set(partitions):
-            raise InputError(f"load {load_id!r} has rows outside the partitions that it was merged with")
-        kept = {value: earlier for value, earlier in last["attempts"].items() if value not in partitions}
         manifest = {
             "number": last["number"] + 1,
-            "schema": rows.drop("part").schema.jsonValue(),
-            "changed": sorted(partitions),
-            "attempts": kept | dict.fromkeys(written, attempt),
+            "schema": layer.schema.jsonValue(),
+            "rule": rule,
+            "changed": sorted(written),
+            "layers": last["layers"] | {value: [*last["layers"].get(value, []), attempt] for value in written},
         }
         self._publish(load_id, manifest)
 
-    def _folders(self, manifest: dict, partitions: Collection[str] | None) -> list[str]:
-        return [
-            f"{self.path}/data/{attempt}/part={value}"
-            for value, attempt in manifest["attempts"].items()
-            if partitions is None or value in partitions
-        ]
+    def _folders(self, manifest: dict, partitions: Collection[str]) -> list[str]:
+        layers = manifest["layers"]
+        return [f"{self.path}/data/{attempt}/part={value}" for value in sorted(partitions) for attempt in layers[value]]
 
-    def _scan(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
+    def _scan(self, manifest: dict, partitions: Collection[str], among: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        folders = self._folders(manifest, partitions)
-        rows = reader.parquet(*map(literal_pattern, folders), recursiveFileLookup=True)
-        return rows if folders else rows.where("false")
+        rows = reader.parquet(*map(literal_pattern, self._folders(manifest, partitions)), recursiveFileLookup=True)
+        if not partitions:
+            return rows.where("false")
+        return rows if among is None else rows.join(among, among.columns, "left_semi")
 
     def _manifests(self, load_id: str | None = None) -> Sequence:
         name = "*" if load_id is None else quote(load_id, safe="")
@@ -167,6 +168,22 @@ class StoredTable:
             raise OSError(f"could not publish load {load_id!r} in {self.path}")
 
 
+def _as_layer(rows: DataFrame, last: dict) -> DataFrame:
+    deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
+    return rows.withColumns({"_deleted": deleted, "_load": F.lit(last["number"] + 1)})
+
+
+def _merged(layers: DataFrame, how: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    """The rows that several layers stand for."""
+    if how == "latest":
+        return latest_per_key(layers, keys, [*map(F.expr, precedence), "_load"])
+    if how == "sum":
+        sums = [F.sum(quoted(name)).alias(name) for name in layers.drop(*keys, "_deleted", "_load").columns]
+        return layers.groupBy(*keys).agg(*sums, F.lit(False).alias("_deleted"), F.max("_load").alias("_load"))
+    newest = F.max("_load").over(Window.partitionBy(*keys))
+    return layers.withColumn("_newest", newest).where("_load = _newest").drop("_newest")
+
+
 def daily_table(spark: SparkSession, path: str, time: Column | str) -> StoredTable:
     """A stored table with one partition per date of ``time``."""
     return StoredTable(spark, path, F.to_date(time))

@@ -5,14 +5,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fillcurve.config import DEFAULT_CONFIG, INTERVAL_MINUTES, Config
-from fillcurve.functions.times import day_first_time, minute_number, minute_time
+from fillcurve.functions.times import day_first_time, hour_start, minute_number, minute_time
 from fillcurve.jobs.upserts import merge_bars
-from fillcurve.operators.cleaning import SNAPSHOT_PRECEDENCE, latest_per_key, rejection_reason, valid_snapshots
+from fillcurve.operators.cleaning import (
+    SNAPSHOT_PRECEDENCE,
+    current_bars,
+    latest_per_key,
+    rejection_reason,
+    valid_snapshots,
+)
 from fillcurve.operators.enrichment import enrich_book
 from fillcurve.operators.features import measured_snapshots
 from fillcurve.operators.pricing import bid_columns, bid_totals, book_from_totals, cost_curves
 from fillcurve.operators.rolling import feature_sql, slot_totals
-from fillcurve.schema import BAR_SPREAD, BOOK_MEASURES, HORIZONS, INTERVAL_KEY, LABELS, SCENARIO_KEY, trailing
+from fillcurve.schema import (
+    BAR_SPREAD,
+    BOOK_MEASURES,
+    HISTORY_BAR_VALUES,
+    HORIZONS,
+    HOUR_KEY,
+    INTERVAL_KEY,
+    LABELS,
+    SCENARIO_KEY,
+    trailing,
+)
 from fillcurve.session import cached, materialize
 from fillcurve.sources.files import write_table
 from fillcurve.sources.stored_table import StoredTable, daily_table
@@ -62,13 +78,14 @@ def match_bars(book: DataFrame, bars: DataFrame, path: str) -> DataStreamWriter:
     def merge(load_id: str, new_book: DataFrame, new_bars: DataFrame) -> None:
         bar_table = merge_bars(f"{path}/bars", load_id, new_bars)
         snapshots = valid_snapshots(new_book).select(*_SNAPSHOT_KEY)
-        dates = {*enriched.partitions_of(snapshots), *bar_table.changed_by(load_id)}
-
-        def rematch(stored: DataFrame, new: DataFrame) -> DataFrame:
-            matched = enrich_book(stored.select(*_SNAPSHOT_KEY).unionByName(new), bar_table.read(dates))
-            return matched.select(*_SNAPSHOT_KEY, "bar_id", "vwap", "avg_bid_ask_spread", BAR_SPREAD)
-
-        enriched.merge(load_id, snapshots, rematch, dates)
+        revised_dates = bar_table.changed_by(load_id)
+        dates = {*enriched.partitions_of(snapshots), *revised_dates}
+        if enriched.live_folders():
+            stored = enriched.read(revised_dates).withColumn("hour_start", hour_start("minute_ts"))
+            revised = stored.join(current_bars(new_bars), list(HOUR_KEY), "left_semi")
+            snapshots = snapshots.union(revised.select(*_SNAPSHOT_KEY))
+        matched = enrich_book(snapshots, bar_table.read(dates))
+        enriched.upsert(load_id, matched.select(*_SNAPSHOT_KEY, "bar_id", *HISTORY_BAR_VALUES, BAR_SPREAD), _SNAPSHOT_KEY)
 
     return for_each_load_of_feeds(book, bars, merge)
 
@@ -79,19 +96,16 @@ def curves_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def keep_cost_curves(book: DataFrame, path: str, config: Config = DEFAULT_CONFIG) -> DataStreamWriter:
-    """Add each batch to stored bid totals per interval, and price the days that it touches again.
-
-    Pricing is plain arithmetic, so that costs less than merging into the stored curves, which are 20 times as long.
-    """
+    """Add each batch to stored bid totals per interval, and price only the intervals that it touches again."""
     totals = daily_table(book.sparkSession, f"{path}/totals", "time_interval")
     curves = curves_table(book.sparkSession, path)
 
-    def price(rows: DataFrame) -> DataFrame:
-        return cost_curves(book_from_totals(rows), config.order_sizes).select(*SCENARIO_KEY, "snapshots", *LABELS)
-
     def merge(load_id: str, snapshots: DataFrame) -> None:
-        totals.accumulate(load_id, materialize(bid_totals(snapshots, config.interval_minutes)), INTERVAL_KEY)
-        curves.derive(load_id, totals, price)
+        added = materialize(bid_totals(snapshots, config.interval_minutes))
+        totals.accumulate(load_id, added, INTERVAL_KEY)
+        touched = added.select(*INTERVAL_KEY)
+        priced = cost_curves(book_from_totals(totals.read(totals.changed_by(load_id), touched)), config.order_sizes)
+        curves.replace(load_id, priced.select(*SCENARIO_KEY, "snapshots", *LABELS), touched)
 
     return for_each_load(valid_snapshots(book), merge)
 

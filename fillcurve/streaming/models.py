@@ -40,10 +40,10 @@ def keep_predictions(
 
     def merge(load_id: str, new_book: DataFrame, new_bars: DataFrame) -> None:
         scope, dates = store.apply(load_id, new_book, new_bars)
-        revised = store.features.read(dates).join(scope, scope.columns, "left_semi")
+        revised = store.features.read(dates, among=scope)
         scored = predict(feature_rows(revised, config, labels=False, scaler=scaler), model)
         rows = scored.select(*SCENARIO_KEY, "y_pred", F.to_date("time_interval").alias("trade_date"))
-        predictions.replace(load_id, rows, scope, dates)
+        predictions.replace(load_id, rows, scope)
 
     return for_each_load_of_feeds(book, bars, merge)
 

@@ -1,15 +1,19 @@
 """Tables that are kept up to date load by load, also across failures."""
 
 import datetime as dt
+import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from fillcurve.errors import InputError
 from fillcurve.jobs.refresh import FeatureStore
 from fillcurve.jobs.upserts import merge_bars
 from fillcurve.operators.features import interval_features
 from fillcurve.session import small_frame
-from fillcurve.sources.stored_table import daily_table
+from fillcurve.sources.stored_table import StoredTable, daily_table
+from fillcurve.streaming.batches import catch_up
+from fillcurve.streaming.book import curves_table, keep_cost_curves
 from tests.support import assert_same_rows, at, bar, bar_frame, book_frame, snapshot, stopping_before
 
 MONDAY, TUESDAY = at("2024-04-01 09:00"), at("2024-04-02 09:00")
@@ -39,19 +43,23 @@ def test_a_load_that_stops_changes_nothing_and_can_run_again(spark, table):
     assert table.read().collect() == [(MONDAY, 11)]
 
 
-def test_other_days_keep_their_files_and_an_emptied_day_disappears(spark, table):
-    table.accumulate("first", totals(spark, (MONDAY, 1), (TUESDAY, 2)), ["time"])
+def test_other_days_keep_their_files_and_an_emptied_day_disappears(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), F.to_date("time"), max_layers=2)
+    first = totals(spark, (MONDAY, 1), (TUESDAY, 2))
+    table.replace("first", first, scope=first.select("time"))
     monday_files = [folder for folder in table.live_folders() if folder.endswith("2024-04-01")]
-    table.replace("second", totals(spark), scope=totals(spark, (TUESDAY, 0)).select("time"))
+    for load_id in ("deleting", "compacting"):
+        table.replace(load_id, totals(spark), scope=totals(spark, (TUESDAY, 0)).select("time"))
+        assert table.read().collect() == [(MONDAY, 1)]
     assert table.live_folders() == monday_files
-    assert table.read().collect() == [(MONDAY, 1)]
 
 
-def test_rows_outside_the_named_partitions_are_refused(spark, table):
-    with pytest.raises(InputError, match="outside"):
-        table.merge("first", totals(spark, (MONDAY, 1)), lambda stored, new: new, ["2024-04-02"])
+def test_a_table_needs_a_load_and_keeps_to_one_rule(spark, table):
     with pytest.raises(InputError, match="no load has finished"):
         table.read()
+    table.accumulate("first", totals(spark, (MONDAY, 1)), ["time"])
+    with pytest.raises(InputError, match="merges its loads by"):
+        table.upsert("second", totals(spark, (MONDAY, 1)), ["time"])
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 2, 0, 1)])
@@ -95,11 +103,28 @@ def test_refreshed_features_equal_a_rebuild_after_every_load(spark, tmp_path):
     assert last_files[0] == last_files[1] != []
 
 
-def test_a_derived_table_follows_only_the_days_that_a_load_changed(spark, table, tmp_path):
-    doubled, folders = daily_table(spark, str(tmp_path / "doubled"), "time"), []
-    for load_id, rows in {"first": [(MONDAY, 1), (TUESDAY, 2)], "empty": [], "late": [(TUESDAY, 3)]}.items():
-        table.accumulate(load_id, totals(spark, *rows), ["time"])
-        doubled.derive(load_id, table, lambda day: day.selectExpr("time", "2 * amount AS amount"))
-        folders.append(set(doubled.live_folders()))
-    assert sorted(doubled.read().collect()) == [(MONDAY, 2), (TUESDAY, 10)]
-    assert [len(folders[0] & later) for later in folders] == [2, 2, 1]
+def test_layers_are_merged_once_a_day_has_too_many(spark, tmp_path):
+    table, folders = StoredTable(spark, str(tmp_path), F.to_date("time"), max_layers=3), []
+    for number, rows in enumerate([[(MONDAY, 1), (TUESDAY, 2)], [], [(TUESDAY, 3)], [(TUESDAY, 4)], [(TUESDAY, 5)]]):
+        table.accumulate(str(number), totals(spark, *rows), ["time"])
+        folders.append(len(table.live_folders()))
+    assert sorted(table.read().collect()) == [(MONDAY, 1), (TUESDAY, 14)]
+    assert folders == [2, 2, 3, 4, 2]
+
+
+def test_one_late_row_rewrites_no_other_symbol_or_interval(spark, tmp_path):
+    times = [MONDAY + dt.timedelta(minutes=minute) for minute in (0, 5, 10)]
+    first = [snapshot(n, symbol, time) for n, (symbol, time) in enumerate(itertools.product("AB", times))]
+    book_frame(spark, []).write.parquet(f"{tmp_path}/landing")
+    stream = spark.readStream.schema(book_frame(spark, []).schema).parquet(f"{tmp_path}/landing")
+    curves, folders = curves_table(spark, str(tmp_path)), []
+    for load in (first, [snapshot(9, "A", times[1], price=50.0)]):
+        book_frame(spark, load).write.mode("append").parquet(f"{tmp_path}/landing")
+        catch_up(keep_cost_curves(stream, str(tmp_path)), f"{tmp_path}/checkpoint")
+        folders.append(set(map(str, tmp_path.glob("*/data/*/part=*"))))
+
+    for folder in folders[1] - folders[0]:
+        assert spark.read.parquet(folder).select("symbol", "time_interval").distinct().collect() == [("A", times[1])]
+    assert len(folders[1] - folders[0]) == 2
+    prices = curves.read().where("order_size = 5000").orderBy("symbol", "time_interval").collect()
+    assert [row.selling_cost_label for row in prices] == [99.875, 74.875, 99.875, 99.875, 99.875, 99.875]
