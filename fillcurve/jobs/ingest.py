@@ -1,21 +1,27 @@
 """Loading the feeds into typed tables. Each job replaces its own output, so a rerun doubles nothing."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
+from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, hour_start, year_first_time
+from fillcurve.operators import histories
 from fillcurve.operators.cleaning import rejection_reason, valid_bars, valid_snapshots
 from fillcurve.operators.enrichment import enrich_book
-from fillcurve.schema import BAR_VALUES
-from fillcurve.session import cached
+from fillcurve.operators.lookups import join_lookup
+from fillcurve.schema import BAR_VALUES, HISTORY_BAR_VALUES, HOUR_KEY, quoted
+from fillcurve.session import materialize
 from fillcurve.sources import deliveries
 from fillcurve.sources.feeds import read_hourly_bars, read_minute_book
 from fillcurve.sources.files import write_table
+from fillcurve.sources.outputs import replacing
+
+_PARTITIONS = ("status", "trade_date")
 
 log = logging.getLogger(__name__)
 
@@ -39,28 +45,34 @@ class Enriched(NamedTuple):
 
 
 def load_minute_book(spark: SparkSession, source: str, target: str, config: Config = DEFAULT_CONFIG) -> Loaded:
-    """Write the valid snapshots in ``source`` to ``target``/valid and the others to ``target``/rejected."""
-    return _load(read_minute_book(spark, source, config), day_first_time("time_minute"), valid_snapshots, target)
+    """Write the snapshots in ``source`` to the table ``target``, partitioned by ``status`` and, if valid, by date."""
+    feed = read_minute_book(spark, source, config)
+    return _load(feed, "minute_ts", day_first_time("time_minute"), valid_snapshots(feed).columns, target)
 
 
 def load_hourly_bars(spark: SparkSession, source: str, target: str, config: Config = DEFAULT_CONFIG) -> Loaded:
-    """Write the valid bars in ``source`` to ``target``/valid and the others to ``target``/rejected."""
-    return _load(read_hourly_bars(spark, source, config), year_first_time("time_hour"), valid_bars, target)
-
-
-def _load(feed: DataFrame, time: Column, keep_valid: Callable[[DataFrame], DataFrame], target: str) -> Loaded:
-    with cached(feed):
-        valid, kept = _store(keep_valid(feed), f"{target}/valid")
-        flawed = feed.withColumn("status", rejection_reason(feed, time)).where("status IS NOT NULL")
-        rejected, set_aside = _store(flawed, f"{target}/rejected")
-    log.info("%s: read %d rows, kept %d", target, kept + set_aside, kept)
-    return Loaded(valid, rejected, kept + set_aside, kept)
-
+    """Write the bars in ``source`` to the table ``target``, partitioned by ``status`` and, if valid, by date."""
+    feed = read_hourly_bars(spark, source, config)
+    return _load(feed, "time_hour_clean", year_first_time("time_hour"), valid_bars(feed).columns, target)
+
+
+def _load(feed: DataFrame, time: str, parsed: Column, valid_columns: Sequence[str], target: str) -> Loaded:
+    """Read the feed once, and count its rows while they are written."""
+    is_valid, counts = F.col("status") == "valid", Observation()
+    rows = (
+        feed.withColumn(time, computed_once(parsed))
+        .withColumn("status", F.coalesce(rejection_reason(feed, F.col(time)), F.lit("valid")))
+        .withColumns({"trade_date": F.when(is_valid, F.to_date(time)), "hour_of_day": F.hour(time)})
+        .hint("rebalance", *_PARTITIONS)
+        .observe(counts, F.count("*").alias("read"), F.count_if(is_valid).alias("kept"))
+    )
+    replacing(rows, target, _PARTITIONS).save(format="parquet")
+    read, kept = counts.get["read"], counts.get["kept"]
+    log.info("%s: read %d rows, kept %d", target, read, kept)
 
-def _store(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    written = Observation()
-    write_table(df.observe(written, F.count("*").alias("rows")), path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), written.get["rows"]
+    stored = feed.sparkSession.read.schema(rows.schema).parquet(target)
+    rejected = stored.where(~is_valid).select(*map(quoted, feed.drop("status").columns), "status")
+    return Loaded(stored.where(is_valid).select(*map(quoted, valid_columns)), rejected, read, kept)
 
 
 def enrich_feeds(book: DataFrame, bars: DataFrame) -> Enriched:
@@ -81,6 +93,19 @@ def enrich_feeds(book: DataFrame, bars: DataFrame) -> Enriched:
     return enriched
 
 
+def load_histories(files: DataFrame) -> Enriched:
+    """Give every snapshot of delivered histories the current bar of its hour, and report the row counts."""
+    snapshots = materialize(deliveries.history_snapshots(files).drop("bids"))
+    bars = materialize(deliveries.history_bars(files))
+    hourly = snapshots.withColumn("hour_start", hour_start("minute_ts"))
+    rows = join_lookup(hourly, histories.current_bars(bars), HOUR_KEY, ["file_id", "line_no"], "left")
+    # An hour has one current bar at most, so the join keeps the number of snapshots.
+    count = snapshots.count()
+    enriched = Enriched(rows.select(*snapshots.columns, "bar_file_id", *HISTORY_BAR_VALUES), count, bars.count(), count)
+    log.info("%d snapshots and %d bars give %d rows", enriched.snapshots, enriched.bars, enriched.joined)
+    return enriched
+
+
 def check_deliveries(files: DataFrame, quarantine: str) -> DataFrame:
     """Write the delivered files that cannot be loaded to ``quarantine``, and report on every file."""
     inspected = deliveries.inspect_files(files)

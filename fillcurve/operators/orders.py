@@ -1,9 +1,10 @@
 """Pricing a desk's actual sell orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, INTERVAL_MINUTES, Config
+from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import interval_start
 from fillcurve.operators.cleaning import SNAPSHOT_PRECEDENCE
 from fillcurve.operators.features import batch_scaler, feature_intervals, model_columns
@@ -81,3 +82,57 @@ def fill_orders(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
             f"l{level}_bidprice AS fill_price, left_{level} AS remaining_size)"
         )
     return walk.selectExpr("order_id", f"inline(array({', '.join(fills)}))").where("fill_size > 0")
+
+
+def liquidate_orders(orders: DataFrame, snapshots: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
+    """Sell each order into its interval's book, and what remains into the later books of that date.
+
+    One row per complete order of positive size, with what was sold, its mean price, the unsold share, and the number
+    and last of the intervals in which something sold. Orders do not deplete the books for each other. A day's bids form
+    one ladder, which the calendar bounds, so orders are never multiplied by intervals.
+    """
+    placed = distinct_orders(orders.where("symbol IS NOT NULL AND placed_at IS NOT NULL AND order_size > 0"), minutes)
+    placed = placed.withColumn("trade_date", F.to_date("time_interval"))
+    day = ["symbol", "trade_date"]
+    rungs = [
+        f"(time_interval AS time, {level} AS level, l{level}_bidsize AS size, l{level}_bidprice AS price)"
+        for level in range(1, book_depth(snapshots.columns) + 1)
+    ]
+    ladders = (
+        resample_book(snapshots, minutes)
+        .withColumn("trade_date", F.to_date("time_interval"))
+        .join(placed.select(*day).distinct(), day, "left_semi")
+        .selectExpr(*day, f"explode(array({', '.join(rungs)})) AS rung")
+        .where("rung.size > 0")
+        .groupBy(*day)
+        .agg(F.sort_array(F.collect_list("rung")).alias("ladder"))
+    )
+
+    def take(sale: Column, rung: Column) -> Column:
+        fill = F.least(rung["size"], sale["remaining"])
+        further = F.struct(
+            (sale["remaining"] - fill).alias("remaining"),
+            (sale["filled"] + fill).alias("filled"),
+            (sale["proceeds"] + fill * rung["price"]).alias("proceeds"),
+            (sale["intervals"] + (~rung["time"].eqNullSafe(sale["last"])).cast("int")).alias("intervals"),
+            rung["time"].alias("last"),
+        )
+        return F.when((sale["remaining"] > 0) & (rung["time"] >= F.col("time_interval")), further).otherwise(sale)
+
+    unsold = F.expr(
+        "(double(order_size) AS remaining, 0D AS filled, 0D AS proceeds, 0 AS intervals, NULL::timestamp_ntz AS last)"
+    )
+    return (
+        join_lookup(placed, ladders, day, ["order_id"], "left")
+        .withColumn("sale", computed_once(F.coalesce(F.aggregate("ladder", unsold, take), unsold)))
+        .selectExpr(
+            "order_id",
+            "symbol",
+            "order_size",
+            "sale.filled AS filled_size",
+            "try_divide(sale.proceeds, sale.filled) AS mean_price",
+            "sale.remaining / order_size AS slippage",
+            "sale.intervals AS intervals_used",
+            "sale.last AS last_interval",
+        )
+    )

@@ -6,13 +6,14 @@ from fillcurve.config import DEFAULT_CONFIG, Config
 from fillcurve.jobs.extraction import build_feature_table
 from fillcurve.operators import features, scenarios
 from fillcurve.operators.cleaning import blank_non_finite, scorable_rows
+from fillcurve.operators.histories import history_features
 from fillcurve.operators.rolling import rolling_rows
 from fillcurve.operators.scaling import centre_constants, fit_scaler, standardize, standardize_within
 from fillcurve.operators.splits import in_latest_dates
 from fillcurve.schema import BOOK_MEASURES, FEATURES, INTERVAL_KEY, LABELS, TRAILING_NAMES, trailing
 from fillcurve.session import materialize, new_work_folder
-from fillcurve.sources import tables
-from fillcurve.sources.results import load_scaler, save_scaler
+from fillcurve.sources import deliveries, tables
+from fillcurve.sources.results import load_scaler, save_scaler, write_features
 
 ROW_FEATURES = trailing(BOOK_MEASURES, {"15r": 15, "60r": 60})
 
@@ -83,6 +84,16 @@ def extract_features_unlabelled(
     return build_feature_table(spark, data_dir, output or new_work_folder(spark, "features"), config, labels=False)
 
 
+def extract_features_from_files(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
+    """Each security's own scaled, labelled features from a vendor's files at their full depth, also written as CSV."""
+    files = tables.vendor_files(spark, data_dir)
+    table = history_features(deliveries.history_snapshots(files), deliveries.history_bars(files), config)
+    write_features(table, output or new_work_folder(spark, "features"))
+    return table
+
+
 def extract_features_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table under every usable saved setting, to compare interval lengths and order sizes."""
     configs = scenarios.check_configs(tables.run_configs(spark, data_dir))

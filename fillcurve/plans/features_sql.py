@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from fillcurve import schema
-from fillcurve.plans.pricing_sql import COST_CURVES_BY_CONFIG
-from fillcurve.plans.shared_sql import BARS, CURVES, FINITE, SNAPSHOTS, STORED_ROWS, each
+from fillcurve.plans.pricing_sql import COST_CURVES_BY_CONFIG, level_curves
+from fillcurve.plans.shared_sql import BARS, CURVES, FINITE, HISTORIES, SNAPSHOTS, STORED_ROWS, each
 from fillcurve.schema import FEATURES, LABELS, TRAILING, TRAILING_NAMES, Trailing, trailing
 
 _SHORT = [feature for feature in TRAILING if feature.length <= 60]
@@ -94,6 +94,24 @@ EXTRACT_FEATURES_LABELLED = f"WITH {FEATURE_TABLES} FROM labelled_features"
 
 EXTRACT_FEATURES_UNLABELLED = f"WITH {FEATURE_TABLES} FROM unlabelled_features"
 
+EXTRACT_FEATURES_FROM_FILES = f"""WITH {HISTORIES}, {level_curves("symbol")},
+measured AS (
+    SELECT *, {each("l1_#size / nullif(tot_#size, 0) AS l1_#size_perc", ["bid", "ask"])},
+           l1_askprice - l1_bidprice AS level1_spread, level1_spread / nullif(l1_askprice, 0) AS level1_spread_perc,
+           avg_bid_ask_spread / nullif(vwap, 0) AS onehour_bidask_spread_perc
+    FROM history),
+rolling AS (
+    SELECT symbol, minute_ts, {", ".join(f"{_over_time(feature)} AS {feature.name}" for feature in TRAILING)}
+    FROM measured QUALIFY row_number() OVER (PARTITION BY symbol, minute_ts) = 1),
+complete AS (
+    SELECT *, order_size::DOUBLE AS vol
+    FROM ({_usable("rolling", "hour(minute_ts) >= 9")}) JOIN level_curves USING (symbol, time_interval)
+    WHERE selling_cost_label IS NOT NULL)
+SELECT symbol, time_interval, order_size,
+       {each("CASE WHEN #_deviation > 1e-9 * abs(#_mean) THEN (# - #_mean) / #_deviation ELSE 0 END AS #", FEATURES)},
+       selling_cost_label, slippage
+FROM complete JOIN (SELECT symbol, {moments(FEATURES)} FROM complete GROUP BY ALL) USING (symbol)"""
+
 EXTRACT_FEATURES_BY_CONFIG = f"""WITH config_curves AS MATERIALIZED ({COST_CURVES_BY_CONFIG}), {FEATURE_TABLES},
 warm AS (
     SELECT *, order_size::DOUBLE AS vol

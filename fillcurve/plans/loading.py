@@ -17,14 +17,14 @@ def ingest_minute_book(spark: SparkSession, data_dir: str, output: str | None =
     """Load the minute feed from CSV into a typed table, setting incomplete and unreadable snapshots aside."""
     folder = output or new_work_folder(spark, "minute-book")
     config = replay_as_csv(tables.minute_book(spark, data_dir), f"{folder}/feed")
-    return ingest.load_minute_book(spark, f"{folder}/feed", folder, config).valid
+    return ingest.load_minute_book(spark, f"{folder}/feed", f"{folder}/table", config).valid
 
 
 def ingest_hourly_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the hourly feed from CSV into a typed table, setting incomplete and unreadable bars aside."""
     folder = output or new_work_folder(spark, "hourly-bars")
     config = replay_as_csv(tables.hourly_bars(spark, data_dir), f"{folder}/feed")
-    return ingest.load_hourly_bars(spark, f"{folder}/feed", folder, config).valid
+    return ingest.load_hourly_bars(spark, f"{folder}/feed", f"{folder}/table", config).valid
 
 
 def enrich_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def validate_feed_files(spark: SparkSession, data_dir: str, output: str | None =
     return ingest.check_deliveries(tables.feed_files(spark, data_dir), output or new_work_folder(spark, "quarantine"))
 
 
+def load_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot of a vendor's files, whatever further columns they have, with the current bar of its hour."""
+    return ingest.load_histories(tables.vendor_files(spark, data_dir)).rows
+
+
 def upsert_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar of each symbol and hour, after merging the feed load by load."""
     folder = new_work_folder(spark, "current-bars")

@@ -1,6 +1,6 @@
 """The results of the loading jobs in DuckDB SQL."""
 
-from fillcurve.plans.shared_sql import BARS, FILE_LINES, FINITE, QUOTES, SNAPSHOTS, STORED_ROWS, each
+from fillcurve.plans.shared_sql import BARS, FILE_LINES, FINITE, HISTORIES, QUOTES, SNAPSHOTS, STORED_ROWS, each
 from fillcurve.schema import BAR_VALUES, FEATURES, LABELS, level_columns
 
 INGEST_MINUTE_BOOK = f"""WITH {SNAPSHOTS}
@@ -29,6 +29,8 @@ SELECT file_id, symbol, feed, deliveries, status,
        (SELECT count(*) FROM good_lines WHERE good_lines.file_id = files.file_id) AS good_lines
 FROM files"""
 
+LOAD_VENDOR_FILES = f"WITH {HISTORIES} FROM history"
+
 UPSERT_HOURLY_BARS = f"""WITH {BARS}
 SELECT symbol, hour_start, bar_id, {each("#", BAR_VALUES)}, received_at FROM current_bars"""
 

@@ -49,6 +49,11 @@ def order_fills_at_last_snapshot(spark: SparkSession, data_dir: str) -> DataFram
     return orders.fill_orders(tables.sell_orders(spark, data_dir), _snapshots(spark, data_dir))
 
 
+def liquidate_sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each order takes and what it fetches, if its remainder is carried through the day's later intervals."""
+    return orders.liquidate_orders(tables.sell_orders(spark, data_dir), _snapshots(spark, data_dir))
+
+
 def best_hours_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hours of the day in which each order size of each security sells best."""
     return cost_reports.best_hours(resample_book(spark, data_dir))

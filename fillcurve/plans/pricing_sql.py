@@ -17,21 +17,28 @@ SELECT symbol, order_size, hour(time_interval)::INT AS hour_of_day, slippage,
        10000 * (1 - selling_cost_label / l1_bidprice) AS discount
 FROM curves WHERE selling_cost_label IS NOT NULL AND l1_bidprice > 0"""
 
-COST_CURVES_FROM_FILES = f"""WITH {FILE_LINES}, {SIZES},
+
+def level_curves(keys: str) -> str:
+    """Subqueries that end in ``level_curves``: the cost curves of ``file_levels``, per interval and the given keys."""
+    in_level_order = f"OVER (PARTITION BY {keys}, time_interval ORDER BY book_level)"
+    return f"""{SIZES},
 levels AS (
-    SELECT file_id, symbol, time_bucket(INTERVAL 5 MINUTE, minute_ts) AS time_interval, book_level,
+    SELECT {keys}, time_bucket(INTERVAL 5 MINUTE, minute_ts) AS time_interval, book_level,
            avg(bid_price) AS price, sum(bid_size) AS size
     FROM file_levels GROUP BY ALL),
 stacked AS (
-    SELECT *, max(above) OVER (PARTITION BY file_id, time_interval ORDER BY book_level) AS most_above
-    FROM (SELECT *, sum(size) OVER (PARTITION BY file_id, time_interval ORDER BY book_level) - size AS above
-          FROM levels)),
+    SELECT *, max(above) {in_level_order} AS most_above
+    FROM (SELECT *, sum(size) {in_level_order} - size AS above FROM levels)),
 fills AS (
     SELECT *, CASE WHEN order_size > most_above THEN least(size, order_size - above) ELSE 0 END AS fill
-    FROM stacked, sizes)
-SELECT file_id, symbol, time_interval, order_size, max(book_level) AS book_levels,
-       sum(fill * price) / nullif(sum(fill), 0) AS selling_cost_label, 1 - sum(fill) / order_size AS slippage
-FROM fills GROUP BY file_id, symbol, time_interval, order_size"""
+    FROM stacked, sizes),
+level_curves AS (
+    SELECT {keys}, time_interval, order_size, max(book_level) AS book_levels,
+           sum(fill * price) / nullif(sum(fill), 0) AS selling_cost_label, 1 - sum(fill) / order_size AS slippage
+    FROM fills GROUP BY {keys}, time_interval, order_size)"""
+
+
+COST_CURVES_FROM_FILES = f"WITH {FILE_LINES}, {level_curves('file_id, symbol')} FROM level_curves"
 
 COST_CURVES_BY_CONFIG = f"""WITH {SNAPSHOTS},
 usable AS MATERIALIZED (
@@ -71,6 +78,22 @@ quoted AS (
 fills AS (FROM {swept("quoted")})
 {each(_LEVEL_FILLS, LEVELS, " UNION ALL ")}"""
 
+_RUNGS = "SELECT symbol, time_interval, # AS book_level, l#_bidprice AS price, l#_bidsize AS size FROM books"
+
+LIQUIDATE_SELL_ORDERS = f"""{_WITH_CURVES}, {ORDERS},
+offered AS (
+    SELECT order_id, rungs.time_interval, price,
+           least(size, order_size + size - sum(size) OVER (
+               PARTITION BY order_id ORDER BY rungs.time_interval, book_level)) AS fill
+    FROM orders JOIN ({each(_RUNGS, LEVELS, " UNION ALL ")}) AS rungs
+      ON rungs.symbol = orders.symbol AND rungs.time_interval::DATE = placed_at::DATE
+     AND rungs.time_interval >= orders.time_interval AND size > 0)
+SELECT order_id, symbol, order_size, coalesce(sum(fill), 0) AS filled_size, sum(fill * price) / sum(fill) AS mean_price,
+       1 - filled_size / order_size AS slippage, count(DISTINCT sold.time_interval)::INT AS intervals_used,
+       max(sold.time_interval) AS last_interval
+FROM orders LEFT JOIN (FROM offered WHERE fill > 0) AS sold USING (order_id)
+WHERE symbol IS NOT NULL AND placed_at IS NOT NULL AND order_size > 0 GROUP BY 1, 2, 3"""
+
 BEST_HOURS_TO_SELL = f"""
 SELECT symbol, order_size,
        row_number() OVER (PARTITION BY symbol, order_size

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fillcurve.config import DEFAULT_CONFIG, Config
 from fillcurve.functions.metrics import regression_metrics
 from fillcurve.jobs.runs import RunPaths, RunResult, run
+from fillcurve.ml.audit import audit_price_impact
 from fillcurve.ml.scoring import evaluate, predict, predict_with_each
 from fillcurve.ml.selection import select_best
 from fillcurve.operators.cleaning import labelled_rows, scorable_rows
@@ -84,3 +85,9 @@ def error_by_size_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
             *regression_metrics(),
         )
     )
+
+
+def price_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model predicts how the price falls as an order grows, which overall accuracy hides."""
+    models = load_models(spark, tables.models_path(data_dir))
+    return audit_price_impact(labelled_rows(tables.stored_features(spark, data_dir)), models)

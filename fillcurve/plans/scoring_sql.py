@@ -100,3 +100,16 @@ FROM (SELECT DISTINCT symbol, metric FROM scores) LEFT JOIN winners USING (symbo
 ERROR_BY_SIZE_AND_HOUR = f"""{with_scored(STORED_ROWS, "labelled", saved_model("live"))}
 SELECT order_size, hour(time_interval)::INT AS hour_of_day, count(*) AS scored_rows, avg(error) AS mean_error, {METRICS}
 FROM {ERRORS} GROUP BY 1, 2"""
+
+_NEWEST = "(FROM labelled QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, time_interval, order_size))"
+
+PRICE_IMPACT_AUDIT = f"""{with_scored(STORED_ROWS, _NEWEST, "FROM saved_models")},
+impacts AS (
+    SELECT model_id, order_size, first(selling_cost_label) OVER curve - selling_cost_label AS actual,
+           first(y_pred) OVER curve - y_pred AS predicted
+    FROM scored WINDOW curve AS (PARTITION BY model_id, symbol, time_interval ORDER BY order_size)
+    QUALIFY row_number() OVER curve > 1)
+SELECT model_id, order_size, count(*) AS compared_rows, avg(actual) AS actual_impact,
+       avg(predicted) AS predicted_impact, avg((actual - predicted) ** 2) AS impact_mse,
+       1 - impact_mse / nullif(avg(actual ** 2), 0) AS skill
+FROM impacts GROUP BY 1, 2"""

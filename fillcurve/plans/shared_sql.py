@@ -77,28 +77,31 @@ labelled AS (FROM scorable WHERE isfinite(selling_cost_label))"""
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-FILE_LINES = f"""file_texts AS (
+
+def file_lines(table: str, minute_values: list[str], hour_values: list[str]) -> str:
+    """Subqueries for the files of a table, their good lines and their levels, given the further required columns."""
+    return f"""file_texts AS (
     SELECT file_id, symbol, feed, csv_text, count(*) AS deliveries,
            string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
-    FROM feed_files GROUP BY ALL),
+    FROM {table} GROUP BY ALL),
 file_headers AS (
     SELECT *, list_min([k FOR k IN range(1, len(header) + 2) IF NOT list_has_all(
                header, [{each("'L' || k || '_#'", ["BidPrice", "BidSize", "AskPrice", "AskSize"])}])]) - 1 AS depth
     FROM (SELECT *, string_split(lines[1], ',') AS header FROM file_texts)),
-files AS (
+file_columns AS (
     SELECT *, CASE WHEN feed = 'minute' THEN 'Time_Minute' ELSE 'Time_Hour' END AS time_name,
            CASE WHEN feed = 'minute'
                 THEN flatten([[{each("'L' || k || '_#'", ["BidPrice", "BidSize", "AskPrice", "AskSize"])}]
-                              FOR k IN range(1, depth + 1)])
-                ELSE ['VWAP', 'TWAP', 'Avg_Bid_Ask_Spread', 'Low', 'Volume'] END AS wanted,
+                              FOR k IN range(1, depth + 1)]) || {minute_values}
+                ELSE {hour_values} END AS wanted
+    FROM file_headers),
+files AS (
+    SELECT *,
            CASE WHEN feed NOT IN ('minute', 'hour') THEN 'unknown_feed'
                 WHEN coalesce(csv_text, '') = '' THEN 'empty'
-                WHEN feed = 'minute' AND depth > 0 AND 'Time_Minute' IN header THEN 'ok'
-                WHEN feed = 'hour'
-                 AND list_has_all(header, ['Time_Hour', 'VWAP', 'TWAP', 'Avg_Bid_Ask_Spread', 'Low', 'Volume'])
-                THEN 'ok'
+                WHEN (feed = 'hour' OR depth > 0) AND time_name IN header AND list_has_all(header, wanted) THEN 'ok'
                 ELSE 'missing_columns' END AS status
-    FROM file_headers),
+    FROM file_columns),
 file_fields AS (
     SELECT *, fields[list_position(header, time_name)] AS time_text,
            [fields[list_position(header, name)] FOR name IN wanted] AS texts
@@ -116,3 +119,19 @@ file_levels AS (
     SELECT file_id, line_no, k::INT AS book_level, symbol, line_time AS minute_ts, numbers[4 * k - 3] AS bid_price,
            numbers[4 * k - 2] AS bid_size, numbers[4 * k - 1] AS ask_price, numbers[4 * k] AS ask_size
     FROM (SELECT *, unnest(range(1, depth + 1)) AS k FROM good_lines WHERE feed = 'minute'))"""
+
+
+FILE_LINES = file_lines("feed_files", [], ["VWAP", "TWAP", "Avg_Bid_Ask_Spread", "Low", "Volume"])
+
+HISTORIES = f"""{file_lines("vendor_files", ["Normalised_Order_Book_Imbalance"], ["VWAP", "Avg_Bid_Ask_Spread"])},
+hourly_lines AS MATERIALIZED (SELECT *, date_trunc('hour', line_time) AS hour_start FROM good_lines),
+history_bars AS (
+    SELECT symbol, hour_start, file_id AS bar_file_id, numbers[1] AS vwap, numbers[2] AS avg_bid_ask_spread
+    FROM hourly_lines JOIN (SELECT DISTINCT file_id, received_at FROM vendor_files) USING (file_id) WHERE feed = 'hour'
+    QUALIFY rank() OVER (PARTITION BY symbol, hour_start ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1),
+history AS (
+    SELECT file_id, line_no, symbol, line_time AS minute_ts, depth::INT AS book_levels, numbers[1] AS l1_bidprice,
+           numbers[2] AS l1_bidsize, numbers[3] AS l1_askprice, numbers[4] AS l1_asksize,
+           list_sum(numbers[2:-2:4]) AS tot_bidsize, list_sum(numbers[4:-2:4]) AS tot_asksize,
+           numbers[-1] AS {IMBALANCE}, bar_file_id, vwap, avg_bid_ask_spread
+    FROM hourly_lines LEFT JOIN history_bars USING (symbol, hour_start) WHERE feed = 'minute')"""

@@ -4,13 +4,16 @@ The text is unquoted and comma-separated, lines end in LF or CRLF, and nothing i
 field positions once per file. Bad files and lines give no rows and never stop the others.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.config import INTERVAL_MINUTES
 from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, interval_start, year_first_time
-from fillcurve.schema import BAR_VALUES
+from fillcurve.schema import BAR_VALUES, HISTORY_BAR_VALUES, IMBALANCE, level_columns
 
 # Header names as the vendors spell them, and the texts that stand for a missing value.
 MINUTE_TIME, LEVEL_HEADERS = "Time_Minute", ("BidPrice", "BidSize", "AskPrice", "AskSize")
@@ -22,6 +25,17 @@ _LINE_END = r"\r?\n"
 _DECIMAL = r"^[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 
 
+class Required(NamedTuple):
+    """The numeric columns that files must have, beside the levels of a minute file."""
+
+    minute: Sequence[str]
+    hour: Sequence[str]
+
+
+CAPTURES = Required(minute=(), hour=BAR_HEADERS)
+HISTORIES = Required(minute=("Normalised_Order_Book_Imbalance",), hour=("VWAP", "Avg_Bid_Ask_Spread"))
+
+
 def _level_positions(header: Column) -> Column:
     """For level 1, 2 and so on, the positions of its four columns; the last level listed is always incomplete."""
     levels = F.sequence(F.lit(1), F.floor(F.size(header) / len(LEVEL_HEADERS)) + 1)
@@ -33,22 +47,25 @@ def _level_positions(header: Column) -> Column:
     return F.transform(levels, positions)
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, required: Required = CAPTURES) -> DataFrame:
     """Each file once, with its deliveries, lines, status, depth and the positions of the fields to be read."""
     header, is_minute = F.col("header"), F.col("feed") == "minute"
     first_line = F.split(F.coalesce("csv_text", F.lit("")), _LINE_END, 2)[0]
     first_incomplete = F.array_position(F.transform("levels", lambda level: F.array_contains(level, 0)), True)
-    level_fields = F.flatten(F.slice("levels", 1, F.col("book_levels")))
-    bar_fields = F.array(*[F.array_position(header, name) for name in BAR_HEADERS])
+    further_fields, bar_fields = (
+        F.array(*[F.array_position(header, name) for name in names]).cast("array<long>") for names in required
+    )
+    level_fields = F.concat(F.flatten(F.slice("levels", 1, F.col("book_levels"))), further_fields)
+    lacking = F.expr("time_field = 0 OR feed = 'minute' AND book_levels = 0 OR array_contains(value_fields, 0)")
     status = (
         F.when(~F.col("feed").isin("minute", "hour"), "unknown_feed")
         .when(F.expr("csv_text IS NULL OR csv_text = ''"), "empty")
-        .when(F.expr("time_field = 0 OR size(value_fields) = 0 OR array_contains(value_fields, 0)"), "missing_columns")
+        .when(lacking, "missing_columns")
         .otherwise("ok")
     )
     return (
         files.groupBy("file_id")
-        .agg(F.count("*").alias("deliveries"), *[F.first(name).alias(name) for name in ("symbol", "feed", "csv_text")])
+        .agg(F.count("*").alias("deliveries"), *[F.first(name).alias(name) for name in files.drop("file_id").columns])
         .withColumn("lines", F.split("csv_text", _LINE_END))
         .withColumn("header", computed_once(F.split(first_line, ",")))
         .withColumn("levels", computed_once(_level_positions(header)))
@@ -85,9 +102,9 @@ def _parsed_lines(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _good_lines(files: DataFrame, feed: str, copies: Column) -> DataFrame:
+def _good_lines(files: DataFrame, feed: str, copies: Column, required: Required = CAPTURES) -> DataFrame:
     """Each good line of a feed's files, repeated with a ``copy`` number from 1 to ``copies``."""
-    lines = _parsed_lines(inspect_files(files.where(F.col("feed") == feed)))
+    lines = _parsed_lines(inspect_files(files.where(F.col("feed") == feed), required))
     # A filter would parse every line a second time; generating nothing for a bad line does not.
     return lines.withColumn("copy", F.explode(F.when(F.col("good"), F.sequence(F.lit(1), copies))))
 
@@ -109,9 +126,37 @@ def bars(files: DataFrame) -> DataFrame:
     )
 
 
-def file_books(levels: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
-    """Each file's bid book per interval, as an array ``bids`` of mean price and summed size in level order."""
-    interval = ["file_id", "symbol", "time_interval"]
+def history_snapshots(files: DataFrame) -> DataFrame:
+    """One row per good line of minute files with an imbalance: its top level, its depth in all, and its ``bids``."""
+
+    def field(name: str) -> str:
+        return f"values[{len(_LEVEL_VALUES)} * (level - 1) + {_LEVEL_VALUES.index(name)}]"
+
+    levels = "sequence(1, book_levels)"
+    bid = f"(level AS book_level, {field('bid_price')} AS bid_price, {field('bid_size')} AS bid_size)"
+    return _good_lines(files, "minute", F.lit(1), HISTORIES).selectExpr(
+        *("file_id", "line_no", "symbol", "time AS minute_ts", "book_levels"),
+        *[f"values[{offset}] AS {name}" for offset, name in enumerate(level_columns(1))],
+        f"aggregate({levels}, 0D, (sum, level) -> sum + {field('bid_size')}) AS tot_bidsize",
+        f"aggregate({levels}, 0D, (sum, level) -> sum + {field('ask_size')}) AS tot_asksize",
+        f"element_at(values, -1) AS {IMBALANCE}",
+        f"transform({levels}, level -> {bid}) AS bids",
+    )
+
+
+def history_bars(files: DataFrame) -> DataFrame:
+    """One row per good line of hour files, which need only the two values that features use."""
+    values = [f"values[{offset}] AS {name}" for offset, name in enumerate(HISTORY_BAR_VALUES)]
+    return _good_lines(files, "hour", F.lit(1), HISTORIES).selectExpr(
+        "file_id", "line_no", "received_at", "symbol", "time AS time_hour_clean", *values
+    )
+
+
+def file_books(
+    levels: DataFrame, minutes: int = INTERVAL_MINUTES, keys: Sequence[str] = ("file_id", "symbol")
+) -> DataFrame:
+    """Each key's bid book per interval, as an array ``bids`` of mean price and summed size in level order."""
+    interval = [*keys, "time_interval"]
     return (
         levels.withColumn("time_interval", interval_start("minute_ts", minutes))
         .groupBy(*interval, "book_level")

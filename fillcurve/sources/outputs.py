@@ -4,13 +4,14 @@ Spark's overwrite mode empties whatever path it is given, so a mistyped option c
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fillcurve.errors import ConfigError
 
 # What Spark leaves in a folder that it wrote to, whether or not the write finished.
-_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary}"
+_WRITTEN_BY_SPARK = "part-*,_SUCCESS,_temporary"
 
 
 def literal_pattern(path: str) -> str:
@@ -18,19 +19,24 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[][{}*?]", r"\\\g<0>", path)
 
 
-def require_replaceable(spark: SparkSession, *paths: str | None) -> None:
+def require_replaceable(spark: SparkSession, *paths: str | None, partitioned_by: Sequence[str] = ()) -> None:
     """Raise a ConfigError unless each path is unused, an empty folder, or a folder of nothing but Spark's output."""
     location = spark._jvm.org.apache.hadoop.fs.Path
     for path in filter(None, paths):
         files = location(path).getFileSystem(spark._jsc.hadoopConfiguration())
         if not files.exists(location(path)):
             continue
-        written = files.globStatus(location(f"{literal_pattern(path)}/{_WRITTEN_BY_SPARK}")) or []
-        if len(files.listStatus(location(path))) > len(written):
+        folders, foreign = literal_pattern(path), files.getFileStatus(location(path)).isFile()
+        for subfolders in [*(f",{name}=*" for name in partitioned_by), ""]:
+            patterns = f"{folders}/*", f"{folders}/{{{_WRITTEN_BY_SPARK}{subfolders}}}"
+            found, written = (len(files.globStatus(location(pattern)) or []) for pattern in patterns)
+            folders, foreign = f"{folders}/*=*", foreign or found > written
+        if foreign:
             raise ConfigError(f"{path} holds something other than an earlier output; choose another path")
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+def replacing(df: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer whose ``save()`` puts ``df`` in the place of any earlier output at ``path``."""
-    require_replaceable(df.sparkSession, path)
-    return df.write.mode("overwrite").option("path", path)
+    require_replaceable(df.sparkSession, path, partitioned_by=partitioned_by)
+    writer = df.write.mode("overwrite").option("path", path).option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partitioned_by) if partitioned_by else writer

@@ -48,6 +48,11 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "feed_files", schema.FEED_FILE_TYPES)
 
 
+def vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole histories of some securities, as CSV files of both feeds."""
+    return _read(spark, data_dir, "vendor_files", schema.FEED_FILE_TYPES)
+
+
 def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that a desk wants priced."""
     return _read(spark, data_dir, "sell_orders", schema.SELL_ORDER_TYPES)

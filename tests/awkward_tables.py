@@ -8,9 +8,10 @@ import numpy as np
 
 from fillcurve import schema
 from fillcurve.schema import FEATURES, IMBALANCE, PRICE_LABEL, level_columns
+from fillcurve.sources.deliveries import LEVEL_HEADERS
 from tests.support import BOOK_TYPES, at, bar, feature_rows, snapshot, write_parquet
 
-STRANGE_SYMBOLS = ["", " AAA", "aaa", "NA", 'A,"B"\\', "two\nlines", "cr\r\nlf", "#1", "Ünï😀"]
+STRANGE_SYMBOLS = ["", " AAA", "aaa", "NA", 'A,"B"\\', "two\nlines", "cr\r\nlf", "#1", "Ünï😀", "\0"]
 UNREADABLE_MINUTES = [
     "",
     "2/4/2024 8:05\n",
@@ -153,6 +154,42 @@ def _feed_files():
     return rows + rows[::7]
 
 
+def _vendor_files(rng, times):
+    """Two histories in instalments that gain levels, with revised bars, beside all the flawed captures."""
+
+    def minute_file(symbol, minutes, depth):
+        fields = [(level, field) for level in range(1, depth + 1) for field in LEVEL_HEADERS]
+        fields = [fields[place] for place in rng.permutation(len(fields))]
+        lines = [["Symbol", "Normalised_Order_Book_Imbalance", *(f"L{k}_{field}" for k, field in fields), "Time_Minute"]]
+        for time in minutes:
+            price, halted = rng.integers(3_000, 3_400) / 64, time.minute < 5
+            quotes = [
+                price + k / 8 * (-1) ** ("Bid" in field) * rng.integers(1, 3)
+                if "Price" in field
+                else 100 * rng.integers(1, 400) * (not halted)
+                for k, field in fields
+            ]
+            imbalance = rng.choice(["#ERR", "NA"]) if rng.random() < 0.03 else rng.uniform(-1, 1)
+            lines.append([symbol, imbalance, *quotes, f"{time:%d/%m/%Y %H:%M}"])
+        return lines
+
+    def hour_file(minutes, further):
+        hours = sorted({f"{time:%Y-%m-%d %H}:00" for time in minutes})
+        bars = [[rng.choice([0, *range(45, 55)]), hour, rng.uniform(0.1, 0.4)] for hour in hours + hours[::5]]
+        return [["VWAP", "Time_Hour", "Avg_Bid_Ask_Spread", *further], *[bar + ["#ERR"] * len(further) for bar in bars]]
+
+    rows = _feed_files()
+    for symbol in ("AAA", "NIGHT"):
+        minutes = sorted(time for own, time in times if own == symbol)
+        files = [("minute", minute_file(symbol, minutes[part::3], depth)) for part, depth in enumerate((1, 5, 12))]
+        files += [("hour", hour_file(minutes[::step], further)) for step, further in [(90, []), (1, []), (40, ["TWAP"])]]
+        for place, (feed, lines) in enumerate(files):
+            text = "\r\n".join(",".join(map(str, line)) for line in lines)
+            arrival = at("2024-05-02 00:00" if place == 3 else "2024-05-01 00:00")
+            rows.append(dict(zip(schema.FEED_FILE_TYPES, (100 + len(rows), symbol, feed, arrival, text))))
+    return rows + rows[-4:]
+
+
 def _stored_features(rng):
     def rows_of(symbol, count, first_id, label):
         x = rng.normal(size=(count, len(FEATURES))).round(3)
@@ -164,6 +201,10 @@ def _stored_features(rng):
     rows += [row | {"row_id": 3 * row["row_id"]} for row in rows_of("ONEFOLD", 24, 2_000, lambda x: 40 + x[:, 0])]
     for number, symbol in enumerate(STRANGE_SYMBOLS):
         rows += rows_of(symbol, 1 + number % 4, 3_000 + 10 * number, lambda x: 45 + x[:, 1])
+    for n, row in enumerate([*rows[:20] * 3, *rows[600:604]]):
+        size = [-1, 9_000, 9_000][n // 20] if n < 60 else 70_000
+        price = row[PRICE_LABEL] - (size / 10_000 + n / 100 if n < 60 else 0)
+        rows.append(row | {"row_id": 8_000 + n, "order_size": size, "vol": n / 20 - 1, PRICE_LABEL: price})
     oddities = [{}, {PRICE_LABEL: None}, {PRICE_LABEL: math.nan}, {"slippage": math.inf}]
     oddities += [{"vol": None}, {FEATURES[-1]: math.nan}]
     return rows + [rows[n // 2] | {"row_id": 9_000 + n} | oddities[n % 7 % 6] for n in range(60)]
@@ -218,6 +259,7 @@ def write_awkward_tables(folder):
         "stored_features": (_stored_features(rng), schema.FEATURE_TYPES),
         "saved_models": (_saved_models(), schema.SAVED_MODEL_TYPES),
         "run_configs": (_run_configs(), schema.RUN_CONFIG_TYPES),
+        "vendor_files": (_vendor_files(rng, times), schema.FEED_FILE_TYPES),
     }
     for name, (rows, types) in tables.items():
         write_parquet(folder / f"{name}.parquet", [rows[n] for n in rng.permutation(len(rows))], types)

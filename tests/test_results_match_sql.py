@@ -25,6 +25,7 @@ STATEMENTS = {
     loading.read_book_files: loading_sql.READ_BOOK_FILES,
     loading.read_bar_files: loading_sql.READ_BAR_FILES,
     loading.validate_feed_files: loading_sql.VALIDATE_FEED_FILES,
+    loading.load_vendor_files: loading_sql.LOAD_VENDOR_FILES,
     loading.upsert_hourly_bars: loading_sql.UPSERT_HOURLY_BARS,
     loading.upsert_minute_book: loading_sql.UPSERT_MINUTE_BOOK,
     loading.upsert_feature_store: loading_sql.UPSERT_FEATURE_STORE,
@@ -35,6 +36,7 @@ STATEMENTS = {
     pricing.cost_curves_by_config: pricing_sql.COST_CURVES_BY_CONFIG,
     pricing.price_sell_orders: pricing_sql.PRICE_SELL_ORDERS,
     pricing.order_fills_at_last_snapshot: pricing_sql.ORDER_FILLS_AT_LAST_SNAPSHOT,
+    pricing.liquidate_sell_orders: pricing_sql.LIQUIDATE_SELL_ORDERS,
     pricing.best_hours_to_sell: pricing_sql.BEST_HOURS_TO_SELL,
     pricing.sellable_size: pricing_sql.SELLABLE_SIZE,
     pricing.depth_overstatement: pricing_sql.DEPTH_OVERSTATEMENT,
@@ -48,6 +50,7 @@ STATEMENTS = {
     features.feature_row_funnel: features_sql.FEATURE_ROW_FUNNEL,
     features.extract_features_labelled: features_sql.EXTRACT_FEATURES_LABELLED,
     features.extract_features_unlabelled: features_sql.EXTRACT_FEATURES_UNLABELLED,
+    features.extract_features_from_files: features_sql.EXTRACT_FEATURES_FROM_FILES,
     features.extract_features_by_config: features_sql.EXTRACT_FEATURES_BY_CONFIG,
     features.standardize_per_symbol: features_sql.STANDARDIZE_PER_SYMBOL,
     features.scale_with_training_stats: features_sql.SCALE_WITH_TRAINING_STATS,
@@ -78,6 +81,7 @@ STATEMENTS = {
     scoring.score_saved_models: scoring_sql.SCORE_SAVED_MODELS,
     scoring.select_best_models: scoring_sql.SELECT_BEST_MODELS,
     scoring.error_by_size_and_hour: scoring_sql.ERROR_BY_SIZE_AND_HOUR,
+    scoring.price_impact_audit: scoring_sql.PRICE_IMPACT_AUDIT,
     streams.stream_ingest_book: streams_sql.STREAM_INGEST_BOOK,
     streams.stream_enrich_book: streams_sql.STREAM_ENRICH_BOOK,
     streams.stream_cost_curves: streams_sql.STREAM_COST_CURVES,

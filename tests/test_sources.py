@@ -1,5 +1,6 @@
 import json
 import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fillcurve.config import Config
-from fillcurve.errors import ModelError, SchemaError
+from fillcurve.errors import ConfigError, ModelError, SchemaError
 from fillcurve.jobs import ingest
 from fillcurve.jobs.extraction import build_feature_table
 from fillcurve.ml.model import Model
@@ -19,7 +20,7 @@ from fillcurve.sources.feeds import read_minute_book
 from fillcurve.sources.models import find_model, load_model, load_models, save_models
 from fillcurve.sources.replay import replay_as_csv
 from fillcurve.sources.results import read_features, read_metrics, write_features, write_metrics
-from tests.support import assert_same_rows, write_parquet
+from tests.support import assert_same_rows, physical_plan, write_parquet
 
 TOP_LEVEL = "L1_AskSize,Time_Minute,L1_BidPrice,Venue,L1_BidSize,L1_AskPrice,Normalised_Order_Book_Imbalance"
 
@@ -64,6 +65,18 @@ def test_loading_accounts_for_every_row_also_on_a_rerun(spark, awkward_dir, tmp_
     both = loaded.valid.select("snapshot_id").union(loaded.rejected.select("snapshot_id"))
     assert_same_rows(both, book.select("snapshot_id"))
     assert {row.status for row in loaded.rejected.collect()} == {"incomplete", "bad_time"}
+    one_day = physical_plan(loaded.valid.where("trade_date = DATE '2024-04-02'"))
+    assert re.search(r"PartitionFilters: .*status#\d+ = valid.*trade_date#\d+ = 2024-04-02", one_day)
+
+    (tmp_path / "table" / "status=valid" / "notes.txt").write_text("kept")
+    with pytest.raises(ConfigError, match="other than an earlier output"):
+        ingest.load_minute_book(spark, f"{tmp_path}/feed", f"{tmp_path}/table", config)
+
+
+def test_a_feed_without_rows_loads_nothing(spark, tmp_path):
+    (tmp_path / "book.csv").write_text(f"{TOP_LEVEL}\n")
+    loaded = ingest.load_minute_book(spark, str(tmp_path / "book.csv"), str(tmp_path / "table"))
+    assert (loaded.valid.count(), loaded.rejected.count(), loaded.rows_read, loaded.rows_kept) == (0, 0, 0, 0)
 
 
 def test_enrichment_reports_its_row_counts(spark, awkward_dir):
