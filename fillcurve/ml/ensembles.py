@@ -1,189 +1,181 @@
-"""Random forests, gradient boosting and AdaBoost. All trials of a search share each pass over the rows."""
+"""Random forests and gradient boosting. Their trees grow with the rows, so they never pass through one process.
+
+Fitting leaves the branches in a table. Validation keeps no trees at all: the left-out rows travel to the tasks that
+grow the branches, and only their results come back.
+"""
 
 import functools
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fillcurve.functions.segments import ranges, segment_numbers
 from fillcurve.ml.model import LEAF, Model, Tree
-from fillcurve.ml.rows import Block, Rows, Trial
-from fillcurve.ml.trees import Limits, Sample, Sapling, bin_edges, grow, run_numbers, to_bins, with_thresholds
-from fillcurve.schema import FEATURES
-
-ADABOOST_LOSS_POWERS = {"linear": 1, "square": 2}
+from fillcurve.ml.splitting import scramble
+from fillcurve.ml.training_set import Fit, Rows, TrainingSet, folds_of, groups_of, rows_of_groups, settings_of
+from fillcurve.ml.trees import Branch, Harvest, Sample, Seedlings, grow_tops
+from fillcurve.session import materialize, small_frame
+from fillcurve.sources.model_rows import PART_SCHEMA, encode_parts, model_frame, with_parts
 
-_ANY_WEIGHT = 1e-300
-_FOREST_TREES_AT_ONCE = 400
-_DEEP_TREES_PER_CHECKPOINT = 3
-_SHALLOW_TREES_PER_CHECKPOINT = 6
+_STAGES_KEPT = 10
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
-def _rows_and_means(rows: Rows, trials: Sequence[Trial]) -> tuple[np.ndarray, np.ndarray]:
-    """How many rows each trial sees, and their mean label."""
-
-    def summarise(block: Block) -> np.ndarray:
-        labels = [block.label[trial.sees(block)] for trial in trials]
-        return np.array([(len(seen), seen.sum()) for seen in labels]).T
-
-    counts, sums = rows.total(summarise)
-    return counts, sums / counts
-
-
-def _limits(settings: dict, rows: float) -> Limits:
-    # A least leaf size that grows with the rows bounds the size of the model, which every executor must hold.
-    return Limits(settings["max_depth"], settings["max_features"], max(1.0, rows / settings["max_leaves"]))
-
-
-def _binned(edges: np.ndarray, start: np.ndarray, block: Block) -> Block:
-    """The block with binned features, like rows side by side, and one line of state per value of ``start``."""
-    bins = to_bins(block.x, edges)
-    order = np.lexsort(bins.T)
-    state = np.repeat(start[:, None], len(bins), axis=1)
-    return Block(block.row_id[order], block.label[order], bins[order], run_numbers(bins[order]), state)
-
-
-def _resample_counts(row_id: np.ndarray, seed: int) -> np.ndarray:
-    """How often each row is in a resample: a Poisson draw from a SplitMix64 hash of its id, the same in any task."""
-    bits = row_id.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return np.searchsorted(_POISSON_STEPS, (bits ^ (bits >> 31)) / 2.0**64).astype(np.uint8)
-
-
-def _resample(members: Sequence[tuple[Trial, int]], block: Block, number: int) -> Sample:
-    trial, position = members[number]
-    counts = _resample_counts(block.row_id, (trial.settings["seed"] << 20) + position) * trial.sees(block)
-    drawn = np.flatnonzero(counts)
-    return Sample(block.x.take(drawn, axis=0), block.label[drawn], counts[drawn], block.run[drawn])
-
-
-def fit_forests(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """A random forest for every trial: the mean of trees that each learn from their own resample."""
-    edges, (counts, means) = bin_edges(rows), _rows_and_means(rows, trials)
-    sizes = [trial.settings["n_trees"] for trial in trials]
-    wanted = [(number, position) for number, size in enumerate(sizes) for position in range(size)]
-    forests: list[list[Tree]] = [[] for _ in trials]
-    with rows.derived(functools.partial(_binned, edges, np.empty(0))) as binned:
-        for start in range(0, len(wanted), _FOREST_TREES_AT_ONCE):
-            batch = wanted[start : start + _FOREST_TREES_AT_ONCE]
-            saplings = [
-                Sapling(_limits(trials[number].settings, counts[number]), [trials[number].settings["seed"], position])
-                for number, position in batch
-            ]
-            sampler = functools.partial(_resample, [(trials[number], position) for number, position in batch])
-            for (number, _), tree in zip(batch, grow(binned, saplings, sampler)):
-                # A handful of rows can leave a resample empty; its tree then predicts their mean.
-                tree = tree._replace(value=np.nan_to_num(tree.value, nan=means[number]))
-                forests[number].append(with_thresholds(tree, edges))
-    return [Model("RF", trees=trees, weights=[1 / len(trees)] * len(trees)) for trees in forests]
-
-
-def _residuals(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
-    number, trial = running[position]
-    seen = np.flatnonzero(trial.sees(block))
-    residuals = block.label - block.state[number]
-    return Sample(block.x.take(seen, axis=0), residuals[seen], np.ones(len(seen), np.uint8), block.run[seen])
-
-
-def _add_trees(steps: Sequence[tuple[int, Tree, float]], block: Block) -> Block:
-    predictions = block.state.copy()
-    for number, tree, rate in steps:
-        predictions[number] += rate * tree.predict(block.x)
-    return block._replace(state=predictions)
-
-
-def fit_gradient_boosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """Boosted trees with squared loss for every trial, starting from the mean. Rows keep their prediction so far."""
-    edges, (counts, means) = bin_edges(rows), _rows_and_means(rows, trials)
-    grown: list[list[Tree]] = [[] for _ in trials]
-    with rows.derived(functools.partial(_binned, edges, means)) as binned:
-        for stage in range(max(trial.settings["n_trees"] for trial in trials)):
-            running = [(number, trial) for number, trial in enumerate(trials) if stage < trial.settings["n_trees"]]
-            saplings = [Sapling(_limits(t.settings, counts[n]), [t.settings["seed"], stage]) for n, t in running]
-            trees = grow(binned, saplings, functools.partial(_residuals, running))
-            steps = [(number, tree, trial.settings["learning_rate"]) for (number, trial), tree in zip(running, trees)]
-            binned.update(functools.partial(_add_trees, steps), _DEEP_TREES_PER_CHECKPOINT)
-            for number, tree, _ in steps:
-                grown[number].append(with_thresholds(tree, edges))
-    return [
-        Model("GB", float(mean), trees=trees, weights=[trial.settings["learning_rate"]] * len(trees))
-        for trial, mean, trees in zip(trials, means, grown)
+def in_original_units(tree: Tree, edges: np.ndarray, low: float, span: float) -> Tree:
+    """A tree that was grown on bins and scaled labels as one that reads the features and gives the label."""
+    value = np.where(tree.feature == LEAF, low + span * tree.value, edges[tree.feature, tree.value.astype(int)])
+    return Tree(tree.feature, value, tree.children, tree.gains * span**2)
+
+
+def _seedlings(training: TrainingSet, fits: Sequence[Fit], fit: np.ndarray, position: np.ndarray | int) -> Seedlings:
+    """A tree for each listed fit. Its randomness follows from the seed and from its position in the ensemble."""
+    seed, depth, features = (settings_of(fits, name)[fit] for name in ("seed", "max_depth", "max_features"))
+    return Seedlings(groups_of(fits)[fit], training.sizes(fits)[fit], scramble((seed << 20) + position), depth, features)
+
+
+class _Forests:
+    """The trees of all fits, one fit after another. Each learns from its own resample of the rows."""
+
+    def __init__(self, training: TrainingSet, fits: Sequence[Fit]) -> None:
+        self.sizes = settings_of(fits, "n_trees")
+        self.fit, self.position = segment_numbers(self.sizes), ranges(0, self.sizes)
+        self.seedlings, self._fold = _seedlings(training, fits, self.fit, self.position), folds_of(fits)[self.fit]
+
+    def resample(self, rows: Rows, trees: np.ndarray) -> Sample:
+        """How often a row is drawn follows a Poisson law, from a hash of its id and so the same in any task."""
+        row, tree = rows_of_groups(rows, self.seedlings.group[trees])
+        tree = trees.take(tree)
+        lots = scramble(scramble(rows["row_id"].to_numpy()).take(row) ^ self.seedlings.key.take(tree))
+        left_out = rows["fold"].to_numpy().take(row) == self._fold.take(tree)
+        counts = np.searchsorted(_POISSON_STEPS, lots / 2.0**64) * ~left_out
+        drawn = np.flatnonzero((counts > 0) | left_out)
+        return Sample(row[drawn], tree[drawn], rows["target"].to_numpy()[row[drawn]], counts[drawn])
+
+
+def fit_forests(training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
+    """The model rows of a random forest for every fit: the mean of fully grown trees."""
+    (rows, edges), (low, span), forests = training.binned(), training.scale, _Forests(training, fits)
+
+    def encode(branches: list[Branch]) -> pa.Table:
+        parts = []
+        for tree, leaf, buds, nodes in branches:
+            fit, group = forests.fit[tree], forests.seedlings.group[tree]
+            nodes = in_original_units(nodes, edges[group], low[group], span[group])
+            parts.append((fit, forests.position[tree], leaf, buds, 1 / forests.sizes[fit], nodes))
+        return encode_parts(parts)
+
+    tops = grow_tops(rows, forests.seedlings, forests.resample)
+    branches = tops.finish(rows, lambda harvest: encode(harvest.branches()), PART_SCHEMA)
+    parts = training.spark.createDataFrame(encode(tops.branches()), PART_SCHEMA).union(branches)
+    return with_parts(model_frame(training.spark, dict.fromkeys(range(len(fits)), Model("RF"))), parts, "RF")
+
+
+def validate_forests(training: TrainingSet, fits: Sequence[Fit], sizes: Sequence[int]) -> DataFrame:
+    """The left-out rows' outputs of every fit's first trees, for each of the sizes."""
+    rows, (low, span), forests = training.binned().rows, training.scale, _Forests(training, fits)
+    tiers = np.array(sizes)[np.searchsorted(sizes, forests.position, side="right")]
+
+    def sum_results(harvest: Harvest) -> pa.Table:
+        left_out = np.flatnonzero(harvest.sample.weight == 0)
+        tree = harvest.sample.tree[left_out]
+        group, scored = forests.seedlings.group[tree], harvest.rows.select(["row_id", "label"])
+        scored = scored.take(harvest.sample.row[left_out])
+        keys = {"fit": forests.fit[tree], "row_id": scored["row_id"], "label": scored["label"], "tier": tiers[tree]}
+        results = pa.table({**keys, "result": low[group] + span[group] * harvest.results(left_out)})
+        return results.group_by(list(keys), use_threads=False).aggregate([("result", "sum"), ("result", "count")])
+
+    def mean_of_first(size: int) -> str:
+        return " / ".join(f"sum(result_{total}) FILTER (WHERE tier <= {size})" for total in ("sum", "count"))
+
+    schema = "fit long, row_id long, label double, tier long, result_sum double, result_count long"
+    means = ", ".join(f"({size}L AS n_trees, label, {mean_of_first(size)} AS y_pred)" for size in sizes)
+    return (
+        grow_tops(rows, forests.seedlings, forests.resample)
+        .finish(rows, sum_results, schema, all_rows=True)
+        .groupBy("fit", "row_id", "label")
+        .agg(F.expr(f"array({means}) AS outputs"))
+        .select("fit", F.inline("outputs"))
+    )
+
+
+class _Boosters:
+    """Gradient boosting with squared loss from the mean. Every fit has its own copy of its rows, as a group."""
+
+    def __init__(self, training: TrainingSet, fits: Sequence[Fit]) -> None:
+        self._training, self._fits = training, fits
+        listed = [(number, fit.group, fit.fold) for number, fit in enumerate(fits)]
+        copies = F.broadcast(small_frame(training.spark, listed, "fit long, group long, left_out long"))
+        rows = training.binned().rows.join(copies, "group").withColumn("seen", F.expr("fold != left_out"))
+        # Decimals add up to the same in any order.
+        means = dict(rows.where("seen").groupBy("fit").agg(F.avg(F.col("target").cast("decimal(20, 18)"))).collect())
+        self.starts = np.array([means[number] for number in range(len(fits))], float)
+        predicted = F.get(F.lit(self.starts.tolist()), F.col("fit").cast("int")).alias("predicted")
+        self._rows = rows.select(F.col("fit").alias("group"), "row_id", "seen", "label", "bins", "target", predicted)
+
+    def stages(self, keep_trees: bool) -> Iterator[DataFrame]:
+        """After each stage, the rows of the fits that took part with their new ``predicted``, and maybe tree parts."""
+        rows, sizes = self._rows, settings_of(self._fits, "n_trees")
+        for stage in range(sizes.max()):
+            running = np.flatnonzero(sizes > stage)
+            grown = self._grow(rows.where(F.col("group").isin(running.tolist())), running, stage, keep_trees)
+            rows = grown.select(*rows.columns)
+            yield grown
+
+    def _grow(self, rows: DataFrame, running: np.ndarray, stage: int, keep_trees: bool) -> DataFrame:
+        training, rates = self._training, settings_of(self._fits, "learning_rate")[running]
+        seedlings = _seedlings(training, self._fits, running, stage)
+        edges, spans = training.binned().edges[seedlings.group], training.scale.span[seedlings.group]
+
+        def residuals(batch: Rows, trees: np.ndarray) -> Sample:
+            row, tree = rows_of_groups(batch, running[trees])
+            residual = batch["target"].to_numpy() - batch["predicted"].to_numpy()
+            return Sample(row, trees[tree], residual[row], np.asarray(batch["seen"], float)[row])
+
+        def encode(branches: list[Branch]) -> pa.Table:
+            return encode_parts(
+                (running[tree], stage, leaf, buds, rates[tree], in_original_units(nodes, edges[tree], 0, spans[tree]))
+                for tree, leaf, buds, nodes in branches
+            )
+
+        def advance(harvest: Harvest) -> pa.Table:
+            moved = harvest.rows.take(harvest.sample.row)
+            predicted = moved["predicted"].to_numpy() + rates[harvest.sample.tree] * harvest.results(slice(None))
+            moved = moved.drop_columns("predicted").append_column("predicted", [predicted])
+            return pa.concat_tables([moved, encode(harvest.branches())], promote_options="default") if keep_trees else moved
+
+        tops = grow_tops(rows, seedlings._replace(group=running), residuals)
+        schema = f"{rows.schema.toDDL().replace(' NOT NULL', '')}{f', {PART_SCHEMA}' * keep_trees}"
+        grown = materialize(tops.finish(rows, advance, schema, all_rows=True))
+        if not keep_trees:
+            return grown
+        return grown.unionByName(training.spark.createDataFrame(encode(tops.branches()), PART_SCHEMA), True)
+
+
+def fit_gradient_boosters(training: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
+    """The model rows of gradient-boosted trees for every fit."""
+    boosters, stored, recent = _Boosters(training, fits), [], []
+    for grown in boosters.stages(keep_trees=True):
+        recent.append(grown.where("model_id IS NOT NULL").select(*encode_parts([]).column_names))
+        # Storing the branches apart from the rows lets Spark remove the checkpoints of those stages.
+        if len(recent) == _STAGES_KEPT:
+            stored, recent = [*stored, materialize(functools.reduce(DataFrame.union, recent))], []
+    low, span = (values[groups_of(fits)] for values in training.scale)
+    models = {number: Model("GB", float(start)) for number, start in enumerate(low + span * boosters.starts)}
+    return with_parts(model_frame(training.spark, models), functools.reduce(DataFrame.union, stored + recent), "GB")
+
+
+def validate_gradient_boosters(training: TrainingSet, fits: Sequence[Fit], sizes: Sequence[int]) -> DataFrame:
+    """The left-out rows' outputs of every fit, after as many stages as each of the sizes."""
+    fit = F.col("group").alias("fit")
+    low, span = (F.get(F.lit(values[groups_of(fits)].tolist()), fit.cast("int")) for values in training.scale)
+    y_pred = (low + span * F.col("predicted")).alias("y_pred")
+    outputs = [
+        grown.where("NOT seen").select(fit, F.lit(stage).cast("long").alias("n_trees"), "label", y_pred)
+        for stage, grown in enumerate(_Boosters(training, fits).stages(keep_trees=False), 1)
+        if stage in sizes
     ]
-
-
-class _Verdict(NamedTuple):
-    """What is needed to shift a booster's weights towards the rows that its latest tree got wrong."""
-
-    number: int
-    tree: Tree
-    vote: float
-    worst_error: float
-    loss_power: int
-    total_weight: float
-
-
-def _equally_weighted(edges: np.ndarray, trials: Sequence[Trial], block: Block) -> Block:
-    block = _binned(edges, np.empty(0), block)
-    return block._replace(state=np.array([trial.sees(block) for trial in trials], float))
-
-
-def _weighted(running: Sequence[tuple[int, Trial]], block: Block, position: int) -> Sample:
-    return Sample(block.x, block.label, block.state[running[position][0]], block.run)
-
-
-def _errors(running: Sequence[tuple[int, Trial]], trees: Sequence[Tree], block: Block) -> np.ndarray:
-    """Per tree: its largest error, its weighted errors raised to the power of the loss, and the total weight."""
-    summaries = []
-    for (number, trial), tree in zip(running, trees):
-        weight = block.state[number]
-        errors = np.abs(block.label - tree.predict(block.x)) * (weight > 0)
-        loss = (weight * errors ** ADABOOST_LOSS_POWERS[trial.settings["loss"]]).sum()
-        summaries.append((errors.max(), loss, weight.sum()))
-    return np.array(summaries)
-
-
-def _merge_errors(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.maximum(first[:, 0], second[:, 0]), first[:, 1:] + second[:, 1:]])
-
-
-def _reweigh(verdicts: Sequence[_Verdict], block: Block) -> Block:
-    weights = block.state.copy()
-    for number, tree, vote, worst_error, loss_power, total_weight in verdicts:
-        loss = np.minimum(np.abs(block.label - tree.predict(block.x)) / worst_error, 1) ** loss_power
-        weights[number] *= np.exp(vote * (loss - 1) - math.log(total_weight))
-    return block._replace(state=weights)
-
-
-def fit_adaboosters(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """AdaBoost.R2 (Drucker, 1997) for every trial. Rows keep a weight per trial, 0 if it must not see them.
-
-    A trial stops early at a tree that is flawless, or whose weighted loss reaches a half.
-    """
-    edges = bin_edges(rows)
-    grown: list[list[Tree]] = [[] for _ in trials]
-    votes: list[list[float]] = [[] for _ in trials]
-    running = list(enumerate(trials))
-    with rows.derived(functools.partial(_equally_weighted, edges, trials)) as binned:
-        while running:
-            depths = [trial.settings["max_depth"] for _, trial in running]
-            saplings = [Sapling(Limits(depth, len(FEATURES), _ANY_WEIGHT)) for depth in depths]
-            trees = grow(binned, saplings, functools.partial(_weighted, running), branch_rows=0)
-            errors = binned.total(functools.partial(_errors, running, trees), _merge_errors)
-            verdicts = []
-            for (number, trial), tree, (worst, loss, total_weight) in zip(running, trees, errors):
-                power = ADABOOST_LOSS_POWERS[trial.settings["loss"]]
-                flawless = worst <= 1e-12 * np.abs(tree.value[tree.feature == LEAF]).max()
-                loss = 0.0 if flawless else loss / (total_weight * worst**power)
-                if loss >= 0.5 and grown[number]:
-                    continue
-                vote = trial.settings["learning_rate"] * math.log((1 - loss) / loss) if 0 < loss < 0.5 else 1.0
-                grown[number].append(with_thresholds(tree._replace(gains=tree.gains / total_weight), edges))
-                votes[number].append(vote)
-                if 0 < loss < 0.5 and len(grown[number]) < trial.settings["n_trees"]:
-                    verdicts.append(_Verdict(number, tree, vote, worst, power, total_weight))
-            binned.update(functools.partial(_reweigh, verdicts), _SHALLOW_TREES_PER_CHECKPOINT)
-            running = [(verdict.number, trials[verdict.number]) for verdict in verdicts]
-    return [Model("AB", trees=trees, weights=weights) for trees, weights in zip(grown, votes)]
+    return functools.reduce(DataFrame.union, outputs)

@@ -1,32 +1,26 @@
 """Fitting the five model kinds to feature rows. The rows need a row_id, and finite features and label."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from fillcurve.errors import ConfigError, NoTrainingRowsError
-from fillcurve.ml.ensembles import ADABOOST_LOSS_POWERS, fit_adaboosters, fit_forests, fit_gradient_boosters
+from fillcurve.ml.adaboost import LOSS_POWERS, fit_adaboosters, validate_adaboosters
+from fillcurve.ml.ensembles import fit_forests, fit_gradient_boosters, validate_forests, validate_gradient_boosters
 from fillcurve.ml.grouped_linear import total_moments
-from fillcurve.ml.linear import (
-    ABSOLUTE_LOSS,
-    SQUARED_LOSS,
-    fit_least_squares,
-    fit_support_vectors,
-    least_squares,
-    linear_model,
-    squared_loss_svr,
-)
+from fillcurve.ml.linear import ABSOLUTE_LOSS, SQUARED_LOSS, least_squares, linear_model, squared_loss_svr
+from fillcurve.ml.linear_fits import fit_linear_models, validate_linear_models
 from fillcurve.ml.model import Model
-from fillcurve.ml.rows import Rows, SparkRows, Trial
+from fillcurve.ml.training_set import Fit, TrainingSet
 from fillcurve.ml.trees import MAX_DEPTH
 from fillcurve.operators.splits import SEED
 from fillcurve.schema import FEATURES, PRICE_LABEL
+from fillcurve.sources.models import StoredModel, store_rows
 
 Settings = Mapping[str, Any]
 
-_DEEP_TREES = {"n_trees": 50, "max_depth": 100, "max_leaves": 8_192, "seed": SEED}
+_DEEP_TREES = {"n_trees": 50, "max_depth": 100, "seed": SEED}
 DEFAULT_SETTINGS = {
     "RF": {**_DEEP_TREES, "max_features": 3},
     "GB": {**_DEEP_TREES, "max_features": len(FEATURES), "learning_rate": 0.1},
@@ -35,14 +29,25 @@ DEFAULT_SETTINGS = {
     "LinearSVR": {"c_value": 1.0, "loss": SQUARED_LOSS},
 }
 
-_LEARNERS = {
-    "RF": fit_forests,
-    "GB": fit_gradient_boosters,
-    "AB": fit_adaboosters,
-    "LR": fit_least_squares,
-    "LinearSVR": fit_support_vectors,
+
+class Learner(NamedTuple):
+    """How a kind is learnt, for any number of fits sorted by group.
+
+    ``fit`` gives model rows whose model_id is the fit's place. ``validate`` gives the outputs for the left-out rows.
+    """
+
+    fit: Callable[[TrainingSet, Sequence[Fit]], DataFrame]
+    validate: Callable[[TrainingSet, Sequence[Fit], Sequence[int]], DataFrame]
+
+
+LEARNERS = {
+    "RF": Learner(fit_forests, validate_forests),
+    "GB": Learner(fit_gradient_boosters, validate_gradient_boosters),
+    "AB": Learner(fit_adaboosters, validate_adaboosters),
+    "LR": Learner(fit_linear_models, validate_linear_models),
+    "LinearSVR": Learner(fit_linear_models, validate_linear_models),
 }
-_LOSSES = {"AB": tuple(ADABOOST_LOSS_POWERS), "LinearSVR": (ABSOLUTE_LOSS, SQUARED_LOSS)}
+_LOSSES = {"AB": tuple(LOSS_POWERS), "LinearSVR": (ABSOLUTE_LOSS, SQUARED_LOSS)}
 
 
 def full_settings(kind: str, settings: Settings) -> dict[str, Any]:
@@ -58,40 +63,16 @@ def full_settings(kind: str, settings: Settings) -> dict[str, Any]:
     return {name: min(value, MAX_DEPTH) if name == "max_depth" else value for name, value in merged.items()}
 
 
-def fit_grid(
-    rows: Rows, kind: str, grid: Sequence[Settings], left_out: Sequence[int | None] = (None,), folds: int = 1
-) -> dict[int | None, list[Model]]:
-    """For each fold left out (None: none), one model per grid point. Folds that leave no rows get no entry.
-
-    Points that differ only in their number of trees share one fit, of which each takes its first trees.
-    """
-    if rows.count == 0:
-        return {}
-    views = [Trial({}, fold, folds) for fold in left_out]
-    seen = rows.total(lambda block: np.array([view.sees(block).sum() for view in views]))
-    left_out = [fold for fold, count in zip(left_out, seen) if count]
-
-    def family(point: Settings) -> tuple:
-        return tuple(value for name, value in point.items() if name != "n_trees")
-
-    points = [full_settings(kind, settings) for settings in grid]
-    largest = {family(point): point for point in sorted(points, key=lambda point: point.get("n_trees", 0))}
-    trials = {(key, fold): Trial(point, fold, folds) for key, point in largest.items() for fold in left_out}
-    models = dict(zip(trials, _LEARNERS[kind](rows, list(trials.values())))) if trials else {}
-    return {fold: [models[family(point), fold].first(point.get("n_trees", 0)) for point in points] for fold in left_out}
-
-
-def fit_rows(rows: Rows, kind: str, settings: Settings) -> Model:
-    """Fit one model to rows that are already packed."""
-    if rows.count == 0:
+def fit_on(training: TrainingSet, kind: str, settings: Settings) -> StoredModel:
+    """Fit one model to all rows of a training set with one group."""
+    if not training.counts.any():
         raise NoTrainingRowsError(f"there are no rows to fit {kind} to")
-    return fit_grid(rows, kind, [settings])[None][0]
+    return StoredModel(kind, store_rows(LEARNERS[kind].fit(training, [Fit(full_settings(kind, settings))])))
 
 
-def fit(df: DataFrame, kind: str, label: str = PRICE_LABEL, **settings: Any) -> Model:
+def fit(df: DataFrame, kind: str, label: str = PRICE_LABEL, **settings: Any) -> StoredModel:
     """Fit one model of any kind; ``DEFAULT_SETTINGS`` lists what may be set."""
-    with SparkRows(df, label) as rows:
-        return fit_rows(rows, kind, settings)
+    return fit_on(TrainingSet(df, label), kind, settings)
 
 
 def fit_linear(df: DataFrame, label: str = PRICE_LABEL) -> Model:
@@ -103,19 +84,19 @@ def fit_linear_svr(df: DataFrame, label: str = PRICE_LABEL, c_value: float = 1.0
     """A linear support vector regressor. The squared loss takes one scan, the absolute loss ten to twenty passes."""
     if loss == SQUARED_LOSS:
         return linear_model("LinearSVR", squared_loss_svr(total_moments(df, label), c_value))
-    return fit(df, "LinearSVR", label, c_value=c_value, loss=loss)
+    return fit(df, "LinearSVR", label, c_value=c_value, loss=loss).load()
 
 
-def fit_random_forest(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> Model:
+def fit_random_forest(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> StoredModel:
     """A random forest of squared-error trees."""
     return fit(df, "RF", label, **settings)
 
 
-def fit_gradient_boosting(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> Model:
+def fit_gradient_boosting(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> StoredModel:
     """Gradient-boosted trees with squared loss."""
     return fit(df, "GB", label, **settings)
 
 
-def fit_adaboost(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> Model:
+def fit_adaboost(df: DataFrame, label: str = PRICE_LABEL, **settings: Any) -> StoredModel:
     """AdaBoost.R2 on shallow trees."""
     return fit(df, "AB", label, **settings)

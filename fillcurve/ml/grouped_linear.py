@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from fillcurve.errors import NoTrainingRowsError
 from fillcurve.functions.metrics import regression_metrics
 from fillcurve.ml.linear import mean_squared_error, moments, squared_loss_svr
-from fillcurve.ml.rows import BLOCK_ROWS, feature_array, feature_matrix, matrix_rows
+from fillcurve.ml.matrices import feature_array, feature_matrix, matrix_rows
+from fillcurve.ml.training_set import MAX_PARTITION_ROWS
 from fillcurve.operators.lookups import join_lookup, split_groups
 from fillcurve.schema import FEATURES, PRICE_LABEL
 
-_SIDE = len(FEATURES) + 2
+SIDE = len(FEATURES) + 2
 
 
-def moment_cells(df: DataFrame, label: str = PRICE_LABEL, keys: Sequence[str] = ()) -> DataFrame:
+def moment_cells(df: DataFrame, label: str = PRICE_LABEL, keys: Sequence[str] = (), x: str | None = None) -> DataFrame:
     """The moment matrix of each key as rows of ``cell`` and ``value``. Also works on a stream.
 
-    Tasks multiply out each batch, so a key's rows are never gathered, however many it has.
+    Tasks multiply out each batch, so a key's rows are never gathered, however many it has. ``x`` may name an
+    array column that holds the features.
     """
     keys = list(keys)
 
@@ -35,14 +37,15 @@ def moment_cells(df: DataFrame, label: str = PRICE_LABEL, keys: Sequence[str] =
             cells = np.array([moments(x[rows], y[rows]).ravel() for rows in members])
             yield pa.record_batch({**groups, "cells": matrix_rows(cells)})
 
-    rows = df.select(*keys, feature_array(), F.col(label).alias("label"))
+    rows = df.select(*keys, F.col(x).alias("x") if x else feature_array(), F.col(label).alias("label"))
     schema = ", ".join([*[f"{name} {data_type}" for name, data_type in rows.dtypes[:-2]], "cells array<double>"])
-    return (
-        rows.mapInArrow(multiply, schema)
-        .selectExpr(*keys, "posexplode(cells) AS (cell, value)")
-        .groupBy(*keys, "cell")
-        .agg(F.sum("value").alias("value"))
-    )
+    return sum_cells(rows.mapInArrow(multiply, schema), keys)
+
+
+def sum_cells(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of each key's arrays ``cells``, as rows of ``cell`` and ``value``."""
+    cells = partials.selectExpr(*keys, "posexplode(cells) AS (cell, value)")
+    return cells.groupBy(*keys, "cell").agg(F.sum("value").alias("value"))
 
 
 def to_matrix(cells: DataFrame) -> np.ndarray:
@@ -50,7 +53,7 @@ def to_matrix(cells: DataFrame) -> np.ndarray:
     values = [row.value for row in sorted(cells.select("cell", "value").collect())]
     if not values:
         raise NoTrainingRowsError("there are no rows to fit a linear model to")
-    return np.reshape(values, (_SIDE, _SIDE))
+    return np.reshape(values, (SIDE, SIDE))
 
 
 def total_moments(df: DataFrame, label: str = PRICE_LABEL) -> np.ndarray:
@@ -71,7 +74,7 @@ def tune_per_symbol(df: DataFrame, c_values: Sequence[float], folds: int = 3) ->
 
     def tune(cells: pa.Array) -> pa.Array:
         results = []
-        for per_fold in cells.flatten().to_numpy().reshape(len(cells), folds, _SIDE, _SIDE):
+        for per_fold in cells.flatten().to_numpy().reshape(len(cells), folds, SIDE, SIDE):
             others = [np.delete(per_fold, fold, axis=0).sum(axis=0) for fold in range(folds)]
             errors = [
                 np.mean([mean_squared_error(own, squared_loss_svr(rest, c)) for own, rest in zip(per_fold, others)])
@@ -83,7 +86,7 @@ def tune_per_symbol(df: DataFrame, c_values: Sequence[float], folds: int = 3) ->
 
     # Sorting brings a symbol's rows together, so that a batch yields a few matrices instead of one per row.
     clustered = (
-        split_groups(df, ["symbol"], ["row_id"], 10 * BLOCK_ROWS)
+        split_groups(df, ["symbol"], ["row_id"], MAX_PARTITION_ROWS)
         .withColumn("fold", F.pmod("row_id", F.lit(folds)))
         .repartition("symbol", "piece")
         .sortWithinPartitions("symbol")
@@ -93,7 +96,7 @@ def tune_per_symbol(df: DataFrame, c_values: Sequence[float], folds: int = 3) ->
         moment_cells(clustered, keys=["symbol", "fold"])
         .groupBy("symbol")
         .agg(_in_cell_order("fold", "cell").alias("cells"))
-        .where(F.size("cells") == folds * _SIDE**2)
+        .where(F.size("cells") == folds * SIDE**2)
         .select("symbol", F.inline(F.array(tuned("cells"))))
     )
 
@@ -105,7 +108,7 @@ def walk_forward(df: DataFrame, c_value: float = 1.0) -> DataFrame:
     """
 
     def solve(cells: pa.Array) -> pa.Array:
-        matrices = cells.flatten().to_numpy().reshape(len(cells), _SIDE, _SIDE)
+        matrices = cells.flatten().to_numpy().reshape(len(cells), SIDE, SIDE)
         return matrix_rows(np.array([squared_loss_svr(sums, c_value) for sums in matrices]))
 
     rows = df.withColumn("week_start", F.trunc(F.to_date("time_interval"), "week"))
@@ -118,7 +121,7 @@ def walk_forward(df: DataFrame, c_value: float = 1.0) -> DataFrame:
         .agg(_in_cell_order("cell").alias("cells"))
         .select(
             "week_start",
-            F.col("cells")[(_SIDE - 2) * (_SIDE + 1)].cast("bigint").alias("train_rows"),
+            F.col("cells")[(SIDE - 2) * (SIDE + 1)].cast("bigint").alias("train_rows"),
             F.arrow_udf(solve, "array<double>")("cells").alias("weights"),
         )
     )

@@ -3,7 +3,6 @@
 MLlib has no support vector regressor, and its least squares does not pick the smallest of several solutions.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,29 +10,26 @@ from typing import NamedTuple
 import numpy as np
 
 from fillcurve.ml.model import Model
-from fillcurve.ml.rows import Block, Rows, Trial
 
 ABSOLUTE_LOSS, SQUARED_LOSS = "epsilon_insensitive", "squared_epsilon_insensitive"
 
 # The absolute-loss fit stops once it is proven to be this close to the minimum, relative to its objective.
 OPTIMALITY_GAP = 5e-4
-MAX_PASSES = 300
 
 _RANK_TOLERANCE = 1e-12
 _PROBES_KEPT = 8
 _DUAL_BOUND = 0.99
 _OVERSHOOT = 1.05
 
-log = logging.getLogger(__name__)
 
-
-def _columns(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+def design_columns(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The features, a constant 1 and the label."""
     return np.column_stack([x, np.ones(len(label)), label])
 
 
 def moments(x: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Sums of products of the features, a constant 1 and the label. Those of separate rows add up."""
-    columns = _columns(x, label)
+    columns = design_columns(x, label)
     return columns.T @ columns
 
 
@@ -76,7 +72,7 @@ class _Probe(NamedTuple):
     smoothing: float
 
 
-class _AbsoluteLossFit:
+class AbsoluteLossFit:
     """Minimises half the squared weights plus C times the absolute errors, by Newton steps on a rounded-off loss.
 
     The steps are primal-dual ones (Chan, Golub and Mulet, 1999), which need no line search and so take one pass each.
@@ -95,7 +91,7 @@ class _AbsoluteLossFit:
         return self._lower >= self._upper * (1 - OPTIMALITY_GAP)
 
     def advance(self, curvature: np.ndarray, slope: np.ndarray, absolute_error: float) -> None:
-        """Take in the sums of ``_newton_sums`` at the latest probe, and choose the next one."""
+        """Take in the sums of ``newton_sums`` at the latest probe, and choose the next one."""
         weights, smoothing = self.probes[-1]
         loss, pull = self.c_value * absolute_error, self.c_value * slope
         objective = weights @ weights / 2 + loss
@@ -114,7 +110,7 @@ class _AbsoluteLossFit:
         self.probes = [*self.probes, _Probe(weights + step, smoothing)][-_PROBES_KEPT:]
 
 
-def _newton_sums(columns: np.ndarray, probes: Sequence[_Probe]) -> tuple[np.ndarray, np.ndarray, float]:
+def newton_sums(columns: np.ndarray, probes: Sequence[_Probe]) -> tuple[np.ndarray, np.ndarray, float]:
     """At the last probe: moments weighted by the loss's curvature, columns weighted by its slope, and the error.
 
     Each row's dual variable is rebuilt from its errors at the earlier probes, so rows carry no state between passes.
@@ -128,53 +124,3 @@ def _newton_sums(columns: np.ndarray, probes: Sequence[_Probe]) -> tuple[np.ndar
         curvature = (1 - dual * slope) / size
     weighted = columns * np.sqrt(curvature)[:, None]
     return weighted.T @ weighted, slope @ columns, np.abs(error).sum()
-
-
-def _moments_per_trial(rows: Rows, trials: Sequence[Trial]) -> list[np.ndarray]:
-    views = {trial.fold: trial for trial in trials}
-
-    def summarise(block: Block) -> np.ndarray:
-        masks = [trial.sees(block) for trial in views.values()]
-        return np.array([moments(block.x[seen], block.label[seen]) for seen in masks])
-
-    by_fold = dict(zip(views, rows.total(summarise)))
-    return [by_fold[trial.fold] for trial in trials]
-
-
-def fit_least_squares(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """Least squares with an intercept for every trial, in one pass."""
-    return [linear_model("LR", least_squares(sums)) for sums in _moments_per_trial(rows, trials)]
-
-
-def fit_support_vectors(rows: Rows, trials: Sequence[Trial]) -> list[Model]:
-    """A linear support vector regressor without a free margin for every trial. All trials share each pass."""
-    fits = [
-        _AbsoluteLossFit(sums, trial.settings["c_value"])
-        for trial, sums in zip(trials, _moments_per_trial(rows, trials))
-    ]
-    # Every fit starts at the exact minimum of the squared loss, where the trials with that loss stay.
-    running = [(trial, fit) for trial, fit in zip(trials, fits) if trial.settings["loss"] == ABSOLUTE_LOSS]
-    for _ in range(MAX_PASSES):
-        if not running:
-            break
-        _step_all(rows, running)
-        running = [(trial, fit) for trial, fit in running if not fit.done]
-    if running:
-        log.warning("%d absolute-loss fits were not proven optimal in %d passes", len(running), MAX_PASSES)
-    return [linear_model("LinearSVR", fit.best) for fit in fits]
-
-
-def _step_all(rows: Rows, running: Sequence[tuple[Trial, _AbsoluteLossFit]]) -> None:
-    views = {trial.fold: trial for trial, _ in running}
-    paths = [(trial.fold, fit.probes) for trial, fit in running]
-
-    def summarise(block: Block) -> list[tuple]:
-        columns = _columns(block.x, block.label)
-        seen = {fold: columns[trial.sees(block)] for fold, trial in views.items()}
-        return [_newton_sums(seen[fold], probes) for fold, probes in paths]
-
-    def merge(first: list[tuple], second: list[tuple]) -> list[tuple]:
-        return [tuple(map(np.add, *pair)) for pair in zip(first, second)]
-
-    for (_, fit), sums in zip(running, rows.total(summarise, merge)):
-        fit.advance(*sums)

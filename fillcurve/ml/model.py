@@ -1,7 +1,7 @@
 """The one form in which every kind of regressor is kept, saved and applied."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ class Tree(NamedTuple):
     """A regression tree as parallel arrays over its nodes, the root first.
 
     A row goes to the first of a node's two ``children`` if its ``feature`` is at most ``value``, else to the second.
-    At a leaf, ``value`` is the result. ``gains`` holds each feature's squared-error reduction, and is not saved.
+    At a leaf, ``value`` is the result. ``gains`` holds each feature's squared-error reduction, if that is known.
     """
 
     feature: np.ndarray
@@ -25,24 +25,24 @@ class Tree(NamedTuple):
     children: np.ndarray
     gains: np.ndarray | None = None
 
-    def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the given rows of ``x`` that stand at inner nodes, and the children that they move to."""
-        features = self.feature.take(nodes)
-        if LEAF in features:
-            inner = np.flatnonzero(features != LEAF)
-            rows, nodes, features = rows.take(inner), nodes.take(inner), features.take(inner)
-        above = x.take(rows * x.shape[1] + features) > self.value.take(nodes)
-        return rows, self.children.take(2 * nodes + above).astype(np.intp)
-
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf in which each row of ``x`` ends."""
         if len(self.value) <= _SMALL_TREE_NODES:
             return np.broadcast_to(self._leaves_below(x, 0), len(x)).astype(np.intp)
-        x, reached = np.ascontiguousarray(x), np.zeros(len(x), np.intp)
-        rows, nodes = np.arange(len(x)), reached
-        while len(rows):
-            rows, nodes = self.descend(x, rows, nodes)
-            reached[rows] = nodes
+        return self.leaves_from(x, np.arange(len(x)), np.zeros(len(x), np.intp))
+
+    def leaves_from(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves in which the given rows of ``x`` end, each starting at its own node."""
+        x, reached = np.ascontiguousarray(x), nodes.astype(np.intp)
+        moving, offsets = np.arange(len(rows)), rows * x.shape[1]
+        while len(moving):
+            features = self.feature.take(nodes)
+            if LEAF in features:
+                reached[moving] = nodes
+                inner = np.flatnonzero(features != LEAF)
+                moving, offsets, nodes, features = (array.take(inner) for array in (moving, offsets, nodes, features))
+            above = x.take(offsets + features) > self.value.take(nodes)
+            nodes = self.children.take(2 * nodes + above).astype(np.intp)
         return reached
 
     def _leaves_below(self, x: np.ndarray, node: int) -> np.ndarray:
@@ -57,6 +57,26 @@ class Tree(NamedTuple):
         return self.value.take(self.leaves(x))
 
 
+def side_by_side(trees: Sequence[Tree]) -> tuple[Tree, np.ndarray]:
+    """The nodes of all trees as one, and where each has its root."""
+    sizes = np.array([len(tree.value) for tree in trees])
+    roots = np.cumsum(sizes) - sizes
+    feature, value, children = (np.concatenate(field) for field in list(zip(*trees))[:3])
+    return Tree(feature, value, children + np.repeat(roots, sizes).astype(np.int32)[:, None]), roots
+
+
+def graft(top: Tree, branches: Mapping[int, Tree]) -> Tree:
+    """The tree in which each branch's root takes the place of the leaf that it is listed under."""
+    parts = [top, *branches.values()]
+    joined, roots = side_by_side(parts)
+    kept = np.delete(np.arange(len(joined.value)), roots[1:])
+    places = np.zeros(len(joined.value), np.int32)
+    places[kept] = np.arange(len(kept))
+    kept[list(branches)] = roots[1:]
+    gains = None if top.gains is None else sum(part.gains for part in parts)
+    return Tree(joined.feature[kept], joined.value[kept], places.take(joined.children[kept], mode="clip"), gains)
+
+
 @dataclass(frozen=True, eq=False)
 class Model:
     """An intercept, plus weighted features, plus weighted trees. For kind 'AB', the trees' weighted median."""
@@ -67,37 +87,19 @@ class Model:
     trees: Sequence[Tree] = ()
     weights: Sequence[float] = ()
 
-    def first(self, n_trees: int) -> "Model":
-        """The model that the same fit would have given with only ``n_trees`` trees."""
-        trees = self.trees[:n_trees]
-        weights = [1 / len(trees)] * len(trees) if self.kind == "RF" else self.weights[:n_trees]
-        return replace(self, trees=trees, weights=weights)
-
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each row of ``x``, whose columns are the features in their standard order."""
-        return predict_all([self], x)[:, 0]
-
-
-def predict_all(models: Sequence[Model], x: np.ndarray) -> np.ndarray:
-    """One column of outputs per model. A tree that several models share is walked once."""
-    shared = {id(tree): tree for model in models for tree in model.trees}
-    results = {key: tree.predict(x) for key, tree in shared.items()}
-    outputs = np.empty((len(x), len(models)))
-    for column, model in enumerate(models):
-        votes = np.array([results[id(tree)] for tree in model.trees]).reshape(len(model.trees), len(x))
-        weights = np.asarray(model.weights, float)
-        if model.kind == "AB":
-            outputs[:, column] = _weighted_median(votes.T, weights)
-        else:
-            # Unlike a matrix product, these sums give equal rows equal results wherever they stand in a batch.
-            linear = (x * model.coefficients).sum(axis=1) if model.coefficients.any() else 0
-            outputs[:, column] = model.intercept + linear + sum(weight * vote for weight, vote in zip(weights, votes))
-    return outputs
-
-
-def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        results = (tree.predict(x) for tree in self.trees)
+        if self.kind == "AB":
+            return weighted_median(np.column_stack(list(results)), np.asarray(self.weights, float)[None])
+        # Unlike a matrix product, these sums give equal rows equal results wherever they stand in a batch.
+        linear = (x * self.coefficients).sum(axis=1) if self.coefficients.any() else np.zeros(len(x))
+        return self.intercept + linear + sum(weight * result for weight, result in zip(self.weights, results))
+
+
+def weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per row, the smallest value at which half of the weight is reached."""
     order = np.argsort(values, axis=1)
-    reached = np.cumsum(weights[order], axis=1)
+    reached = np.cumsum(np.take_along_axis(weights, order, axis=1), axis=1)
     rows = np.arange(len(values))
     return values[rows, order[rows, np.argmax(reached >= reached[:, -1:] * (0.5 - 1e-14), axis=1)]]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from fillcurve.functions.metrics import regression_metrics
 from fillcurve.functions.numeric import double_sql
+from fillcurve.ml.matrices import feature_array, feature_matrix
 from fillcurve.ml.model import Model
-from fillcurve.ml.rows import feature_array, feature_matrix
+from fillcurve.ml.routing import predict_from_table
 from fillcurve.schema import FEATURES, PRICE_LABEL
+from fillcurve.sources.models import StoredModel
 
 
 def prediction(model: Model) -> Column:
@@ -25,8 +27,12 @@ def prediction(model: Model) -> Column:
     return F.arrow_udf(walk_trees, "double")(feature_array())
 
 
-def predict(features: DataFrame, model: Model) -> DataFrame:
-    """Append the model's output as ``y_pred``."""
+def predict(features: DataFrame, model: Model | StoredModel) -> DataFrame:
+    """Append the model's output as ``y_pred``. A stored model is broadcast only if it is counted to be small."""
+    if isinstance(model, StoredModel):
+        if not model.is_small():
+            return predict_from_table(features, model.rows).drop("model_kind")
+        model = model.load()
     return features.withColumn("y_pred", prediction(model))
 
 

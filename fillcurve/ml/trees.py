@@ -1,274 +1,237 @@
-"""Growing many squared-error regression trees at once, after PLANET (Panda et al., VLDB 2009).
+"""Growing many regression trees at once on Spark, after PLANET (Panda et al., VLDB 2009).
 
-The top of every tree is split level by level from histograms that Spark sums over all rows. Once a node holds few
-enough rows, Spark shuffles them to one task, which grows the rest of that branch. MLlib instead runs jobs for every
-level and shuffles a histogram for every node, which takes many times longer on deep trees.
+The top of every tree is split level by level from histograms that Spark sums over all rows. Once a leaf holds few
+enough rows, Spark shuffles them to a task, which grows the rest of that branch. Where that happens changes no split.
+Branches stay in a table, so trees may have a leaf per row at any size. MLlib instead runs jobs for every level and keeps
+whole trees in one process.
 """
 
-import functools
-import itertools
-import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fillcurve.functions.segments import bounds_of, run_bounds, segment_numbers
+from fillcurve.ml.matrices import feature_matrix
 from fillcurve.ml.model import LEAF, Tree
-from fillcurve.ml.rows import Block, Rows
-from fillcurve.schema import FEATURES
+from fillcurve.ml.splitting import (
+    WIDTH,
+    BinMatrix,
+    Buds,
+    Grove,
+    Histogram,
+    Members,
+    Tally,
+    best_splits,
+    fixed_point,
+    fixed_point_unit,
+    grow_branches,
+    scramble,
+)
+from fillcurve.ml.training_set import BINS, Rows
 
-BINS = 32
 MAX_DEPTH = 30
 BRANCH_ROWS = 100_000
-HISTOGRAM_BYTES_PER_PASS = 32 * 2**20
-
-# Means that differ by less than this share of their size are floating-point dust, not a reason to split.
-_SAME_MEAN = 1e-12
-# Multiplying a histogram by these sums the bins on either side of every cut.
-_BELOW_CUT = np.triu(np.ones((BINS, BINS - 1)))
-_ABOVE_CUT = 1 - _BELOW_CUT
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 400_000
+BUDS_PER_PASS = 1_024
 
 
 class Sample(NamedTuple):
-    """The rows from which one tree learns: binned features, the value to predict, weights and ``run_numbers``."""
+    """The rows that some trees learn from, tree by tree. A row of weight 0 only wants the tree's result."""
 
-    bins: np.ndarray
+    row: np.ndarray
+    tree: np.ndarray
     target: np.ndarray
     weight: np.ndarray
-    run: np.ndarray
-
-
-class Limits(NamedTuple):
-    """How a tree may grow: its depth, the features eligible at each split, and the least weight of a leaf."""
 
-    max_depth: int
-    max_features: int
-    min_weight: float
 
+Sampler = Callable[[Rows, np.ndarray], Sample]
 
-class Bud(NamedTuple):
-    """A leaf from which one task will grow a branch."""
 
-    weight: float
-    depth_left: int
+class Seedlings(NamedTuple):
+    """The trees to grow, sorted by ``group``, which has ``rows`` rows. Their weights must average about 1 or less.
 
+    A leaf's weight tells when it fits into a task, unless ``weights_count_rows`` is off; then only a root can.
+    """
 
-def bin_edges(rows: Rows) -> np.ndarray:
-    """Candidate thresholds per feature. Blocks are random slices, so the mean of their quantiles serves well."""
-    shares = np.arange(1, BINS) / BINS
-    edges = rows.total(lambda block: np.quantile(block.x, shares, axis=0, method="lower").T * len(block.x)) / rows.count
-    return edges + 1e-12 * np.abs(edges)
-
-
-def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each value, the position of the first edge of its feature that it does not exceed."""
-    return np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, x.T)])
-
-
-def run_numbers(bins: np.ndarray) -> np.ndarray:
-    """Equal numbers for neighbouring rows that differ only in the first feature, as an interval's order sizes do."""
-    return np.append(0, np.cumsum((bins[1:, 1:] != bins[:-1, 1:]).any(axis=1))).astype(np.int32)
-
-
-def with_thresholds(tree: Tree, edges: np.ndarray) -> Tree:
-    """A tree grown on bins as one that reads the features themselves."""
-    inner, value = tree.feature != LEAF, tree.value.copy()
-    value[inner] = edges[tree.feature[inner], value[inner].astype(int)]
-    return tree._replace(value=value)
-
-
-def _leaves(values: np.ndarray) -> Tree:
-    count = len(values)
-    return Tree(np.full(count, LEAF, np.int16), values, np.zeros((count, 2), np.int32), np.zeros(len(FEATURES)))
-
-
-def _concatenate(trees: Sequence[Tree]) -> Tree:
-    *arrays, gains = zip(*trees)
-    return Tree(*map(np.concatenate, arrays), sum(gains))
-
-
-def _tally(bins: np.ndarray, slots: np.ndarray, amounts: np.ndarray, leaves: int) -> np.ndarray:
-    """Each of the two lines of ``amounts`` summed per line of ``bins``, leaf slot and bin."""
-    sums, first_cells = np.empty((2, len(bins), leaves * BINS)), slots * BINS
-    for position, line in enumerate(bins):
-        cells = first_cells + line
-        sums[0, position] = np.bincount(cells, amounts[0], leaves * BINS)
-        sums[1, position] = np.bincount(cells, amounts[1], leaves * BINS)
-    return sums.reshape(2, len(bins), leaves, BINS)
-
-
-def _best_cuts(histogram: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per leaf, the best candidate and cut, and its merit: the fall in squared error times the leaf's weight."""
-    lines = histogram.reshape(2, -1, BINS)
-    cuts, merits = np.empty(lines.shape[1], int), np.empty(lines.shape[1])
-    # Short stretches keep the intermediate arrays in the processor's cache.
-    for start in range(0, len(cuts), 256):
-        stretch = slice(start, start + 256)
-        (left, left_total), (right, right_total) = lines[:, stretch] @ _BELOW_CUT, lines[:, stretch] @ _ABOVE_CUT
-        gap = left_total / np.maximum(left, min_weight) - right_total / np.maximum(right, min_weight)
-        merit = left * right * gap * gap * (np.minimum(left, right) >= min_weight)
-        cuts[stretch] = merit.argmax(axis=1)
-        merits[stretch] = merit[np.arange(len(merit)), cuts[stretch]]
-    cuts, merits = cuts.reshape(histogram.shape[1:3]), merits.reshape(histogram.shape[1:3])
-    best = merits.argmax(axis=0), np.arange(merits.shape[1])
-    return best[0], cuts[best], merits[best]
-
-
-class Sapling:
-    """A tree that is still growing. ``open`` lists the leaves of its deepest level that may yet be split."""
-
-    def __init__(self, limits: Limits, seed: Sequence[int] = ()) -> None:
-        self.limits, self.seed, self.depth = limits, tuple(seed), 0
-        self.tree = _leaves(np.zeros(1))
-        self.open, self.open_weight = np.zeros(1, int), np.array([np.inf])
-        self.handed_over: dict[int, Bud] = {}
-        self._draw_candidates()
-
-    @functools.cached_property
-    def _random(self) -> np.random.Generator:
-        return np.random.default_rng(self.seed)
-
-    def _draw_candidates(self) -> None:
-        features = np.arange(len(FEATURES), dtype=np.int16)[None].repeat(len(self.open), axis=0)
-        if self.limits.max_features < len(FEATURES):
-            self._random.permuted(features, axis=1, out=features)
-        self.candidates = features[:, : self.limits.max_features]
-
-    def histogram(self, sample: Sample, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Weight and weighted target per candidate feature, open leaf and bin, for ``rows`` lying in ``nodes``."""
-        slot_of = np.full(len(self.tree.value), -1)
-        slot_of[self.open] = np.arange(len(self.open))
-        slots = slot_of[nodes]
-        in_open_leaf = np.flatnonzero(slots >= 0)
-        rows, slots = rows.take(in_open_leaf), slots.take(in_open_leaf)
-        weight = sample.weight.take(rows).astype(float)
-        amounts = np.array([weight, weight * sample.target.take(rows)])
-        if self.candidates.shape[1] < len(FEATURES):
-            bins = sample.bins.take(self.candidates.T.take(slots, axis=1) + rows * len(FEATURES))
-            return _tally(bins, slots, amounts, len(self.open))
-
-        # For all features but the first, the rows of a run that lie in one leaf count as a single row.
-        runs = sample.run.take(rows)
-        starts = np.flatnonzero(np.append(len(rows) > 0, (runs[1:] != runs[:-1]) | (slots[1:] != slots[:-1])))
-        by_row = _tally(sample.bins.take(rows * len(FEATURES))[None], slots, amounts, len(self.open))
-        shared_bins, run_amounts = sample.bins[rows[starts], 1:].T, np.add.reduceat(amounts, starts, axis=1)
-        return np.concatenate([by_row, _tally(shared_bins, slots[starts], run_amounts, len(self.open))], axis=1)
-
-    def split(self, histogram: np.ndarray) -> None:
-        """Split every open leaf where that lowers the squared error most, and open the children."""
-        if self.depth == 0:
-            weight, total = histogram[:, 0, 0].sum(axis=-1)
-            self.tree.value[0] = total / weight if weight else np.nan
-        candidate, cut, merit = _best_cuts(histogram, self.limits.min_weight)
-        slot, below = np.arange(len(self.open)), _BELOW_CUT[:, cut].T
-        weights, totals = np.einsum("knb,snb->kns", histogram[:, candidate, slot], np.array([below, 1 - below]))
-        means = totals / np.maximum(weights, self.limits.min_weight)
-        worth = (merit > 0) & (np.abs(means[:, 0] - means[:, 1]) > _SAME_MEAN * np.abs(means[:, 0]))
-
-        parents, features = self.open[worth], self.candidates[slot, candidate][worth]
-        children = len(self.tree.value) + np.arange(2 * len(parents))
-        self.tree = tree = _concatenate([self.tree, _leaves(means[worth].ravel())])
-        tree.feature[parents], tree.value[parents] = features, cut[worth]
-        tree.children[parents] = children.reshape(-1, 2)
-        np.add.at(tree.gains, features, merit[worth] / weights[worth].sum(axis=1))
-
-        self.depth += 1
-        weights = weights[worth].ravel()
-        divisible = (weights >= 2 * self.limits.min_weight) & (self.depth < self.limits.max_depth)
-        self.open, self.open_weight = children[divisible], weights[divisible]
-        self._draw_candidates()
-
-    def hand_over(self, branch_rows: int) -> None:
-        """Close the open leaves that are light enough to be grown on by one task each."""
-        light = self.open_weight <= branch_rows
-        for node, weight in zip(self.open[light].tolist(), self.open_weight[light]):
-            self.handed_over[node] = Bud(weight, self.limits.max_depth - self.depth)
-        self.open, self.open_weight = self.open[~light], self.open_weight[~light]
-        self.candidates = self.candidates[~light]
-
-
-Sampler = Callable[[Block, int], Sample]
-
-
-def grow(rows: Rows, saplings: Sequence[Sapling], sample_of: Sampler, branch_rows: int = BRANCH_ROWS) -> list[Tree]:
-    """Grow all saplings; ``sample_of(block, number)`` gives the part of a block from which one of them learns.
-
-    Branches are handed over by weight, so weights must count rows unless ``branch_rows`` is 0.
+    group: np.ndarray
+    rows: np.ndarray
+    key: np.ndarray
+    max_depth: np.ndarray
+    max_features: np.ndarray
+    weights_count_rows: bool = True
+
+
+class Branch(NamedTuple):
+    """Part of a tree: its top, which lacks ``buds`` branches, or the branch that belongs at a ``leaf`` of that top."""
+
+    tree: int
+    leaf: int | None
+    buds: int
+    nodes: Tree
+
+
+class Harvest(NamedTuple):
+    """What one task has grown: its rows, their sample, and ways to get each sampled row's result and the branches."""
+
+    rows: pa.Table
+    sample: Sample
+    results: Callable[[np.ndarray | slice], np.ndarray]
+    branches: Callable[[], list[Branch]]
+
+
+def grow_tops(rows: DataFrame, seedlings: Seedlings, sampler: Sampler) -> "Tops":
+    """Split all trees from cluster-wide histograms, until every leaf that may be split fits into a task."""
+    count, cores = len(seedlings.group), rows.sparkSession.sparkContext.defaultParallelism
+    task_rows = int(np.clip(seedlings.rows.sum() // cores + 1, MIN_TASK_ROWS, MAX_TASK_ROWS))
+    reader = _Reader(seedlings.group, bounds_of(seedlings.rows)[:-1] // task_rows, sampler)
+    grove = Grove(count)
+    grove.rows[:] = seedlings.rows
+    limits = seedlings.max_depth, seedlings.max_features, fixed_point_unit(seedlings.rows)
+    waiting, light = Buds(np.arange(count), seedlings.key, *limits), []
+    while len(waiting.node):
+        fits = (grove.rows[waiting.node] <= BRANCH_ROWS) & (seedlings.weights_count_rows | (waiting.node < count))
+        light.append(waiting.take(fits))
+        heavy = waiting.take(~fits)
+        now, waiting = heavy.take(slice(BUDS_PER_PASS)), heavy.take(slice(BUDS_PER_PASS, None))
+        if len(now.node):
+            children = _split_on_cluster(rows, reader, grove, now)
+            waiting = _joined([children.take(children.depth_left > 0), waiting])
+    return Tops(reader, grove, _joined(light), task_rows)
+
+
+def _joined(parts: list[Buds]) -> Buds:
+    return Buds(*map(np.concatenate, zip(*parts)))
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """Draws samples from a batch of rows. Trees come in bundles whose samples fit into memory together."""
+
+    group: np.ndarray
+    bundle: np.ndarray
+    sampler: Sampler
+
+    def samples(self, rows: Rows, nodes: Tree, trees: np.ndarray) -> Iterator[tuple[Sample, np.ndarray]]:
+        """Per bundle, the sample of those ``trees`` whose group has rows here, and the leaves that it reaches."""
+        trees, bins = trees[np.isin(self.group[trees], rows["group"].to_numpy())], feature_matrix(rows["bins"])
+        bounds = run_bounds(self.bundle[trees])
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            sample = self.sampler(rows, trees[start:end])
+            yield sample, nodes.leaves_from(bins, sample.row, sample.tree)
+
+
+def _members(sample: Sample, leaves: np.ndarray, buds: Buds, nodes: int) -> tuple[Members, np.ndarray]:
+    """The weighted part of a sample that lies in buds, and the bud of all of it, or -1."""
+    bud_at = np.full(nodes, -1)
+    bud_at[buds.node] = np.arange(len(buds.node))
+    bud = bud_at.take(leaves)
+    unit = np.append(buds.unit, 0).take(bud)
+    members = Members(sample.row, bud, fixed_point(sample.weight, unit), fixed_point(sample.weight * sample.target, unit))
+    weighted = np.flatnonzero(members.weight > 0)
+    return members.take(weighted.take(np.argsort(bud.take(weighted), kind="stable"))), bud
+
+
+def _split_on_cluster(rows: DataFrame, reader: _Reader, grove: Grove, buds: Buds) -> Buds:
+    nodes, trees, count = grove.nodes, np.unique(grove.owner[buds.node]), len(buds.node)
+
+    def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, totals = np.zeros((2, count * WIDTH * BINS), np.int64)
+        for batch in batches:
+            matrix = BinMatrix(feature_matrix(batch["bins"]))
+            for sample, leaves in reader.samples(batch, nodes, trees):
+                members = _members(sample, leaves, buds, len(nodes.value))[0]
+                present = np.isin(np.arange(count), members.bud)[:, None].repeat(WIDTH, axis=1)
+                for cell, weight, total in Tally(matrix, members, count).histograms(present):
+                    weights[cell] += weight
+                    totals[cell] += total
+        filled = np.flatnonzero(weights > 0)
+        yield pa.record_batch({"cell": filled, "weight": weights[filled], "total": totals[filled]})
+
+    cells = rows.mapInArrow(sum_cells, "cell long, weight long, total long").groupBy("cell")
+    cell, weight, total = map(np.asarray, cells.agg(F.sum("weight"), F.sum("total")).toArrow().sort_by("cell").columns)
+    starts = run_bounds(cell // BINS)[:-1]
+    grove.value[buds.node[cell[starts] // (BINS * WIDTH)]] = np.add.reduceat(total, starts) / np.add.reduceat(weight, starts)
+    drawn = buds.draw(np.bincount(cell // BINS, minlength=count * WIDTH).reshape(count, WIDTH) > 1).take(cell // BINS)
+    return grove.split(buds, best_splits(Histogram(cell[drawn], weight[drawn], total[drawn]), buds))
+
+
+class Tops:
+    """The tops of trees, and how the rows in their leaves are dealt to the tasks that finish them.
+
+    Leaves are lined up, each taking as many places as it has rows, and a task gets a stretch of ``task_rows`` places. A
+    bud goes whole to the task of its first place. A closed leaf may be of any size, so its rows are spread over its own.
     """
-    while batch := _next_pass(saplings):
-        histograms = rows.total(functools.partial(_histograms, batch, sample_of), _add_each)
-        for sapling, histogram in zip(batch.values(), histograms):
-            sapling.split(histogram)
-            sapling.hand_over(branch_rows)
-    if not any(sapling.handed_over for sapling in saplings):
-        return [sapling.tree for sapling in saplings]
-    return _finish_branches(rows, saplings, sample_of)
-
-
-def _next_pass(saplings: Sequence[Sapling]) -> dict[int, Sapling]:
-    """The unfinished saplings whose histograms fit into one pass, by number; always at least one."""
-    waiting = {number: sapling for number, sapling in enumerate(saplings) if len(sapling.open)}
-    used = itertools.accumulate((16 * BINS * sapling.candidates.size for sapling in waiting.values()), initial=0)
-    return {number: waiting[number] for number, before in zip(waiting, used) if before < HISTOGRAM_BYTES_PER_PASS}
-
-
-def _histograms(saplings: dict[int, Sapling], sample_of: Sampler, block: Block) -> list[np.ndarray]:
-    samples = ((sapling, sample_of(block, number)) for number, sapling in saplings.items())
-    return [
-        sapling.histogram(sample, np.arange(len(sample.bins)), sapling.tree.leaves(sample.bins))
-        for sapling, sample in samples
-    ]
-
-
-def _add_each(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    return list(map(operator.add, first, second))
-
-
-def _finish_branches(rows: Rows, saplings: Sequence[Sapling], sample_of: Sampler) -> list[Tree]:
-    places = [(number, node) for number, sapling in enumerate(saplings) for node in sapling.handed_over]
-    key_of = {place: key for key, place in enumerate(places)}
-
-    def emit(block: Block) -> Iterator[tuple[int, list[np.ndarray]]]:
-        for number, sapling in enumerate(saplings):
-            sample = sample_of(block, number)
-            leaves = sapling.tree.leaves(sample.bins)
-            order = np.argsort(leaves, kind="stable")
-            nodes, starts = np.unique(leaves[order], return_index=True)
-            for node, members in zip(nodes.tolist(), np.split(order, starts[1:])):
-                if node in sapling.handed_over:
-                    yield key_of[number, node], [array.take(members, axis=0) for array in sample[:3]]
-
-    def finish(key: int, parts: list[list[np.ndarray]]) -> tuple:
-        number, node = places[key]
-        parent = saplings[number]
-        branch = Sapling(parent.limits._replace(max_depth=parent.handed_over[node].depth_left), [*parent.seed, node])
-        bins, target, weight = map(np.concatenate, zip(*parts))
-        return tuple(_grow_in_task(branch, Sample(bins, target, weight, run_numbers(bins))))
-
-    branches = rows.regroup(emit, finish, [saplings[number].handed_over[node].weight for number, node in places])
-    return [
-        _graft(sapling.tree, {node: Tree(*branches[key_of[number, node]]) for node in sapling.handed_over})
-        for number, sapling in enumerate(saplings)
-    ]
-
-
-def _grow_in_task(sapling: Sapling, sample: Sample) -> Tree:
-    rows, nodes = np.arange(len(sample.bins)), np.zeros(len(sample.bins), int)
-    while len(sapling.open):
-        sapling.split(sapling.histogram(sample, rows, nodes))
-        rows, nodes = sapling.tree.descend(sample.bins, rows, nodes)
-    return sapling.tree
-
-
-def _graft(top: Tree, branches: dict[int, Tree]) -> Tree:
-    """Append each branch to the tree, and let its root take the place of the leaf from which it was grown."""
-    parts, roots, size = [top], {}, len(top.value)
-    for node, branch in branches.items():
-        arrays = (branch.feature, branch.value, branch.children + (size - 1))
-        roots[node] = [array[0] for array in arrays]
-        parts.append(Tree(*[array[1:] for array in arrays], branch.gains))
-        size += len(branch.value) - 1
-    tree = _concatenate(parts)
-    for node, root in roots.items():
-        tree.feature[node], tree.value[node], tree.children[node] = root
-    return tree
+
+    def __init__(self, reader: _Reader, grove: Grove, buds: Buds, task_rows: int) -> None:
+        self._reader, self._grove, self.buds, self._task_rows = reader, grove, buds, task_rows
+        grove.value[buds.node] = 0
+        leaves = np.flatnonzero(grove.feature == LEAF)
+        leaves = leaves[np.argsort(grove.owner[leaves], kind="stable")]
+        room = np.maximum(np.ceil(grove.rows[leaves]), 1).astype(np.int64)
+        before, bounds = bounds_of(room), run_bounds(reader.bundle[grove.owner[leaves]])
+        tasks, bundle = -(-np.diff(before[bounds]) // task_rows), segment_numbers(np.diff(bounds))
+        self._place, self._spread = np.zeros((2, len(grove.value)), np.int64)
+        self._place[leaves] = before[:-1] - before[bounds][bundle] + bounds_of(tasks)[bundle] * task_rows
+        self._spread[leaves] = np.where(np.isin(leaves, buds.node), 1, room)
+        self._bundle_of_task = np.repeat(reader.bundle[grove.owner[leaves[bounds[:-1]]]], tasks)
+
+    def branches(self) -> list[Branch]:
+        """The top of every tree. Its result is 0 where a branch is to follow."""
+        tops = self._grove.trees()
+        buds = np.bincount(self._grove.owner[self.buds.node], minlength=len(tops)).tolist()
+        return [Branch(number, None, buds[number], top) for number, top in enumerate(tops)]
+
+    def finish(
+        self, rows: DataFrame, gather: Callable[[Harvest], pa.Table], schema: str, all_rows: bool = False
+    ) -> DataFrame:
+        """Grow the branches, and return what ``gather`` makes of each task's harvest.
+
+        With ``all_rows``, the rows in closed leaves of the tops pass through a task too, to get their results.
+        """
+        nodes, trees = self._grove.nodes, np.arange(len(self._reader.group))
+        is_wanted = np.isin(np.arange(len(nodes.value)), self.buds.node) | all_rows
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for sample, leaves in self._reader.samples(batch, nodes, trees):
+                    seats = np.sort((self._tasks(batch, sample, leaves) * len(batch) + sample.row)[is_wanted[leaves]])
+                    task, row = np.divmod(seats[run_bounds(seats)[:-1]], len(batch))
+                    yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
+
+        def grow(dealt: pa.Table) -> pa.Table:
+            return gather(self._grow(dealt["task"][0].as_py(), dealt.drop_columns("task").combine_chunks()))
+
+        dealt = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, task int")
+        return dealt.repartitionById(len(self._bundle_of_task), "task").groupBy("task").applyInArrow(grow, schema)
+
+    def _tasks(self, rows: Rows, sample: Sample, leaves: np.ndarray) -> np.ndarray:
+        lots = (scramble(rows["row_id"].to_numpy()) >> 1).view(np.int64)
+        return (self._place.take(leaves) + lots.take(sample.row) % self._spread.take(leaves)) // self._task_rows
+
+    def _grow(self, task: int, rows: pa.Table) -> Harvest:
+        tops = self._grove
+        trees = np.flatnonzero(self._reader.bundle == self._bundle_of_task[task])
+        ((sample, leaves),) = self._reader.samples(rows, tops.nodes, trees)
+        own = np.flatnonzero(self._tasks(rows, sample, leaves) == task)
+        sample, leaves = Sample(*(field.take(own) for field in sample)), leaves.take(own)
+        buds = self.buds.take(self._place[self.buds.node] // self._task_rows == task)
+        matrix = BinMatrix(feature_matrix(rows["bins"]))
+        members, bud = _members(sample, leaves, buds, len(tops.value))
+        grown = grow_branches(matrix, members, buds)
+
+        def results(which: np.ndarray | slice) -> np.ndarray:
+            values, in_bud = tops.value[leaves[which]], bud[which] >= 0
+            reached = grown.nodes.leaves_from(matrix.bins, sample.row[which][in_bud], bud[which][in_bud])
+            values[in_bud] = grown.value[reached]
+            return values
+
+        def branches() -> list[Branch]:
+            places = zip(tops.owner[buds.node].tolist(), tops.places()[buds.node].tolist())
+            return [Branch(tree, leaf, 0, nodes) for (tree, leaf), nodes in zip(places, grown.trees())]
+
+        return Harvest(rows, sample, results, branches)

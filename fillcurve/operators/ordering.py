@@ -25,16 +25,20 @@ def _sum_before(name: str, keys: Sequence[str], order: str) -> Column:
     return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column ``name``, which counts from 1 within each non-null key."""
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, total: str | None = None
+) -> DataFrame:
+    """Add the column ``name``, which counts from 1 within each non-null key, and maybe the key's ``total`` of rows."""
     rows = ordered_pieces(df, keys, order)
+    totals = {total: F.sum("size").over(Window.partitionBy(*keys))} if total else {}
     shifts = (
         rows.groupBy(*keys, "_piece")
         .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
-        .select(*keys, "_piece", (_sum_before("size", keys, "_piece") - F.col("first_row") + 1).alias("_shift"))
+        .withColumns({"_shift": _sum_before("size", keys, "_piece") - F.col("first_row") + 1, **totals})
+        .drop("size", "first_row")
     )
     shifted = rows.join(broadcast_if_small(shifts), [*keys, "_piece"])
-    return shifted.select(*df.columns, F.expr("_row + _shift").alias(name))
+    return shifted.select(*df.columns, F.expr("_row + _shift").alias(name), *totals)
 
 
 def running_totals(

@@ -17,19 +17,28 @@ from fillcurve.ml.importance import FACTORS, coefficients, feature_importance, t
 from fillcurve.ml.linear import ABSOLUTE_LOSS
 from fillcurve.ml.mllib import fit_with_mllib
 from fillcurve.ml.model import Model
-from fillcurve.ml.per_symbol import predict_each_symbol, train_each_symbol
-from fillcurve.ml.rows import SparkRows
+from fillcurve.ml.per_symbol import train_each_symbol
+from fillcurve.ml.routing import predict_from_table
 from fillcurve.ml.scoring import evaluate, predict, prediction
 from fillcurve.ml.search import cross_validate, grid_search
+from fillcurve.ml.training_set import TrainingSet
 from fillcurve.operators import splits
 from fillcurve.operators.cleaning import labelled_rows
 from fillcurve.operators.features import batch_scaler, feature_intervals, feature_rows
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.scaling import centre_constants, standardize
-from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY, SLIPPAGE
+from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY, SLIPPAGE, SYMBOL_KEY
 from fillcurve.session import in_parallel, materialize, new_work_folder, small_frame
 from fillcurve.sources import tables
-from fillcurve.sources.models import has_model, load_model, save_linear_models, save_model
+from fillcurve.sources.models import (
+    StoredModel,
+    has_model,
+    load_model,
+    models_for_metric,
+    read_model_rows,
+    save_linear_models,
+    save_model,
+)
 from fillcurve.sources.outputs import replacing
 from fillcurve.sources.replay import replay_as_csv
 from fillcurve.sources.results import load_scaler, save_scaler
@@ -65,7 +74,7 @@ def _labelled(spark: SparkSession, data_dir: str, label: str = PRICE_LABEL) -> D
     return labelled_rows(tables.stored_features(spark, data_dir), label)
 
 
-def _saved_and_reloaded(spark: SparkSession, model: Model, output: str | None) -> Model:
+def _saved_and_reloaded(spark: SparkSession, model: Model | StoredModel, output: str | None) -> Model | StoredModel:
     path = output or new_work_folder(spark, "model")
     save_model(spark, model, path)
     return load_model(spark, path)
@@ -223,14 +232,14 @@ def tune_linear_svr(spark: SparkSession, data_dir: str, output: str | None = Non
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four default model kinds, untuned, compared fold by fold on all four metrics."""
     untuned = {kind: [{}] for kind in DEFAULT_CONFIG.models}
-    return cross_validate(_labelled(spark, data_dir), untuned, DEFAULT_CONFIG.cv).fold_scores.drop("point")
+    return cross_validate(_labelled(spark, data_dir), untuned, DEFAULT_CONFIG.cv).drop("point")
 
 
 @_empty_without_rows("model_kind string, factor string, importance double, importance_rank int")
 def feature_importance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked under each of the five model kinds."""
-    with SparkRows(_labelled(spark, data_dir), PRICE_LABEL) as rows:
-        models = in_parallel(spark, lambda kind: fitting.fit_rows(rows, kind, {}), fitting.DEFAULT_SETTINGS)
+    rows = TrainingSet(_labelled(spark, data_dir))
+    models = in_parallel(spark, lambda kind: fitting.fit_on(rows, kind, {}), fitting.DEFAULT_SETTINGS)
     return feature_importance(spark, models)
 
 
@@ -242,20 +251,46 @@ def top_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_features(feature_importance(spark, [forest])).select("importance_rank", "factor", "importance")
 
 
+def _train_each_symbol(spark: SparkSession, data_dir: str, path: str, config: Config) -> DataFrame:
+    rows = _labelled(spark, data_dir)
+    eligible = rows.groupBy("symbol").count().where(F.col("count") >= MIN_SYMBOL_ROWS).select("symbol")
+    rows = splits.split_holdout(join_lookup(rows, eligible, SYMBOL_KEY, ["row_id"]), config.split_by)
+    train_each_symbol(rows.where("NOT is_holdout"), path, config)
+    return rows
+
+
 def train_per_symbol(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
 ) -> DataFrame:
     """Give every security with enough rows its own winning models and hold-out metrics, and predict with them."""
-    folder, rows = output or new_work_folder(spark, "per-symbol"), _labelled(spark, data_dir)
-    eligible = rows.groupBy("symbol").count().where(F.col("count") >= MIN_SYMBOL_ROWS).select("symbol")
-    rows = splits.split_holdout(join_lookup(rows, eligible, ["symbol"], ["row_id"]), config.split_by)
-    train_each_symbol(rows.where("NOT is_holdout"), f"{folder}/models", config)
-    scored = predict_each_symbol(rows, f"{folder}/models", config)
+    folder = output or new_work_folder(spark, "per-symbol")
+    rows = _train_each_symbol(spark, data_dir, f"{folder}/models", config)
+    saved = read_model_rows(spark, f"{folder}/models")
+    scored = predict_from_table(rows, models_for_metric(saved, config.model_scoring, config.bundle, SYMBOL_KEY), SYMBOL_KEY)
     scored = materialize(scored.select("row_id", "symbol", PRICE_LABEL, "is_holdout", "model_kind", "y_pred"))
-    replacing(evaluate(scored.where("is_holdout"), ["symbol"]), f"{folder}/metrics").save(format="json")
+    replacing(evaluate(scored.where("is_holdout"), SYMBOL_KEY), f"{folder}/metrics").save(format="json")
     return scored
 
 
+def predict_per_symbol(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, output: str | None = None
+) -> DataFrame:
+    """Train and save each security's own models; then score stored features and the raw feeds in two runs with them."""
+    folder = output or new_work_folder(spark, "per-symbol")
+    _train_each_symbol(spark, data_dir, f"{folder}/models", config)
+    stored, fresh = (
+        RunPaths.under(f"{folder}/{name}", input_dir=data_dir, model=f"{folder}/models") for name in ("stored", "fresh")
+    )
+    csv_config = replay_as_csv(tables.stored_features(spark, data_dir), stored.features, config)
+    runs = [
+        run(spark, mode, paths, settings).predictions.withColumn("run_mode", F.lit(mode))
+        for mode, paths, settings in [("PREDICTION_ONLY", stored, csv_config), ("PREDICTION", fresh, config)]
+    ]
+    return DataFrame.unionByName(*runs, allowMissingColumns=True).selectExpr(
+        "run_mode", "row_id", *SCENARIO_KEY, "model_kind IS NOT NULL AS has_model", "model_kind", "y_pred"
+    )
+
+
 def tune_linear_per_symbol(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A tuned linear price model for every security, saved so that each can be loaded by its symbol."""
     c_values = DEFAULT_GRIDS["LinearSVR"]["c_value"]

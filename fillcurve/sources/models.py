@@ -1,47 +1,116 @@
 """Saved models, as rows of a Parquet table.
 
 A row names a bundle and the metric that its model won there; a null metric marks a bare model, which serves any
-metric. A model may take several rows with the same model_id: one per metric, with its trees shared out among them.
+metric. A model may take several rows with the same model_id, as ``model_rows`` describes.
 """
 
-import itertools
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG
 from fillcurve.errors import ModelError
-from fillcurve.ml.model import LEAF, Model, Tree
+from fillcurve.ml.model import Model
+from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES, ddl, require_columns
+from fillcurve.session import new_work_folder, small_frame
 from fillcurve.sources.files import write_table
+from fillcurve.sources.model_rows import (
+    LOST_BRANCHES,
+    MAX_LOADED_NODES,
+    MODEL_ROW_TYPES,
+    NODE_COUNT,
+    flaw_in,
+    model_frame,
+    whole_model,
+)
+from fillcurve.sources.outputs import replacing
 
-# Models are loaded into one process and sent to every executor. At 18 bytes a node, this allows about 180 MB.
-MAX_LOADED_NODES = 10_000_000
-TREES_PER_ROW = 10
+_ROW_GROUP_BYTES = 4 * 2**20
 
-_NODE_FIELDS = ("feature", "threshold", "lo", "hi", "leaf_value")
+
+@dataclass(frozen=True, eq=False)
+class StoredModel:
+    """A model of any size, as the table rows that hold it."""
+
+    kind: str
+    rows: DataFrame
+
+    @functools.cached_property
+    def nodes(self) -> int:
+        """The number of nodes in all its trees."""
+        return _count_nodes(self.rows)
+
+    def is_small(self) -> bool:
+        """Whether one process can hold it."""
+        return self.nodes <= MAX_LOADED_NODES
+
+    def load(self) -> Model:
+        """The model in memory, which it must be small enough for."""
+        _require_small(self.nodes)
+        return whole_model(self.rows.toArrow())
+
+
+def _count_nodes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"coalesce(sum({NODE_COUNT}), 0)").first()[0]
+
+
+def _require_small(nodes: int) -> None:
+    if nodes > MAX_LOADED_NODES:
+        raise ModelError(f"the models have {nodes} nodes; at most {MAX_LOADED_NODES} can be held by one process")
+
+
+def write_models(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` by model rows. Row groups are small, since Spark reads thousands of a group's rows at once."""
+    checks = {f"parquet.page.size.row.check.{bound}": 1 for bound in ("min", "max")}
+    replacing(rows, path).option("parquet.block.size", _ROW_GROUP_BYTES).options(**checks).save(format="parquet")
+
+
+def store_rows(rows: DataFrame) -> DataFrame:
+    """Model rows computed once into the shared folder. As Parquet they take a tenth of the room of a checkpoint."""
+    folder = new_work_folder(rows.sparkSession, "fitted")
+    write_models(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def rows_of(spark: SparkSession, model: Model | StoredModel) -> DataFrame:
+    """The table rows of a model."""
+    return model.rows if isinstance(model, StoredModel) else model_frame(spark, {1: model})
+
+
+def in_bundle(rows: DataFrame, bundle: str, metrics: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Model rows as those of the winner of some metrics. Its trees are listed under the first metric only."""
+    listed = F.when(F.col("tree").isNull(), metrics).otherwise(F.slice(metrics, 1, 1))
+    named = rows.drop("metric").select("*", F.posexplode(listed).alias("place", "metric"))
+    changes = {"bundle": F.lit(bundle), "trees": F.expr("if(place = 0, trees, array())")}
+    return named.withColumns(changes).select(*keep, *MODEL_ROW_TYPES)
 
 
 def bundle_frame(
-    spark: SparkSession, models: Mapping[str | None, Model], bundle: str = DEFAULT_CONFIG.bundle
+    spark: SparkSession, models: Mapping[str | None, Model | StoredModel], bundle: str = DEFAULT_CONFIG.bundle
 ) -> DataFrame:
     """The given winner of each metric as table rows."""
-    return spark.createDataFrame(encode_bundle(models, bundle), ddl(SAVED_MODEL_TYPES))
+    frames = []
+    for model_id, model in enumerate(dict.fromkeys(models.values()), 1):
+        metrics = F.lit([metric for metric, winner in models.items() if winner is model]).cast("array<string>")
+        frames.append(in_bundle(rows_of(spark, model).withColumn("model_id", F.lit(model_id).cast("long")), bundle, metrics))
+    return functools.reduce(DataFrame.union, frames or [small_frame(spark, [], ddl(MODEL_ROW_TYPES))])
 
 
 def save_models(
-    spark: SparkSession, models: Mapping[str | None, Model], path: str, bundle: str = DEFAULT_CONFIG.bundle
+    spark: SparkSession, models: Mapping[str | None, Model | StoredModel], path: str, bundle: str = DEFAULT_CONFIG.bundle
 ) -> None:
     """Replace ``path`` by a bundle of the given winner of each metric."""
-    write_table(bundle_frame(spark, models, bundle), path)
+    write_models(bundle_frame(spark, models, bundle), path)
 
 
-def save_model(spark: SparkSession, model: Model, path: str, bundle: str = DEFAULT_CONFIG.bundle) -> None:
+def save_model(spark: SparkSession, model: Model | StoredModel, path: str, bundle: str = DEFAULT_CONFIG.bundle) -> None:
     """Replace ``path`` by a bare model."""
     save_models(spark, {None: model}, path, bundle)
 
@@ -61,14 +130,18 @@ def save_linear_models(fits: DataFrame, kind: str, path: str, bundle: str = DEFA
 def models_for_metric(saved: DataFrame, metric: str, bundle: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the rows of the bundle's model for a metric. If several qualify, the highest model_id."""
     serves = F.col("metric").isNull() | (F.col("metric") == metric)
-    chosen = F.max(F.when(serves, F.col("model_id"))).over(Window.partitionBy("bundle", *keys))
-    in_bundle = saved.where(F.col("bundle") == bundle)
-    return in_bundle.withColumn("chosen", chosen).where("model_id = chosen").drop("chosen")
+    bundled = saved.where(F.col("bundle") == bundle)
+    chosen = bundled.where(serves).groupBy(*keys).agg(F.max("model_id").alias("model_id"))
+    return bundled.join(broadcast_if_small(chosen), [*keys, "model_id"], "left_semi")
 
 
 def load_models(spark: SparkSession, path: str) -> dict[int, Model]:
     """Every model in the table, by model_id."""
-    return _load(_read(spark, path, None))
+    saved = _of_symbol(read_model_rows(spark, path), path, None)
+    _require_small(_count_nodes(saved))
+    rows = saved.toArrow()
+    model_ids = sorted(set(rows["model_id"].to_pylist()))
+    return {model_id: whole_model(rows.filter(pc.equal(rows["model_id"], model_id))) for model_id in model_ids}
 
 
 def find_model(
@@ -77,13 +150,21 @@ def find_model(
     metric: str = DEFAULT_CONFIG.model_scoring,
     bundle: str = DEFAULT_CONFIG.bundle,
     symbol: str | None = None,
-) -> tuple[int, Model]:
-    """The id and the model that a bundle holds for a metric. Tables of per-security models need the ``symbol``."""
-    models = _load(models_for_metric(_read(spark, path, symbol), metric, bundle))
-    if not models:
+) -> tuple[int, Model | StoredModel]:
+    """The id and the checked model that a bundle holds for a metric, in memory unless it is too large.
+
+    Tables of per-security models need the ``symbol``.
+    """
+    rows = models_for_metric(_of_symbol(read_model_rows(spark, path), path, symbol), metric, bundle)
+    found = rows.select("model_id", "model_kind").first()
+    if found is None:
         owner = "" if symbol is None else f" of symbol {symbol!r}"
         raise ModelError(f"{path} holds no model for metric {metric!r} in bundle {bundle!r}{owner}")
-    return models.popitem()
+    model = StoredModel(found.model_kind, rows)
+    if model.is_small():
+        return found.model_id, model.load()
+    check_models(rows)
+    return found.model_id, model
 
 
 def load_model(
@@ -92,7 +173,7 @@ def load_model(
     metric: str = DEFAULT_CONFIG.model_scoring,
     bundle: str = DEFAULT_CONFIG.bundle,
     symbol: str | None = None,
-) -> Model:
+) -> Model | StoredModel:
     """As ``find_model``, without the id."""
     return find_model(spark, path, metric, bundle, symbol)[1]
 
@@ -105,103 +186,36 @@ def has_model(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _read(spark: SparkSession, path: str, symbol: str | None) -> DataFrame:
+def read_model_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table of models. It has a ``symbol`` if they are per security."""
     try:
         saved = spark.read.parquet(path)
     except AnalysisException as error:
         raise ModelError(f"there are no saved models in {path}") from error
     require_columns(saved.columns, SAVED_MODEL_TYPES, path)
+    absent = {name: F.lit(None).cast(kind) for name, kind in MODEL_ROW_TYPES.items() if name not in saved.columns}
+    return saved.withColumns(absent)
+
+
+def _of_symbol(saved: DataFrame, path: str, symbol: str | None) -> DataFrame:
     if ("symbol" in saved.columns) != (symbol is not None):
         raise ModelError(f"name a symbol exactly if {path} holds one model per security")
     return saved if symbol is None else saved.where(F.col("symbol") == symbol)
 
 
-def _load(saved: DataFrame) -> dict[int, Model]:
-    nodes = saved.selectExpr(f"sum(aggregate(trees, {len(FEATURES)}L, (n, tree) -> n + size(tree.nodes)))").first()[0]
-    if (nodes or 0) > MAX_LOADED_NODES:
-        raise ModelError(f"the models have {nodes} nodes; at most {MAX_LOADED_NODES} can be sent to the executors")
-    rows = saved.toArrow()
-    model_ids = sorted(set(rows["model_id"].to_pylist()))
-    return {model_id: decode_model(rows.filter(pc.equal(rows["model_id"], model_id))) for model_id in model_ids}
-
-
-def encode_bundle(models: Mapping[str | None, Model], bundle: str, first_id: int = 1) -> pa.Table:
-    """The table rows of a bundle. A model that won several metrics has its trees stored once."""
-    rows = []
-    for model_id, model in enumerate(dict.fromkeys(models.values()), first_id):
-        metrics = [metric for metric, winner in models.items() if winner is model]
-        names, weights = ([], []) if model.trees and not model.coefficients.any() else (FEATURES, model.coefficients)
-        coefficients = _one_list({"feature": pa.array(names, pa.string()), "weight": pa.array(weights, pa.float64())})
-        starts = range(0, max(len(model.trees), len(metrics) * TREES_PER_ROW), TREES_PER_ROW)
-        for metric, start in zip(itertools.cycle(metrics), starts):
-            share = slice(start, start + TREES_PER_ROW)
-            trees = _encode_trees(model.trees[share], model.weights[share])
-            values = [[model_id], [bundle], pa.array([metric], pa.string()), [model.kind], [float(model.intercept)]]
-            rows.append(pa.table([*values, coefficients, trees], names=list(SAVED_MODEL_TYPES)))
-    return pa.concat_tables(rows)
-
-
-def _one_list(fields: Mapping[str, pa.Array]) -> pa.Array:
-    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays([0, len(items)], items)
-
-
-def _encode_trees(trees: Sequence[Tree], weights: Sequence[float]) -> pa.Array:
-    nothing = Tree(np.empty(0, np.int16), np.empty(0), np.empty((0, 2), np.int32))
-    feature, value, children = (np.concatenate([tree[field] for tree in (nothing, *trees)]) for field in range(3))
-    leaf = feature == LEAF
-    inner_only = [pa.array(array, mask=leaf) for array in (feature, value, *children.T)]
-    fields = [pa.array(FEATURES).take(inner_only[0]), *inner_only[1:], pa.array(value, mask=~leaf)]
-    offsets = np.cumsum([0, *[len(tree.value) for tree in trees]], dtype=np.int32)
-    nodes = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _NODE_FIELDS))
-    return _one_list({"weight": pa.array(weights, pa.float64()), "nodes": nodes})
-
-
-def decode_model(rows: pa.Table) -> Model:
-    """The model in the rows of one model_id, checked so that it gives a number for every input."""
-    model_id, kind, intercept, terms = (
-        rows[name][0].as_py() for name in ("model_id", "model_kind", "intercept", "coefficients")
-    )
-    stored = pc.list_flatten(rows["trees"]).combine_chunks()
-    weights = pc.struct_field(stored, "weight").to_numpy(zero_copy_only=False)
-    try:
-        coefficients = np.zeros(len(FEATURES))
-        positions = _positions(pa.array([term["feature"] if term else None for term in terms], pa.string()))
-        np.add.at(coefficients, positions, np.array([term and term["weight"] for term in terms], float))
-        if (positions == LEAF).any() or not np.isfinite([intercept, *coefficients, *weights]).all():
-            raise ModelError("a coefficient or weight is missing or not finite")
-        if kind == "AB" and not len(stored):
-            raise ModelError("it has no trees to take a median of")
-        trees = [_decode_tree(nodes.values) for nodes in pc.struct_field(stored, "nodes")]
-    except ModelError as flaw:
-        raise ModelError(f"model {model_id} is malformed: {flaw}") from None
-    return Model(kind, intercept, coefficients, trees, weights)
-
-
-def _positions(names: pa.Array) -> np.ndarray:
-    unknown = set(names.unique().to_pylist()) - {*FEATURES, None}
-    if unknown:
-        raise ModelError(f"it names unknown features: {', '.join(sorted(unknown))}")
-    return pc.index_in(names, pa.array(FEATURES)).fill_null(LEAF).to_numpy().astype(np.int16)
-
-
-def _decode_tree(nodes: pa.StructArray | None) -> Tree:
-    if nodes is None or len(nodes) == 0:
-        raise ModelError("a broken tree has no nodes")
-    names, threshold, lo, hi, leaf_value = (pc.struct_field(nodes, field) for field in _NODE_FIELDS)
-    feature = _positions(names)
-    inner = feature != LEAF
-    value = pc.if_else(inner, threshold, leaf_value).to_numpy(zero_copy_only=False)
-    children = np.column_stack([lo.fill_null(-1), hi.fill_null(-1)])
-
-    level = np.zeros(1, int)
-    for _ in range(len(feature)):
-        if level.min() < 0 or level.max() >= len(feature):
-            raise ModelError("a broken tree points to a node that does not exist")
-        if np.isnan(value[level]).any() or np.isinf(value[level[~inner[level]]]).any():
-            raise ModelError("a broken tree lacks a threshold or a finite leaf value")
-        level = level[inner[level]]
-        if len(level) == 0:
-            return Tree(feature, value, children)
-        level = np.unique(children[level])
-    raise ModelError("a broken tree has a path that never reaches a leaf")
+def check_models(rows: DataFrame, keys: Sequence[str] = ()) -> None:
+    """Raise a ModelError if any of these models is malformed, without bringing them together."""
+
+    def flaws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                if flaw := flaw_in(pa.table(batch.slice(place, 1))):
+                    yield batch.slice(place, 1).select(model).append_column("flaw", [flaw])
+
+    model = [*keys, "model_id"]
+    broken = rows.mapInArrow(flaws, rows.select(*model).schema.add("flaw", "string"))
+    trees = rows.groupBy(*model, "tree").agg(F.expr("coalesce(sum(buds), 0) != count(leaf) AS incomplete"))
+    found = broken.union(trees.where("incomplete").select(*model, F.lit(LOST_BRANCHES))).first()
+    if found:
+        owner = "".join(f" of {key} {found[key]!r}" for key in keys)
+        raise ModelError(f"model {found.model_id}{owner} is malformed: {found.flaw}")

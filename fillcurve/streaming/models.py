@@ -16,8 +16,8 @@ from fillcurve.ml.scoring import evaluate, predict
 from fillcurve.operators.cleaning import labelled_rows, scorable_rows
 from fillcurve.operators.features import feature_rows
 from fillcurve.operators.scaling import Scaler
-from fillcurve.schema import SAVED_MODEL_TYPES, SCENARIO_KEY, ddl
-from fillcurve.session import materialize, small_frame
+from fillcurve.schema import SCENARIO_KEY
+from fillcurve.session import materialize
 from fillcurve.sources.models import bundle_frame
 from fillcurve.sources.stored_table import StoredTable, daily_table
 from fillcurve.streaming.batches import for_each_load, for_each_load_of_feeds
@@ -85,7 +85,7 @@ def refit_linear(features: DataFrame, path: str, c_value: float = 1.0) -> DataSt
     table = refitted_model_table(spark, path)
 
     def refit(load_id: str, cells: DataFrame) -> None:
-        saved, rows = small_frame(spark, [], ddl(SAVED_MODEL_TYPES)), 0
+        saved, rows = bundle_frame(spark, {}), 0
         with contextlib.suppress(NoTrainingRowsError):
             sums = to_matrix(cells)
             saved = bundle_frame(spark, {None: linear_model("LinearSVR", squared_loss_svr(sums, c_value))})

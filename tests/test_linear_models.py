@@ -1,17 +1,19 @@
 """Linear fits against direct NumPy solutions. The awkward table has a constant and a repeated feature."""
 
-from unittest import mock
-
 import numpy as np
 import pandas as pd
 import pytest
 
+from fillcurve.errors import ModelError
 from fillcurve.ml.fitting import fit_linear, fit_linear_svr
 from fillcurve.ml.grouped_linear import tune_per_symbol
-from fillcurve.ml.linear import ABSOLUTE_LOSS, SQUARED_LOSS, fit_support_vectors
-from fillcurve.ml.rows import Block, TaskRows, Trial
+from fillcurve.ml.linear import ABSOLUTE_LOSS, SQUARED_LOSS
+from fillcurve.ml.linear_fits import solve
+from fillcurve.ml.training_set import Fit, TrainingSet
+from fillcurve.operators.cleaning import labelled_rows
 from fillcurve.plans import training
 from fillcurve.schema import FEATURES, PRICE_LABEL
+from fillcurve.sources import tables
 from fillcurve.sources.models import load_model, save_linear_models
 from tests.support import feature_frame, feature_rows, labelled_table, r2, ridge
 
@@ -43,11 +45,11 @@ def weights_of(report):
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize(
-    ("query", "solve"), [(training.fit_linear, smallest_least_squares), (training.fit_svr_squared, ridge)]
+    ("query", "directly"), [(training.fit_linear, smallest_least_squares), (training.fit_svr_squared, ridge)]
 )
-def test_closed_form_fits_are_exact(spark, request, folder, query, solve):
+def test_closed_form_fits_are_exact(spark, request, folder, query, directly):
     data_dir = request.getfixturevalue(folder)
-    expected = solve(*xy(labelled_table(data_dir)))
+    expected = directly(*xy(labelled_table(data_dir)))
     np.testing.assert_allclose(weights_of(query(spark, data_dir).toPandas()), expected, atol=1e-6)
 
 
@@ -86,13 +88,13 @@ def test_the_absolute_loss_is_near_its_minimum(spark, awkward_dir):
     assert reached <= 1.001 * (duals @ labels - implied @ implied / 2)
 
 
-@pytest.mark.parametrize("copies", [1, 10**4, 10**8])
-def test_the_absolute_loss_needs_few_passes_however_many_rows_there_are(medium_dir, copies):
-    x, labels = xy(labelled_table(medium_dir))
-    rows = mock.Mock(wraps=TaskRows(Block(np.arange(len(x)), labels, x)))
+def test_the_absolute_loss_needs_few_passes_however_many_rows_there_are_and_fails_if_unproven(spark, medium_dir):
+    rows = TrainingSet(labelled_rows(tables.stored_features(spark, medium_dir)))
     # Multiplying C is the same as repeating every row.
-    fit_support_vectors(rows, [Trial({"c_value": copies, "loss": ABSOLUTE_LOSS})])
-    assert rows.total.call_count <= 25
+    fits = [Fit({"c_value": copies, "loss": ABSOLUTE_LOSS}) for copies in (1, 10**4, 10**8)]
+    assert np.isfinite(solve(rows, fits, max_passes=24)).all()
+    with pytest.raises(ModelError, match="not proven optimal in 1 passes"):
+        solve(rows, fits, max_passes=1)
 
 
 def test_the_absolute_loss_ignores_outliers_that_sway_the_squared_loss(spark):

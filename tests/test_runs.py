@@ -18,7 +18,7 @@ from fillcurve.plans import features_sql, training
 from fillcurve.schema import FEATURES, PRICE_LABEL, SCENARIO_KEY
 from fillcurve.sources.models import load_model
 from fillcurve.sources.results import read_metrics, write_features
-from tests.support import assert_same_rows, feature_frame, feature_rows, r2, ridge, run_sql
+from tests.support import assert_same_rows, feature_frame, feature_rows, physical_plan, r2, ridge, run_sql
 
 QUICK = Config(models=["RF", "LR"], grids={"RF": {"n_trees": [8]}})
 
@@ -48,6 +48,7 @@ def test_a_later_run_predicts_like_the_training_run(spark, small_dir, tmp_path):
     export_model(spark, paths.model, f"{tmp_path}/bare", config)
     predicted = run(spark, "PREDICTION", replace(paths, model=f"{tmp_path}/bare"), config, labels=True)
     assert_same_rows(predicted.predictions.select(*SCENARIO_KEY, "y_pred"), trained.select(*SCENARIO_KEY, "y_pred"))
+    assert "Python" not in physical_plan(predicted.predictions)
     written = spark.read.csv(paths.predictions, header=True)
     assert written.columns == ["time_interval", "symbol", "order_size", *FEATURES, PRICE_LABEL, "slippage", "y_pred"]
     assert written.count() == predicted.metrics.first().scored_rows

@@ -7,16 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
-from fillcurve.errors import NoTrainingRowsError
-from fillcurve.ml.per_symbol import predict_each_symbol, train_each_symbol
+from fillcurve.errors import ModelError, NoTrainingRowsError
+from fillcurve.jobs.runs import RunPaths, run
+from fillcurve.ml.per_symbol import train_each_symbol
+from fillcurve.ml.routing import predict_from_table
 from fillcurve.ml.scoring import evaluate
 from fillcurve.ml.search import grid_search, train_winners
 from fillcurve.ml.selection import select_best
 from fillcurve.plans import training
+from fillcurve.plans.features_sql import EXTRACT_FEATURES_UNLABELLED
+from fillcurve.plans.shared_sql import STORED_ROWS
 from fillcurve.schema import FEATURES, PRICE_LABEL
 from fillcurve.session import small_frame
-from fillcurve.sources.models import load_model
-from tests.support import feature_frame, feature_rows, labelled_table, r2
+from fillcurve.sources.models import load_model, models_for_metric, read_model_rows
+from tests.support import feature_frame, feature_rows, labelled_table, r2, run_sql
 
 QUICK = Config(
     grids={
@@ -69,14 +73,16 @@ def test_no_row_is_scored_by_a_model_that_saw_it(spark):
     scores = report.toPandas().set_index(["max_depth", "n_trees"])
     assert (scores.mean_mse > 0.9 * noise.var()).all()
     assert list(scores.index[scores.is_best]) == [(50, 12)]
-    assert r2(noise, best.predict(random_x(300))) > 0.6
+    assert r2(noise, best.load().predict(random_x(300))) > 0.6
 
 
-def test_training_needs_more_than_one_row_but_no_particular_ids(spark):
+def test_training_needs_a_row_but_no_particular_ids(spark):
     rows = [row | {"row_id": 3 * row["row_id"]} for row in feature_rows(random_x(30), np.arange(30))]
     assert "mean_mse" in train_winners(feature_frame(spark, rows), Config(models=["LR"]))
+    unscored = train_winners(feature_frame(spark, rows[:1]), Config(models=["LR", "RF"]))
+    assert {name: model.kind for name, model in unscored.items()} == {"mean_mse": "LR", "mean_mae": "LR"}
     with pytest.raises(NoTrainingRowsError):
-        train_winners(feature_frame(spark, rows[:1]), Config(models=["LR"]))
+        train_winners(feature_frame(spark, []), Config(models=["LR"]))
 
 
 def test_small_and_large_symbols_each_get_their_own_winner(spark, tmp_path):
@@ -84,8 +90,9 @@ def test_small_and_large_symbols_each_get_their_own_winner(spark, tmp_path):
     bent, straight = np.abs(x[:, 2]), 5 * x[:, 1]
     rows = feature_rows(x, bent, "large") + feature_rows(x[:250], straight[:250], "line", 1_000)
     rows = feature_frame(spark, rows + feature_rows(x[:250], bent[:250], "", 2_000))
-    train_each_symbol(rows, path, QUICK, task_rows=300)
-    scored = predict_each_symbol(rows, path, QUICK, task_rows=300).toPandas()
+    train_each_symbol(rows, path, QUICK, symbols_at_once=2)
+    winners = models_for_metric(read_model_rows(spark, path), "mean_mse", "live", ["symbol"])
+    scored = predict_from_table(rows, winners, ["symbol"], nodes_per_task=2_500, rows_per_task=300).toPandas()
 
     assert len(scored) == 1_000
     assert set(zip(scored.symbol, scored.model_kind)) == {("large", "RF"), ("line", "LR"), ("", "RF")}
@@ -94,13 +101,35 @@ def test_small_and_large_symbols_each_get_their_own_winner(spark, tmp_path):
         np.testing.assert_allclose(own.y_pred, saved.predict(own[list(FEATURES)].to_numpy()))
         assert r2(own[PRICE_LABEL], own.y_pred) > 0.9
 
+    alone = train_winners(rows.where("symbol = 'large'"), QUICK)["mean_mse"].load()
+    np.testing.assert_array_equal(alone.predict(-x), load_model(spark, path, symbol="large").predict(-x))
 
-def test_every_row_of_a_symbol_with_enough_rows_is_predicted(spark, awkward_dir):
+
+def test_every_row_of_a_symbol_with_enough_rows_is_predicted_also_by_later_runs(spark, awkward_dir, tmp_path):
     rows = labelled_table(awkward_dir)
     scored = training.train_per_symbol(spark, awkward_dir, QUICK).toPandas()
     assert sorted(scored.row_id) == sorted(rows.row_id[rows.groupby("symbol").row_id.transform("size") >= 20])
     assert np.isfinite(scored.y_pred).all()
 
+    later = training.predict_per_symbol(spark, awkward_dir, QUICK, str(tmp_path)).toPandas()
+    stored, fresh = (later[later.run_mode == mode] for mode in ("PREDICTION_ONLY", "PREDICTION"))
+    assert (later.has_model == later.symbol.isin(scored.symbol)).all()
+    assert (later.has_model == later.y_pred.notna()).all()
+    assert len(stored) == len(run_sql(f"WITH {STORED_ROWS} FROM scorable", awkward_dir))
+    shared = stored.set_index("row_id").loc[scored.row_id]
+    assert list(shared.model_kind) == list(scored.model_kind)
+    np.testing.assert_allclose(shared.y_pred, scored.y_pred)
+
+    fresh = fresh.merge(run_sql(EXTRACT_FEATURES_UNLABELLED, awkward_dir).to_pandas(), how="outer", indicator=True)
+    assert set(fresh["_merge"]) == {"both"}
+    own, model = fresh[fresh.symbol == "AAA"], load_model(spark, f"{tmp_path}/models", symbol="AAA")
+    np.testing.assert_allclose(own.y_pred, model.predict(own[list(FEATURES)].to_numpy()), rtol=1e-6)
+
+    spoilt = spark.read.parquet(f"{tmp_path}/models").withColumn("intercept", F.expr("if(symbol = 'FLAT', null, 0D)"))
+    spoilt.write.parquet(f"{tmp_path}/spoilt")
+    with pytest.raises(ModelError, match="of symbol 'FLAT' is malformed"):
+        run(spark, "PREDICTION_ONLY", RunPaths.under(f"{tmp_path}/stored", model=f"{tmp_path}/spoilt"))
+
 
 @pytest.mark.parametrize(
     ("query", "label", "least"),
@@ -114,6 +143,14 @@ def test_forests_predict_held_out_stored_rows(spark, small_dir, query, label, le
     assert scored.y_pred.between(seen[label].min() - 1e-9, seen[label].max() + 1e-9).all()
 
 
+def test_a_forest_follows_the_price_across_an_intervals_order_sizes(spark, medium_dir):
+    scored = labelled_table(medium_dir).merge(training.fit_random_forest(spark, medium_dir).toPandas())
+    intervals = scored.groupby(list(FEATURES[1:]))[[PRICE_LABEL, "y_pred"]]
+    ranges = intervals.max() - intervals.min()
+    assert 0.7 < ranges.y_pred.median() / ranges[PRICE_LABEL].median() < 1.3
+    assert intervals.corr().xs(PRICE_LABEL, level=-1).y_pred.median() > 0.9
+
+
 def test_only_the_split_by_row_leaks(spark, small_dir):
     audit = training.split_leakage_audit(spark, small_dir).toPandas().set_index("split_by")
     assert (audit.train_rows + audit.test_rows == len(labelled_table(small_dir))).all()

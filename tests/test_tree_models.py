@@ -5,14 +5,28 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from fillcurve.ml import rows as training_rows, trees
-from fillcurve.ml.fitting import fit_adaboost, fit_gradient_boosting, fit_random_forest, fit_rows
+from fillcurve.errors import ModelError
+from fillcurve.ml import training_set, trees
+from fillcurve.ml.fitting import (
+    LEARNERS,
+    fit,
+    fit_adaboost,
+    fit_gradient_boosting,
+    fit_on,
+    fit_random_forest,
+    full_settings,
+)
 from fillcurve.ml.importance import feature_importance, top_features
 from fillcurve.ml.mllib import fit_with_mllib
 from fillcurve.ml.model import LEAF, Model
-from fillcurve.ml.rows import Block, SparkRows, TaskRows
+from fillcurve.ml.routing import predict_from_table
+from fillcurve.ml.scoring import predict
+from fillcurve.ml.search import score_grid
+from fillcurve.ml.training_set import Fit, TrainingSet
 from fillcurve.schema import FEATURES, PRICE_LABEL
-from tests.support import feature_frame, feature_rows, r2
+from fillcurve.sources import models
+from fillcurve.sources.models import StoredModel, check_models, load_model, read_model_rows, save_model
+from tests.support import assert_same_rows, feature_frame, feature_rows, r2
 
 WIDTH = len(FEATURES)
 
@@ -24,8 +38,15 @@ def planted(count, seed, levels=None):
     return x, 50 + 4 * x[:, 3] + 6 * (x[:, 20] > 2.5) + rng.normal(0, 0.3, count)
 
 
-def in_task(x, labels):
-    return TaskRows(Block(np.arange(len(x)), labels, x))
+def fitted_model(spark, x, labels, kind, **settings):
+    return fit(feature_frame(spark, feature_rows(x, labels)), kind, **settings).load()
+
+
+def in_small_pieces(monkeypatch, branch_rows):
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 90)
+    monkeypatch.setattr(trees, "BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", 130)
+    monkeypatch.setattr(trees, "BUDS_PER_PASS", 7)
 
 
 def exhaustive_tree(x, target, weight, depth):
@@ -45,27 +66,31 @@ def exhaustive_tree(x, target, weight, depth):
 
 @pytest.mark.parametrize("branch_rows", [0, 70, 10_000])
 def test_a_tree_is_the_same_wherever_its_branches_are_grown(spark, monkeypatch, branch_rows):
-    monkeypatch.setattr(training_rows, "MAX_PARTITION_ROWS", 60)
-    monkeypatch.setattr(training_rows, "MAX_COLLECTED_PARTIALS", 2)
-    monkeypatch.setattr(training_rows, "CACHED_FROM_ROWS", 0)
-    monkeypatch.setattr(trees, "HISTOGRAM_BYTES_PER_PASS", 100_000)
+    in_small_pieces(monkeypatch, branch_rows)
     x, labels = planted(300, 0, levels=5)
-
-    def sample_of(block, number):
-        return trees.Sample(block.x.astype(np.uint8), block.label, np.ones(len(block.x)), trees.run_numbers(block.x))
-
-    with SparkRows(feature_frame(spark, feature_rows(x, labels)), PRICE_LABEL) as rows:
-        saplings = [trees.Sapling(trees.Limits(depth, WIDTH, 1), [0]) for depth in (4, 4, 1)]
-        grown = trees.grow(rows, saplings, sample_of, branch_rows)
-    for tree, depth in zip(grown, (4, 4, 1)):
-        np.testing.assert_allclose(tree.predict(x), exhaustive_tree(x, labels, np.ones(300), depth))
+    model = fitted_model(spark, x, labels, "GB", n_trees=1, max_depth=4, learning_rate=1.0)
+    np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, labels, np.ones(300), 4))
 
 
-def test_rows_that_share_an_interval_are_still_split_by_order_size():
+@pytest.mark.parametrize(("kind", "size"), [("RF", 4), ("GB", 2), ("AB", 4)])
+def test_a_model_depends_neither_on_row_order_nor_on_how_the_work_is_cut(spark, monkeypatch, kind, size):
+    x, labels = planted(400, 6)
+    x[:170], labels[:170] = x[0], labels[:170].round()
+    rows, outputs = feature_rows(x, labels), []
+    for order in (rows, rows[::-1]):
+        training = TrainingSet(feature_frame(spark, order), folds=2)
+        outputs.append(fit_on(training, kind, {"n_trees": size}).load().predict(planted(500, 7)[0]))
+        outputs.append([row.mse for row in score_grid(training, kind, [{"n_trees": 2}]).orderBy("fold").collect()])
+        in_small_pieces(monkeypatch, 110)
+    np.testing.assert_array_equal(outputs[0], outputs[2])
+    np.testing.assert_allclose(outputs[1], outputs[3], rtol=1e-12)
+
+
+def test_rows_that_share_an_interval_are_still_split_by_order_size(spark):
     x, labels = (np.repeat(values, 5, axis=0) for values in planted(60, 12, levels=5))
     x[:, 0] = np.arange(300) % 5
     labels += x[:, 0] ** 2 * (x[:, 3] > 1)
-    model = fit_rows(in_task(x, labels), "GB", {"n_trees": 1, "max_depth": 4, "learning_rate": 1.0})
+    model = fitted_model(spark, x, labels, "GB", n_trees=1, max_depth=4, learning_rate=1.0)
     np.testing.assert_allclose(model.predict(x), exhaustive_tree(x, labels, np.ones(300), 4))
 
 
@@ -74,7 +99,7 @@ def test_gradient_boosting_fits_residuals_from_the_mean(spark):
     expected = np.full(200, labels.mean())
     for _ in range(5):
         expected += 0.1 * exhaustive_tree(x, labels - expected, np.ones(200), 2)
-    model = fit_gradient_boosting(feature_frame(spark, feature_rows(x, labels)), n_trees=5, max_depth=2)
+    model = fit_gradient_boosting(feature_frame(spark, feature_rows(x, labels)), n_trees=5, max_depth=2).load()
     np.testing.assert_allclose(model.predict(x), expected)
 
 
@@ -91,21 +116,22 @@ def test_adaboost_follows_the_published_algorithm(spark, loss, power, rate):
         weight /= weight.sum()
     medians = [min(v for v in row if np.dot(votes, row <= v) >= sum(votes) / 2) for row in np.transpose(outputs)]
 
-    model = fit_adaboost(feature_frame(spark, feature_rows(x, labels)), n_trees=8, loss=loss, learning_rate=rate)
+    model = fit_adaboost(feature_frame(spark, feature_rows(x, labels)), n_trees=8, loss=loss, learning_rate=rate).load()
     np.testing.assert_allclose(model.weights, votes)
     np.testing.assert_allclose(model.predict(x), medians)
 
 
-def test_adaboost_stops_at_a_flawless_or_a_useless_tree():
+def test_adaboost_stops_at_a_flawless_or_a_useless_tree(spark):
     x, _ = planted(100, 3, levels=4)
-    assert len(fit_rows(in_task(x, x[:, 0] * 0.1), "AB", {}).trees) == 1
-    assert len(fit_rows(in_task(np.zeros_like(x), np.arange(100.0) % 2), "AB", {}).trees) == 1
+    assert len(fitted_model(spark, x, x[:, 0] * 0.1, "AB").trees) == 1
+    assert len(fitted_model(spark, np.zeros_like(x), np.arange(100.0) % 2, "AB").trees) == 1
 
 
 def test_the_forest_is_as_accurate_as_sparks_own(spark):
     rows, (new_x, new_labels) = feature_frame(spark, feature_rows(*planted(1_500, 4))), planted(500, 5)
     regressor = RandomForestRegressor(labelCol=PRICE_LABEL, numTrees=30, maxDepth=6, featureSubsetStrategy="20", seed=1)
-    ours, theirs = fit_random_forest(rows, n_trees=30, max_depth=6, max_features=20), fit_with_mllib(rows, regressor)
+    ours = fit_random_forest(rows, n_trees=30, max_depth=6, max_features=20).load()
+    theirs = fit_with_mllib(rows, regressor)
     assert r2(new_labels, ours.predict(new_x)) == pytest.approx(r2(new_labels, theirs.predict(new_x)), abs=0.02)
 
 
@@ -118,43 +144,68 @@ def test_mllib_models_predict_the_same_after_conversion(spark, kind, size):
     np.testing.assert_allclose(fit_with_mllib(rows, regressor).predict(x), expected)
 
 
-def test_a_forest_does_not_depend_on_row_order(spark):
-    x, labels = planted(400, 6)
-    rows = feature_rows(x, labels)
-    first, second = (fit_random_forest(feature_frame(spark, order), n_trees=5) for order in (rows, rows[::-1]))
-    np.testing.assert_array_equal(first.predict(x), second.predict(x))
+@pytest.fixture(scope="module")
+def planted_rows(spark):
+    return TrainingSet(feature_frame(spark, feature_rows(*planted(1_500, 7))), folds=3)
 
 
 @pytest.mark.parametrize(
     ("kind", "settings"), [("RF", {"max_features": 20}), ("GB", {"max_depth": 4}), ("AB", {}), ("LR", {})]
 )
-def test_models_find_a_planted_signal(spark, kind, settings):
-    (x, labels), (new_x, new_labels) = planted(1_500, 7), planted(500, 8)
-    model = fit_rows(in_task(x, labels), kind, settings)
-    assert r2(new_labels, model.predict(new_x)) > 0.9
+def test_models_find_a_planted_signal(spark, planted_rows, kind, settings):
+    model, (new_x, new_labels) = fit_on(planted_rows, kind, settings), planted(500, 8)
+    assert r2(new_labels, model.load().predict(new_x)) > 0.9
     strongest = top_features(feature_importance(spark, [model]), 2).orderBy("importance_rank").collect()
     assert [row.factor for row in strongest] == [FEATURES[3], FEATURES[20]]
 
 
 @pytest.mark.parametrize("kind", ["RF", "GB", "AB"])
-def test_the_first_trees_of_a_fit_are_the_smaller_fit(kind):
-    x, labels = planted(200, 9)
-    large, small = (fit_rows(in_task(x, labels), kind, {"n_trees": count}) for count in (9, 4))
-    np.testing.assert_array_equal(large.first(4).predict(x), small.predict(x))
+def test_the_first_trees_of_a_fit_score_like_the_smaller_fit(planted_rows, kind):
+    scores = score_grid(planted_rows, kind, [{"n_trees": 5}, {"n_trees": 3}]).where("point = 1 AND fold = 2")
+    smaller = LEARNERS[kind].fit(planted_rows, [Fit(full_settings(kind, {"n_trees": 3}), fold=2)])
+    x, labels = (values[2::3] for values in planted(1_500, 7))
+    assert scores.first().mse == pytest.approx(np.mean((labels - StoredModel(kind, smaller).load().predict(x)) ** 2))
 
 
-@pytest.mark.parametrize("kind", ["RF", "GB", "AB"])
 @pytest.mark.parametrize("count", [1, 50])
-def test_equal_labels_give_trees_without_splits(kind, count):
+def test_equal_labels_give_trees_without_splits(spark, count):
     x, _ = planted(count, 10)
-    model = fit_rows(in_task(x, np.full(count, 0.1)), kind, {})
-    assert {len(tree.value) for tree in model.trees} == {1}
-    np.testing.assert_allclose(model.predict(x), 0.1)
-
-
-def test_the_number_of_leaves_is_bounded():
-    forest = fit_rows(in_task(*planted(2_000, 11)), "RF", {"n_trees": 3, "max_leaves": 40})
-    assert all(20 < (tree.feature == LEAF).sum() <= 42 for tree in forest.trees)
+    training = TrainingSet(feature_frame(spark, feature_rows(x, np.full(count, 0.1))))
+    for kind in ("RF", "GB", "AB"):
+        model = fit_on(training, kind, {"n_trees": 4}).load()
+        assert {len(tree.value) for tree in model.trees} == {1}
+        np.testing.assert_allclose(model.predict(x), 0.1)
+
+
+def test_a_value_that_one_row_in_fifty_has_is_found(spark):
+    x = np.ones((1_000, WIDTH))
+    x[::50, 9], x[:, :3] = 0, planted(1_000, 14)[0][:, :3]
+    training = TrainingSet(feature_frame(spark, feature_rows(x[:700], x[:700, 9])))
+    for kind, settings in {"RF": {}, "GB": {"n_trees": 3, "learning_rate": 0.5}, "AB": {}}.items():
+        assert r2(x[700:, 9], fit_on(training, kind, settings).load().predict(x[700:])) > 0.9
+
+
+def test_a_forest_learns_from_the_only_feature_that_varies(spark):
+    x = np.zeros((400, WIDTH))
+    x[:, 0] = np.arange(400) % 20
+    assert r2(x[:, 0] ** 2, fitted_model(spark, x, x[:, 0] ** 2, "RF").predict(x)) > 0.99
+
+
+def test_a_large_tree_is_saved_in_branches_and_predicts_the_same_by_both_routes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 5_000)
+    random_features = [f"double(xxhash64(id, {number}) % 1000) AS {name}" for number, name in enumerate(FEATURES)]
+    rows = spark.range(15_000).selectExpr("id AS row_id", *random_features, f"sin(id) + vol AS {PRICE_LABEL}")
+    save_model(spark, fit_random_forest(rows, n_trees=2), str(tmp_path))
+    loaded, saved = load_model(spark, str(tmp_path)), read_model_rows(spark, str(tmp_path))
+    assert all((tree.feature == LEAF).sum() > 8_192 for tree in loaded.trees)
+    assert saved.selectExpr("max(nodes)").first()[0] < 2 * 5_000
+
+    monkeypatch.setattr(models, "MAX_LOADED_NODES", 1_000)
+    assert isinstance(load_model(spark, str(tmp_path)), StoredModel)
+    routed = predict_from_table(rows, saved, nodes_per_task=1_000, rows_per_task=3_000).drop("model_kind")
+    assert_same_rows(routed, predict(rows, loaded), tolerance=1e-12)
+    with pytest.raises(ModelError, match="lacks its top or some of its branches"):
+        check_models(saved.where("leaf IS NULL OR tree = 0"))
 
 
 def test_importances_rank_by_size_and_ties_keep_the_feature_order(spark):
