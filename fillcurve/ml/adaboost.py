@@ -38,7 +38,7 @@ LOSS_POWERS = {"linear": 1, "square": 2}
 _FLAWLESS = 1e-9
 _STAGES_PER_CHECKPOINT = 3
 _VALIDATED_AT_ONCE = 2_000
-_BRANCHES = "tree long, leaf long, feature array<smallint>, value array<double>, children array<int>, gains array<double>"
+_BRANCHES = "tree long, leaf long, feature array<short>, value array<double>, children array<int>, gains array<double>"
 
 
 class _Stage(NamedTuple):
@@ -144,8 +144,11 @@ def _boost(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[tuple[_Stage,
     depths, rates, wanted = (settings_of(fits, name) for name in ("max_depth", "learning_rate", "n_trees"))
     running = np.arange(len(fits))
     for number in itertools.count(1):
-        weigher, (keys, features) = _Weigher(fits, tuple(later)), np.tile([[0], [WIDTH]], len(running))
-        seedlings = Seedlings(weigher.group[running], sizes[running], keys.astype(np.uint64), depths[running], features, False)
+        weigher = _Weigher(fits, tuple(later))
+        keys, features = np.zeros(len(running), np.uint64), np.full(len(running), WIDTH)
+        seedlings = Seedlings(
+            weigher.group[running], sizes[running], keys, depths[running], features, weights_count_rows=False
+        )
         trees = _grow(rows, weigher, seedlings, running)
         joined, roots = side_by_side(trees)
         if (nodes := nodes + len(joined.value)) > MAX_LOADED_NODES:

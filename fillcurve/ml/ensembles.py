@@ -34,7 +34,8 @@ def in_original_units(tree: Tree, edges: np.ndarray, low: float, span: float) ->
 def _seedlings(training: TrainingSet, fits: Sequence[Fit], fit: np.ndarray, position: np.ndarray | int) -> Seedlings:
     """A tree for each listed fit. Its randomness follows from the seed and from its position in the ensemble."""
     seed, depth, features = (settings_of(fits, name)[fit] for name in ("seed", "max_depth", "max_features"))
-    return Seedlings(groups_of(fits)[fit], training.sizes(fits)[fit], scramble((seed << 20) + position), depth, features)
+    keys = scramble((seed << 20) + position)
+    return Seedlings(groups_of(fits)[fit], training.sizes(fits)[fit], keys, depth, features)
 
 
 class _Forests:
@@ -145,7 +146,8 @@ class _Boosters:
             moved = harvest.rows.take(harvest.sample.row)
             predicted = moved["predicted"].to_numpy() + rates[harvest.sample.tree] * harvest.results(slice(None))
             moved = moved.drop_columns("predicted").append_column("predicted", [predicted])
-            return pa.concat_tables([moved, encode(harvest.branches())], promote_options="default") if keep_trees else moved
+            parts = [encode(harvest.branches())] if keep_trees else []
+            return pa.concat_tables([moved, *parts], promote_options="default")
 
         tops = grow_tops(rows, seedlings._replace(group=running), residuals)
         schema = f"{rows.schema.toDDL().replace(' NOT NULL', '')}{f', {PART_SCHEMA}' * keep_trees}"

@@ -1,26 +1,29 @@
 """Applying models that stay in their table, because they are too large or too many to be sent to every executor.
 
-Rows meet their key's model in task-sized pieces. Of a large model, only the tops of its trees take part in that. Each
-row then travels on to the branches that it reaches, and Spark adds up their results.
+Rows meet their key's model in task-sized pieces. Of a large model, only the tops of its trees take part in that. Its
+branches are put into task-sized packs, each row travels on to the packs that it needs, and Spark adds up their results.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from fillcurve.functions.segments import list_array
-from fillcurve.ml.matrices import feature_array, feature_matrix
-from fillcurve.operators.lookups import join_lookup, split_groups
+from fillcurve.functions.segments import list_array, run_bounds
+from fillcurve.ml.matrices import feature_array, feature_matrix, flat_values
+from fillcurve.operators.lookups import broadcast_if_small, join_lookup
 from fillcurve.schema import quoted
 from fillcurve.session import materialize
-from fillcurve.sources.model_rows import NODE_COUNT, decode_model, decode_trees
+from fillcurve.sources.model_rows import decode_model, decode_trees
 
 NODES_PER_TASK = 2_000_000
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
+
+_PART_KEY = ("_owner", "tree", "leaf")
+_ADDED = "model_kind string, y_pred double, _stops array<struct<_pack: long, branches: array<long>>>"
 
 
 def predict_from_table(
@@ -33,57 +36,83 @@ def predict_from_table(
     """Append model_kind and y_pred from the one model that ``saved`` has for a row's keys; nulls if it has none."""
     owner = F.struct(F.lit(0).alias("all"), *keys).alias("_owner")
     saved = saved.select(owner, *saved.drop(*keys).columns)
-    sizes = saved.groupBy("_owner").agg(F.expr(f"sum({NODE_COUNT}) > {nodes_per_task} AS large"))
-    large = materialize(sizes.where("large"))
-    saved = join_lookup(saved, large, ["_owner"], ["tree", "leaf"], "left")
-    is_far = F.expr("large IS NOT NULL AND leaf IS NOT NULL")
-    near = saved.withColumn("trees", F.when(is_far, F.array()).otherwise(F.col("trees")))
-
-    rows = features.select("*", owner, feature_array())
-    added = "model_kind string, y_pred double, _stops array<struct<tree: int, leaf: int>>"
-    scored = _meet(rows, near, ["_owner"], rows_per_task).applyInArrow(_apply_near, f"{features.schema.toDDL()}, {added}")
-    if large.isEmpty():
+    packs = materialize(_packs(saved, nodes_per_task))
+    saved = join_lookup(saved, packs, _PART_KEY, ["tree"], "left")
+    near = saved.withColumn("trees", F.expr("if(_pack IS NULL, trees, array())"))
+
+    meeting = _meet(features.select("*", owner, feature_array()), near, ["_owner"], rows_per_task)
+    scored = meeting.applyInArrow(_apply_near, f"{features.schema.toDDL()}, {_ADDED}")
+    if packs.isEmpty():
         return scored.drop("_stops")
 
     scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
     stops = scored.select("_row", owner, feature_array(), F.inline("_stops"))
     rests = (
-        _meet(stops, saved.where(is_far), ["_owner", "tree", "leaf"], rows_per_task)
-        .applyInArrow(_apply_branch, "_row long, tree int, result double")
+        _meet(stops, saved.where("_pack IS NOT NULL"), ["_owner", "_pack"], rows_per_task)
+        .applyInArrow(_apply_pack, "_row long, _pack long, result double")
         .groupBy("_row")
-        # Adding in the order of the trees gives equal rows equal sums.
-        .agg(F.expr("aggregate(sort_array(collect_list((tree, result))), 0D, (sum, next) -> sum + next.result) _rest"))
+        # Adding in the order of the packs gives equal rows equal sums.
+        .agg(F.expr("aggregate(sort_array(collect_list((_pack, result))), 0D, (sum, next) -> sum + next.result) _rest"))
     )
     y_pred = F.expr("y_pred + coalesce(_rest, 0) AS y_pred")
     return scored.join(rests, "_row", "left").select(*map(quoted, features.columns), "model_kind", y_pred)
 
 
+def _packs(saved: DataFrame, nodes_per_task: int) -> DataFrame:
+    """For every branch of a model that is too large for a task, its ``_pack`` and a number, ``_branch``."""
+    model = Window.partitionBy("_owner")
+    return (
+        saved.selectExpr(*_PART_KEY, "nodes")
+        .withColumn("total", F.sum("nodes").over(model))
+        .withColumn("_branch", F.sum("nodes").over(model.orderBy("tree", "leaf")))
+        .where(f"total > {nodes_per_task} AND leaf IS NOT NULL")
+        .selectExpr(*_PART_KEY, "_branch", f"_branch DIV {nodes_per_task} AS _pack")
+    )
+
+
 def _meet(rows: DataFrame, parts: DataFrame, keys: Sequence[str], rows_per_task: int) -> PandasCogroupedOps:
     """Every task-sized piece of a key's rows, with a copy of that key's model parts."""
-    pieces = split_groups(rows, keys, list(map(quoted, rows.columns)), rows_per_task)
-    counts = pieces.select(*keys, "pieces").distinct()
-    copies = join_lookup(parts, counts, keys, ["tree", "leaf"]).withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task)
-    sides = (side.drop("pieces").repartition(tasks, *keys, "piece").groupBy(*keys, "piece") for side in (pieces, copies))
-    return next(sides).cogroup(next(sides))
+    counts = broadcast_if_small(rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces")))
+    pieces = F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_pieces"), F.expr("explode(sequence(0L, _pieces - 1))")
+    # Walking trees costs far more per row than shuffling, so the tasks are counted instead of being sized by bytes.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 2 * cores + (counts.selectExpr("sum(_pieces - 1)").first()[0] or 0)
+    left, right = (
+        side.join(counts, list(keys)).withColumn("_piece", piece).drop("_pieces").repartition(tasks, *keys, "_piece")
+        for side, piece in zip((rows, parts), pieces)
+    )
+    return left.groupBy(*keys, "_piece").cogroup(right.groupBy(*keys, "_piece"))
 
 
 def _apply_near(rows: pa.Table, saved: pa.Table) -> pa.Table:
-    kinds, outputs = pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.float64())
-    trees, leaves = np.empty(0, np.int32), np.empty((len(rows), 0), np.int32)
+    """The outputs without the branches that lie in packs, and as ``_stops`` those of them that each row reaches."""
+    added = {"model_kind": pa.nulls(len(rows), pa.string()), "y_pred": pa.nulls(len(rows), pa.float64())}
+    packed = saved.select(["tree", "leaf", "_pack", "_branch"]).drop_null()
+    trees, leaves, packs, branches = map(np.asarray, packed.columns)
+    reached = np.empty((len(rows), 0), np.int32)
     if len(saved):
         x, (model, gaps) = feature_matrix(rows["x"]), decode_model(saved)
-        kinds, outputs = pa.repeat(model.kind, len(rows)), pa.array(model.predict(x))
-        trees, leaves = np.array(list(gaps), np.int32), np.empty((len(rows), len(gaps)), np.int32)
-        for column, (top, absent) in enumerate(gaps.values()):
-            reached = top.leaves(x)
-            leaves[:, column] = np.where(np.isin(reached, absent), reached, -1)
-    goes_on = leaves >= 0
-    stops = pa.StructArray.from_arrays([np.broadcast_to(trees, leaves.shape)[goes_on], leaves[goes_on]], ["tree", "leaf"])
-    scored = rows.drop_columns(["_owner", "x", "piece"]).append_column("model_kind", kinds).append_column("y_pred", outputs)
-    return scored.append_column("_stops", list_array(stops, goes_on.sum(axis=1)))
-
-
-def _apply_branch(rows: pa.Table, saved: pa.Table) -> pa.Table:
-    (branch,), (weight,) = decode_trees(saved)
-    return rows.select(["_row", "tree"]).append_column("result", [weight * branch.predict(feature_matrix(rows["x"]))])
+        added = {"model_kind": pa.repeat(model.kind, len(rows)), "y_pred": pa.array(model.predict(x))}
+        reached = np.empty((len(rows), len(gaps)), np.int32)
+        for column, (number, top) in enumerate(gaps.items()):
+            part_at = np.full(len(top.value), -1)
+            part_at[leaves[trees == number]] = np.flatnonzero(trees == number)
+            reached[:, column] = part_at[top.leaves(x)]
+
+    row, part = np.nonzero(reached >= 0)[0], reached[reached >= 0]
+    bounds = run_bounds(row, packs[part])
+    stop = {"_pack": packs[part[bounds[:-1]]], "branches": list_array(branches[part], np.diff(bounds))}
+    stops_per_row = np.bincount(row[bounds[:-1]], minlength=len(rows))
+    added["_stops"] = list_array(pa.StructArray.from_arrays(stop.values(), list(stop)), stops_per_row)
+    own = rows.drop_columns(["_owner", "x", "_piece"])
+    return pa.table([*own.columns, *added.values()], [*own.column_names, *added])
+
+
+def _apply_pack(rows: pa.Table, saved: pa.Table) -> pa.Table:
+    saved, wanted = saved.sort_by("_branch"), rows["branches"].combine_chunks()
+    row, numbers = wanted.value_parent_indices().to_numpy(), flat_values(wanted)
+    x, results = feature_matrix(rows["x"]), np.zeros(len(rows))
+    for number, branch, weight in zip(saved["_branch"].to_pylist(), *decode_trees(saved)):
+        own = row[numbers == number]
+        results[own] += weight * branch.value[branch.leaves_from(x, own, np.zeros_like(own))]
+    return rows.select(["_row", "_pack"]).append_column("result", [results])

@@ -41,7 +41,7 @@ def fixed_point(values: np.ndarray, unit: np.ndarray) -> np.ndarray:
 
 
 class Buds(NamedTuple):
-    """Leaves that may yet be split: their node, random key, remaining depth, features per split and fixed-point unit."""
+    """Leaves that may yet be split, with their random key, remaining depth, features per split and fixed-point unit."""
 
     node: np.ndarray
     key: np.ndarray
@@ -140,7 +140,8 @@ class Grove:
         arrays = self.feature[order], self.value[order], self.places()[self.children[order]]
         cells = self.owner * WIDTH + np.maximum(self.feature, 0)
         gains = np.bincount(cells, self.gain, (len(bounds) - 1) * WIDTH).reshape(-1, WIDTH)
-        return [Tree(*(array[start:end] for array in arrays), own) for start, end, own in zip(bounds, bounds[1:], gains)]
+        spans = map(slice, bounds, bounds[1:])
+        return [Tree(*(array[span] for array in arrays), own) for span, own in zip(spans, gains)]
 
     def _add_leaves(self, owners: np.ndarray, values: np.ndarray, rows: np.ndarray) -> None:
         self.feature = np.append(self.feature, np.full(len(owners), LEAF, np.int16))

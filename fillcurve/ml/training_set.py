@@ -74,7 +74,8 @@ class TrainingSet:
         order = ["group", "interval", "row_id"]
         interval = F.xxhash64(*TRAILING_NAMES).alias("interval")
         rows = df.select(group, interval, "row_id", fold, F.col(label).alias("label"), feature_array())
-        self.rows = materialize(rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("interval"))
+        rows = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+        self.rows = materialize(rows.drop("interval"))
         self._binned: Binned | None = None
         self._binning = threading.Lock()
 

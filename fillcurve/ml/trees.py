@@ -2,8 +2,8 @@
 
 The top of every tree is split level by level from histograms that Spark sums over all rows. Once a leaf holds few
 enough rows, Spark shuffles them to a task, which grows the rest of that branch. Where that happens changes no split.
-Branches stay in a table, so trees may have a leaf per row at any size. MLlib instead runs jobs for every level and keeps
-whole trees in one process.
+Branches stay in a table, so trees may have a leaf per row at any size. MLlib instead runs jobs for every level and
+keeps whole trees in one process.
 """
 
 from collections.abc import Callable, Iterator
@@ -131,7 +131,7 @@ def _members(sample: Sample, leaves: np.ndarray, buds: Buds, nodes: int) -> tupl
     bud_at[buds.node] = np.arange(len(buds.node))
     bud = bud_at.take(leaves)
     unit = np.append(buds.unit, 0).take(bud)
-    members = Members(sample.row, bud, fixed_point(sample.weight, unit), fixed_point(sample.weight * sample.target, unit))
+    members = Members(sample.row, bud, *fixed_point(np.array([sample.weight, sample.weight * sample.target]), unit))
     weighted = np.flatnonzero(members.weight > 0)
     return members.take(weighted.take(np.argsort(bud.take(weighted), kind="stable"))), bud
 
@@ -155,7 +155,8 @@ def _split_on_cluster(rows: DataFrame, reader: _Reader, grove: Grove, buds: Buds
     cells = rows.mapInArrow(sum_cells, "cell long, weight long, total long").groupBy("cell")
     cell, weight, total = map(np.asarray, cells.agg(F.sum("weight"), F.sum("total")).toArrow().sort_by("cell").columns)
     starts = run_bounds(cell // BINS)[:-1]
-    grove.value[buds.node[cell[starts] // (BINS * WIDTH)]] = np.add.reduceat(total, starts) / np.add.reduceat(weight, starts)
+    means = np.add.reduceat(total, starts) / np.add.reduceat(weight, starts)
+    grove.value[buds.node[cell[starts] // (BINS * WIDTH)]] = means
     drawn = buds.draw(np.bincount(cell // BINS, minlength=count * WIDTH).reshape(count, WIDTH) > 1).take(cell // BINS)
     return grove.split(buds, best_splits(Histogram(cell[drawn], weight[drawn], total[drawn]), buds))
 
@@ -164,7 +165,7 @@ class Tops:
     """The tops of trees, and how the rows in their leaves are dealt to the tasks that finish them.
 
     Leaves are lined up, each taking as many places as it has rows, and a task gets a stretch of ``task_rows`` places. A
-    bud goes whole to the task of its first place. A closed leaf may be of any size, so its rows are spread over its own.
+    bud goes whole to the task of its first place. A closed leaf may be of any size, so its rows go to all its places.
     """
 
     def __init__(self, reader: _Reader, grove: Grove, buds: Buds, task_rows: int) -> None:

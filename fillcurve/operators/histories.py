@@ -28,7 +28,7 @@ CONSTANT_RATIO = 1e-9
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
-    """The bar of each symbol and clock hour that arrived last, then in the file with the greatest id, then further down."""
+    """The last bar of each symbol and clock hour: by arrival, then by file id, then by line."""
     hourly = bars.withColumn("hour_start", hour_start("time_hour_clean"))
     latest = latest_per_key(hourly, HOUR_KEY, ["received_at", "file_id", "line_no"])
     return latest.selectExpr(*HOUR_KEY, "file_id AS bar_file_id", *HISTORY_BAR_VALUES)

@@ -22,8 +22,9 @@ def distinct_orders(orders: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataF
 
 def price_orders(orders: DataFrame, snapshots: DataFrame, minutes: int = INTERVAL_MINUTES) -> DataFrame:
     """Price each order against its interval's book; ``status`` says why an order has no price."""
-    books = resample_book(snapshots, minutes)
-    matched = join_lookup(distinct_orders(orders, minutes), books, INTERVAL_KEY, ["order_id"], "left")
+    placed = distinct_orders(orders, minutes)
+    books = resample_book(snapshots, minutes).join(placed.select(*INTERVAL_KEY).distinct(), list(INTERVAL_KEY))
+    matched = join_lookup(placed, books, INTERVAL_KEY, ["order_id"], "left")
     status = (
         F.when(F.expr("symbol IS NULL OR placed_at IS NULL OR order_size IS NULL"), "incomplete")
         .when(F.col("snapshots").isNull(), "no_book")

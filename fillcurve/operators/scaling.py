@@ -28,7 +28,7 @@ def _moments(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str], weight: str, constant_ratio: float
 ) -> DataFrame:
     """One row per key and column ``position``. Long rows keep the aggregate small enough for generated code."""
-    values = df.selectExpr(*keys, f"{weight} AS weight", f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    values = df.select(*keys, F.expr(f"{weight} AS weight"), F.posexplode(F.array(*columns)).alias("position", "value"))
     return (
         weighted_moments(values, [*keys, "position"])
         .withColumn("deviation", F.sqrt(F.try_divide("squares", "count")))

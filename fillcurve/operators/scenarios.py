@@ -17,6 +17,7 @@ from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, SCENARIO_KEY, TRAIL
 from fillcurve.session import materialize, on_all_cores
 
 _RANGES = ("vol_set1", "vol_set2")
+_SIZES_AT_ONCE = 10_000
 _LENGTH_KEY = ("interval_minutes", "symbol")
 _SIZE_KEY = ("config_id", "size_position", *SCENARIO_KEY)
 
@@ -42,9 +43,22 @@ def check_configs(configs: DataFrame) -> DataFrame:
     return configs.withColumns({"interval_minutes": minutes, "problem": problem})
 
 
-def _sizes(name: str) -> Column:
-    start, stop, step = (F.get(name, position) for position in range(3))
-    return F.when(start < stop, F.sequence(start, stop - 1, step)).otherwise(F.array())
+def _order_sizes(usable: DataFrame) -> DataFrame:
+    """One row per setting and ``size_position``. Ranges unfold in two steps, so even a huge one is never one array."""
+    first, second = (f"if({own}[0] < {own}[1], ({own}[1] - 1BD - {own}[0]) DIV {own}[2] + 1, 0)" for own in _RANGES)
+    ranges = f"stack(2, {_RANGES[0]}, {first}, 0L, {_RANGES[1]}, {second}, {first}) AS (bounds, count, earlier)"
+    return (
+        usable.selectExpr("config_id", "interval_minutes", ranges)
+        .where("count > 0")
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {_SIZES_AT_ONCE})) AS start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_SIZES_AT_ONCE}, count) - 1)) AS step")
+        .selectExpr(
+            "config_id",
+            "interval_minutes",
+            "int(earlier + step + 1) AS size_position",
+            "bigint(bounds[0] + step * 1BD * bounds[2]) AS order_size",
+        )
+    )
 
 
 def _usable(checked_configs: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -60,10 +74,7 @@ def _per_length(df: DataFrame, lengths: list[int]) -> DataFrame:
 
 def _price_each_size(books: DataFrame, usable: DataFrame) -> DataFrame:
     """Sweep each book with every size of the settings that have its interval length."""
-    orders = join_lookup(books, usable, ["interval_minutes"], INTERVAL_KEY).select(
-        "*", F.posexplode(F.concat(*map(_sizes, _RANGES))).alias("position", "order_size")
-    )
-    return sweep_bids(orders).withColumn("size_position", F.col("position") + 1)
+    return sweep_bids(join_lookup(books, _order_sizes(usable), ["interval_minutes"], INTERVAL_KEY))
 
 
 def cost_curves_per_config(snapshots: DataFrame, checked_configs: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def weighted_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark's stable variance is taken for each whole-number weight, and those few results are then pooled.
     """
+    spread = "part.var_pop + pow(part.avg - mean, 2)"
     return (
         values.groupBy(*keys, "weight")
         .agg(*[F.expr(f"{name}(value) AS {name}") for name in ("count", "avg", "var_pop", "min", "max")])
@@ -41,7 +42,7 @@ def weighted_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.min("min").alias("least"),
             F.max("max").alias("most"),
         )
-        .withColumn("squares", F.expr("aggregate(squares, 0D, (s, p) -> s + p.count * (p.var_pop + pow(p.avg - mean, 2)))"))
+        .withColumn("squares", F.expr(f"aggregate(squares, 0D, (sum, part) -> sum + part.count * ({spread}))"))
     )
 
 

@@ -266,7 +266,8 @@ def train_per_symbol(
     folder = output or new_work_folder(spark, "per-symbol")
     rows = _train_each_symbol(spark, data_dir, f"{folder}/models", config)
     saved = read_model_rows(spark, f"{folder}/models")
-    scored = predict_from_table(rows, models_for_metric(saved, config.model_scoring, config.bundle, SYMBOL_KEY), SYMBOL_KEY)
+    winners = models_for_metric(saved, config.model_scoring, config.bundle, SYMBOL_KEY)
+    scored = predict_from_table(rows, winners, SYMBOL_KEY)
     scored = materialize(scored.select("row_id", "symbol", PRICE_LABEL, "is_holdout", "model_kind", "y_pred"))
     replacing(evaluate(scored.where("is_holdout"), SYMBOL_KEY), f"{folder}/metrics").save(format="json")
     return scored

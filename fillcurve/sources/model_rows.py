@@ -33,15 +33,14 @@ _NODE_FIELDS = ("feature", "threshold", "lo", "hi", "leaf_value")
 
 # A part's model_id, tree, leaf and buds, the tree's weight, and the nodes.
 Part = tuple[int, int, int | None, int, float, Tree]
-# By tree number: the tree, and its leaves whose branches were left out. Its result is 0 there.
-Gaps = dict[int, tuple[Tree, list[int]]]
 
 
 def model_frame(spark: SparkSession, models: Mapping[int, Model]) -> DataFrame:
     """The rows of models by model_id, without bundle and metric."""
     headers, parts = [], []
     for model_id, model in models.items():
-        terms = list(zip(FEATURES, model.coefficients)) if model.kind in ("LR", "LinearSVR") or model.coefficients.any() else []
+        is_linear = model.kind in ("LR", "LinearSVR") or model.coefficients.any()
+        terms = list(zip(FEATURES, model.coefficients)) if is_linear else []
         headers.append((model_id, model.kind, model.intercept, terms, []))
         parts += [(model_id, number, None, 0, *tree) for number, tree in enumerate(zip(model.weights, model.trees))]
     types = {name: kind for name, kind in SAVED_MODEL_TYPES.items() if name not in ("bundle", "metric")}
@@ -68,7 +67,8 @@ def encode_parts(parts: Iterable[Part]) -> pa.Table:
     weighted = pa.StructArray.from_arrays([pa.array(weights, pa.float64()), nodes], ["weight", "nodes"])
     gains = pa.array([tree.gains for tree in trees], pa.list_(pa.float64()))
     numbers = map(pa.array, numbers, [pa.int64(), *[pa.int32()] * 3])
-    return pa.table([*numbers, sizes, gains, list_array(weighted, np.ones_like(sizes))], ["model_id", *_PART_TYPES, "trees"])
+    one_each = list_array(weighted, np.ones_like(sizes))
+    return pa.table([*numbers, sizes, gains, one_each], ["model_id", *_PART_TYPES, "trees"])
 
 
 def whole_model(rows: pa.Table) -> Model:
@@ -91,8 +91,11 @@ def flaw_in(row: pa.Table) -> str | None:
         return str(flaw)
 
 
-def decode_model(rows: pa.Table) -> tuple[Model, Gaps]:
-    """The model in the rows of one model_id, some of whose branch rows may have been emptied."""
+def decode_model(rows: pa.Table) -> tuple[Model, dict[int, Tree]]:
+    """The model in the rows of one model_id, and by number its trees whose branch rows have been emptied.
+
+    Such a tree's result is 0 where a branch is left out.
+    """
     headers, parts = rows.filter(rows["tree"].is_null()), rows.filter(rows["tree"].is_valid())
     if not len(headers):
         raise ModelError("it has no row with its intercept")
@@ -111,7 +114,7 @@ def decode_model(rows: pa.Table) -> tuple[Model, Gaps]:
         weights.append(weight)
         if absent := [leaf for leaf, nodes in branches[number].items() if not nodes]:
             trees[-1].value[absent] = 0
-            gaps[number] = trees[-1], absent
+            gaps[number] = trees[-1]
     kind = headers["model_kind"][0].as_py()
     if kind == "AB" and not trees:
         raise ModelError("it has no trees to take a median of")

@@ -99,12 +99,16 @@ def bundle_frame(
     frames = []
     for model_id, model in enumerate(dict.fromkeys(models.values()), 1):
         metrics = F.lit([metric for metric, winner in models.items() if winner is model]).cast("array<string>")
-        frames.append(in_bundle(rows_of(spark, model).withColumn("model_id", F.lit(model_id).cast("long")), bundle, metrics))
+        rows = rows_of(spark, model).withColumn("model_id", F.lit(model_id).cast("long"))
+        frames.append(in_bundle(rows, bundle, metrics))
     return functools.reduce(DataFrame.union, frames or [small_frame(spark, [], ddl(MODEL_ROW_TYPES))])
 
 
 def save_models(
-    spark: SparkSession, models: Mapping[str | None, Model | StoredModel], path: str, bundle: str = DEFAULT_CONFIG.bundle
+    spark: SparkSession,
+    models: Mapping[str | None, Model | StoredModel],
+    path: str,
+    bundle: str = DEFAULT_CONFIG.bundle,
 ) -> None:
     """Replace ``path`` by a bundle of the given winner of each metric."""
     write_models(bundle_frame(spark, models, bundle), path)

@@ -7,9 +7,11 @@ import dataclasses
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from fillcurve.config import DEFAULT_CONFIG, Config
+from fillcurve.schema import quoted
 from fillcurve.session import on_all_cores
 from fillcurve.sources.files import write_table
 from fillcurve.sources.results import write_features
@@ -20,13 +22,15 @@ LOADS = 3
 def replay_as_csv(df: DataFrame, path: str, config: Config = DEFAULT_CONFIG) -> Config:
     """Write a feed or a feature table as CSV files, and return ``config`` as it must be to read them.
 
-    Feature files lead with an unnamed time column. Archived texts may hold line breaks, which readers must allow.
+    Feature files lead with an unnamed time column. Only if a text holds a line break must each file be read whole.
     """
+    texts, breaks = [quoted(name) for name, data_type in df.dtypes if data_type == "string"], Observation()
+    rows = on_all_cores(df).observe(breaks, F.count_if(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("rows"))
     if "time_interval" in df.columns:
-        write_features(on_all_cores(df), path, time_header="")
+        write_features(rows, path, time_header="")
     else:
-        write_table(on_all_cores(df), path, "csv")
-    return dataclasses.replace(config, multiline_csv=True)
+        write_table(rows, path, "csv")
+    return dataclasses.replace(config, multiline_csv=breaks.get["rows"] > 0)
 
 
 def arrival_cuts(df: DataFrame, arrival: Column, loads: int = LOADS) -> list[float]:

@@ -80,7 +80,7 @@ class StoredTable:
         self._add_layer(load_id, totals, {"how": "sum", "keys": list(keys)})
 
     def replace(self, load_id: str, rows: DataFrame, scope: DataFrame) -> None:
-        """Delete the stored rows that match a row of ``scope`` in all its columns, and insert ``rows`` in that scope."""
+        """Delete the stored rows that match a row of ``scope`` in all its columns, and put ``rows`` in their place."""
         deletions = scope.withColumn("_deleted", F.lit(True))
         changes = rows.withColumn("_deleted", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
         self._add_layer(load_id, changes, {"how": "replace", "keys": scope.columns})

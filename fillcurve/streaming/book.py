@@ -85,7 +85,8 @@ def match_bars(book: DataFrame, bars: DataFrame, path: str) -> DataStreamWriter:
             revised = stored.join(current_bars(new_bars), list(HOUR_KEY), "left_semi")
             snapshots = snapshots.union(revised.select(*_SNAPSHOT_KEY))
         matched = enrich_book(snapshots, bar_table.read(dates))
-        enriched.upsert(load_id, matched.select(*_SNAPSHOT_KEY, "bar_id", *HISTORY_BAR_VALUES, BAR_SPREAD), _SNAPSHOT_KEY)
+        matched = matched.select(*_SNAPSHOT_KEY, "bar_id", *HISTORY_BAR_VALUES, BAR_SPREAD)
+        enriched.upsert(load_id, matched, _SNAPSHOT_KEY)
 
     return for_each_load_of_feeds(book, bars, merge)
 

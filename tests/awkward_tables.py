@@ -160,7 +160,8 @@ def _vendor_files(rng, times):
     def minute_file(symbol, minutes, depth):
         fields = [(level, field) for level in range(1, depth + 1) for field in LEVEL_HEADERS]
         fields = [fields[place] for place in rng.permutation(len(fields))]
-        lines = [["Symbol", "Normalised_Order_Book_Imbalance", *(f"L{k}_{field}" for k, field in fields), "Time_Minute"]]
+        levels = [f"L{k}_{field}" for k, field in fields]
+        lines = [["Symbol", "Normalised_Order_Book_Imbalance", *levels, "Time_Minute"]]
         for time in minutes:
             price, halted = rng.integers(3_000, 3_400) / 64, time.minute < 5
             quotes = [
@@ -182,7 +183,7 @@ def _vendor_files(rng, times):
     for symbol in ("AAA", "NIGHT"):
         minutes = sorted(time for own, time in times if own == symbol)
         files = [("minute", minute_file(symbol, minutes[part::3], depth)) for part, depth in enumerate((1, 5, 12))]
-        files += [("hour", hour_file(minutes[::step], further)) for step, further in [(90, []), (1, []), (40, ["TWAP"])]]
+        files += [("hour", hour_file(minutes[::step], more)) for step, more in [(90, []), (1, []), (40, ["TWAP"])]]
         for place, (feed, lines) in enumerate(files):
             text = "\r\n".join(",".join(map(str, line)) for line in lines)
             arrival = at("2024-05-02 00:00" if place == 3 else "2024-05-01 00:00")

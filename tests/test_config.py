@@ -35,7 +35,8 @@ def test_a_document_overrides_only_what_it_names():
 
 
 @pytest.mark.parametrize(
-    ("document", "name"), [({"trainig": {}}, "trainig"), ({"fe": {"vol_set": []}}, "vol_set"), ({"fe": {"cv": 5}}, "cv")]
+    ("document", "name"),
+    [({"trainig": {}}, "trainig"), ({"fe": {"vol_set": []}}, "vol_set"), ({"fe": {"cv": 5}}, "cv")],
 )
 def test_misspelt_and_misplaced_settings_are_named(document, name):
     with pytest.raises(ConfigError, match=f"'{name}'"):

@@ -46,7 +46,8 @@ def test_quartiles_stay_exact_when_a_column_spans_many_tasks(spark):
 @pytest.mark.parametrize("block_values", [1, 7])
 def test_only_the_blocks_that_hold_quartiles_are_ranked(spark, block_values):
     values = np.random.default_rng(6).normal(size=402).round(2)
-    profile = describe_values(small_frame(spark, [("a", x) for x in values], "key string, value double"), ["key"], block_values)
+    rows = small_frame(spark, [("a", value) for value in values], "key string, value double")
+    profile = describe_values(rows, ["key"], block_values)
     assert profile.first()[5:8] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
     steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(profile), re.MULTILINE)
     assert steps.index("BroadcastHashJoin") < steps.index("Window")
@@ -58,7 +59,8 @@ def test_a_scaler_from_weighted_intervals_equals_that_of_their_rows(spark, awkwa
     from_rows = fit_scaler(feature_rows(intervals, config, labels=True), FEATURES)
     with mock.patch("fillcurve.operators.features.fan_out", side_effect=AssertionError("rows were multiplied")):
         weighted = batch_scaler(intervals, config, labels=True)
-    np.testing.assert_allclose([weighted[name] for name in FEATURES], [from_rows[name] for name in FEATURES], rtol=1e-11)
+    for name in FEATURES:
+        np.testing.assert_allclose(weighted[name], from_rows[name], rtol=1e-11)
 
 
 def test_the_approximate_profile_keeps_its_rank_error(spark, medium_dir):
