@@ -62,8 +62,8 @@ def fit_classifier(
     """
     known = labels.select("doc_id", (F.col(label).cast("double") > 0).cast("double").alias("label")).dropna()
     keys = materialize(texts_of(docs).select("doc_id", "doc_key")).join(known, "doc_id")
-    by_text = keys.groupBy("doc_key.text_hash").agg(F.min("doc_key").alias("doc_key"), F.expr("round(avg(label)) label"))
-    by_text = materialize(by_text)
+    majority = F.round(F.avg("label")).alias("label")
+    by_text = materialize(keys.groupBy("doc_key.text_hash").agg(F.min("doc_key").alias("doc_key"), majority))
     labelled = _with_views(docs, materialize(by_text.orderBy("text_hash").limit(settings.max_labelled)))
     calibrates = F.pmod(F.xxhash64("text_hash"), F.lit(4)) == 0
     seed = labelled.where(~calibrates).select("label", *VIEWS)

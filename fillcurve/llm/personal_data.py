@@ -30,7 +30,7 @@ def find_personal_data(
 def mask_personal_data(
     docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """Every row with all its columns, and a tag such as ``[EMAIL]`` in place of each span or run of overlapping ones."""
+    """Every row with all its columns, and a tag such as ``[EMAIL]`` for each span or run of overlapping ones."""
 
     def edits(texts: pa.Array) -> dict:
         return {"edits": [_tags(spans) for spans in _spans(texts, min_score, recognizers)]}
@@ -41,7 +41,7 @@ def mask_personal_data(
 
 
 def _spans(texts: pa.Array, min_score: float, recognizers: Sequence[Recognizer]) -> list[list[Span]]:
-    hinted = np.array([pc.match_substring_regex(texts, each.hint) for each in recognizers], bool).reshape(-1, len(texts))
+    hinted = np.array([pc.match_substring_regex(texts, each.hint) for each in recognizers], bool)
     found = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(hinted.any(axis=0)):
         likely = [recognizers[number] for number in np.flatnonzero(hinted[:, row])]

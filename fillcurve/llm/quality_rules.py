@@ -47,9 +47,10 @@ def judge_quality(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
 
     Words are runs without ASCII white space. A text fails the base rules with fewer than 20 words, as null and empty
     ones do, or if over 30% of them lie in repeated 8-word windows. Any other is kept unless one of its measures is out
-    of band in all vocabularies. Bands widen for short texts, whose measures are noisier. ``lang`` may be null or absent.
+    of band in all vocabularies. Bands widen for short texts, which are noisier. ``lang`` may be null or absent.
     """
-    meter = share(docs.sparkSession, TextMeter({file: load_vocabulary(file, rules.folder) for file in rules.vocabularies}))
+    vocabularies = {file: load_vocabulary(file, rules.folder) for file in rules.vocabularies}
+    meter = share(docs.sparkSession, TextMeter(vocabularies))
     texts = texts_of(docs, optional(docs, "lang"))
     measured = materialize(
         map_chunks(texts, lambda chunk: meter.value.measure(chunk), MEASURES, keep=["doc_key", "lang"]).selectExpr(
@@ -74,7 +75,7 @@ def drop_rejected(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
 
 
 def fertility_norms(measured: DataFrame, min_documents: int) -> DataFrame:
-    """The median and deviation of each vocabulary and measure, per script and language, and under a null one per script.
+    """The median and deviation of each vocabulary and measure per script and language; a null language stands for all.
 
     They come from histograms of all distinct texts that pass the base rules, so copies cannot pull a band their way.
     """

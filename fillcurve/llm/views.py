@@ -45,7 +45,8 @@ def document_views(docs: DataFrame) -> DataFrame:
     )
     rows = FeatureHasher(numFeatures=FACT_BUCKETS, inputCols=facts, outputCol="facts").transform(rows)
     sized = rows.withMetadata("layout", {"ml_attr": {"num_attrs": _layout(Words(pa.array([""]))).shape[1]}})
-    return VectorAssembler(inputCols=["facts", "layout"], outputCol="metadata").transform(sized).select("doc_key", *VIEWS)
+    assembler = VectorAssembler(inputCols=["facts", "layout"], outputCol="metadata")
+    return assembler.transform(sized).select("doc_key", *VIEWS)
 
 
 def _describe(texts: pa.Array) -> dict:

@@ -38,7 +38,11 @@ def test_metadata_teaches_the_content_view_words_that_no_label_has(spark):
 
 @pytest.mark.parametrize(
     ("texts", "labels", "score"),
-    [(["a", "b"], [], 0.5), (["a", "b", None], [(0, 1), (0, 1), (1, 1), (2, None), (None, 0)], 0.75), ([], [(0, 1)], None)],
+    [
+        (["a", "b"], [], 0.5),
+        (["a", "b", None], [(0, 1), (0, 1), (1, 1), (2, None), (None, 0)], 0.75),
+        ([], [(0, 1)], None),
+    ],
 )
 def test_without_two_classes_every_document_gets_the_smoothed_share(spark, texts, labels, score):
     docs = documents(spark, texts)

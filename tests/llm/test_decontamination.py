@@ -61,7 +61,8 @@ def test_hits_items_and_spans_equal_a_plain_scan(spark, sizes):
     items += [(2, items[0][1]), items[1], (4, "École"), (5, "w1, w2!"), (6, "..."), (7, None), (8, "w3 absent")]
     texts = [*ODD_TEXTS, "w1", "w2", " ".join(random_words(rng, 40_000, vocabulary=40) + passages[0])]
     for _ in range(60):
-        parts = [rng.choice(passages)[rng.choice([0, 0, 1, 9]) :] + random_words(rng, rng.choice([0, 400])) for _ in "ab"]
+        parts = [rng.choice(passages)[rng.choice([0, 0, 1, 9]) :] for _ in range(2)]
+        parts = [part + random_words(rng, rng.choice([0, 400])) for part in parts]
         texts.append("é😀 " + "".join(word.upper() + rng.choice([" ", ", ", "-\n"]) for word in sum(parts, [])))
 
     rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), **sizes))

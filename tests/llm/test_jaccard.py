@@ -91,7 +91,9 @@ def as_sets(sets):
     return Sets(np.concatenate([sorted(each) for each in sets]), bounds_of(sizes)[:-1], sizes)
 
 
-@given(st.integers(1, 90), st.lists(st.sets(st.integers(0, 99), max_size=14), min_size=2, max_size=9), st.integers(1, 100))
+@given(
+    st.integers(1, 90), st.lists(st.sets(st.integers(0, 99), max_size=14), min_size=2, max_size=9), st.integers(1, 100)
+)
 @settings(deadline=None, database=None)
 def test_no_number_of_matches_loses_a_partner(size, changes, percent):
     sets, threshold = [set(range(size)) ^ change or {0} for change in changes], Threshold(percent)

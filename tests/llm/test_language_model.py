@@ -28,7 +28,7 @@ def chain():
 def paths(chain, sequence):
     """The probability of the sequence together with each path of states."""
     return {
-        path: chain.start[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[sequence, path].prod()
+        path: np.prod([chain.start[path[0]], *chain.transition[path[:-1], path[1:]], *chain.emission[sequence, path]])
         for path in itertools.product(range(len(chain.start)), repeat=len(sequence))
     }
 
@@ -80,8 +80,11 @@ def model(spark, training_texts):
 
 
 def test_states_learn_topics_that_single_counts_miss(spark, model):
+    # No model of this kind can do better than one of two topics, one of six words each time, and an end in 81 tokens.
+    best_possible = math.log10(1 / 2 * (80 / 81 / 6) ** 80 / 81)
     for row in score_documents(documents(spark, two_topics(10, 1)), model).collect():
-        assert row.score - row.base_score > 0.8 * 80 * math.log10(2)
+        assert row.score == pytest.approx(best_possible, rel=0.02)
+        assert row.base_score < 1.25 * best_possible
 
 
 def test_training_does_not_depend_on_partitions(spark, model, training_texts):

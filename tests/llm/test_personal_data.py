@@ -95,6 +95,6 @@ def test_the_stored_documents(spark, medium_dir):
     rows = by_id(queries.personal_data_spans(spark, medium_dir))
     for stored in stored_rows(medium_dir, "documents"):
         row, expected = rows[stored["doc_id"]], [":".join(map(str, span)) for span in plain_spans(stored["text"])]
-        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(span.startswith(kind) for span in expected) for kind in PLAIN]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in PLAIN)
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span in expected] == expected

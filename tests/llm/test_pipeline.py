@@ -18,7 +18,8 @@ def prose(seed, words=200):
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    small_frame(spark, [(1, prose("item", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_frame(spark, [(1, prose("item", 20))], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

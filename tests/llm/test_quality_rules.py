@@ -16,6 +16,7 @@ from fillcurve.session import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, stored_rows, words_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = ["a a a ", "b\n", "\n", " \r\n", "é<", "A "]
 ENGLISH = """the of and a to in is was that for river town morning people walked slowly through market where bread fruit
 flowers were sold while children played near old bridge their parents talked about weather harvest prices before evening
 came with rain from hills so everyone went home early cooked dinner read stories until night""".split()
@@ -38,7 +39,7 @@ def meter():
     return TextMeter({"pieces": load_vocabulary(SENTENCE_PIECE_FILE)})
 
 
-@given(st.lists(st.lists(st.sampled_from(["a a a ", "b\n", "\n", " \r\n", "é<", "A "]), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 @settings(deadline=None, database=None)
 def test_base_measures_equal_their_definitions(meter, texts):
     measured = meter.measure(pa.array(texts))

@@ -21,7 +21,9 @@ def expected_counts(text, pieces):
     return {"n_words": len(counts), "n_tokens": sum(map(abs, counts)), "n_unknown": counts.count(UNKNOWN)}
 
 
-@given(st.sets(st.from_regex(rb" ?[abc]{1,4}| ", fullmatch=True), max_size=30), st.from_regex(rb"[abc]+", fullmatch=True))
+@given(
+    st.sets(st.from_regex(rb" ?[abc]{1,4}| ", fullmatch=True), max_size=30), st.from_regex(rb"[abc]+", fullmatch=True)
+)
 @settings(deadline=None, database=None, max_examples=500)
 def test_the_automaton_counts_like_a_greedy_search(pieces, word):
     for vocabulary in (pieces, pieces | {b" ", b"a", b"b"}):

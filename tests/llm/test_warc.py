@@ -58,9 +58,9 @@ def test_payloads_and_urls_come_back(records):
 
 
 def test_equal_payloads_revisit_the_least_page(records):
-    refers_to = {5: 2, None: 2, 7: 6}
+    refers_to, kinds = {5: 2, None: 2, 7: 6}, ["response", "revisit"]
     assert {row.page_id: row[1:5] for row in list_captures(records).collect()} == {
-        page: (len((html or "").encode()), digest(html), "revisit" if page in refers_to else "response", refers_to.get(page))
+        page: (len((html or "").encode()), digest(html), kinds[page in refers_to], refers_to.get(page))
         for page, _, html in PAGES
     }
 
