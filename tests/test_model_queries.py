@@ -10,8 +10,8 @@ from fillcurve.plans import features_sql, training
 from fillcurve.schema import FEATURES, HORIZONS, PRICE_LABEL
 from fillcurve.session import in_parallel
 from fillcurve.sources.models import load_model
-from fillcurve.sources.results import read_metrics
-from tests.support import labelled_table, r2, ridge, run_sql
+from fillcurve.sources.results import read_features, read_metrics
+from tests.support import assert_same_rows, labelled_table, r2, ridge, run_sql
 
 SPREADS = {f"level1_spread_{horizon}" for horizon in HORIZONS}
 SAVING = [
@@ -57,14 +57,17 @@ def held_out_r2(scored):
 
 @pytest.mark.parametrize("query", [training.train_from_ticks, training.train_from_features])
 def test_training_saves_every_metrics_winner_and_its_true_accuracy(spark, small_dir, results, outputs, rows, query):
-    from_ticks = query is training.train_from_ticks
-    inputs = run_sql(features_sql.EXTRACT_FEATURES_LABELLED, small_dir).to_pandas() if from_ticks else rows
-    scored = results[query].merge(inputs.drop(columns=PRICE_LABEL))
+    inputs = rows
+    if query is training.train_from_ticks:
+        written = read_features(spark, f"{outputs[query]}/features").drop("row_id").toArrow()
+        assert_same_rows(written, run_sql(features_sql.EXTRACT_FEATURES_LABELLED, small_dir))
+        inputs = written.to_pandas()
+    scored = results[query].merge(inputs)
     assert len(scored) == len(results[query]) == len(inputs)
     assert 0.9 <= held_out_r2(scored) == pytest.approx(read_metrics(spark, f"{outputs[query]}/metrics").first().r2)
     winners = {metric: load_model(spark, f"{outputs[query]}/model", metric) for metric in DEFAULT_CONFIG.metrics}
     assert set(scored.model_kind) == {winners["mean_mse"].kind}
-    np.testing.assert_allclose(scored.y_pred, winners["mean_mse"].predict(x_of(scored)), rtol=1e-6)
+    np.testing.assert_allclose(scored.y_pred, winners["mean_mse"].predict(x_of(scored)))
 
 
 @pytest.mark.parametrize(("query", "least"), [(training.fit_gradient_boosting, 0.9), (training.fit_adaboost, 0.85)])
