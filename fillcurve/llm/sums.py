@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fillcurve.llm.corpus import CHUNK_BYTES, chunks
 
 SLICE_LENGTH = 2**14
+PARTIALS_PER_TASK = 1_024
 
 _SLICES = "start long, cells binary"
 
@@ -23,7 +24,8 @@ def sum_over_chunks(
 ) -> np.ndarray:
     """Add up the vectors that ``count`` makes of the chunks of a column.
 
-    Each task sums its own chunks, and Spark then sums the tasks' vectors slice by slice. Only the total is collected.
+    Each task sums its own chunks, and Spark then sums the tasks' vectors slice by slice, in two steps if there are
+    very many. Only the total is collected.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,8 +41,11 @@ def sum_over_chunks(
         total = sum(np.frombuffer(cells.as_buffer(), dtype) for batch in batches for cells in batch["cells"])
         yield pa.record_batch({"start": [key[0].as_py()], "cells": [total.tobytes()]})
 
-    slices = df.select(column).mapInArrow(sum_partition, _SLICES).groupBy("start").applyInArrow(sum_slice, _SLICES)
+    slices = df.select(column).mapInArrow(sum_partition, _SLICES)
+    if df.rdd.getNumPartitions() > PARTIALS_PER_TASK:
+        teams = slices.selectExpr("*", f"spark_partition_id() DIV {PARTIALS_PER_TASK} AS team")
+        slices = teams.groupBy("start", "team").applyInArrow(sum_slice, _SLICES)
     total = np.zeros(length, dtype)
-    for start, cells in slices.collect():
+    for start, cells in slices.groupBy("start").applyInArrow(sum_slice, _SLICES).collect():
         total[start : start + SLICE_LENGTH] = np.frombuffer(cells, dtype)
     return total

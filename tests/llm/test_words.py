@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fillcurve.errors import ConfigError
+from fillcurve.llm import sums
 from fillcurve.llm.corpus import chunks
 from fillcurve.llm.vocabularies import BYTE_LEVEL_FILE, load_vocabulary, read_vocabulary_file
 from fillcurve.llm.words import WordCache, Words
@@ -71,3 +72,11 @@ def test_chunks_are_bounded_and_keep_every_text_whole():
     cut = [chunk["text"].to_pylist() for chunk in chunks(pa.table({"text": texts}).to_batches(70), chunk_bytes=100)]
     assert sum(cut, []) == texts
     assert all(chunk and sum(map(len, chunk[:-1])) < 100 for chunk in cut)
+
+
+@pytest.mark.parametrize("partials_per_task", [2, 1_000])
+def test_vectors_are_summed_in_one_step_or_two(spark, monkeypatch, partials_per_task):
+    monkeypatch.setattr(sums, "PARTIALS_PER_TASK", partials_per_task)
+    texts = spark.range(0, 40_000, numPartitions=5).selectExpr("string(id DIV 2) AS text")
+    counts = sums.sum_over_chunks(texts, lambda chunk: np.bincount(chunk.cast("int64"), minlength=20_001), 20_001)
+    assert counts.tolist() == [2] * 20_000 + [0]
