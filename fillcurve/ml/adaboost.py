@@ -16,7 +16,7 @@ from fillcurve.errors import ModelError
 from fillcurve.functions.segments import bounds_of, list_array, run_bounds
 from fillcurve.ml.ensembles import in_original_units
 from fillcurve.ml.matrices import feature_matrix, flat_values
-from fillcurve.ml.model import LEAF, Model, Tree, graft, side_by_side, weighted_median
+from fillcurve.ml.model import LEAF, Model, Tree, side_by_side, weighted_median
 from fillcurve.ml.splitting import WIDTH, fixed_point, fixed_point_unit
 from fillcurve.ml.training_set import (
     OUT_OF_FOLD,
@@ -36,9 +36,10 @@ LOSS_POWERS = {"linear": 1, "square": 2}
 
 # An error of this share of the labels' span is rounding.
 _FLAWLESS = 1e-9
-_STAGES_PER_CHECKPOINT = 3
+_STAGES_PER_CHECKPOINT = 5
 _VALIDATED_AT_ONCE = 2_000
-_BRANCHES = "tree long, leaf long, feature array<short>, value array<double>, children array<int>, gains array<double>"
+_ERRORS = "tree long, worst double, loss long, weight long"
+_NODES = "feature array<smallint>, value array<double>, children array<int>, gains array<double>"
 
 
 class _Stage(NamedTuple):
@@ -101,41 +102,50 @@ class _Weigher:
         return bounds_of(self._fits_per_row(rows)).take(row) + self._place_in_group.take(fit)
 
 
-def _grow(rows: DataFrame, weigher: _Weigher, seedlings: Seedlings, running: np.ndarray) -> list[Tree]:
+def _grow(
+    rows: DataFrame, weigher: _Weigher, seedlings: Seedlings, running: np.ndarray
+) -> tuple[list[Tree], np.ndarray]:
+    """A tree per running fit; and its largest error on the rows that it saw, their weighted loss, and their weight.
+
+    A task that grows a whole tree measures it too. Trees that grew from cluster-wide histograms take one more pass.
+    """
+    unit = fixed_point_unit(seedlings.rows)
+
     def sampler(batch: Rows, trees: np.ndarray) -> Sample:
         sample = weigher.sample(batch, running[trees])
         return sample._replace(tree=np.searchsorted(running, sample.tree))
 
-    def list_branches(harvest: Harvest) -> pa.Table:
-        trees, leaves, _, nodes = zip(*harvest.branches())
-        arrays = [pa.array([array.ravel() for array in field]) for field in zip(*nodes)]
-        return pa.table([list(trees), list(leaves), *arrays], ["tree", "leaf", *Tree._fields])
+    def errors_of(sample: Sample, results: np.ndarray) -> dict[str, np.ndarray]:
+        _, tree, target, weight = sample
+        error, starts = np.abs(target - results.clip(0, 1)) * (weight > 0), run_bounds(tree)[:-1]
+        amounts = fixed_point(np.array([weight * weigher.loss(error, running.take(tree)), weight]), unit.take(tree))
+        loss, weight = np.add.reduceat(amounts, starts, axis=1)
+        return {"tree": tree[starts], "worst": np.maximum.reduceat(error, starts), "loss": loss, "weight": weight}
 
-    tops, branches = grow_tops(rows, seedlings, sampler), [{} for _ in running]
-    if len(tops.buds.node):
-        found = tops.finish(rows, list_branches, _BRANCHES).toArrow()
-        for tree, leaf, feature, value, children, gains in zip(*(column.to_numpy() for column in found.columns)):
-            branches[tree][leaf] = Tree(feature, value, children.reshape(-1, 2), gains)
-    trees = [graft(top.nodes, own) for top, own in zip(tops.branches(), branches)]
-    # Rounding tiny weights can push a mean slightly beyond the labels.
-    return [tree._replace(value=np.where(tree.feature == LEAF, tree.value.clip(0, 1), tree.value)) for tree in trees]
-
-
-def _errors(rows: DataFrame, weigher: _Weigher, stage: _Stage, running: np.ndarray, unit: np.ndarray) -> np.ndarray:
-    """Per running fit, its tree's largest error on the rows that it saw, their weighted loss, and their weight."""
+    def list_trees(harvest: Harvest) -> pa.Table:
+        fields = zip(*(branch.nodes for branch in harvest.branches()))
+        nodes = {name: [array.ravel() for array in arrays] for name, arrays in zip(Tree._fields, fields)}
+        return pa.table(errors_of(harvest.sample, harvest.results(slice(None))) | nodes)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, fit, target, weight = weigher.sample(batch, running)
-            leaves = stage.nodes.leaves_from(feature_matrix(batch["bins"]), row, stage.root.take(fit))
-            error, starts = np.abs(target - stage.nodes.value.take(leaves)) * (weight > 0), run_bounds(fit)[:-1]
-            amounts = fixed_point(np.array([weight * weigher.loss(error, fit), weight]), unit.take(fit))
-            columns = [fit[starts], np.maximum.reduceat(error, starts), *np.add.reduceat(amounts, starts, axis=1)]
-            yield pa.record_batch(columns, ["fit", "worst", "loss", "weight"])
+            sample = sampler(batch, from_histograms)
+            leaves = joined.leaves_from(feature_matrix(batch["bins"]), sample.row, roots.take(sample.tree))
+            yield pa.record_batch(errors_of(sample, joined.value.take(leaves)))
 
-    sums = rows.mapInArrow(measure, "fit long, worst double, loss long, weight long").groupBy("fit")
-    _, worst, loss, weight = np.array(sorted(sums.agg(F.max("worst"), F.sum("loss"), F.sum("weight")).collect())).T
-    return np.array([worst, loss / unit[running], weight / unit[running]])
+    tops, errors = grow_tops(rows, seedlings, sampler), np.empty((len(running), 3))
+    trees = [top.nodes for top in tops.branches()]
+    (joined, roots), from_histograms = side_by_side(trees), np.delete(np.arange(len(trees)), tops.buds.node)
+    if len(tops.buds.node):
+        found = tops.finish(rows, list_trees, f"{_ERRORS}, {_NODES}").toArrow()
+        for tree, *own, feature, value, children, gains in zip(*map(np.asarray, found.columns)):
+            trees[tree], errors[tree] = Tree(feature, value, children.reshape(-1, 2), gains), own
+    if len(from_histograms):
+        sums = rows.mapInArrow(measure, _ERRORS).groupBy("tree").agg(F.max("worst"), F.sum("loss"), F.sum("weight"))
+        errors[from_histograms] = [own for _, *own in sorted(sums.collect())]
+    # Rounding tiny weights can push a mean slightly beyond the labels.
+    trees = [tree._replace(value=np.where(tree.feature == LEAF, tree.value.clip(0, 1), tree.value)) for tree in trees]
+    return trees, errors.T / [np.ones_like(unit), unit, unit]
 
 
 def _boost(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[tuple[_Stage, dict[int, Tree]]]:
@@ -149,14 +159,13 @@ def _boost(training: TrainingSet, fits: Sequence[Fit]) -> Iterator[tuple[_Stage,
         seedlings = Seedlings(
             weigher.group[running], sizes[running], keys, depths[running], features, weights_count_rows=False
         )
-        trees = _grow(rows, weigher, seedlings, running)
+        trees, (worst, loss, weight) = _grow(rows, weigher, seedlings, running)
         joined, roots = side_by_side(trees)
         if (nodes := nodes + len(joined.value)) > MAX_LOADED_NODES:
             raise ModelError(f"AdaBoost has grown over {MAX_LOADED_NODES} nodes; it needs shallower or fewer trees")
         stage = _Stage(joined, np.zeros(len(fits), np.int64), np.zeros(len(fits)), *np.ones((2, len(fits))))
         stage.root[running] = roots
 
-        worst, loss, weight = _errors(rows, weigher, stage, running, fixed_point_unit(sizes))
         stage.worst[running] = np.maximum(worst, _FLAWLESS)
         loss *= (worst > _FLAWLESS) / (weight * stage.worst[running] ** weigher.power[running])
         useful, kept = (loss > 0) & (loss < 0.5), (loss < 0.5) | (number == 1)

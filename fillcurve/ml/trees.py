@@ -6,6 +6,7 @@ Branches stay in a table, so trees may have a leaf per row at any size. MLlib in
 keeps whole trees in one process.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -36,7 +37,7 @@ from fillcurve.ml.training_set import BINS, Rows
 
 MAX_DEPTH = 30
 BRANCH_ROWS = 100_000
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 400_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 40_000, 400_000
 BUDS_PER_PASS = 1_024
 
 
@@ -173,7 +174,10 @@ class Tops:
         grove.value[buds.node] = 0
         leaves = np.flatnonzero(grove.feature == LEAF)
         leaves = leaves[np.argsort(grove.owner[leaves], kind="stable")]
-        room = np.maximum(np.ceil(grove.rows[leaves]), 1).astype(np.int64)
+        # A tree that is one bud needs no more than a place, since its bundle already fits into a task.
+        is_whole = np.isin(leaves, buds.node) & (leaves < len(reader.group))
+        room = np.where(is_whole, 1, np.maximum(np.ceil(grove.rows[leaves]), 1)).astype(np.int64)
+        self._all_whole = is_whole.all()
         before, bounds = bounds_of(room), run_bounds(reader.bundle[grove.owner[leaves]])
         tasks, bundle = -(-np.diff(before[bounds]) // task_rows), segment_numbers(np.diff(bounds))
         self._place, self._spread = np.zeros((2, len(grove.value)), np.int64)
@@ -194,6 +198,21 @@ class Tops:
 
         With ``all_rows``, the rows in closed leaves of the tops pass through a task too, to get their results.
         """
+
+        def grow(dealt: pa.Table) -> pa.Table:
+            return gather(self._grow(dealt["task"][0].as_py(), dealt.drop_columns("task").combine_chunks()))
+
+        dealt = self._dealt_by_group(rows) if self._all_whole else self._dealt_by_leaf(rows, all_rows)
+        return dealt.repartitionById(len(self._bundle_of_task), "task").groupBy("task").applyInArrow(grow, schema)
+
+    def _dealt_by_group(self, rows: DataFrame) -> DataFrame:
+        """While no top has a split, a row's tasks follow from its group alone."""
+        groups, tasks = self._reader.group, self._place // self._task_rows
+        spans = itertools.pairwise(run_bounds(groups))
+        listed = ", ".join(f"{groups[start]}L, sequence({tasks[start]}, {tasks[end - 1]})" for start, end in spans)
+        return rows.selectExpr("*", f"explode(try_element_at(map({listed}), group)) AS task")
+
+    def _dealt_by_leaf(self, rows: DataFrame, all_rows: bool) -> DataFrame:
         nodes, trees = self._grove.nodes, np.arange(len(self._reader.group))
         is_wanted = np.isin(np.arange(len(nodes.value)), self.buds.node) | all_rows
 
@@ -204,11 +223,7 @@ class Tops:
                     task, row = np.divmod(seats[run_bounds(seats)[:-1]], len(batch))
                     yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
 
-        def grow(dealt: pa.Table) -> pa.Table:
-            return gather(self._grow(dealt["task"][0].as_py(), dealt.drop_columns("task").combine_chunks()))
-
-        dealt = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, task int")
-        return dealt.repartitionById(len(self._bundle_of_task), "task").groupBy("task").applyInArrow(grow, schema)
+        return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, task int")
 
     def _tasks(self, rows: Rows, sample: Sample, leaves: np.ndarray) -> np.ndarray:
         lots = (scramble(rows["row_id"].to_numpy()) >> 1).view(np.int64)
