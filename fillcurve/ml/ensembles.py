@@ -19,7 +19,7 @@ from fillcurve.ml.splitting import scramble
 from fillcurve.ml.training_set import Fit, Rows, TrainingSet, folds_of, groups_of, rows_of_groups, settings_of
 from fillcurve.ml.trees import Branch, Harvest, Sample, Seedlings, grow_tops
 from fillcurve.session import materialize, small_frame
-from fillcurve.sources.model_rows import PART_SCHEMA, encode_parts, model_frame, with_parts
+from fillcurve.sources.model_rows import PART_COLUMNS, PART_SCHEMA, encode_parts, model_frame, with_parts
 
 _STAGES_KEPT = 10
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
@@ -161,7 +161,7 @@ def fit_gradient_boosters(training: TrainingSet, fits: Sequence[Fit]) -> DataFra
     """The model rows of gradient-boosted trees for every fit."""
     boosters, stored, recent = _Boosters(training, fits), [], []
     for grown in boosters.stages(keep_trees=True):
-        recent.append(grown.where("model_id IS NOT NULL").select(*encode_parts([]).column_names))
+        recent.append(grown.where("model_id IS NOT NULL").select(*PART_COLUMNS))
         # Storing the branches apart from the rows lets Spark remove the checkpoints of those stages.
         if len(recent) == _STAGES_KEPT:
             stored, recent = [*stored, materialize(functools.reduce(DataFrame.union, recent))], []

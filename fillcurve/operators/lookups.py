@@ -55,11 +55,6 @@ def salted_join(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def salt_hot_keys(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_piece: int) -> DataFrame:
-    """Add ``salt``, which cuts the heaviest keys into parts of about ``rows_per_piece`` and is 0 for the others."""
-    return _with_salt(df, _hot_keys(df, keys, rows_per_piece), keys, F.pmod(F.xxhash64(*spread_by), "_pieces"))
-
-
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
     return materialize(
         df.groupBy(*keys)

@@ -2,7 +2,8 @@
 
 A row without a ``tree`` number has a model's intercept and coefficients, and may have whole trees. Every other row has
 one part of a tree: its top, or the branch that takes the place of the top's node ``leaf``. A top says how many ``buds``
-await a branch. So no row grows with the data, however large the trees are.
+await a branch. So no row grows with the data, however large the trees are. A part also records its number of ``nodes``
+and, as ``gains``, the error that each feature saves in it, times the tree's weight.
 """
 
 from collections import defaultdict
@@ -26,7 +27,8 @@ LOST_BRANCHES = "a tree lacks its top or some of its branches"
 
 _PART_TYPES = {"tree": "int", "leaf": "int", "buds": "int", "nodes": "bigint", "gains": "array<double>"}
 MODEL_ROW_TYPES = SAVED_MODEL_TYPES | _PART_TYPES
-PART_SCHEMA = ddl({name: MODEL_ROW_TYPES[name] for name in ("model_id", *_PART_TYPES, "trees")})
+PART_COLUMNS = ("model_id", *_PART_TYPES, "trees")
+PART_SCHEMA = ddl({name: MODEL_ROW_TYPES[name] for name in PART_COLUMNS})
 NODE_COUNT = "coalesce(nodes, aggregate(trees, 0L, (sum, next) -> sum + coalesce(array_size(next.nodes), 0)))"
 
 _NODE_FIELDS = ("feature", "threshold", "lo", "hi", "leaf_value")
@@ -65,10 +67,10 @@ def encode_parts(parts: Iterable[Part]) -> pa.Table:
     fields = [pa.array(FEATURES).take(inner_only[0]), *inner_only[1:], pa.array(value, mask=~leaf)]
     nodes = list_array(pa.StructArray.from_arrays(fields, _NODE_FIELDS), sizes)
     weighted = pa.StructArray.from_arrays([pa.array(weights, pa.float64()), nodes], ["weight", "nodes"])
-    gains = pa.array([tree.gains for tree in trees], pa.list_(pa.float64()))
+    gains = [None if tree.gains is None else weight * tree.gains for weight, tree in zip(weights, trees)]
     numbers = map(pa.array, numbers, [pa.int64(), *[pa.int32()] * 3])
     one_each = list_array(weighted, np.ones_like(sizes))
-    return pa.table([*numbers, sizes, gains, one_each], ["model_id", *_PART_TYPES, "trees"])
+    return pa.table([*numbers, sizes, pa.array(gains, pa.list_(pa.float64())), one_each], list(PART_COLUMNS))
 
 
 def whole_model(rows: pa.Table) -> Model:

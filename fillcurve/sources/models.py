@@ -73,7 +73,7 @@ def write_models(rows: DataFrame, path: str) -> None:
 
 
 def store_rows(rows: DataFrame) -> DataFrame:
-    """Model rows computed once into the shared folder. As Parquet they take a tenth of the room of a checkpoint."""
+    """Model rows computed once into the shared folder. As Parquet they take far less room than a checkpoint."""
     folder = new_work_folder(rows.sparkSession, "fitted")
     write_models(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -131,11 +131,14 @@ def save_linear_models(fits: DataFrame, kind: str, path: str, bundle: str = DEFA
     write_table(fits.select("symbol", *columns), path)
 
 
+def _serves(metric: str) -> Column:
+    return F.col("metric").isNull() | (F.col("metric") == metric)
+
+
 def models_for_metric(saved: DataFrame, metric: str, bundle: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the rows of the bundle's model for a metric. If several qualify, the highest model_id."""
-    serves = F.col("metric").isNull() | (F.col("metric") == metric)
     bundled = saved.where(F.col("bundle") == bundle)
-    chosen = bundled.where(serves).groupBy(*keys).agg(F.max("model_id").alias("model_id"))
+    chosen = bundled.where(_serves(metric)).groupBy(*keys).agg(F.max("model_id").alias("model_id"))
     return bundled.join(broadcast_if_small(chosen), [*keys, "model_id"], "left_semi")
 
 
@@ -159,16 +162,17 @@ def find_model(
 
     Tables of per-security models need the ``symbol``.
     """
-    rows = models_for_metric(_of_symbol(read_model_rows(spark, path), path, symbol), metric, bundle)
-    found = rows.select("model_id", "model_kind").first()
+    bundled = _of_symbol(read_model_rows(spark, path), path, symbol).where(F.col("bundle") == bundle)
+    facts = F.max(_serves(metric)).alias("serves"), F.expr("first(model_kind) kind"), F.expr(f"sum({NODE_COUNT}) nodes")
+    found = bundled.groupBy("model_id").agg(*facts).where("serves").orderBy(F.desc("model_id")).first()
     if found is None:
         owner = "" if symbol is None else f" of symbol {symbol!r}"
         raise ModelError(f"{path} holds no model for metric {metric!r} in bundle {bundle!r}{owner}")
-    model = StoredModel(found.model_kind, rows)
-    if model.is_small():
-        return found.model_id, model.load()
+    rows = bundled.where(F.col("model_id") == found.model_id)
+    if (found.nodes or 0) <= MAX_LOADED_NODES:
+        return found.model_id, whole_model(rows.toArrow())
     check_models(rows)
-    return found.model_id, model
+    return found.model_id, StoredModel(found.kind, rows)
 
 
 def load_model(

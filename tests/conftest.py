@@ -11,6 +11,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of short jobs run faster when the young generation keeps reusing the same memory.
+        "spark.driver.extraJavaOptions": "-Xmn768m -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -1,6 +1,9 @@
 """Every query whose result SQL can state gives that result, on ordinary tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from fillcurve.plans import (
     exploration,
@@ -93,25 +96,48 @@ STATEMENTS = {
 }
 
 
-def check(spark, query, data_dir):
+def check(result, query, data_dir):
     expected = run_sql(STATEMENTS[query], data_dir)
     assert len(expected) > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def running():
+    """The queries that have been started, by test case, and the pool that runs them."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {}, pool
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_on(spark, request, running):
+    """Gives this case's result. The selected cases of a test start together, since one alone leaves most cores idle."""
+    started, pool = running
+
+    def result(data_dir):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                run = inheritable_thread_target(spark)(lambda own: own(spark, data_dir).toArrow())
+                started[case.nodeid] = pool.submit(run, case.callspec.params["query"])
+        return started[request.node.nodeid].result()
+
+    return result
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
+def test_on_awkward_tables(result_on, awkward_dir, query):
+    check(result_on(awkward_dir), query, awkward_dir)
 
 
 # The streaming tests compare the streams on these tables, and restart them midway too.
 @pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ != streams.__name__])
-def test_on_ordinary_tables(spark, small_dir, query):
-    check(spark, query, small_dir)
+def test_on_ordinary_tables(result_on, small_dir, query):
+    check(result_on(small_dir), query, small_dir)
 
 
 @pytest.mark.parametrize("query", [loading.validate_feed_files, pricing.cost_curves_by_config])
 def test_null_arrays_are_handled_without_ansi_mode_too(spark, awkward_dir, query):
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.ansi.enabled", "false")
-    check(lenient, query, awkward_dir)
+    check(query(lenient, awkward_dir), query, awkward_dir)
