@@ -41,18 +41,21 @@ class HiddenMarkovModel:
         """How often the sequences are expected to use each start, transition and emission, as one vector."""
         order = np.argsort(-lengths)
         steps = list(self._forward(symbols, bounds_of(lengths)[order], lengths[order]))
-        transitions = np.zeros_like(self.transition)
-        ahead = np.empty((0, len(self.start)))
+        states, arrival = len(self.start), self.transition.T.copy()
+        transitions, emissions = np.zeros_like(self.transition), np.zeros(self.emission.size)
+        state_numbers = np.tile(np.arange(states), len(lengths))
+        ahead = np.empty((0, states))
         for seen, belief, scale in reversed(steps):
             continuing = belief[: len(ahead)]
-            transitions += continuing.T @ ahead
-            backward = ahead @ self.transition.T
+            transitions += continuing.T.dot(ahead)
+            backward = ahead.dot(arrival)
             continuing *= backward
-            ahead = self.emission.take(seen, axis=0) / scale[:, None]
+            cells = (seen * states).repeat(states) + state_numbers[: belief.size]
+            # An unpickled model has a copy of the float type, for which add.at takes a path thirty times slower.
+            np.add.at(emissions, cells, belief.ravel().view(np.float64))
+            ahead = self.emission.take(seen, axis=0)
+            ahead *= _reciprocal_rows(scale, states)
             ahead[: len(backward)] *= backward
-
-        seen, posterior = (np.concatenate([step[part] for step in steps]) for part in (0, 1))
-        emissions = np.column_stack([np.bincount(seen, weights, len(self.emission)) for weights in posterior.T])
         return np.concatenate([steps[0][1].sum(axis=0), transitions * self.transition, emissions], axis=None)
 
     def reestimated(self, counts: np.ndarray, frequencies: np.ndarray, prior_tokens: float) -> Self:
@@ -70,15 +73,21 @@ class HiddenMarkovModel:
         Sequences come longest first, so those that still run are always the first ones.
         """
         expected, ones = np.tile(self.start, (len(starts), 1)), np.ones(len(self.start))
-        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            seen = symbols[starts[:running] + step].astype(np.intp)
+        symbols = symbols.astype(np.intp)
+        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
+            seen = symbols[step:].take(starts[:running])
             belief = self.emission.take(seen, axis=0)
             belief *= expected[:running]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            expected = belief @ self.transition
+            scale = belief.dot(ones)
+            belief *= _reciprocal_rows(scale, len(ones))
+            expected = belief.dot(self.transition)
             yield seen, belief, scale
 
 
+def _reciprocal_rows(scale: np.ndarray, width: int) -> np.ndarray:
+    """Multiplying by these rows is quicker than a division that is broadcast along a few columns."""
+    return np.reciprocal(scale).repeat(width).reshape(-1, width)
+
+
 def _shares(weights: np.ndarray, axis: int) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)

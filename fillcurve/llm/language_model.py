@@ -31,6 +31,7 @@ ENDING_CLASSES = 1024
 MAX_SENT_WORD_BYTES = 32
 
 _SYMBOL = np.dtype("<u2")
+_TRAINING_CHUNK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -206,7 +207,7 @@ def _expected_counts(encoded: DataFrame, chain: Broadcast, size: int, segment_to
         remaining = np.repeat(lengths, segments) - segment_tokens * ranges(0, segments)
         return chain.value.expected_counts(np.frombuffer(data, _SYMBOL), np.minimum(remaining, segment_tokens))
 
-    return sum_over_chunks(encoded, count, size, "symbols", chunk_bytes=2**19)
+    return sum_over_chunks(encoded, count, size, "symbols", _TRAINING_CHUNK_BYTES)
 
 
 @dataclass(frozen=True)
