@@ -27,7 +27,7 @@ from fillcurve.session import materialize
 
 FRAME_BYTES = 2**20
 BUNDLE_BYTES = 256 * 2**20
-FRAMES_PER_READ = 16
+BYTES_PER_READER = 256 * 2**20
 
 # Values that the WARC standard prescribes, and the address that stands for an unknown one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -86,9 +86,12 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
                     frame = reader.frame(number)
                     yield _parse(frame[each["offset"] : each["offset"] + each["length"]] for each in in_frame)
 
+    # Index entries are tiny beside their records, so the tasks are sized by the records' lengths.
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (entries.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_READER)
     return (
         entries.select("bundle", "frame", "offset", "length")
-        .repartition("bundle", F.expr(f"frame DIV {FRAMES_PER_READ}"))
+        .repartitionByRange(tasks, "bundle", "frame")
         .sortWithinPartitions("bundle", "frame")
         .mapInArrow(read, _RECORDS)
     )
