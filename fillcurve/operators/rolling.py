@@ -3,9 +3,9 @@
 No window is partitioned by security alone. History is cut into chunks of bounded length, and each chunk gets a
 copy of the rows just before it.
 
-Spark adds up a sliding frame anew for every row, which for 120 hours means thousands of additions. Time is therefore
-cut into blocks of the window's length. A window is the end of one block and the start of the next, and both are running
-sums. No value is ever subtracted, so a wild quote cannot affect the windows that do not hold it.
+Spark adds up a sliding frame anew for every row, which suits short windows but for 120 hours means thousands of
+additions. For a long window, time is cut into blocks of its length. It is then the end of one block and the start of
+the next, and both are running sums. No value is ever subtracted, so a wild quote affects only the windows that hold it.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,6 +20,7 @@ from fillcurve.schema import SYMBOL_KEY, Trailing
 
 CHUNK_MINUTES = 60 * MINUTES_PER_DAY
 CHUNK_ROWS = 4_000
+LONGEST_SLIDING_FRAME = 64
 SESSION_OPEN_MINUTE = 8 * 60
 
 
@@ -90,42 +91,50 @@ def _trailing(
     reach = max(feature.length for feature in features)
     own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
     chunk = f"PARTITION BY {', '.join([*keys, '_chunk'])}"
-
-    def block(length: int) -> str:
-        return f"floor({position} / {length})"
+    long = [feature for feature in features if feature.length > LONGEST_SLIDING_FRAME]
 
     def in_block(feature: Trailing, direction: str, until: str) -> str:
         frame = f"ORDER BY {position} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
         return f"sum({feature.measure}_sum) OVER ({chunk}, _block_{feature.length} {frame})"
 
-    def back_to(aggregate: str, bound: str) -> str:
-        return f"{aggregate} OVER ({chunk} ORDER BY {position} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
+    def going_back(aggregate: str, start: str, end: str) -> str:
+        return f"{aggregate} OVER ({chunk} ORDER BY {position} DESC RANGE BETWEEN {start} AND {end})"
+
+    def parts_of(feature: Trailing) -> list[str]:
+        name, measure, length = feature.name, feature.measure, feature.length
+        if feature not in long:
+            frame = "1 FOLLOWING", f"{length} FOLLOWING"
+            return [f"{going_back(f'sum({measure}_{part})', *frame)} AS _{part}_{name}" for part in ("sum", "count")]
+        # The last row that such a frame has taken in is the first row of the window.
+        frame = "UNBOUNDED PRECEDING", f"{length} FOLLOWING"
+        return [
+            f"{going_back(f'last(_block_{length})', *frame)} AS _first_{length}",
+            f"{going_back(f'last(_rest_{name})', *frame)} AS _end_{name}",
+            f"{going_back(f'sum({measure}_count)', *frame)} AS _since_{name}",
+            f"{going_back(f'sum({measure}_count)', 'UNBOUNDED PRECEDING', 'CURRENT ROW')} AS _from_{measure}",
+        ]
 
     def value_of(feature: Trailing) -> str:
         name, length = feature.name, feature.length
-        total = f"coalesce(if(_first_{length} < _block_{length}, _end_{name}, 0), 0) + coalesce(_start_{name}, 0)"
-        return feature_sql(feature, total, f"_since_{name} - _from_{feature.measure}", length if need_all else 1)
+        total, count = f"_sum_{name}", f"_count_{name}"
+        if feature in long:
+            total = f"coalesce(if(_first_{length} < _block_{length}, _end_{name}, 0), 0) + coalesce(_start_{name}, 0)"
+            count = f"_since_{name} - _from_{feature.measure}"
+        return feature_sql(feature, total, count, length if need_all else 1)
 
-    lengths = dict.fromkeys(feature.length for feature in features)
-    blocked = (
+    return (
         totals.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
         .repartition(*keys, "_chunk")
-        .selectExpr("*", *[f"{block(length)} AS _block_{length}" for length in lengths])
-    )
-    sums = blocked.selectExpr(
-        "*",
-        *[f"{in_block(feature, 'ASC', '1 PRECEDING')} AS _start_{feature.name}" for feature in features],
-        *[f"{in_block(feature, 'DESC', 'CURRENT ROW')} AS _rest_{feature.name}" for feature in features],
-    )
-    # Going back in time, the last row that a frame has taken in is the first row of the window.
-    windows = sums.selectExpr(
-        "*",
-        *[f"{back_to(f'last(_block_{length})', f'{length} FOLLOWING')} AS _first_{length}" for length in lengths],
-        *[f"{back_to(f'last(_rest_{f.name})', f'{f.length} FOLLOWING')} AS _end_{f.name}" for f in features],
-        *[f"{back_to(f'sum({f.measure}_count)', f'{f.length} FOLLOWING')} AS _since_{f.name}" for f in features],
-        *[f"{back_to(f'sum({name}_count)', 'CURRENT ROW')} AS _from_{name}" for name in _measures(features)],
+        .selectExpr("*", *dict.fromkeys(f"floor({position} / {f.length}) AS _block_{f.length}" for f in long))
+        .selectExpr(
+            "*",
+            *[f"{in_block(feature, 'ASC', '1 PRECEDING')} AS _start_{feature.name}" for feature in long],
+            *[f"{in_block(feature, 'DESC', 'CURRENT ROW')} AS _rest_{feature.name}" for feature in long],
+        )
+        .selectExpr("*", *dict.fromkeys(part for feature in features for part in parts_of(feature)))
+        .where(f"_chunk = {own_chunk}")
+        .selectExpr(*keys, *keep, *map(value_of, features))
     )
-    return windows.where(f"_chunk = {own_chunk}").selectExpr(*keys, *keep, *map(value_of, features))
 
 
 def is_session_open(span: int) -> Column:

@@ -62,18 +62,19 @@ def test_row_windows_equal_plain_sums_however_history_is_cut(spark, ragged_serie
 
 
 @pytest.mark.parametrize("wild", [(3.4e38, 1e30), (1.7e308, 1.7e308)])
-def test_wild_quotes_leave_the_windows_without_them_unchanged(spark, wild):
+@pytest.mark.parametrize("length", [15, 70])
+def test_wild_quotes_leave_the_windows_without_them_unchanged(spark, wild, length):
     def windows(values):
         rows = [(n, "A", START + dt.timedelta(minutes=n), x) for n, x in enumerate(values)]
-        series, features = small_frame(spark, rows, SERIES), [Trailing("x", "sum", 15, "15")]
+        series, features = small_frame(spark, rows, SERIES), [Trailing("x", "sum", length, "past")]
         by_time = rolling_time(slot_totals(series, ["x"], 1), features).orderBy("slot")
         by_rows = rolling_rows(series, features).orderBy("minute_ts")
-        return [(first.x_15, second.x_15) for first, second in zip(by_time.collect(), by_rows.collect())]
+        return [(first.x_past, second.x_past) for first, second in zip(by_time.collect(), by_rows.collect())]
 
-    calm = np.random.default_rng(1).uniform(1, 2, 100).tolist()
-    before, after = windows(calm), windows([*calm[:20], *wild, *calm[22:]])
-    assert after[:21] + after[37:] == before[:21] + before[37:]
-    assert all(min(sums) >= 1e30 for sums in after[21:37])
+    calm = np.random.default_rng(1).uniform(1, 2, 200).tolist()
+    before, after = windows(calm), windows([*calm[:80], *wild, *calm[82:]])
+    assert after[:81] + after[82 + length :] == before[:81] + before[82 + length :]
+    assert all(min(sums) >= 1e30 for sums in after[81 : 82 + length])
 
 
 @pytest.fixture(scope="module")
