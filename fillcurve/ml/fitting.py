@@ -16,7 +16,7 @@ from fillcurve.ml.training_set import Fit, TrainingSet
 from fillcurve.ml.trees import MAX_DEPTH
 from fillcurve.operators.splits import SEED
 from fillcurve.schema import FEATURES, PRICE_LABEL
-from fillcurve.sources.models import StoredModel, store_rows
+from fillcurve.sources.models import StoredModel, bundle_frame, store_rows
 
 Settings = Mapping[str, Any]
 
@@ -63,16 +63,17 @@ def full_settings(kind: str, settings: Settings) -> dict[str, Any]:
     return {name: min(value, MAX_DEPTH) if name == "max_depth" else value for name, value in merged.items()}
 
 
-def fit_on(training: TrainingSet, kind: str, settings: Settings) -> StoredModel:
-    """Fit one model to all rows of a training set with one group."""
+def fit_on(training: TrainingSet, kind: str, settings: Settings, path: str | None = None) -> StoredModel:
+    """Fit one model to all rows of a training set with one group, and save it as a bare model, maybe at ``path``."""
     if not training.counts.any():
         raise NoTrainingRowsError(f"there are no rows to fit {kind} to")
-    return StoredModel(kind, store_rows(LEARNERS[kind].fit(training, [Fit(full_settings(kind, settings))])))
+    model = StoredModel(kind, LEARNERS[kind].fit(training, [Fit(full_settings(kind, settings))]))
+    return StoredModel(kind, store_rows(bundle_frame(training.spark, {None: model}), path))
 
 
-def fit(df: DataFrame, kind: str, label: str = PRICE_LABEL, **settings: Any) -> StoredModel:
-    """Fit one model of any kind; ``DEFAULT_SETTINGS`` lists what may be set."""
-    return fit_on(TrainingSet(df, label), kind, settings)
+def fit(df: DataFrame, kind: str, label: str = PRICE_LABEL, path: str | None = None, **settings: Any) -> StoredModel:
+    """Fit one model of any kind, and save it, maybe at ``path``. ``DEFAULT_SETTINGS`` lists what may be set."""
+    return fit_on(TrainingSet(df, label), kind, settings, path)
 
 
 def fit_linear(df: DataFrame, label: str = PRICE_LABEL) -> Model:

@@ -28,7 +28,7 @@ from fillcurve.operators.features import batch_scaler, feature_intervals, featur
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.scaling import centre_constants, standardize
 from fillcurve.schema import FEATURES, INTERVAL_KEY, PRICE_LABEL, SCENARIO_KEY, SLIPPAGE, SYMBOL_KEY
-from fillcurve.session import in_parallel, materialize, new_work_folder, small_frame
+from fillcurve.session import in_parallel, materialize, new_work_folder, on_all_cores, small_frame
 from fillcurve.sources import tables
 from fillcurve.sources.models import (
     StoredModel,
@@ -169,8 +169,8 @@ def _fit_and_predict(
     spark: SparkSession, data_dir: str, output: str | None, fit: Callable, label: str = PRICE_LABEL
 ) -> DataFrame:
     rows = splits.split_holdout(_labelled(spark, data_dir, label))
-    model = _saved_and_reloaded(spark, fit(rows.where("NOT is_holdout"), label), output)
-    return predict(rows, model).select("row_id", label, "is_holdout", "y_pred")
+    saved = fit(rows.where("NOT is_holdout"), label, path=output)
+    return predict(on_all_cores(rows), saved).select("row_id", label, "is_holdout", "y_pred")
 
 
 @_empty_without_rows(_HELD_OUT.format(PRICE_LABEL))
@@ -195,9 +195,9 @@ def fit_adaboost(spark: SparkSession, data_dir: str, output: str | None = None)
 def fit_slippage_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A shallow forest's prediction of the share of an order that stays unsold."""
 
-    def fit(rows: DataFrame, label: str) -> Model:
+    def fit(rows: DataFrame, label: str, path: str | None) -> Model | StoredModel:
         forest = RandomForestRegressor(labelCol=label, numTrees=20, maxDepth=9, featureSubsetStrategy="all")
-        return fit_with_mllib(rows, forest.setSeed(splits.SEED))
+        return _saved_and_reloaded(spark, fit_with_mllib(rows, forest.setSeed(splits.SEED)), path)
 
     return _fit_and_predict(spark, data_dir, output, fit, SLIPPAGE)
 

@@ -29,7 +29,6 @@ _PART_TYPES = {"tree": "int", "leaf": "int", "buds": "int", "nodes": "bigint", "
 MODEL_ROW_TYPES = SAVED_MODEL_TYPES | _PART_TYPES
 PART_COLUMNS = ("model_id", *_PART_TYPES, "trees")
 PART_SCHEMA = ddl({name: MODEL_ROW_TYPES[name] for name in PART_COLUMNS})
-NODE_COUNT = "coalesce(nodes, aggregate(trees, 0L, (sum, next) -> sum + coalesce(array_size(next.nodes), 0)))"
 
 _NODE_FIELDS = ("feature", "threshold", "lo", "hi", "leaf_value")
 
@@ -43,11 +42,11 @@ def model_frame(spark: SparkSession, models: Mapping[int, Model]) -> DataFrame:
     for model_id, model in models.items():
         is_linear = model.kind in ("LR", "LinearSVR") or model.coefficients.any()
         terms = list(zip(FEATURES, model.coefficients)) if is_linear else []
-        headers.append((model_id, model.kind, model.intercept, terms, []))
+        headers.append((model_id, model.kind, model.intercept, terms, [], 0))
         parts += [(model_id, number, None, 0, *tree) for number, tree in enumerate(zip(model.weights, model.trees))]
     types = {name: kind for name, kind in SAVED_MODEL_TYPES.items() if name not in ("bundle", "metric")}
     frame = spark.createDataFrame(encode_parts(parts), PART_SCHEMA)
-    return with_parts(small_frame(spark, headers, ddl(types)), frame, headers[0][1])
+    return with_parts(small_frame(spark, headers, ddl(types | {"nodes": "bigint"})), frame, headers[0][1])
 
 
 def with_parts(models: DataFrame, parts: DataFrame, kind: str) -> DataFrame:

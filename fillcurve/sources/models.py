@@ -25,7 +25,6 @@ from fillcurve.sources.model_rows import (
     LOST_BRANCHES,
     MAX_LOADED_NODES,
     MODEL_ROW_TYPES,
-    NODE_COUNT,
     flaw_in,
     model_frame,
     whole_model,
@@ -58,7 +57,7 @@ class StoredModel:
 
 
 def _count_nodes(rows: DataFrame) -> int:
-    return rows.selectExpr(f"coalesce(sum({NODE_COUNT}), 0)").first()[0]
+    return rows.selectExpr("coalesce(sum(nodes), 0)").first()[0]
 
 
 def _require_small(nodes: int) -> None:
@@ -72,11 +71,11 @@ def write_models(rows: DataFrame, path: str) -> None:
     replacing(rows, path).option("parquet.block.size", _ROW_GROUP_BYTES).options(**checks).save(format="parquet")
 
 
-def store_rows(rows: DataFrame) -> DataFrame:
-    """Model rows computed once into the shared folder. As Parquet they take far less room than a checkpoint."""
-    folder = new_work_folder(rows.sparkSession, "fitted")
-    write_models(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def store_rows(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Model rows computed once, by default into the shared folder. As Parquet they take less room than a checkpoint."""
+    path = path or new_work_folder(rows.sparkSession, "fitted")
+    write_models(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def rows_of(spark: SparkSession, model: Model | StoredModel) -> DataFrame:
@@ -88,8 +87,8 @@ def in_bundle(rows: DataFrame, bundle: str, metrics: Column, keep: Sequence[str]
     """Model rows as those of the winner of some metrics. Its trees are listed under the first metric only."""
     listed = F.when(F.col("tree").isNull(), metrics).otherwise(F.slice(metrics, 1, 1))
     named = rows.drop("metric").select("*", F.posexplode(listed).alias("place", "metric"))
-    changes = {"bundle": F.lit(bundle), "trees": F.expr("if(place = 0, trees, array())")}
-    return named.withColumns(changes).select(*keep, *MODEL_ROW_TYPES)
+    emptied = {"trees": F.expr("if(place = 0, trees, array())"), "nodes": F.expr("if(place = 0, nodes, 0)")}
+    return named.withColumns({"bundle": F.lit(bundle), **emptied}).select(*keep, *MODEL_ROW_TYPES)
 
 
 def bundle_frame(
@@ -163,7 +162,7 @@ def find_model(
     Tables of per-security models need the ``symbol``.
     """
     bundled = _of_symbol(read_model_rows(spark, path), path, symbol).where(F.col("bundle") == bundle)
-    facts = F.max(_serves(metric)).alias("serves"), F.expr("first(model_kind) kind"), F.expr(f"sum({NODE_COUNT}) nodes")
+    facts = F.max(_serves(metric)).alias("serves"), F.expr("first(model_kind) kind"), F.expr("sum(nodes) nodes")
     found = bundled.groupBy("model_id").agg(*facts).where("serves").orderBy(F.desc("model_id")).first()
     if found is None:
         owner = "" if symbol is None else f" of symbol {symbol!r}"
@@ -201,8 +200,9 @@ def read_model_rows(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         raise ModelError(f"there are no saved models in {path}") from error
     require_columns(saved.columns, SAVED_MODEL_TYPES, path)
-    absent = {name: F.lit(None).cast(kind) for name, kind in MODEL_ROW_TYPES.items() if name not in saved.columns}
-    return saved.withColumns(absent)
+    stand_ins = {name: F.lit(None).cast(kind) for name, kind in MODEL_ROW_TYPES.items()}
+    stand_ins["nodes"] = F.expr("aggregate(trees, 0L, (sum, next) -> sum + coalesce(array_size(next.nodes), 0))")
+    return saved.withColumns({name: value for name, value in stand_ins.items() if name not in saved.columns})
 
 
 def _of_symbol(saved: DataFrame, path: str, symbol: str | None) -> DataFrame:
