@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from fillcurve.operators.lookups import broadcast_if_small
 
 CHUNK_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -35,7 +36,13 @@ def document_key() -> Column:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` and ``doc_key`` of every row, and any further expressions."""
+    """``doc_id``, ``text`` and ``doc_key`` of every row, and any further expressions.
+
+    Both the JVM and Python hold several copies of each batch of texts that they exchange. Unless the session has its
+    own ``BATCH_SETTING``, it is therefore set to two chunks.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, 2 * CHUNK_BYTES)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), document_key().alias("doc_key"), *more)
 
 
@@ -129,6 +136,9 @@ def chunks(
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and would otherwise keep the largest heap that they ever needed.
+    pa.system_memory_pool().release_unused()
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:

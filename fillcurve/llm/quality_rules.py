@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillcurve.llm.corpus import drop_documents, map_chunks, optional, share, texts_of
+from fillcurve.llm.corpus import CHUNK_BYTES, drop_documents, map_chunks, optional, share, texts_of
 from fillcurve.llm.text_measures import ENTROPY_WINDOW_TOKENS, MEASURES, TextMeter
 from fillcurve.llm.vocabularies import BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE, load_vocabulary
 from fillcurve.operators.lookups import join_lookup
@@ -52,11 +52,11 @@ def judge_quality(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
     vocabularies = {file: load_vocabulary(file, rules.folder) for file in rules.vocabularies}
     meter = share(docs.sparkSession, TextMeter(vocabularies))
     texts = texts_of(docs, optional(docs, "lang"))
-    measured = materialize(
-        map_chunks(texts, lambda chunk: meter.value.measure(chunk), MEASURES, keep=["doc_key", "lang"]).selectExpr(
-            "*", f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed"
-        )
-    )
+    # Tokens take several times the room of their text, so the chunks are smaller than usual.
+    keep, chunk_bytes = ["doc_key", "lang"], CHUNK_BYTES // 2
+    measured = map_chunks(texts, lambda chunk: meter.value.measure(chunk), MEASURES, keep, chunk_bytes=chunk_bytes)
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    measured = materialize(measured.withColumn("base_failed", base_failed))
     norms = materialize(fertility_norms(measured, rules.min_documents))
     of_scripts = norms.where("lang IS NULL").selectExpr("script", "norms AS script_norms")
     rows = join_lookup(measured, norms, ["script", "lang"], ["doc_key"], "left")
