@@ -11,6 +11,7 @@ from fillcurve.session import materialize
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
+FILTER_WORDS = 2**20
 
 
 def join_lookup(
@@ -78,6 +79,28 @@ def split_groups(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], r
     return join_lookup(df, sizes, keys, spread_by).withColumn("piece", F.pmod(F.xxhash64(*spread_by), "pieces"))
 
 
+def merge_copies(df: DataFrame, key: str, count: str) -> DataFrame:
+    """One row per ``key`` with the ``count`` of its rows, which must be copies. The result is partitioned by key."""
+    firsts = [F.first(quoted(name)).alias(name) for name in df.drop(key).columns]
+    return df.groupBy(key).agg(F.count("*").alias(count), *firsts)
+
+
+def merge_rare_copies(df: DataFrame, key: str, count: str, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of ``merge_copies``, for wide tables in which few keys repeat.
+
+    Repeated keys are found from the key column alone, and marked in a Bloom filter of at most ``filter_words`` words.
+    Only the rows that it matches are shuffled whole. A crowded filter matches more of them, and changes no result.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in (1, 2)))
+    repeated = df.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
+    marks = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    marked = df.join(F.broadcast(marks), word == F.col("_word"), "left")
+    matches = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    singles = marked.where(~matches).select(key, F.lit(1), *map(quoted, df.drop(key).columns))
+    return merge_copies(marked.where(matches).drop("_word", "_marks"), key, count).union(singles)
+
+
 def _byte_size(df: DataFrame) -> int:
     """Size of a table in memory: a word per field, plus the text of the fields that vary in length."""
     varying = [

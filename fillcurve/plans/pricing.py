@@ -26,7 +26,7 @@ def selling_cost_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_curves_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost curves straight from delivered files, using every level that each file has."""
-    books = deliveries.file_books(deliveries.book_levels(tables.feed_files(spark, data_dir)))
+    books = deliveries.file_books(deliveries.book_levels(tables.feed_files(spark, data_dir), by_file=True))
     curves = pricing.sweep_bid_array(pricing.expand_scenarios(books), "bids")
     return curves.selectExpr("file_id", *SCENARIO_KEY, "size(bids) AS book_levels", *LABELS)
 

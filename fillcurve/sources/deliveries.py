@@ -4,7 +4,7 @@ The text is unquoted and comma-separated, lines end in LF or CRLF, and nothing i
 field positions once per file. Bad files and lines give no rows and never stop the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fillcurve.config import INTERVAL_MINUTES
 from fillcurve.functions.planning import computed_once
 from fillcurve.functions.times import day_first_time, interval_start, year_first_time
+from fillcurve.operators.lookups import merge_copies, merge_rare_copies
 from fillcurve.schema import BAR_VALUES, HISTORY_BAR_VALUES, IMBALANCE, level_columns
 
 # Header names as the vendors spell them, and the texts that stand for a missing value.
@@ -47,7 +48,7 @@ def _level_positions(header: Column) -> Column:
     return F.transform(levels, positions)
 
 
-def inspect_files(files: DataFrame, required: Required = CAPTURES) -> DataFrame:
+def inspect_files(files: DataFrame, required: Required = CAPTURES, merge: Callable = merge_rare_copies) -> DataFrame:
     """Each file once, with its deliveries, lines, status, depth and the positions of the fields to be read."""
     header, is_minute = F.col("header"), F.col("feed") == "minute"
     first_line = F.split(F.coalesce("csv_text", F.lit("")), _LINE_END, 2)[0]
@@ -64,8 +65,7 @@ def inspect_files(files: DataFrame, required: Required = CAPTURES) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.groupBy("file_id")
-        .agg(F.count("*").alias("deliveries"), *[F.first(name).alias(name) for name in files.drop("file_id").columns])
+        merge(files, "file_id", "deliveries")
         .withColumn("lines", F.split("csv_text", _LINE_END))
         .withColumn("header", computed_once(F.split(first_line, ",")))
         .withColumn("levels", computed_once(_level_positions(header)))
@@ -102,18 +102,23 @@ def _parsed_lines(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _good_lines(files: DataFrame, feed: str, copies: Column, required: Required = CAPTURES) -> DataFrame:
+def _good_lines(
+    files: DataFrame, feed: str, copies: Column, required: Required = CAPTURES, merge: Callable = merge_rare_copies
+) -> DataFrame:
     """Each good line of a feed's files, repeated with a ``copy`` number from 1 to ``copies``."""
-    lines = _parsed_lines(inspect_files(files.where(F.col("feed") == feed), required))
+    lines = _parsed_lines(inspect_files(files.where(F.col("feed") == feed), required, merge))
     # A filter would parse every line a second time; generating nothing for a bad line does not.
     return lines.withColumn("copy", F.explode(F.when(F.col("good"), F.sequence(F.lit(1), copies))))
 
 
-def book_levels(files: DataFrame) -> DataFrame:
-    """One row per good line of the minute files and per level that its file quotes in full."""
-    width = len(_LEVEL_VALUES)
+def book_levels(files: DataFrame, by_file: bool = False) -> DataFrame:
+    """One row per good line of the minute files and per level that its file quotes in full.
+
+    ``by_file`` shuffles all files once by their id, after which sums within a file need no further shuffle.
+    """
+    width, merge = len(_LEVEL_VALUES), merge_copies if by_file else merge_rare_copies
     values = [f"values[{width} * (copy - 1) + {offset}] AS {name}" for offset, name in enumerate(_LEVEL_VALUES)]
-    return _good_lines(files, "minute", F.col("book_levels")).selectExpr(
+    return _good_lines(files, "minute", F.col("book_levels"), merge=merge).selectExpr(
         "file_id", "line_no", "copy AS book_level", "symbol", "time AS minute_ts", *values
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fillcurve import schema
+from fillcurve.session import on_all_cores
 from fillcurve.sources.feeds import read_hourly_bars, read_minute_book
 from fillcurve.sources.files import conform
 
@@ -45,12 +46,12 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files of both feeds, one per row."""
-    return _read(spark, data_dir, "feed_files", schema.FEED_FILE_TYPES)
+    return on_all_cores(_read(spark, data_dir, "feed_files", schema.FEED_FILE_TYPES))
 
 
 def vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole histories of some securities, as CSV files of both feeds."""
-    return _read(spark, data_dir, "vendor_files", schema.FEED_FILE_TYPES)
+    return on_all_cores(_read(spark, data_dir, "vendor_files", schema.FEED_FILE_TYPES))
 
 
 def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:

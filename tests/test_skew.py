@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fillcurve.operators.lookups import join_lookup, salted_join, split_groups
+from fillcurve.operators.lookups import join_lookup, merge_rare_copies, salted_join, split_groups
 from fillcurve.operators.ordering import number_rows, running_totals
 from tests.support import assert_same_rows, physical_plan
 
@@ -34,6 +34,17 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(facts, lookup):
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize("filter_words", [1, 4, 2**20])
+def test_copies_are_merged_however_crowded_the_filter_is(spark, filter_words):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 500 = 1 THEN null ELSE id % 2800 END AS key"
+    rows = spark.range(3_000).selectExpr(key, "concat('text ', key) AS `odd.name`")
+    expected = rows.groupBy("key", "`odd.name`").count().select("key", "count", "`odd.name`")
+    merged = merge_rare_copies(rows, "key", "count", filter_words)
+    assert merged.columns == expected.columns
+    assert sorted(merged.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert merge_rare_copies(rows.limit(0), "key", "count", filter_words).isEmpty()
+
+
 def test_only_heavy_keys_are_split(facts):
     sizes = split_groups(facts, ["key"], ["id"], 200).groupBy("key", "piece").count().collect()
     assert {row.key for row in sizes if row.piece > 0} == {0}
