@@ -16,10 +16,10 @@ from fillcurve.operators.features import (
     trailing_at_anchors,
     usable_intervals,
 )
-from fillcurve.operators.pricing import expand_scenarios, sweep_bid_array
+from fillcurve.operators.pricing import sizes_filled_by, sweep_bid_array
 from fillcurve.operators.rolling import slot_totals
-from fillcurve.operators.scaling import standardize_within
-from fillcurve.schema import BOOK_MEASURES, FEATURES, HISTORY_BAR_VALUES, HOUR_KEY, LABELS, SYMBOL_KEY
+from fillcurve.operators.scaling import fit_scalers, standardize_within
+from fillcurve.schema import BOOK_MEASURES, FEATURES, HISTORY_BAR_VALUES, HOUR_KEY, LABELS, SYMBOL_KEY, TRAILING_NAMES
 from fillcurve.session import materialize, on_all_cores
 from fillcurve.sources.deliveries import file_books
 
@@ -49,6 +49,9 @@ def history_features(snapshots: DataFrame, bars: DataFrame, config: Config = DEF
     books = file_books(snapshots.selectExpr("symbol", "minute_ts", "inline(bids)"), config.interval_minutes, SYMBOL_KEY)
     intervals = attach_features(books, usable_intervals(anchored, first_anchors(slots, config), config))
 
-    orders = expand_scenarios(on_all_cores(materialize(intervals)), config.order_sizes)
-    rows = model_columns(sweep_bid_array(orders, "bids").where("filled_size != 0"), None, *LABELS)
-    return standardize_within(rows, FEATURES, SYMBOL_KEY, ["time_interval"], CONSTANT_RATIO)
+    sized = on_all_cores(materialize(intervals.withColumn("sizes", sizes_filled_by("bids", config.order_sizes))))
+    orders = sized.withColumn("order_size", F.explode("sizes"))
+    shared = fit_scalers(sized, TRAILING_NAMES, SYMBOL_KEY, "cardinality(sizes)", CONSTANT_RATIO)
+    scalers = shared.join(fit_scalers(model_columns(orders, None), ["vol"], SYMBOL_KEY, "1", CONSTANT_RATIO), "symbol")
+    rows = model_columns(sweep_bid_array(orders, "bids"), None, *LABELS)
+    return standardize_within(rows, FEATURES, SYMBOL_KEY, ["time_interval"], scalers)

@@ -94,8 +94,8 @@ def _fill(orders: DataFrame) -> DataFrame:
     return _with_labels(fills.drop(*[f"_{total}_{k}" for total in ("size", "value") for k in range(depth + 1)]))
 
 
-def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
-    """As ``sweep_bids``, for books of varying depth held as an array of (bid_price, bid_size), best first."""
+def _walk(levels: str, order_size: Column) -> Column:
+    """The quantity ``remaining`` and the ``proceeds`` after an order has taken what it can from an array of levels."""
 
     def state(remaining: Column, proceeds: Column) -> Column:
         return F.struct(remaining.alias("remaining"), proceeds.alias("proceeds"))
@@ -104,8 +104,17 @@ def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
         fill = level_fill(level["bid_size"], so_far["remaining"])
         return state(so_far["remaining"] - fill, so_far["proceeds"] + fill * level["bid_price"])
 
-    end = F.aggregate(levels, state(F.expr("double(order_size)"), F.lit(0.0)), take)
-    walked = orders.withColumn("_end", computed_once(end))
+    return F.aggregate(levels, state(order_size.cast("double"), F.lit(0.0)), take)
+
+
+def sizes_filled_by(levels: str, order_sizes: Sequence[int] = ORDER_SIZES) -> Column:
+    """The order sizes of which ``sweep_bid_array`` would fill something."""
+    return F.filter(F.expr(_size_array(order_sizes)), lambda size: size - _walk(levels, size)["remaining"] != 0)
+
+
+def sweep_bid_array(orders: DataFrame, levels: str) -> DataFrame:
+    """As ``sweep_bids``, for books of varying depth held as an array of (bid_price, bid_size), best first."""
+    walked = orders.withColumn("_end", computed_once(_walk(levels, F.col("order_size"))))
     totals = {"filled_size": F.expr("order_size - _end.remaining"), "_proceeds": F.col("_end.proceeds")}
     return _with_labels(walked.withColumns(totals).drop("_end"))
 

@@ -53,17 +53,17 @@ def standardize(df: DataFrame, columns: Sequence[str], scaler: Scaler | None = N
     return df.withColumns({name: F.expr(_z_score(name, *map(double_sql, scaler[name]))) for name in columns})
 
 
-def standardize_within(
+def fit_scalers(
     df: DataFrame,
     columns: Sequence[str],
     keys: Sequence[str],
-    spread_by: Sequence[str] = ("row_id",),
+    weight: str = "1",
     constant_ratio: float = _CONSTANT_RATIO,
 ) -> DataFrame:
-    """Scale the columns with the statistics of each row's own key. ``spread_by`` must vary within a key."""
+    """One row per key with ``<column>_mean`` and ``<column>_deviation``, counting each row ``weight`` times."""
     spreads = F.sort_array(F.collect_list(F.struct("position", "mean", "deviation"))).alias("spreads")
-    scalers = (
-        _moments(df, columns, keys, "1", constant_ratio)
+    return (
+        _moments(df, columns, keys, weight, constant_ratio)
         .groupBy(*keys)
         .agg(spreads)
         .selectExpr(
@@ -71,6 +71,17 @@ def standardize_within(
             *[f"spreads[{n}].{part} AS {name}_{part}" for n, name in enumerate(columns) for part in Spread._fields],
         )
     )
+
+
+def standardize_within(
+    df: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    spread_by: Sequence[str] = ("row_id",),
+    scalers: DataFrame | None = None,
+) -> DataFrame:
+    """Scale the columns by each key's row of ``scalers``, or its own statistics. ``spread_by`` varies within a key."""
+    scalers = fit_scalers(df, columns, keys) if scalers is None else scalers
     scaled = {name: F.expr(_z_score(name, f"{name}_mean", f"{name}_deviation")) for name in columns}
     return join_lookup(df, scalers, keys, spread_by).withColumns(scaled).selectExpr(*df.columns)
 

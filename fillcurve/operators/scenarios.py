@@ -12,7 +12,7 @@ from fillcurve.operators.features import feature_slots, interval_books, trailing
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.operators.pricing import bid_columns, sweep_bids
 from fillcurve.operators.rolling import slot_totals
-from fillcurve.operators.scaling import standardize_within
+from fillcurve.operators.scaling import fit_scalers, standardize_within
 from fillcurve.schema import FEATURES, INTERVAL_KEY, LABELS, SCENARIO_KEY, TRAILING_NAMES
 from fillcurve.session import materialize, on_all_cores
 
@@ -103,8 +103,13 @@ def features_per_config(book: DataFrame, bars: DataFrame, checked_configs: DataF
     features = usable_intervals(anchored, starts, finest, keep=["interval_minutes"])
     on_grid = features.where(minute_number("time_interval") % F.col("interval_minutes") == 0)
     books = interval_books(_per_length(slots, lengths), "interval_minutes", _LENGTH_KEY)
-    intervals = on_all_cores(materialize(books.join(on_grid, [*_LENGTH_KEY, "time_interval"])))
+    interval = [*_LENGTH_KEY, "time_interval"]
+    intervals = on_all_cores(materialize(books.join(on_grid, interval)))
 
     filled = _price_each_size(intervals, usable).where("filled_size != 0")
     rows = filled.selectExpr(*_SIZE_KEY, "double(order_size) AS vol", *TRAILING_NAMES, *LABELS)
-    return standardize_within(rows, FEATURES, ["config_id"], spread_by=INTERVAL_KEY)
+    # An interval's trailing features are measured once per setting, weighted by its number of rows there.
+    weighted = intervals.join(filled.groupBy("config_id", *interval).count(), interval)
+    shared = fit_scalers(weighted, TRAILING_NAMES, ["config_id"], "count")
+    scalers = shared.join(fit_scalers(rows, ["vol"], ["config_id"]), "config_id")
+    return standardize_within(rows, FEATURES, ["config_id"], INTERVAL_KEY, scalers)
