@@ -6,6 +6,7 @@ copy of the rows just before it.
 Spark adds up a sliding frame anew for every row, which suits short windows but for 120 hours means thousands of
 additions. For a long window, time is cut into blocks of its length. It is then the end of one block and the start of
 the next, and both are running sums. No value is ever subtracted, so a wild quote affects only the windows that hold it.
+Only counts, being whole numbers, are differences of running totals.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -102,24 +103,25 @@ def _trailing(
 
     def parts_of(feature: Trailing) -> list[str]:
         name, measure, length = feature.name, feature.measure, feature.length
-        if feature not in long:
-            frame = "1 FOLLOWING", f"{length} FOLLOWING"
-            return [f"{going_back(f'sum({measure}_{part})', *frame)} AS _{part}_{name}" for part in ("sum", "count")]
         # The last row that such a frame has taken in is the first row of the window.
         frame = "UNBOUNDED PRECEDING", f"{length} FOLLOWING"
+        counts = [
+            f"{going_back(f'sum({measure}_count)', *frame)} AS _since_{name}",
+            f"{going_back(f'sum({measure}_count)', 'UNBOUNDED PRECEDING', 'CURRENT ROW')} AS _from_{measure}",
+        ]
+        if feature not in long:
+            return [f"{going_back(f'sum({measure}_sum)', '1 FOLLOWING', frame[1])} AS _sum_{name}", *counts]
         return [
             f"{going_back(f'last(_block_{length})', *frame)} AS _first_{length}",
             f"{going_back(f'last(_rest_{name})', *frame)} AS _end_{name}",
-            f"{going_back(f'sum({measure}_count)', *frame)} AS _since_{name}",
-            f"{going_back(f'sum({measure}_count)', 'UNBOUNDED PRECEDING', 'CURRENT ROW')} AS _from_{measure}",
+            *counts,
         ]
 
     def value_of(feature: Trailing) -> str:
         name, length = feature.name, feature.length
-        total, count = f"_sum_{name}", f"_count_{name}"
+        total, count = f"_sum_{name}", f"_since_{name} - _from_{feature.measure}"
         if feature in long:
             total = f"coalesce(if(_first_{length} < _block_{length}, _end_{name}, 0), 0) + coalesce(_start_{name}, 0)"
-            count = f"_since_{name} - _from_{feature.measure}"
         return feature_sql(feature, total, count, length if need_all else 1)
 
     return (

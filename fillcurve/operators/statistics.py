@@ -16,12 +16,19 @@ BLOCK_VALUES = 4_096
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    values = df.unpivot(list(keys), list(columns), "column_name", "value").withColumn("value", finite_or_null("value"))
+    """A row for each ``value``, with its column's ``position``, which is cheaper to hash and sort than its name."""
+    values = df.select(*keys, F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value"))
+    values = values.withColumn("value", finite_or_null("value"))
     if keys:
         return values
     # One null per column keeps every column in the report of an empty table.
-    blanks = small_frame(df.sparkSession, [(name, None) for name in columns], "column_name string, value double")
-    return values.unionByName(blanks)
+    blanks = [(position, None) for position in range(len(columns))]
+    return values.unionByName(small_frame(df.sparkSession, blanks, "position int, value double").coalesce(1))
+
+
+def _named(report: DataFrame, columns: Sequence[str]) -> DataFrame:
+    name = F.get(F.lit(list(columns)), "position")
+    return report.withColumn("position", name).withColumnRenamed("position", "column_name")
 
 
 def weighted_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,7 +105,7 @@ def _quantile(share: float) -> Column:
 
 def profile_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The statistics of ``describe_values``, one row per key and ``column_name``."""
-    return describe_values(_long_form(df, columns, keys), [*keys, "column_name"])
+    return _named(describe_values(_long_form(df, columns, keys), [*keys, "position"]), columns)
 
 
 def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 2_000) -> DataFrame:
@@ -106,9 +113,9 @@ def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 2
     # Each task sends a sketch per column to be merged, so tasks are tied to cores instead of to input size.
     narrowed = df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), accuracy)
-    return (
+    report = (
         _long_form(narrowed, columns)
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(
             F.count("value").alias("value_count"),
             F.min("value").alias("min_value"),
@@ -116,3 +123,4 @@ def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 2
             F.max("value").alias("max_value"),
         )
     )
+    return _named(report, columns)
