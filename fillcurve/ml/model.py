@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from fillcurve.functions.segments import bounds_of, ranges, segment_sums
 from fillcurve.schema import FEATURES
 
 LEAF = -1
 
 _SMALL_TREE_NODES = 15
+_LONG_RUN_ROWS = 5
 
 
 class Tree(NamedTuple):
@@ -56,6 +58,34 @@ class Tree(NamedTuple):
         """The result for each row of ``x``."""
         return self.value.take(self.leaves(x))
 
+    def predict_runs(self, x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """As ``predict``, but the rows of each of the ``size_runs`` travel as one until a split parts them."""
+        starts, ends, nodes = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.intp)
+        results, sharing = np.empty(len(x)), np.zeros(len(x), np.intp)
+        while len(nodes):
+            done = self.feature.take(nodes) == LEAF
+            results[starts[done]], sharing[starts[done]] = self.value.take(nodes[done]), (ends - starts)[done]
+            starts, ends, nodes = starts[~done], ends[~done], nodes[~done]
+            features, cuts = self.feature.take(nodes), self.value.take(nodes)
+            above = x[starts, features] > cuts
+            parted = np.flatnonzero(above != (x[ends - 1, features] > cuts))
+            if len(parted):
+                lengths = (ends - starts)[parted]
+                low = x[ranges(starts[parted], lengths), 0] <= np.repeat(cuts[parted], lengths)
+                middles = starts[parted] + segment_sums(low, bounds_of(lengths))
+                starts, ends = np.append(starts, middles), np.append(ends, ends[parted])
+                nodes, above = np.append(nodes, nodes[parted]), np.append(above, ~above[parted])
+                ends[parted] = middles
+            nodes = self.children.take(2 * nodes + above)
+        firsts = np.flatnonzero(sharing)
+        return np.repeat(results[firsts], sharing[firsts])
+
+
+def size_runs(x: np.ndarray) -> np.ndarray:
+    """The bounds of neighbouring rows that differ only in a rising first feature, as an interval's order sizes do."""
+    goes_on = (x[1:, 0] >= x[:-1, 0]) & (x[1:, 1:] == x[:-1, 1:]).all(axis=1)
+    return np.concatenate([[0], np.flatnonzero(~goes_on) + 1, [len(x)]])
+
 
 def side_by_side(trees: Sequence[Tree]) -> tuple[Tree, np.ndarray]:
     """The nodes of all trees as one, and where each has its root."""
@@ -89,7 +119,9 @@ class Model:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each row of ``x``, whose columns are the features in their standard order."""
-        results = (tree.predict(x) for tree in self.trees)
+        runs = size_runs(x)
+        together = len(x) >= _LONG_RUN_ROWS * len(runs)
+        results = (tree.predict_runs(x, runs) if together else tree.predict(x) for tree in self.trees)
         if self.kind == "AB":
             return weighted_median(np.column_stack(list(results)), np.asarray(self.weights, float)[None])
         # Unlike a matrix product, these sums give equal rows equal results wherever they stand in a batch.
