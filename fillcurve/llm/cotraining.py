@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fillcurve.llm.corpus import keep_documents, texts_of
 from fillcurve.llm.views import VIEWS, document_views
 from fillcurve.operators.lookups import broadcast_if_small
-from fillcurve.session import in_parallel, materialize
+from fillcurve.session import in_parallel, materialize, new_work_folder
 
 _ROWS_PER_FITTING_TASK = 5_000
 
@@ -123,7 +123,11 @@ def _fit_views(seed: DataFrame, taught: DataFrame, settings: CoTraining) -> dict
             standardization=False,
             maxIter=settings.max_iterations,
         )
-        return learner.fit(rows.coalesce(count // _ROWS_PER_FITTING_TASK + 1))
+        # A fresh model holds its session through its training summary, and a session that has observed metrics cannot
+        # be sent to tasks. A stored model has no summary.
+        path = new_work_folder(seed.sparkSession, f"{view}-classifier")
+        learner.fit(rows.coalesce(count // _ROWS_PER_FITTING_TASK + 1)).save(path)
+        return LogisticRegressionModel.load(path)
 
     return dict(zip(VIEWS, in_parallel(seed.sparkSession, fit, VIEWS)))
 

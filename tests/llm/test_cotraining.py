@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fillcurve.llm import queries
 from fillcurve.llm.cotraining import CoTraining, classify, fit_classifier
@@ -36,6 +38,14 @@ def test_metadata_teaches_the_content_view_words_that_no_label_has(spark):
     assert all(0 <= score <= 1 for row in odd for score in row[1:])
 
 
+def test_a_session_that_has_observed_metrics_can_still_score(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    docs = documents(spark, [f"{['junk', 'prose'][number % 2]} {number}" for number in range(40)])
+    labels = small_frame(spark, [(number, number % 2) for number in range(30)], LABELS)
+    scored = classify(docs, fit_classifier(docs, labels, settings=CoTraining(rounds=0))).collect()
+    assert {row.doc_id: round(row.score) for row in scored} == {number: number % 2 for number in range(40)}
+
+
 @pytest.mark.parametrize(
     ("texts", "labels", "score"),
     [
