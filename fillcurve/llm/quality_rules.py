@@ -21,6 +21,7 @@ MAX_REPEAT_PERCENT = 30
 
 _FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_MODE_REACH = 1.5
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,11 @@ def drop_rejected(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
 def fertility_norms(measured: DataFrame, min_documents: int) -> DataFrame:
     """The median and deviation of each vocabulary and measure per script and language; a null language stands for all.
 
-    They come from histograms of all distinct texts that pass the base rules, so copies cannot pull a band their way.
+    They come from histograms of the texts that pass the base rules. A family of copies and near copies counts once,
+    and only the dominant mode is measured, so neither a flood of one text nor a large minority of junk widens a band.
     """
-    distinct = measured.where("NOT base_failed").select("doc_key.text_hash", "script", "lang", "fertility").distinct()
+    families = measured.where("NOT base_failed").groupBy("script", "lang", "family")
+    distinct = families.agg(F.min_by("fertility", "doc_key.text_hash").alias("fertility"))
     in_bins = ", ".join(f"'{measure}', round({measure}, 3)" for measure in _FERTILITY)
     group = ["script", "lang", "vocabulary", "measure"]
     histograms = (
@@ -89,13 +92,11 @@ def fertility_norms(measured: DataFrame, min_documents: int) -> DataFrame:
         .groupBy(*group, "value")
         .count()
     )
-    whole = Window.partitionBy(*group)
     lower, median, upper = (F.min(F.when(F.expr(f"4 * up_to >= {part} * total"), F.col("value"))) for part in (1, 2, 3))
     norm = F.struct(median.alias("median"), ((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS).alias("deviation"))
+    mode = _dominant_mode(_accumulated(histograms, group).where(F.col("total") >= min_documents), group)
     return (
-        histograms.withColumn("total", F.sum("count").over(whole))
-        .withColumn("up_to", F.sum("count").over(whole.orderBy("value")))
-        .where(F.col("total") >= min_documents)
+        _accumulated(mode, group)
         .groupBy(*group)
         .agg(norm.alias("norm"))
         .groupBy("script", "lang")
@@ -103,6 +104,28 @@ def fertility_norms(measured: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
+def _accumulated(histograms: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the ``total`` count of each histogram, and the count ``up_to`` the end of each bin."""
+    whole, count = Window.partitionBy(*group), F.sum("count")
+    return histograms.withColumns({"total": count.over(whole), "up_to": count.over(whole.orderBy("value"))})
+
+
+def _dominant_mode(accumulated: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The bins in and around the shortest range that holds over half of each histogram.
+
+    Unlike the range between the quartiles, it stays within the majority however far away the other values lie.
+    """
+    next_half = f"PARTITION BY {', '.join(group)} ORDER BY below RANGE BETWEEN CURRENT ROW AND 0.5D FOLLOWING"
+    half = F.expr("IF(below < 0.5, struct(round(reached - value, 3) AS width, value AS start), NULL)")
+    return (
+        accumulated.withColumn("below", F.expr("(up_to - count) / total"))
+        .withColumn("reached", F.expr(f"max(value) OVER ({next_half})"))
+        .withColumn("half", F.min(half).over(Window.partitionBy(*group)))
+        .where(f"abs(value - half.start - half.width / 2) <= {0.5 + _MODE_REACH} * half.width")
+        .select(*group, "value", "count")
+    )
+
+
 def _reasons(norms: Column, rules: FertilityRules) -> Column:
     """The names of the measures that are out of band in every vocabulary."""
 

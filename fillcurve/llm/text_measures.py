@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from fillcurve.functions.segments import bounds_of, ranges, segment_numbers, segment_sums
@@ -14,6 +15,7 @@ from fillcurve.llm.vocabularies import ByteLevelPieces, SentencePieces
 from fillcurve.llm.words import WHITE_SPACE, WordCache, Words, is_any_of, mix, window_hashes
 
 REPEAT_WINDOW_WORDS = 8
+FAMILY_WINDOW_WORDS = 4
 ENTROPY_WINDOW_TOKENS = 64
 SYMBOLS = b"#*$%&|<>"
 # Unicode scripts. Words of other scripts, and words without a letter, count as the last one.
@@ -25,7 +27,7 @@ SCRIPTS = (
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, fertility"
     " array<struct<vocabulary: string, n_tokens: long, chars_per_token: double, fallback_share: double,"
-    " token_entropy: double>>"
+    " token_entropy: double>>, family long"
 )
 
 _NOT_WORD_CHARACTERS = bytes([*WHITE_SPACE, *range(0x80, 0xC0)])
@@ -45,8 +47,9 @@ class TextMeter:
     def _describe(self, words: Sequence[bytes]) -> pa.Array:
         first_letter = regex.compile("|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS[:-1]) + r"|(\Z)").search
         scripts = pa.array([first_letter(word.decode()).lastindex - 1 for word in words], pa.int8())
+        hashes = pa.array(map(xxhash.xxh3_64_intdigest, words), pa.uint64())
         tokens = [vocabulary.encode_words(words) for vocabulary in self._vocabularies.values()]
-        return pa.StructArray.from_arrays([scripts, *tokens], ["script", *self._vocabularies])
+        return pa.StructArray.from_arrays([scripts, hashes, *tokens], ["script", "hash", *self._vocabularies])
 
     def measure(self, texts: pa.Array) -> dict:
         """The measures of each text, by column."""
@@ -66,6 +69,7 @@ class TextMeter:
             "n_repeat_words": _repeated_words(words, ids),
             "script": _main_scripts(words, described.field("script").to_numpy()[ids]),
             "fertility": [list(by_vocabulary) for by_vocabulary in zip(*fertility)],
+            "family": _families(words, described.field("hash").to_numpy()[ids]),
         }
 
 
@@ -93,6 +97,15 @@ def _repeated_words(words: Words, ids: np.ndarray) -> np.ndarray:
     return segment_sums(covered, words.bounds)
 
 
+def _families(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The least hash of each text's word windows, which most near copies of a text have in common."""
+    counts = np.maximum(words.counts - FAMILY_WINDOW_WORDS + 1, 0)
+    windows = window_hashes(hashes, FAMILY_WINDOW_WORDS)[ranges(words.bounds[:-1], counts)]
+    least = np.zeros(len(counts), np.uint64)
+    least[counts > 0] = np.minimum.reduceat(windows, bounds_of(counts)[:-1][counts > 0])
+    return least.view(np.int64)
+
+
 def _main_scripts(words: Words, scripts: np.ndarray) -> np.ndarray:
     """The script whose words take up the most bytes of each text."""
     cells = segment_numbers(words.counts) * len(SCRIPTS) + scripts

@@ -34,6 +34,17 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def drawn(rng, words, count):
+    return [" ".join(rng.choices(words, k=300)) for _ in range(count)]
+
+
+def verdicts(spark, rows):
+    """The judged rows, in the order of the given pairs of text and language."""
+    docs = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string")
+    judged = by_id(judge_quality(docs))
+    return [judged[number] for number in range(len(rows))]
+
+
 @pytest.fixture(scope="module")
 def meter():
     return TextMeter({"pieces": load_vocabulary(SENTENCE_PIECE_FILE)})
@@ -81,6 +92,27 @@ def test_each_language_and_script_has_its_own_bands(spark):
         assert row["kept"] or junk[rows[number][0]] in row["reasons"]
 
 
+@pytest.mark.parametrize(("count", "near_copies"), [(30, False), (50, False), (30, True), (240, True)])
+def test_much_junk_does_not_widen_the_bands(spark, count, near_copies):
+    rng = random.Random(7)
+    # Corrupted texts, made up for the test: a quarter of their words are random letters.
+    words = ENGLISH * 3 + ["".join(rng.choices("qxzjkvw", k=7)) for _ in ENGLISH]
+    junk = drawn(rng, words, count)
+    if near_copies:
+        first = junk[0].split()
+        junk = [" ".join([*first[:place], "edited", *first[place + 1 :]]) for place in range(count)]
+    rows = verdicts(spark, [(text, "en") for text in drawn(rng, ENGLISH, 60) + junk])
+    assert [row["kept"] for row in rows] == [True] * 60 + [False] * count
+    assert all("chars_per_token" in row["reasons"] for row in rows[60:])
+
+
+def test_a_family_does_not_depend_on_neighbouring_texts(meter):
+    texts = ["", " ".join(ENGLISH), "too short", " ".join(GREEK), "x"]
+    alone = [meter.measure(pa.array([text]))["family"][0] for text in texts]
+    assert list(meter.measure(pa.array(texts))["family"]) == alone
+    assert alone[1] != alone[3]
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     good, long = " ".join(ENGLISH), " ".join(random.Random(0).choices(ENGLISH, k=300_000))
     docs = documents(spark, [good, good, good, long, *ODD_TEXTS], [1, 1, None, 2, *[1] * len(ODD_TEXTS)])
