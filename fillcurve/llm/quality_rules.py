@@ -1,17 +1,19 @@
 """Rejecting documents by length, repetition and tokeniser fertility.
 
 A tokenizer that was trained on ordinary text needs unusually many, or unusually monotonous, tokens for anything else.
-What is usual differs by language and script, so the accepted bands are measured on the corpus itself.
+What is usual differs by language and script, so the accepted bands are measured on the corpus itself. Fixed bands
+stand in where it has too few texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillcurve.llm.corpus import CHUNK_BYTES, drop_documents, map_chunks, optional, share, texts_of
-from fillcurve.llm.text_measures import ENTROPY_WINDOW_TOKENS, MEASURES, TextMeter
+from fillcurve.llm.text_measures import ENTROPY_WINDOW_TOKENS, MEASURES, NO_SCRIPT, OTHER_SCRIPT, TextMeter
 from fillcurve.llm.vocabularies import BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE, load_vocabulary
 from fillcurve.operators.lookups import join_lookup
 from fillcurve.session import materialize
@@ -24,13 +26,24 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _MODE_REACH = 1.5
 
 
+class FixedBands(NamedTuple):
+    """Limits of characters per token and of byte fallback. ``min_chars`` is per token that is not a fallback."""
+
+    min_chars: float
+    max_chars: float
+    max_fallback: float
+
+
 @dataclass(frozen=True)
 class FertilityRules:
     """A band reaches ``deviations`` robust standard deviations from its median, and at least the given margin.
 
     The margin of characters per token is a share of the median. Fallback can only be too high and entropy only too
     low. A language needs ``min_documents`` distinct texts in a script for bands of its own; otherwise those of the
-    script apply, and without them only ``min_entropy``.
+    script apply, and without them fixed ones. ``min_entropy`` always applies.
+
+    The fixed bands suit the default vocabularies, which have pieces of Latin words, spell most other listed scripts
+    letter by letter, and may have nothing but bytes for good text in an unlisted one.
     """
 
     vocabularies: Sequence[str] = (SENTENCE_PIECE_FILE, BYTE_LEVEL_FILE)
@@ -41,6 +54,9 @@ class FertilityRules:
     entropy_margin: float = 0.03
     min_entropy: float = 0.5
     min_documents: int = 30
+    latin_bands: FixedBands = FixedBands(1.3, 8.0, 0.25)
+    listed_script_bands: FixedBands = FixedBands(0.5, 8.0, 0.75)
+    unlisted_script_bands: FixedBands = FixedBands(0.5, 8.0, 1.0)
 
 
 def judge_quality(docs: DataFrame, rules: FertilityRules = FertilityRules()) -> DataFrame:
@@ -49,6 +65,9 @@ def judge_quality(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
     Words are runs without ASCII white space. A text fails the base rules with fewer than 20 words, as null and empty
     ones do, or if over 30% of them lie in repeated 8-word windows. Any other is kept unless one of its measures is out
     of band in all vocabularies. Bands widen for short texts, which are noisier. ``lang`` may be null or absent.
+
+    A text of mostly letterless words must meet the bands of its language's main script, or else those of the corpus's,
+    and the fixed Latin bands as well.
     """
     vocabularies = {file: load_vocabulary(file, rules.folder) for file in rules.vocabularies}
     meter = share(docs.sparkSession, TextMeter(vocabularies))
@@ -57,7 +76,8 @@ def judge_quality(docs: DataFrame, rules: FertilityRules = FertilityRules()) ->
     keep, chunk_bytes = ["doc_key", "lang"], CHUNK_BYTES // 2
     measured = map_chunks(texts, lambda chunk: meter.value.measure(chunk), MEASURES, keep, chunk_bytes=chunk_bytes)
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    measured = materialize(measured.withColumn("base_failed", base_failed))
+    plausible = F.size(_failed_measures(lambda fertility, measure: _beyond_fixed(fertility, measure, rules))) == 0
+    measured = materialize(measured.withColumns({"base_failed": base_failed, "plausible": plausible}))
     norms = materialize(fertility_norms(measured, rules.min_documents))
     of_scripts = norms.where("lang IS NULL").selectExpr("script", "norms AS script_norms")
     rows = join_lookup(measured, norms, ["script", "lang"], ["doc_key"], "left")
@@ -80,28 +100,35 @@ def fertility_norms(measured: DataFrame, min_documents: int) -> DataFrame:
 
     They come from histograms of the texts that pass the base rules. A family of copies and near copies counts once,
     and only the dominant mode is measured, so neither a flood of one text nor a large minority of junk widens a band.
+    Where enough texts are ``plausible``, within the fixed bands, only they count. Letterless texts never count: their
+    norms are those of the script with the most texts.
     """
-    families = measured.where("NOT base_failed").groupBy("script", "lang", "family")
-    distinct = families.agg(F.min_by("fertility", "doc_key.text_hash").alias("fertility"))
+    families = measured.where(f"NOT base_failed AND script != '{NO_SCRIPT}'").groupBy("script", "lang", "family")
+    distinct = families.agg(*(F.min_by(name, "doc_key.text_hash").alias(name) for name in ("fertility", "plausible")))
     in_bins = ", ".join(f"'{measure}', round({measure}, 3)" for measure in _FERTILITY)
     group = ["script", "lang", "vocabulary", "measure"]
+    enough_plausible = F.sum("plausible").over(Window.partitionBy(*group)) >= min_documents
     histograms = (
         distinct.withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
-        .select("script", "lang", F.inline("fertility"))
-        .selectExpr("script", "lang", "vocabulary", f"stack({len(_FERTILITY)}, {in_bins}) AS (measure, value)")
+        .select("script", "lang", "plausible", F.inline("fertility"))
+        .selectExpr("*", f"stack({len(_FERTILITY)}, {in_bins}) AS (measure, value)")
         .groupBy(*group, "value")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("plausible").alias("plausible"))
+        .withColumn("count", F.when(enough_plausible, F.col("plausible")).otherwise(F.col("count")))
     )
     lower, median, upper = (F.min(F.when(F.expr(f"4 * up_to >= {part} * total"), F.col("value"))) for part in (1, 2, 3))
     norm = F.struct(median.alias("median"), ((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS).alias("deviation"))
     mode = _dominant_mode(_accumulated(histograms, group).where(F.col("total") >= min_documents), group)
-    return (
+    by_measure = F.expr("map_from_entries(collect_list((array(vocabulary, measure), norm))) AS norms")
+    norms = (
         _accumulated(mode, group)
         .groupBy(*group)
-        .agg(norm.alias("norm"))
+        .agg(norm.alias("norm"), F.max("total").alias("texts"))
         .groupBy("script", "lang")
-        .agg(F.expr("map_from_entries(collect_list((array(vocabulary, measure), norm))) AS norms"))
+        .agg(by_measure, F.max("texts").alias("texts"))
     )
+    borrowed = norms.groupBy("lang").agg(F.expr("max_by(norms, (texts, script)) AS norms"))
+    return norms.drop("texts").unionByName(borrowed.withColumn("script", F.lit(NO_SCRIPT)))
 
 
 def _accumulated(histograms: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -127,7 +154,8 @@ def _dominant_mode(accumulated: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _reasons(norms: Column, rules: FertilityRules) -> Column:
-    """The names of the measures that are out of band in every vocabulary."""
+    """The measures on which a text fails, given the norms that apply to it, if any."""
+    has_fixed_bands = norms.isNull() | (F.col("script") == NO_SCRIPT)
 
     def out_of_band(fertility: Column, measure: str) -> Column:
         norm = F.try_element_at(norms, F.array(fertility["vocabulary"], F.lit(measure)))
@@ -139,7 +167,32 @@ def _reasons(norms: Column, rules: FertilityRules) -> Column:
         }[measure]
         widening = F.sqrt(1 + F.try_divide(F.lit(2 * ENTROPY_WINDOW_TOKENS), fertility["n_tokens"]))
         outside = distance > F.greatest(rules.deviations * norm["deviation"], margin) * widening
-        return outside | (fertility[measure] < rules.min_entropy) if measure == "token_entropy" else outside
+        beyond_fixed = _beyond_fixed(fertility, measure, rules)
+        return outside | (beyond_fixed if measure == "token_entropy" else has_fixed_bands & beyond_fixed)
+
+    return _failed_measures(out_of_band)
+
+
+def _beyond_fixed(fertility: Column, measure: str, rules: FertilityRules) -> Column:
+    """Whether a measure lies outside the fixed band of the text's script."""
+
+    def beyond(bands: FixedBands) -> Column:
+        value, min_chars = fertility[measure], bands.min_chars * (1 - fertility["fallback_share"])
+        return {
+            "chars_per_token": ~value.between(min_chars, bands.max_chars),
+            "fallback_share": value > bands.max_fallback,
+            "token_entropy": value < rules.min_entropy,
+        }[measure]
+
+    return (
+        F.when(F.col("script").isin("Latin", NO_SCRIPT), beyond(rules.latin_bands))
+        .when(F.col("script") == OTHER_SCRIPT, beyond(rules.unlisted_script_bands))
+        .otherwise(beyond(rules.listed_script_bands))
+    )
+
+
+def _failed_measures(out_of_band: Callable[[Column, str], Column]) -> Column:
+    """The names of the measures that are out of band in every vocabulary."""
 
     def reason(measure: str) -> Column:
         return F.when(F.forall("fertility", lambda fertility: out_of_band(fertility, measure)), measure)

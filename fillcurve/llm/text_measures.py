@@ -18,10 +18,11 @@ REPEAT_WINDOW_WORDS = 8
 FAMILY_WINDOW_WORDS = 4
 ENTROPY_WINDOW_TOKENS = 64
 SYMBOLS = b"#*$%&|<>"
-# Unicode scripts. Words of other scripts, and words without a letter, count as the last one.
+OTHER_SCRIPT, NO_SCRIPT = "Other", "Common"
+# Unicode scripts. The last two stand for words of any other script, and for words without a letter of any.
 SCRIPTS = (
     *("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Tamil", "Thai"),
-    *("Han", "Hiragana", "Katakana", "Hangul", "Common"),
+    *("Han", "Hiragana", "Katakana", "Hangul", OTHER_SCRIPT, NO_SCRIPT),
 )
 
 MEASURES = (
@@ -45,7 +46,8 @@ class TextMeter:
         return WordCache(self._describe)
 
     def _describe(self, words: Sequence[bytes]) -> pa.Array:
-        first_letter = regex.compile("|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS[:-1]) + r"|(\Z)").search
+        listed = "|".join(rf"(\p{{Script={script}}})" for script in SCRIPTS[:-2])
+        first_letter = regex.compile(listed + r"|([^\P{L}\p{Script=Common}])|(\Z)").search
         scripts = pa.array([first_letter(word.decode()).lastindex - 1 for word in words], pa.int8())
         hashes = pa.array(map(xxhash.xxh3_64_intdigest, words), pa.uint64())
         tokens = [vocabulary.encode_words(words) for vocabulary in self._vocabularies.values()]

@@ -22,6 +22,8 @@ flowers were sold while children played near old bridge their parents talked abo
 came with rain from hills so everyone went home early cooked dinner read stories until night""".split()
 GREEK = """και το να της την είναι με από για ποτάμι πόλη πρωί άνθρωποι αγορά ψωμί φρούτα λουλούδια παιδιά γέφυρα γονείς
 καιρός τιμές βράδυ βροχή λόφοι σπίτι νωρίς δείπνο ιστορίες νύχτα""".split()
+AMHARIC = "የሰው ልጅ ሁሉ ወንዝ ከተማ ጠዋት ሰዎች ገበያ ዳቦ ፍራፍሬ አበባ ልጆች ድልድይ ወላጆች ዋጋ ምሽት ዝናብ ተራራ ቤት እራት ታሪክ ሌሊት".split()
+VIETNAMESE = "mọi người đi qua chợ buổi sáng trẻ em chơi gần cây cầu cũ cha mẹ nói về thời tiết mưa từ núi đến".split()
 
 
 def base_measures(text):
@@ -106,6 +108,42 @@ def test_much_junk_does_not_widen_the_bands(spark, count, near_copies):
     assert all("chars_per_token" in row["reasons"] for row in rows[60:])
 
 
+@pytest.mark.parametrize(("count", "clean"), [(5, 60), (60, 60), (60, 0)])
+def test_letterless_texts_are_not_their_own_norm(spark, count, clean):
+    rng = random.Random(8)
+    # Symbol soup and emoji spam, made up for the test.
+    alphabets = "#*$%&|<>@!?+=~^", [chr(point) for point in range(0x1F300, 0x1F640)]
+    symbols, emoji = (drawn(rng, ["".join(rng.choices(each, k=4)) for _ in range(300)], count) for each in alphabets)
+    junk = [(text, rng.choice(["en", "rare", None])) for text in symbols + emoji]
+    rows = verdicts(spark, junk + [(text, "en") for text in drawn(rng, ENGLISH, clean)])
+    assert [row["kept"] for row in rows] == [False] * len(junk) + [True] * clean
+    assert all("chars_per_token" in row["reasons"] for row in rows[:count])
+    assert all("fallback_share" in row["reasons"] for row in rows[count : 2 * count])
+
+
+def test_letterless_texts_meet_measured_bands_that_unlisted_scripts_are_spared(spark):
+    rng = random.Random(9)
+    # Lists of numbers, made up for the test. They lie within the fixed bands.
+    numbers = zip(drawn(rng, list(map(str, range(100, 400))), 3), ["en", "rare", None])
+    clean = [(text, "en") for text in drawn(rng, ENGLISH, 60)] + [(text, "am") for text in drawn(rng, AMHARIC, 40)]
+    assert [row["kept"] for row in verdicts(spark, [*numbers, *clean])] == [False] * 3 + [True] * 100
+
+
+@pytest.mark.parametrize(("count", "english"), [(5, 5), (120, 40)])
+def test_fixed_bands_hold_where_texts_are_few_or_mostly_junk(spark, count, english):
+    rng = random.Random(10)
+    # Random letters, made up for the test.
+    junk = drawn(rng, ["".join(rng.choices("qxzjkvw", k=7)) for _ in range(300)], count)
+    clean = drawn(rng, ENGLISH, english) + drawn(rng, GREEK, 5) + drawn(rng, AMHARIC, 5)
+    rows = verdicts(spark, [(text, None) for text in junk + clean])
+    assert [row["kept"] for row in rows] == [False] * count + [True] * len(clean)
+
+
+def test_fixed_bands_allow_for_many_accents(spark):
+    rows = verdicts(spark, [(text, "vi") for text in drawn(random.Random(3), VIETNAMESE, 5)])
+    assert all(row["kept"] for row in rows)
+
+
 def test_a_family_does_not_depend_on_neighbouring_texts(meter):
     texts = ["", " ".join(ENGLISH), "too short", " ".join(GREEK), "x"]
     alone = [meter.measure(pa.array([text]))["family"][0] for text in texts]
