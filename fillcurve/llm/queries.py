@@ -48,8 +48,9 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group, where a Jaccard similarity of 0.85 on four-word shingles links two documents."""
-    return jaccard_components(_documents(spark, data_dir), shingle_words=4, percent=85).drop("doc_key")
+    """Every document's group and number of links, where a Jaccard similarity of 0.85 on four-word shingles links."""
+    docs = _documents(spark, data_dir)
+    return jaccard_components(docs, shingle_words=4, percent=85, count_links=True).drop("doc_key")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,7 @@ def test_the_stored_documents(spark, small_dir):
     assert {n: (row["n_shingles"], row["component_id"]) for n, row in rows.items()} == {
         n: values[:2] for n, values in expected.items()
     }
+    assert {n: row["n_links"] for n, row in rows.items()} == {n: values[2] for n, values in expected.items()}
 
 
 def as_sets(sets):
