@@ -7,7 +7,8 @@
    document visits the groups in which it finds enough matches. Pairs are only formed inside a tile of one block and a
    bounded share of its visitors.
 4. At first only a few scouts of each group travel, which connects a crowd of near copies in linear time. Then the
-   others visit whatever they are not connected with yet, so no link that joins two components is lost.
+   others visit whatever they are not connected with yet, so no link that joins two components is lost. Where links are
+   counted, every document travels anyway, and that one visit gives the components too.
 """
 
 from dataclasses import dataclass
@@ -74,13 +75,14 @@ def jaccard_components(
     probes = materialize(join.probes(profiles.join(broadcast_if_small(copies.select("node")), "node", "left_anti")))
     wanted = broadcast_if_small(probes.select("doc_key", "node"))
     probe_texts = materialize(texts.join(wanted, "doc_key").select("node", "text").dropDuplicates(["node"]))
-    components = join.components(probes, probe_texts)
 
     rows = profiles.select("doc_id", "doc_key", "size", "node").join(copies, "node", "left")
     rows = rows.withColumn("node", F.coalesce("other", "node"))
     if count_links:
-        partners = join.count_partners(probes, probe_texts, copies)
+        components, partners = join.components_and_counts(probes, probe_texts, copies)
         rows = join_lookup(rows, partners, ["node"], ["doc_key"], "left").fillna(0, "n_links")
+    else:
+        components = join.components(probes, probe_texts)
     rows = _labelled(rows, components)
     first = F.expr("min_by(doc_key, (doc_id IS NULL, doc_key)) AS first")
     names = rows.groupBy("component").agg(first, F.count("*").alias("members"))
@@ -119,6 +121,18 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("component", "node")))
 
 
+def _spanning(index: PrefixIndex, hosts: int, rows: dict[str, np.ndarray]) -> pa.Table:
+    pairs = list(spanning_links(index, hosts, rows["matches"], rows["component"], rows["shift"][0] == 0))
+    nodes = rows["node"][np.array(pairs, np.int64).reshape(-1, 2)]
+    return pa.table({"node": nodes[:, 0], "other": nodes[:, 1]})
+
+
+def travelling_tokens(housed: DataFrame) -> DataFrame:
+    """The tokens that can lead a document out of its own block. Most are shared within one small group only."""
+    holders = housed.select(F.explode("tokens").alias("token"), "group", "blocks").groupBy("token")
+    return holders.agg(F.expr("min(group) < max(group) OR max(blocks) > 1 AS leads")).where("leads").drop("leads")
+
+
 def cheapest_matches() -> Column:
     """The number of matches, a power of two or ``most_matches``, for which a document expects the least work.
 
@@ -203,21 +217,25 @@ class _Join:
         links = self._links(housed, self._visits(housed, housed, both_ways=False), texts)
         return connected_components(links.union(scouted))
 
-    def count_partners(self, probes: DataFrame, texts: DataFrame, copies: DataFrame) -> DataFrame:
-        """``n_links`` of the first node of each set: its own copies, and the rows of the sets that it links with."""
+    def components_and_counts(
+        self, probes: DataFrame, texts: DataFrame, copies: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The components, and ``n_links`` of each set's first node: its copies, and the rows of the linked sets."""
 
         def count(tile: pa.Table) -> pa.Table:
             index, hosts, rows = self._open(tile)
             numbers = np.flatnonzero(rows["visiting"] | (rows["shift"] == 0))
             partners = (index.partners(each, rows["matches"][each], np.arange(hosts) != each) for each in numbers)
             links = np.array([(rows["n_links"][found] + 1).sum() for found in partners], np.int64)
-            return pa.table({"node": rows["node"][numbers], "n_links": links})
+            counts = pa.table({"node": rows["node"][numbers], "n_links": links})
+            return pa.concat_tables([_spanning(index, hosts, rows), counts], promote_options="default")
 
         own = copies.groupBy(F.col("other").alias("node")).agg(F.count("*").alias("n_links"))
         housed = self._housed(probes.withColumns({"component": "node", "label": F.lit(None).cast("long")}))
         tiles = self._tiles(housed, self._visits(housed, housed), texts.join(own, "node", "left").fillna(0, "n_links"))
-        counts = tiles.applyInArrow(count, "node long, n_links long").union(own)
-        return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        found = materialize(tiles.applyInArrow(count, "node long, other long, n_links long"))
+        counts = found.where("other IS NULL").drop("other").union(own).groupBy("node")
+        return connected_components(found.where("other IS NOT NULL")), counts.agg(F.sum("n_links").alias("n_links"))
 
     def _tiles_needed(self) -> Column:
         share_of_tile = F.greatest(F.col("size") / self.tuning.tile_shingles, F.lit(1 / self.tuning.tile_documents))
@@ -237,8 +255,9 @@ class _Join:
         Unless they travel ``both_ways``, only those of the smaller of two groups do.
         """
         host = F.struct("residents", "group", "label", "blocks").alias("host")
+        postings = housed.select(F.explode("tokens").alias("token"), "node", "size", host)
         directory = (
-            housed.select(F.explode("tokens").alias("token"), "size", host)
+            join_lookup(postings, travelling_tokens(housed), ["token"], ["node"])
             .groupBy("token", "host")
             .agg(F.min("size").alias("least"), F.max("size").alias("most"))
         )
@@ -286,9 +305,6 @@ class _Join:
 
     def _links(self, housed: DataFrame, visits: DataFrame, texts: DataFrame) -> DataFrame:
         def link(tile: pa.Table) -> pa.Table:
-            index, hosts, rows = self._open(tile)
-            pairs = list(spanning_links(index, hosts, rows["matches"], rows["component"], rows["shift"][0] == 0))
-            nodes = rows["node"][np.array(pairs, np.int64).reshape(-1, 2)]
-            return pa.table({"node": nodes[:, 0], "other": nodes[:, 1]})
+            return _spanning(*self._open(tile))
 
         return self._tiles(housed, visits, texts).applyInArrow(link, "node long, other long")

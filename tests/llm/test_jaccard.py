@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from fillcurve.functions.segments import bounds_of
 from fillcurve.llm import queries
 from fillcurve.llm.components import connected_components
-from fillcurve.llm.jaccard import JoinTuning, cheapest_matches, drop_near_duplicates, jaccard_components
+from fillcurve.llm.jaccard import (
+    JoinTuning,
+    cheapest_matches,
+    drop_near_duplicates,
+    jaccard_components,
+    travelling_tokens,
+)
 from fillcurve.llm.prefix_index import PrefixIndex, Threshold, spanning_links
 from fillcurve.llm.shingles import Sets
 from fillcurve.session import small_frame
@@ -77,6 +83,18 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, tangled_text
     assert found == all_pairs(dict(enumerate(tangled_texts)), width, percent)
 
 
+def test_scouts_find_the_components_of_all_pairs(spark, tangled_texts):
+    rows = by_id(jaccard_components(documents(spark, tangled_texts), 4, 85, tuning=TINY_TILES))
+    expected = all_pairs(dict(enumerate(tangled_texts)), 4, 85)
+    assert {n: row["component_id"] for n, row in rows.items()} == {n: values[1] for n, values in expected.items()}
+
+
+def test_tokens_of_a_single_small_group_are_not_looked_up(spark):
+    rows = [([1, 2], 10, 1), ([1, 3], 10, 1), ([3, 4], 11, 1), ([5], 12, 2)]
+    housed = small_frame(spark, rows, "tokens array<long>, group long, blocks long")
+    assert sorted(row.token for row in travelling_tokens(housed).collect()) == [3, 5]
+
+
 def test_the_stored_documents(spark, small_dir):
     expected = all_pairs({row["doc_id"]: row["text"] for row in stored_rows(small_dir, "documents")}, 4, 85)
     rows = by_id(queries.near_duplicate_groups(spark, small_dir))
