@@ -11,6 +11,9 @@ from fillcurve.schema import ddl, quoted, require_columns
 from fillcurve.session import materialize
 from fillcurve.sources.outputs import replacing
 
+# A gzip file is read by a single task, so its length is bounded.
+GZIP_FILE_ROWS = 100_000
+
 # Spark reads a field as null if it has nothing in it or equals the null marker. With a marker that never occurs,
 # a quoted empty text stays text.
 _UNUSED_MARKER = f"null-{uuid.uuid4().hex}"
@@ -71,7 +74,7 @@ def number_lines(files: DataFrame, name: str) -> DataFrame:
     return shifted.selectExpr(*map(quoted, files.columns), f"_row + _shift AS {name}")
 
 
-def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, file_format: str = "parquet", gzip_csv: bool = False) -> None:
     """Replace ``path`` by a folder of Parquet files, or of CSV files with header from which no value is lost."""
     if file_format == "parquet":
         replacing(df, path).save(format="parquet")
@@ -81,6 +84,7 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
         f"string({quoted(name)}) AS {quoted(name)}" if data_type == "timestamp_ntz" else quoted(name)
         for name, data_type in df.dtypes
     ]
-    replacing(df.selectExpr(*columns), path).save(
+    packing = {"compression": "gzip", "maxRecordsPerFile": GZIP_FILE_ROWS} if gzip_csv else {}
+    replacing(df.selectExpr(*columns), path).options(**packing).save(
         format="csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -26,11 +26,15 @@ def with_printed_features(intervals: DataFrame) -> DataFrame:
 
 
 def write_features(features: DataFrame, path: str, time_header: str = "time_interval") -> None:
-    """Replace ``path`` by the feature table, interval time first: as Parquet if the path ends so, else as CSV."""
+    """Replace ``path`` by the feature table, interval time first: as Parquet if the path ends so, else as CSV.
+
+    An interval's rows repeat nearly all their text, so the CSV files are compressed with gzip.
+    """
     others = [name for name in features.columns if name not in ("time_interval", PRINTED)]
     if PRINTED in features.columns and format_of(path) == "csv":
         features = features.withColumns({name: F.col(f"{PRINTED}.{name}") for name in TRAILING_NAMES})
-    write_table(features.selectExpr("time_interval", *others).toDF(time_header, *others), path, format_of(path))
+    table = features.selectExpr("time_interval", *others).toDF(time_header, *others)
+    write_table(table, path, format_of(path), gzip_csv=True)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
