@@ -30,3 +30,9 @@ def test_features_are_compressed_without_loss_in_files_of_bounded_length(spark,
     assert_compressed(tmp_path)
     assert sorted(len(pd.read_csv(part)) for part in tmp_path.glob("part-*")) == [100, 250, 250]
     assert_same_rows(read_features(spark, str(tmp_path), labelled=True), rows, tolerance=0)
+
+
+def test_predictions_are_compressed(spark, tmp_path):
+    write_predictions(interval_rows(spark).selectExpr("*", "vol / 3 AS y_pred"), str(tmp_path))
+    assert_compressed(tmp_path)
+    assert spark.read.csv(str(tmp_path), header=True).where("y_pred IS NOT NULL").count() == 600
