@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillcurve.errors import ModelError
-from fillcurve.functions.segments import list_array
+from fillcurve.functions.segments import list_array, run_bounds
 from fillcurve.ml.model import LEAF, Model, Tree, graft
 from fillcurve.schema import FEATURES, SAVED_MODEL_TYPES, ddl
 from fillcurve.session import small_frame
@@ -102,8 +102,9 @@ def decode_model(rows: pa.Table) -> tuple[Model, dict[int, Tree]]:
         raise ModelError("it has no row with its intercept")
     trees, weights = decode_trees(headers)
     tops, branches, gaps = {}, defaultdict(dict), {}
+    filled = pc.list_value_length(parts["trees"]).to_pylist()
     for place, (number, leaf, buds) in enumerate(zip(*parts.select(["tree", "leaf", "buds"]).to_pydict().values())):
-        nodes, weight = decode_trees(parts.slice(place, 1))
+        nodes, weight = decode_trees(parts.slice(place, 1)) if filled[place] else ([], [])
         if leaf is None:
             tops[number] = *nodes, *weight, buds
         else:
@@ -166,5 +167,6 @@ def _decode_tree(nodes: pa.StructArray | None) -> Tree:
         level = level[inner[level]]
         if len(level) == 0:
             return Tree(feature, value, children)
-        level = np.unique(children[level])
+        level = np.sort(children[level], axis=None)
+        level = level[run_bounds(level)[:-1]]
     raise ModelError("a broken tree has a path that never reaches a leaf")
