@@ -1,6 +1,9 @@
 """Scoring with a model that stays in its table."""
 
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fillcurve.ml import routing, trees
@@ -40,3 +43,8 @@ def test_odd_rows_reach_the_same_leaves_as_in_a_whole_model(spark, monkeypatch,
     routed = routing.predict_from_table(rows, forest.rows, nodes_per_task=2_000, rows_per_task=100).toArrow()
     assert_same_rows(routed.drop_columns("model_kind"), predict(rows, model), tolerance=1e-12)
     assert len(routed.sort_by("row_id")["y_pred"][199:].unique()) == 1
+
+
+def test_saved_trees_are_packed_tightly(intervals_and_forest):
+    files = [pq.read_metadata(urlparse(path).path) for path in intervals_and_forest[1].rows.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
