@@ -39,3 +39,13 @@ def test_histograms_give_the_same_trees_when_spark_adds_them_up(training, monkey
     monkeypatch.setattr(trees, "BRANCH_ROWS", 0)
     monkeypatch.setattr(trees, "COLLECTED_HISTOGRAMS", 0)
     np.testing.assert_array_equal(fit_on(training, "RF", settings).load().predict(X), whole.predict(X))
+
+
+def test_a_boosting_stage_that_repeats_the_last_top_takes_one_pass(training, monkeypatch, passes):
+    whole = fit_on(training, "GB", {"n_trees": 3}).load()
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 150)
+    fit_on(training, "GB", {"n_trees": 1})
+    levels = passes.call_count
+    np.testing.assert_array_equal(fit_on(training, "GB", {"n_trees": 3}).load().predict(X), whole.predict(X))
+    assert levels > 1
+    assert passes.call_count == 2 * levels + 2
