@@ -49,3 +49,10 @@ def test_a_boosting_stage_that_repeats_the_last_top_takes_one_pass(training, mon
     np.testing.assert_array_equal(fit_on(training, "GB", {"n_trees": 3}).load().predict(X), whole.predict(X))
     assert levels > 1
     assert passes.call_count == 2 * levels + 2
+
+
+def test_more_adaboost_fits_than_one_process_can_hold_are_validated_in_batches(training, monkeypatch):
+    grid = [{"n_trees": 2, "loss": loss} for loss in ("linear", "square")]
+    together = score_grid(training, "AB", grid)
+    monkeypatch.setattr(adaboost, "MAX_LOADED_NODES", 100)
+    assert_same_rows(score_grid(training, "AB", grid), together, tolerance=1e-12)
