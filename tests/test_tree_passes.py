@@ -56,3 +56,11 @@ def test_more_adaboost_fits_than_one_process_can_hold_are_validated_in_batches(t
     together = score_grid(training, "AB", grid)
     monkeypatch.setattr(adaboost, "MAX_LOADED_NODES", 100)
     assert_same_rows(score_grid(training, "AB", grid), together, tolerance=1e-12)
+
+
+def test_slowly_learning_adaboost_needs_one_pass_for_a_repeated_tree(training, monkeypatch, passes):
+    settings = {"n_trees": 3, "learning_rate": 1e-6, "max_depth": 2}
+    whole = fit_on(training, "AB", settings).load()
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 150)
+    np.testing.assert_array_equal(fit_on(training, "AB", settings).load().predict(X), whole.predict(X))
+    assert passes.call_count == 2 + 1 + 1
