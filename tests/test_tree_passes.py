@@ -64,3 +64,11 @@ def test_slowly_learning_adaboost_needs_one_pass_for_a_repeated_tree(training, m
     monkeypatch.setattr(trees, "BRANCH_ROWS", 150)
     np.testing.assert_array_equal(fit_on(training, "AB", settings).load().predict(X), whole.predict(X))
     assert passes.call_count == 2 + 1 + 1
+
+
+def test_forest_scores_do_not_depend_on_how_many_tasks_add_up_the_results(training, monkeypatch):
+    grid = [{"n_trees": 5}, {"n_trees": 2}]
+    together = score_grid(training, "RF", grid)
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", 600)
+    monkeypatch.setattr(ensembles, "RESULTS_PER_TASK", 700)
+    assert_same_rows(score_grid(training, "RF", grid), together, tolerance=1e-12)
