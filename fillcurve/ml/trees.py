@@ -115,6 +115,8 @@ def grow_tops(rows: DataFrame, seedlings: Seedlings, sampler: Sampler, guesses:
     if guesses and 0 < sum(len(guesses[tree].value) for tree in waiting.node) <= BUDS_PER_PASS:
         waiting = _follow_guesses(rows, reader, grove, waiting, [guesses[tree] for tree in waiting.node], heavy)
     while len(waiting.node):
+        # A pass walks all rows through every tree that it serves, so it takes all the buds of a few trees.
+        waiting = waiting.take(np.argsort(grove.owner[waiting.node], kind="stable"))
         now, waiting = waiting.take(slice(BUDS_PER_PASS)), waiting.take(slice(BUDS_PER_PASS, None))
         cells = _sum_cells(rows, reader, grove.nodes, np.unique(grove.owner[now.node]), now.node, now.unit)
         waiting = joined([heavy(_split(grove, now, cells)), waiting])

@@ -72,3 +72,10 @@ def test_forest_scores_do_not_depend_on_how_many_tasks_add_up_the_results(traini
     monkeypatch.setattr(trees, "MAX_TASK_ROWS", 600)
     monkeypatch.setattr(ensembles, "RESULTS_PER_TASK", 700)
     assert_same_rows(score_grid(training, "RF", grid), together, tolerance=1e-12)
+
+
+def test_a_pass_takes_all_buds_of_few_trees(training, monkeypatch, passes):
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 0)
+    monkeypatch.setattr(trees, "BUDS_PER_PASS", 4)
+    fit_on(training, "RF", {"n_trees": 4, "max_depth": 2, "max_features": len(FEATURES)})
+    assert [len(call.args[3]) for call in passes.call_args_list] == [4, 2, 2]
