@@ -100,7 +100,7 @@ def trim_warmup(slots: DataFrame, starts: DataFrame, minutes: int = WARMUP_MINUT
 def trailing_at_anchors(slots: DataFrame, bars: DataFrame, config: Config) -> DataFrame:
     """The 37 trailing features at the start of every anchored interval."""
     totals = with_bar_measures(slots, bars, config.bar_lag_hours)
-    return rolling_time(totals, TRAILING).where(is_anchor(config))
+    return rolling_time(totals, TRAILING, rows=slots.count()).where(is_anchor(config))
 
 
 def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config, keep: Sequence[str] = ()) -> DataFrame:
@@ -140,14 +140,14 @@ def _carry_open(timed: DataFrame, slots: DataFrame, book: DataFrame, bars: DataF
 def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 37 trailing features at every quoted minute of the raw feeds."""
     slots = with_bar_measures(_measure_totals(book, 1), current_bars(bars))
-    return _with_time(rolling_time(slots, TRAILING), "minute_ts", TRAILING_NAMES)
+    return _with_time(rolling_time(slots, TRAILING, rows=book.count()), "minute_ts", TRAILING_NAMES)
 
 
 def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 15-minute and one-hour features at every quoted minute, reaching into the last session at the open."""
     bars = current_bars(bars)
     slots = materialize(_measure_totals(book, 1))
-    timed = rolling_time(with_bar_measures(slots, bars), SHORT_FEATURES)
+    timed = rolling_time(with_bar_measures(slots, bars), SHORT_FEATURES, rows=slots.count())
     spans = {feature.suffix: feature.length for feature in SHORT_FEATURES}
     flagged = flag_session_open(_carry_open(timed, slots, book, bars), spans)
     return _with_time(flagged, "minute_ts", [f"open_{suffix}" for suffix in spans] + [f.name for f in SHORT_FEATURES])
@@ -239,7 +239,8 @@ def bar_look_ahead(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CO
         slots = _with_hourly_totals(slots, delay_bars(bars, lag_hours), {name: liquidity_proxy()})
     features = trailing({"own_hour": "mean", "lagged": "mean"}, {"spread": HORIZONS["1h"]})
     columns = ["own_hour_spread", "lagged_spread", "own_hour_spread - lagged_spread AS look_ahead"]
-    return _with_time(rolling_time(slots, features).where(is_anchor(config)), "time_interval", columns)
+    windows = rolling_time(slots, features, rows=book.count())
+    return _with_time(windows.where(is_anchor(config)), "time_interval", columns)
 
 
 def row_funnel(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:

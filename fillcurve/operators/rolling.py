@@ -9,6 +9,7 @@ the next, and both are running sums. No value is ever subtracted, so a wild quot
 Only counts, being whole numbers, are differences of running totals.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from fillcurve.schema import SYMBOL_KEY, Trailing
 
 CHUNK_MINUTES = 60 * MINUTES_PER_DAY
 CHUNK_ROWS = 4_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 5_000, 100_000
 LONGEST_SLIDING_FRAME = 64
 SESSION_OPEN_MINUTE = 8 * 60
 
@@ -51,10 +53,18 @@ def feature_sql(feature: Trailing, total: str, count: str, min_count: int = 1) -
 
 
 def rolling_time(
-    slots: DataFrame, features: Sequence[Trailing], keys: Sequence[str] = SYMBOL_KEY, chunk_minutes: int = CHUNK_MINUTES
+    slots: DataFrame,
+    features: Sequence[Trailing],
+    keys: Sequence[str] = SYMBOL_KEY,
+    chunk_minutes: int = CHUNK_MINUTES,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Each feature over [slot - length, slot), null without values. The slots' step must divide every length."""
-    return _trailing(slots, features, keys, "slot", chunk_minutes, keep=["slot", "anchors"], need_all=False)
+    """Each feature over [slot - length, slot), null without values. The slots' step must divide every length.
+
+    ``rows`` is about how many slots there are, if that is known more cheaply than by counting them. It sizes the tasks.
+    """
+    rows = slots.count() if rows is None else rows
+    return _trailing(slots, features, keys, "slot", chunk_minutes, rows, keep=["slot", "anchors"], need_all=False)
 
 
 def rolling_rows(
@@ -72,7 +82,7 @@ def rolling_rows(
         *[f"{name} AS {name}_sum" for name in measures],
         *[f"int({name} IS NOT NULL) AS {name}_count" for name in measures],
     )
-    return _trailing(totals, features, keys, "_position", chunk_rows, keep=order, need_all=True)
+    return _trailing(totals, features, keys, "_position", chunk_rows, numbered.count(), keep=order, need_all=True)
 
 
 def _measures(features: Sequence[Trailing]) -> list[str]:
@@ -85,6 +95,7 @@ def _trailing(
     keys: Sequence[str],
     position: str,
     chunk_length: int,
+    rows: int,
     keep: Sequence[str],
     need_all: bool,
 ) -> DataFrame:
@@ -93,6 +104,9 @@ def _trailing(
     own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
     chunk = f"PARTITION BY {', '.join([*keys, '_chunk'])}"
     long = [feature for feature in features if feature.length > LONGEST_SLIDING_FRAME]
+    # A task holds its ever wider rows in several sorts at once, which their shuffled bytes give no hint of.
+    busy_cores = min(totals.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    tasks = max(2, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
 
     def in_block(feature: Trailing, direction: str, until: str) -> str:
         frame = f"ORDER BY {position} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
@@ -126,7 +140,7 @@ def _trailing(
 
     return (
         totals.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
-        .repartition(*keys, "_chunk")
+        .repartition(tasks, *keys, "_chunk")
         .selectExpr("*", *dict.fromkeys(f"floor({position} / {f.length}) AS _block_{f.length}" for f in long))
         .selectExpr(
             "*",

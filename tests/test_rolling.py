@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from fillcurve.config import Config
+from fillcurve.operators import rolling
 from fillcurve.operators.features import extract_features, interval_features
 from fillcurve.operators.rolling import rolling_rows, rolling_time, slot_totals
 from fillcurve.schema import FEATURES, Trailing
@@ -102,3 +103,14 @@ def test_extraction_follows_the_configuration(steady_feeds):
     assert list(table.vol) == pytest.approx([-math.sqrt(1.5), 0, math.sqrt(1.5)] * 2)
     assert (table[list(FEATURES[1:])] == 0).all(axis=None)
     assert set(table.selling_cost_label) == {99.875}
+
+
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_more_rows_give_more_window_tasks_instead_of_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(rolling, "MAX_TASK_ROWS", 250)
+    rows = [(n, f"S{n // 10}", START + dt.timedelta(minutes=n % 10), 1.0) for n in range(count)]
+    series, features = small_frame(spark, rows, SERIES), [Trailing("x", "sum", 5, "5")]
+    for windows in (rolling_time(slot_totals(series, ["x"], 1), features), rolling_rows(series, features)):
+        tasks = windows.selectExpr("x_5", "spark_partition_id() AS task").toPandas().task
+        assert len(tasks) == count
+        assert tasks.value_counts().max() <= 500
