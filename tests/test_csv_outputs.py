@@ -36,3 +36,11 @@ def test_predictions_are_compressed(spark, tmp_path):
     write_predictions(interval_rows(spark).selectExpr("*", "vol / 3 AS y_pred"), str(tmp_path))
     assert_compressed(tmp_path)
     assert spark.read.csv(str(tmp_path), header=True).where("y_pred IS NOT NULL").count() == 600
+
+
+def test_replayed_feature_files_are_compressed_and_keep_their_unnamed_column(spark, tmp_path):
+    rows = interval_rows(spark)
+    config = replay_as_csv(rows, str(tmp_path))
+    assert_compressed(tmp_path)
+    assert all(pd.read_csv(part).columns[0].startswith("Unnamed") for part in tmp_path.glob("part-*"))
+    assert_same_rows(read_features(spark, str(tmp_path), True, config), rows, tolerance=0)
