@@ -48,3 +48,12 @@ def test_odd_rows_reach_the_same_leaves_as_in_a_whole_model(spark, monkeypatch,
 def test_saved_trees_are_packed_tightly(intervals_and_forest):
     files = [pq.read_metadata(urlparse(path).path) for path in intervals_and_forest[1].rows.inputFiles()]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_rows_without_a_model_keep_nulls_beside_a_large_one(spark, intervals_and_forest):
+    x, forest = intervals_and_forest
+    rows = feature_frame(spark, feature_rows(x[:40], np.zeros(40)) + feature_rows(x[:5], np.zeros(5), "BBB", 40))
+    saved = forest.rows.selectExpr("*", "'AAA' AS symbol")
+    scored = routing.predict_from_table(rows, saved, ["symbol"], nodes_per_task=2_000).toArrow().sort_by("row_id")
+    np.testing.assert_allclose(scored["y_pred"][:40], forest.load().predict(x[:40]))
+    assert scored["y_pred"][40:].to_pylist() == scored["model_kind"][40:].to_pylist() == [None] * 5
