@@ -13,6 +13,7 @@ from fillcurve.operators import features
 from fillcurve.operators.scaling import Spread
 from fillcurve.plans.scoring import predict_from_ticks
 from fillcurve.schema import FEATURES, SCENARIO_KEY
+from fillcurve.sources.models import save_model
 from tests.support import assert_same_rows, feature_frame, feature_rows, physical_plan
 from tests.test_tree_walks import random_tree
 
@@ -40,3 +41,11 @@ def test_a_loaded_forest_scores_the_feeds_without_joining_its_outputs_back(spark
     predict_from_ticks(spark, small_dir)
     assert stored.call_count == 1
     assert "Join" not in physical_plan(stored.call_args.args[0])
+
+
+def test_a_linear_model_scores_the_feeds_without_storing_them_again(spark, small_dir, tmp_path, monkeypatch):
+    paths, stored = runs.RunPaths.under(str(tmp_path), input_dir=small_dir), watch(monkeypatch, runs, "materialize")
+    save_model(spark, Model("LR", 3.0, 2 * np.eye(len(FEATURES))[0]), paths.model)
+    scored = runs.run(spark, "PREDICTION", paths).predictions
+    assert stored.call_count == 0
+    assert scored.where("y_pred = 3 + 2 * vol").count() == spark.read.csv(paths.predictions, header=True).count() > 0
