@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from fillcurve.ml import adaboost, ensembles, trees
-from fillcurve.ml.fitting import fit_on
+from fillcurve.ml.blocks import unpack
+from fillcurve.ml.fitting import fit_on, full_settings
 from fillcurve.ml.search import score_grid
-from fillcurve.ml.training_set import TrainingSet
+from fillcurve.ml.training_set import Fit, TrainingSet
 from fillcurve.schema import FEATURES
 from tests.support import assert_same_rows, feature_frame, feature_rows
 
@@ -79,3 +80,10 @@ def test_a_pass_takes_all_buds_of_few_trees(training, monkeypatch, passes):
     monkeypatch.setattr(trees, "BUDS_PER_PASS", 4)
     fit_on(training, "RF", {"n_trees": 4, "max_depth": 2, "max_features": len(FEATURES)})
     assert [len(call.args[3]) for call in passes.call_args_list] == [4, 2, 2]
+
+
+def test_boosting_stages_store_the_label_only_once(training):
+    stages = ensembles._Boosters(training, [Fit(full_settings("GB", {}))]).stages(keep_trees=False)
+    stored = unpack(next(stages).toArrow()["block"])
+    assert stored.column_names == ["group", "seen", "row_id", "label", "bins", "predicted"]
+    assert len(stored) == len(X)
