@@ -87,3 +87,9 @@ def test_boosting_stages_store_the_label_only_once(training):
     stored = unpack(next(stages).toArrow()["block"])
     assert stored.column_names == ["group", "seen", "row_id", "label", "bins", "predicted"]
     assert len(stored) == len(X)
+
+
+def test_rare_resample_counts_are_drawn_like_common_ones():
+    steps = ensembles._POISSON_STEPS
+    lots = np.concatenate([[0, 1], steps, np.nextafter(steps, 1)])
+    assert ensembles._poisson_counts(lots).tolist() == (lots[:, None] > steps).sum(axis=1).tolist()

@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fillcurve.functions.segments import run_bounds
 from fillcurve.ml.model import LEAF, Model, Tree, size_runs
 from fillcurve.schema import FEATURES
 
@@ -35,3 +36,15 @@ def test_runs_give_the_results_of_single_rows(seed, splits, intervals):
 def test_a_run_ends_where_the_size_falls_or_another_feature_changes():
     x = np.array([[1, 7], [2, 7], [2, 7], [1, 7], [2, 8], [np.nan, 8], [3, 8]])
     assert size_runs(x).tolist() == [0, 3, 4, 5, 6, 7]
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 2**32), st.integers(0, 60), st.integers(0, 12))
+def test_a_run_is_cut_only_where_its_rows_part_ways(seed, splits, intervals):
+    rng = np.random.default_rng(seed)
+    x = np.repeat(rng.integers(9, size=(intervals, len(FEATURES)), dtype=np.int8), 20, axis=0)
+    x[:, 0] = np.sort(rng.integers(9, size=(intervals, 20))).ravel()
+    tree, rows = random_tree(rng, splits), np.arange(len(x))
+    bounds, leaves = tree.stretches_of_runs(x, rows, 20 * np.arange(intervals + 1), np.zeros(intervals, int))
+    assert np.repeat(leaves, np.diff(bounds)).tolist() == tree.leaves(x).tolist()
+    assert bounds.tolist() == run_bounds(rows // 20, tree.leaves(x)).tolist()
