@@ -8,7 +8,9 @@ import pytest
 from fillcurve.ml import adaboost, ensembles, trees
 from fillcurve.ml.blocks import unpack
 from fillcurve.ml.fitting import fit_on, full_settings
+from fillcurve.ml.matrices import feature_matrix
 from fillcurve.ml.search import score_grid
+from fillcurve.ml.splitting import BinMatrix
 from fillcurve.ml.training_set import Fit, TrainingSet
 from fillcurve.schema import FEATURES
 from tests.support import assert_same_rows, feature_frame, feature_rows
@@ -93,3 +95,11 @@ def test_rare_resample_counts_are_drawn_like_common_ones():
     steps = ensembles._POISSON_STEPS
     lots = np.concatenate([[0, 1], steps, np.nextafter(steps, 1)])
     assert ensembles._poisson_counts(lots).tolist() == (lots[:, None] > steps).sum(axis=1).tolist()
+
+
+def test_adaboost_weighs_only_the_rows_that_a_fit_learns_from(training):
+    fits = [Fit(full_settings("AB", {"loss": loss}), fold=fold) for fold in (0, 1) for loss in ("linear", "square")]
+    rows = unpack(training.binned().rows.toArrow()["block"])
+    draw = adaboost._Weigher(fits, training.scale, ()).sampler(rows, BinMatrix(feature_matrix(rows["bins"])))
+    for number, fit in enumerate(fits):
+        assert draw(np.array([number])).row.tolist() == np.flatnonzero(rows["fold"].to_numpy() != fit.fold).tolist()
