@@ -1,9 +1,12 @@
 """The shortcuts in summing and splitting leaves, against plain sums over their rows."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from fillcurve.ml.splitting import WIDTH, BinMatrix, Members, Tally, joined
+from fillcurve.ml import splitting
+from fillcurve.ml.splitting import WIDTH, BinMatrix, Buds, Members, Tally, grow_branches, joined
 from fillcurve.ml.training_set import BINS
 
 UNIT = 2**30
@@ -28,3 +31,21 @@ def test_histograms_hold_exactly_the_wanted_features(share):
     cell, *sums = joined(list(tally.histograms(tally.spans, wanted)))
     np.testing.assert_array_equal(cell, np.flatnonzero(expected[0]))
     np.testing.assert_array_equal(sums, expected.reshape(2, -1)[:, cell])
+
+
+@pytest.mark.parametrize("levels", [2, 4, BINS])
+@pytest.mark.parametrize("features", [25, WIDTH])
+def test_small_leaves_try_fewer_cells_and_make_the_same_splits(monkeypatch, levels, features):
+    buds = Buds(np.arange(2), np.arange(2, dtype=np.uint64), *(np.full(2, each) for each in (30, features, 1.0 * UNIT)))
+
+    def grown():
+        with mock.patch.object(splitting, "best_splits", wraps=splitting.best_splits) as tried:
+            grove = grow_branches(*intervals(2, 2, levels), buds)
+        return grove, sum(len(call.args[0].cell) for call in tried.call_args_list)
+
+    quick, fewer = grown()
+    monkeypatch.setattr(Tally, "without_repeats", lambda self, spans, wanted: wanted)
+    plain, cells = grown()
+    assert fewer < 0.9 * cells
+    for name in ("feature", "value", "children", "gain"):
+        np.testing.assert_array_equal(getattr(quick, name), getattr(plain, name))
