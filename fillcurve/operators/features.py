@@ -16,6 +16,7 @@ from fillcurve.functions.book import liquidity_proxy
 from fillcurve.functions.times import minute_number, minute_time
 from fillcurve.operators.cleaning import current_bars, valid_snapshots
 from fillcurve.operators.enrichment import delay_bars, match_book, with_book_measures
+from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.operators.pricing import bid_columns, book_from_totals, cost_curves, expand_scenarios, with_filled_sizes
 from fillcurve.operators.rolling import flag_session_open, is_session_open, rolling_session, rolling_time, slot_totals
 from fillcurve.operators.scaling import Scaler, Spread, fit_scaler, standardize
@@ -157,7 +158,8 @@ def _intervals(slots: DataFrame, book: DataFrame, bars: DataFrame, config: Confi
     anchored = trailing_at_anchors(slots, bars, config)
     if config.open_policy == "carry":
         anchored = _carry_open(anchored, slots, book, delay_bars(bars, config.bar_lag_hours))
-    return usable_intervals(anchored, first_anchors(slots, config), config)
+    # Spark takes the starts to be as many as the slots, and would shuffle all features before it learns better.
+    return usable_intervals(anchored, broadcast_if_small(first_anchors(slots, config)), config)
 
 
 def interval_features(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the feature and prediction jobs shuffle and store on the way to their results."""
 
+import re
 from unittest import mock
 
 import numpy as np
@@ -13,6 +14,7 @@ from fillcurve.operators import features
 from fillcurve.operators.scaling import Spread
 from fillcurve.plans.scoring import predict_from_ticks
 from fillcurve.schema import FEATURES, SCENARIO_KEY
+from fillcurve.sources import tables
 from fillcurve.sources.models import save_model
 from tests.support import assert_same_rows, feature_frame, feature_rows, physical_plan
 from tests.test_tree_walks import random_tree
@@ -23,6 +25,12 @@ def watch(monkeypatch, module, name):
     return getattr(module, name)
 
 
+def shuffle_keys(df):
+    """The columns of each shuffle in the plan."""
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*)\)", physical_plan(df))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
 @pytest.mark.parametrize(("kind", "deviation"), [("RF", 9e4), ("AB", 9e4), ("RF", 0.0)])
 def test_an_interval_is_scored_like_each_of_its_orders(spark, monkeypatch, kind, deviation):
     monkeypatch.setattr(scoring, "_WALKED_AT_ONCE", 70)
@@ -49,3 +57,13 @@ def test_a_linear_model_scores_the_feeds_without_storing_them_again(spark, small
     scored = runs.run(spark, "PREDICTION", paths).predictions
     assert stored.call_count == 0
     assert scored.where("y_pred = 3 + 2 * vol").count() == spark.read.csv(paths.predictions, header=True).count() > 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("labels", [True, False])
+def test_the_warm_up_is_trimmed_without_gathering_each_security(spark, small_dir, monkeypatch, labels):
+    stored = watch(monkeypatch, features, "materialize")
+    features.feature_intervals(*tables.feeds(spark, small_dir), labels=labels)
+    keys = shuffle_keys(stored.call_args.args[0])
+    assert ["symbol", "_chunk"] in keys
+    assert ["symbol"] not in keys
