@@ -17,7 +17,7 @@ from fillcurve.errors import ModelError
 from fillcurve.functions.segments import run_bounds
 from fillcurve.ml.blocks import GROUP_BLOCKS, fixed_rows, pack_by, unpack_each
 from fillcurve.ml.ensembles import in_original_units
-from fillcurve.ml.matrices import feature_matrix, flat_values
+from fillcurve.ml.matrices import flat_values
 from fillcurve.ml.model import LEAF, Model, Tree, side_by_side, weighted_median
 from fillcurve.ml.splitting import WIDTH, BinMatrix, fixed_point, fixed_point_unit
 from fillcurve.ml.training_set import (
@@ -56,6 +56,11 @@ class _Stage(NamedTuple):
     worst: np.ndarray
     scale: np.ndarray
 
+    def results(self, matrix: BinMatrix, row: np.ndarray, runs: np.ndarray, fit: np.ndarray) -> np.ndarray:
+        """The result for some rows, by the tree of the ``fit`` that each of their ``runs`` belongs to."""
+        bounds, leaves = matrix.walk(self.nodes, row, runs, self.root.take(fit))
+        return np.repeat(self.nodes.value.take(leaves), np.diff(bounds))
+
 
 class _Weigher:
     """The rows' weights: those stored with them, one per fit of their group, after the ``later`` stages."""
@@ -87,10 +92,9 @@ class _Weigher:
                 weight = np.ones(len(row))
             else:
                 weight = weights.take(row * self._places + self._place_in_group.take(each))
+            fit = fits.take(place.take(runs[:-1]))
             for stage in self._later:
-                roots = stage.root[fits].take(place.take(runs[:-1]))
-                bounds, leaves = stage.nodes.stretches_of_runs(matrix.bins, row, runs, roots)
-                error = np.abs(target - np.repeat(stage.nodes.value.take(leaves), np.diff(bounds)))
+                error = np.abs(target - stage.results(matrix, row, runs, fit))
                 loss = self.loss(np.minimum(error / stage.worst.take(each), 1), each)
                 weight *= stage.scale.take(each) * np.exp(stage.vote.take(each) * (loss - 1))
             return Sample(row, np.broadcast_to(each, len(row)), target, weight)
@@ -109,7 +113,7 @@ class _Weigher:
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in unpack_each(batches):
-                draw, groups = self.sampler(part, BinMatrix(feature_matrix(part["bins"]))), part["group"].to_numpy()
+                draw, groups = self.sampler(part, BinMatrix(part)), part["group"].to_numpy()
                 weights = np.zeros((len(part), self._places))
                 for fit in np.flatnonzero(self.group == groups[0]):
                     sample = draw(np.array([fit]))
@@ -253,9 +257,10 @@ def _validate_batch(training: TrainingSet, first: int, fits: Sequence[Fit], size
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in unpack_each(batches) for part in whole.to_batches(_VALIDATED_AT_ONCE)):
             row, fit = rows_of_groups(batch, groups)
-            left_out, bins = batch["fold"].to_numpy()[row] == folds[fit], feature_matrix(batch["bins"])
+            left_out, matrix = batch["fold"].to_numpy()[row] == folds[fit], BinMatrix(batch)
             row, fit = row[left_out], fit[left_out]
-            results = [stage.nodes.value.take(stage.nodes.leaves_from(bins, row, stage.root[fit])) for stage in stages]
+            runs = run_bounds(fit, matrix.runs.take(row))
+            results = [stage.results(matrix, row, runs, fit.take(runs[:-1])) for stage in stages]
             for size in sizes:
                 median = weighted_median(np.column_stack(results[:size]), votes[fit, :size])
                 outputs = low[groups[fit]] + span[groups[fit]] * median

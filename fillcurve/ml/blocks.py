@@ -10,7 +10,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from fillcurve.functions.segments import run_bounds
+from fillcurve.functions.segments import run_bounds, segment_numbers
+from fillcurve.ml.matrices import in_one_piece
 
 BLOCK_ROWS = 2**15
 GROUP_BLOCKS = "group long, block binary"
@@ -19,7 +20,12 @@ Rows = pa.RecordBatch | pa.Table
 
 
 def pack(rows: Rows) -> bytes:
-    """The rows as one block."""
+    """The rows as one block. A dictionary keeps only the entries that these rows use."""
+    for place, field in enumerate(rows.schema):
+        if pa.types.is_dictionary(field.type):
+            column = in_one_piece(rows[place])
+            bounds = run_bounds(entries := column.indices.to_numpy())
+            rows = rows.set_column(place, field, run_column(column.dictionary.take(entries.take(bounds[:-1])), bounds))
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write(rows)
@@ -61,3 +67,8 @@ def gathered(parts: Iterable[Rows], rows: int) -> Iterator[pa.Table]:
 def fixed_rows(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column of a block."""
     return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+
+
+def run_column(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A column of a block in which the rows between two bounds share one stored value."""
+    return pa.DictionaryArray.from_arrays(segment_numbers(np.diff(bounds)).astype(np.int32), values, safe=False)

@@ -155,7 +155,7 @@ class _Boosters:
         def copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             for batch in batches:
                 for fit, left_out, rows in zip(batch["fit"], batch["left_out"], unpack_each([batch])):
-                    seen, kept = rows["fold"].to_numpy() != left_out.as_py(), ("row_id", "label", "bins")
+                    seen, kept = rows["fold"].to_numpy() != left_out.as_py(), ("row_id", "label", "first", "shared")
                     added = {"group": pa.repeat(fit, len(rows)), "seen": seen, "target": scale.targets(rows)}
                     yield pa.table(added | {name: rows[name] for name in kept})
 

@@ -13,10 +13,16 @@ def feature_array() -> Column:
     return F.expr(f"array({', '.join(FEATURES)}) AS x")
 
 
+def in_one_piece(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The column as a single array, copied only if it comes in several."""
+    if isinstance(column, pa.Array):
+        return column
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of an array column laid end to end."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy(zero_copy_only=False)
+    return in_one_piece(lists).flatten().to_numpy(zero_copy_only=False)
 
 
 def feature_matrix(x: pa.Array | pa.ChunkedArray) -> np.ndarray:

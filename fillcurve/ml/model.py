@@ -52,13 +52,6 @@ class Tree(NamedTuple):
 
         A run travels as one until a split parts it.
         """
-        stretches, leaves = self.stretches_of_runs(x, rows, bounds, nodes)
-        return np.repeat(leaves, np.diff(stretches))
-
-    def stretches_of_runs(
-        self, x: np.ndarray, rows: np.ndarray, bounds: np.ndarray, nodes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of the stretches into which the splits cut the runs, and the leaf of each stretch."""
         x, reached, lengths = np.ascontiguousarray(x), nodes.astype(np.intp), np.diff(bounds)
         moving, offsets = np.arange(len(nodes)), rows.take(bounds[:-1]) * x.shape[1]
         highest = x.take(rows.take(bounds[1:] - 1) * x.shape[1])
@@ -71,18 +64,43 @@ class Tree(NamedTuple):
                 own, state = np.flatnonzero(together), (moving, offsets, highest, nodes, above)
                 moving, offsets, highest, nodes, above = (array.take(own) for array in state)
             nodes = self.children.take(2 * nodes + above).astype(np.intp)
-        if not len(parted := np.flatnonzero(self.feature.take(reached) != LEAF)):
-            return bounds, reached
-        # The two sides of a parted run go on as runs of their own.
-        starts, lengths, nodes = bounds.take(parted), lengths.take(parted), reached.take(parted)
-        rest, before = ranges(starts, lengths), bounds_of(lengths)
-        rows = rows.take(rest)
-        low = x.take(rows * x.shape[1]) <= np.repeat(self.value.take(nodes), lengths)
-        sides = np.append(np.column_stack([before[:-1], before[:-1] + segment_sums(low, before)]), len(rest))
-        stretches, leaves = self.stretches_of_runs(x, rows, sides, self.children[nodes].ravel())
-        starts = np.append(np.delete(bounds[:-1], parted), rest.take(stretches[:-1]))
+        leaves, parted = np.repeat(reached, lengths), np.flatnonzero(self.feature.take(reached) != LEAF)
+        rest = ranges(bounds.take(parted), lengths.take(parted))
+        leaves[rest] = self.leaves_from(x, rows.take(rest), leaves.take(rest))
+        return leaves
+
+    def stretches_of_runs(
+        self, x: np.ndarray, rows: np.ndarray, first: np.ndarray, bounds: np.ndarray, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the stretches into which the splits cut some runs, and the leaf of each stretch.
+
+        A run shares one of the ``rows`` of ``x``, except for the ``first`` feature, which rises between its ``bounds``.
+        It starts at its own node, and travels as one until a split parts it.
+        """
+        starts, ends, offsets, done = bounds[:-1], bounds[1:], rows * x.shape[1], []
+        while not (arrived := (features := self.feature.take(nodes)) == LEAF).all():
+            if arrived.any():
+                done.append((starts[arrived], nodes[arrived]))
+                inner, state = np.flatnonzero(~arrived), (starts, ends, offsets, nodes, features)
+                starts, ends, offsets, nodes, features = (array.take(inner) for array in state)
+            cuts = self.value.take(nodes)
+            above = x.take(offsets + features) > cuts
+            if not features.all():
+                own = np.flatnonzero(features == 0)
+                lowest, highest = (first.take(at) > cuts.take(own) for at in (starts.take(own), ends.take(own) - 1))
+                above[own], parted = lowest, own[lowest != highest]
+                lengths = ends.take(parted) - starts.take(parted)
+                low = first.take(ranges(starts.take(parted), lengths)) <= np.repeat(cuts.take(parted), lengths)
+                middles = starts.take(parted) + segment_sums(low, bounds_of(lengths))
+                starts, above = np.append(starts, middles), np.append(above, np.ones(len(parted), bool))
+                ends, offsets, nodes = (np.append(array, array.take(parted)) for array in (ends, offsets, nodes))
+                ends[parted] = middles
+            nodes = self.children.take(2 * nodes + above).astype(np.intp)
+        if not done and len(starts) == len(rows):
+            return bounds, nodes
+        starts, leaves = map(np.concatenate, zip(*done, (starts, nodes)))
         order = np.argsort(starts, kind="stable")
-        return np.append(starts.take(order), bounds[-1]), np.append(np.delete(reached, parted), leaves).take(order)
+        return np.append(starts.take(order), bounds[-1]), leaves.take(order)
 
     def _leaves_below(self, x: np.ndarray, node: int) -> np.ndarray:
         """Testing every row at every node is quicker, in a small tree, than following each row's own path."""

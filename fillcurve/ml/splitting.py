@@ -11,8 +11,10 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from fillcurve.functions.segments import bounds_of, ranges, run_bounds, segment_numbers
+from fillcurve.ml.blocks import Rows
+from fillcurve.ml.matrices import in_one_piece
 from fillcurve.ml.model import LEAF, Tree
-from fillcurve.ml.training_set import BINS
+from fillcurve.ml.training_set import BINS, PADDED_WIDTH
 from fillcurve.schema import FEATURES
 
 WIDTH = len(FEATURES)
@@ -22,7 +24,6 @@ _ROUNDING_STEPS = 4
 _ITEMS_AT_ONCE = 2**16
 # Every subset of this many spans has its own bit in a 64-bit number.
 _FEW_SPANS = 6
-_PADDED_WIDTH = -(-WIDTH // 8) * 8
 _BIN_BITS = BINS.bit_length() - 1
 
 
@@ -180,13 +181,21 @@ class BinMatrix:
     ``shared`` has the other features of each run.
     """
 
-    def __init__(self, bins: np.ndarray) -> None:
-        self.bins, self.first = np.ascontiguousarray(bins), bins[:, 0].copy()
-        words = [self.bins[:, at : at + 8].view(np.uint64)[:, 0] for at in (*range(1, WIDTH - 8, 8), WIDTH - 8)]
-        bounds = run_bounds(np.cumsum(np.diff(self.first, prepend=0) < 0), *words)
+    def __init__(self, rows: Rows) -> None:
+        self.first, shared = rows["first"].to_numpy(), in_one_piece(rows["shared"])
+        entries, changes = shared.indices.to_numpy(), np.ones(len(rows) + 1, bool)
+        changes[1:-1] = (entries[1:] != entries[:-1]) | (self.first[1:] < self.first[:-1])
+        bounds = np.flatnonzero(changes)
         self.runs = segment_numbers(np.diff(bounds))
-        self.shared = np.zeros((len(bounds) - 1, _PADDED_WIDTH), np.int8)
-        self.shared[:, 1:WIDTH] = self.bins[bounds[:-1], 1:]
+        values = shared.dictionary.take(entries.take(bounds[:-1]))
+        self.shared = np.frombuffer(values.buffers()[1], np.int8, len(values) * PADDED_WIDTH).reshape(-1, PADDED_WIDTH)
+
+    def walk(
+        self, nodes: Tree, row: np.ndarray, bounds: np.ndarray, roots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches and leaves of some rows, which ``bounds`` cuts into runs that each start at their own root."""
+        runs = self.runs.take(row.take(bounds[:-1]))
+        return nodes.stretches_of_runs(self.shared, runs, self.first.take(row), bounds, roots)
 
 
 class Members(NamedTuple):
@@ -303,7 +312,7 @@ class Tally:
         else:
             lengths = counts.take(spans.bud)
             places, features = ranges(place, lengths), np.nonzero(summed)[1]
-            bins = self._shared.take(np.repeat(spans.run * _PADDED_WIDTH, lengths) + features.take(places))
+            bins = self._shared.take(np.repeat(spans.run * PADDED_WIDTH, lengths) + features.take(places))
             cells = places * BINS + bins
         sizes, first_place = (spans.end - spans.start)[by_first], place[by_first]
         items = ranges(spans.start[by_first], sizes)
@@ -327,7 +336,7 @@ class Tally:
     def divide(self, spans: Spans, splits: Splits) -> Spans:
         """The spans of all low sides and then of all high ones, from spans that have their split in place of a bud."""
         feature, cut = splits.feature.take(spans.bud), splits.cut.take(spans.bud)
-        middle = np.where(self._shared.take(spans.run * _PADDED_WIDTH + feature) > cut, spans.start, spans.end)
+        middle = np.where(self._shared.take(spans.run * PADDED_WIDTH + feature) > cut, spans.start, spans.end)
         own = np.flatnonzero(feature == 0)
         found = np.searchsorted(self._keys, spans.run.take(own) * BINS + cut.take(own), "right")
         middle[own] = found.clip(spans.start.take(own), spans.end.take(own))

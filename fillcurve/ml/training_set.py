@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillcurve.functions.segments import ranges, run_bounds, segment_numbers
-from fillcurve.ml.blocks import BLOCK_ROWS, GROUP_BLOCKS, Rows, fixed_rows, gathered, pack_by
+from fillcurve.ml.blocks import BLOCK_ROWS, GROUP_BLOCKS, Rows, gathered, pack_by, run_column
 from fillcurve.ml.matrices import feature_array, feature_matrix
 from fillcurve.operators.ordering import number_rows
 from fillcurve.schema import FEATURES, PRICE_LABEL, TRAILING_NAMES
 from fillcurve.session import materialize
 
 BINS = 32
+# A row of bins fills whole 64-bit words.
+PADDED_WIDTH = -(-len(FEATURES) // 8) * 8
 NO_FOLD = -1
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 5_000, 500_000
 
@@ -49,7 +51,7 @@ class LabelScale(NamedTuple):
 
 
 class Binned(NamedTuple):
-    """Each group's rows in blocks, with ``bins`` for ``x``, and ``edges[group, feature]``, each bin's upper end."""
+    """Each group's rows in blocks, with ``bin_columns`` for ``x``; ``edges[group, feature]`` ends each bin."""
 
     rows: DataFrame
     edges: np.ndarray
@@ -101,7 +103,7 @@ class TrainingSet:
         with self._binning:
             if self._binned is None:
                 edges = _bin_edges(self._unsorted, len(self.counts))
-                self._binned = Binned(materialize(_binned_blocks(self._sorted, edges)), edges)
+                self._binned = Binned(materialize(_binned_blocks(self._sorted, edges, self.folds)), edges)
             return self._binned
 
 
@@ -152,7 +154,18 @@ def _bin_edges(rows: DataFrame, groups: int) -> np.ndarray:
     return np.where(halfway < above, halfway, below)
 
 
-def _binned_blocks(rows: DataFrame, edges: np.ndarray) -> DataFrame:
+def bin_columns(bins: np.ndarray) -> dict[str, pa.Array]:
+    """The bin of each row's ``first`` feature, and the others, which are stored once if they are ``shared``."""
+    changes = np.ones(len(bins) + 1, bool)
+    changes[1:-1] = (bins[1:, 1:] != bins[:-1, 1:]).any(axis=1)
+    bounds = np.flatnonzero(changes)
+    shared = np.zeros((len(bounds) - 1, PADDED_WIDTH), np.int8)
+    shared[:, 1 : len(FEATURES)] = bins[bounds[:-1], 1:]
+    values = pa.Array.from_buffers(pa.binary(PADDED_WIDTH), len(shared), [None, pa.py_buffer(shared)])
+    return {"first": pa.array(bins[:, 0]), "shared": run_column(values, bounds)}
+
+
+def _binned_blocks(rows: DataFrame, edges: np.ndarray, folds: int) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in gathered(batches, BLOCK_ROWS * 3 // 4):
             groups, x = part["group"].to_numpy(), feature_matrix(part["x"])
@@ -160,6 +173,8 @@ def _binned_blocks(rows: DataFrame, edges: np.ndarray) -> DataFrame:
             for start, end in zip(bounds[:-1], bounds[1:]):
                 for feature, cuts in enumerate(edges[groups[start]]):
                     bins[start:end, feature] = np.searchsorted(cuts, x[start:end, feature])
-            yield pack_by(part.drop_columns("x").append_column("bins", fixed_rows(bins)), "group", groups)
+            kept = {name: part[name] for name in ("group", "row_id", "label")}
+            kept["fold"] = part["fold"].to_numpy().astype(np.min_scalar_type(-folds))
+            yield pack_by(pa.table(kept | bin_columns(bins)), "group", groups)
 
     return rows.mapInArrow(convert, GROUP_BLOCKS)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 
 from fillcurve.functions.segments import bounds_of, ranges, run_bounds, segment_numbers
 from fillcurve.ml.blocks import BLOCK_ROWS, gathered, pack_by, unpack, unpack_each
-from fillcurve.ml.matrices import feature_matrix
 from fillcurve.ml.model import LEAF, Tree, side_by_side
 from fillcurve.ml.splitting import (
     WIDTH,
@@ -140,7 +139,7 @@ class _Reader:
     ) -> Iterator[tuple[pa.Table, BinMatrix]]:
         """The rows and bins in the blocks of those trees' groups, some ``rows`` at a time."""
         own = (batch.filter(np.isin(batch["group"].to_numpy(), self.group[trees])) for batch in batches)
-        return ((part, BinMatrix(feature_matrix(part["bins"]))) for part in gathered(unpack_each(own), rows))
+        return ((part, BinMatrix(part)) for part in gathered(unpack_each(own), rows))
 
     def stretches(
         self, rows: pa.Table, matrix: BinMatrix, nodes: Tree, trees: np.ndarray
@@ -150,7 +149,7 @@ class _Reader:
         for start, end in itertools.pairwise(run_bounds(self.bundle[trees])):
             sample = draw(trees[start:end])
             runs = run_bounds(sample.tree, matrix.runs.take(sample.row))
-            yield sample, *nodes.stretches_of_runs(matrix.bins, sample.row, runs, self.root[sample.tree[runs[:-1]]])
+            yield sample, *matrix.walk(nodes, sample.row, runs, self.root[sample.tree[runs[:-1]]])
 
     def samples(
         self, rows: pa.Table, matrix: BinMatrix, nodes: Tree, trees: np.ndarray
@@ -320,7 +319,7 @@ class Tops:
         return places // self._task_rows
 
     def _grow(self, task: int, rows: pa.Table) -> Harvest:
-        tops, matrix = self._grove, BinMatrix(feature_matrix(rows["bins"]))
+        tops, matrix = self._grove, BinMatrix(rows)
         trees = np.flatnonzero(self._reader.bundle == self._bundle_of_task[task])
         ((sample, leaves),) = self._reader.samples(rows, matrix, tops.nodes, trees)
         if not (own := self._tasks(rows, sample, leaves) == task).all():
@@ -333,7 +332,8 @@ class Tops:
             values, in_bud = tops.value[leaves[which]], bud[which] >= 0
             row, root = sample.row[which][in_bud], bud[which][in_bud]
             runs = run_bounds(root, matrix.runs.take(row))
-            values[in_bud] = grown.value[grown.nodes.leaves_of_runs(matrix.bins, row, runs, root[runs[:-1]])]
+            bounds, reached = matrix.walk(grown.nodes, row, runs, root[runs[:-1]])
+            values[in_bud] = np.repeat(grown.value.take(reached), np.diff(bounds))
             return values
 
         def branches() -> list[Branch]:

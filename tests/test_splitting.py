@@ -3,11 +3,12 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fillcurve.ml import splitting
 from fillcurve.ml.splitting import WIDTH, BinMatrix, Buds, Members, Tally, grow_branches, joined
-from fillcurve.ml.training_set import BINS
+from fillcurve.ml.training_set import BINS, bin_columns
 
 UNIT = 2**30
 
@@ -18,7 +19,8 @@ def intervals(seed, buds, levels=BINS):
     bins = np.repeat(rng.integers(levels, size=(120, WIDTH), dtype=np.int8), 4, axis=0)
     bins[:, 0] = np.sort(rng.integers(9, size=(120, 4))).ravel()
     count, target = rng.integers(1, 4, 480), np.repeat(rng.integers(UNIT, size=120), 4) + bins[:, 0] * np.int64(10**6)
-    return BinMatrix(bins), Members(np.arange(480), np.arange(480) // 4 % buds, count * UNIT, count * target)
+    matrix = BinMatrix(pa.table(bin_columns(bins)))
+    return matrix, Members(np.arange(480), np.arange(480) // 4 % buds, count * UNIT, count * target)
 
 
 @pytest.mark.parametrize("share", [0.1, 0.8, 1.0])
@@ -26,7 +28,8 @@ def test_histograms_hold_exactly_the_wanted_features(share):
     (matrix, members), wanted = intervals(0, 7), np.random.default_rng(1).random((7, WIDTH)) < share
     expected = np.zeros((2, 7, WIDTH, BINS), np.int64)
     for row, bud, *sums in zip(*members):
-        expected[:, bud, np.arange(WIDTH), matrix.bins[row]] += np.outer(sums, wanted[bud])
+        bins = [matrix.first[row], *matrix.shared[matrix.runs[row], 1:WIDTH]]
+        expected[:, bud, np.arange(WIDTH), bins] += np.outer(sums, wanted[bud])
     tally = Tally(matrix, members)
     cell, *sums = joined(list(tally.histograms(tally.spans, wanted)))
     np.testing.assert_array_equal(cell, np.flatnonzero(expected[0]))

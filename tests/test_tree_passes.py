@@ -3,12 +3,12 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fillcurve.ml import adaboost, ensembles, trees
-from fillcurve.ml.blocks import unpack
+from fillcurve.ml.blocks import pack, unpack
 from fillcurve.ml.fitting import fit_on, full_settings
-from fillcurve.ml.matrices import feature_matrix
 from fillcurve.ml.search import score_grid
 from fillcurve.ml.splitting import BinMatrix
 from fillcurve.ml.training_set import Fit, TrainingSet
@@ -87,7 +87,7 @@ def test_a_pass_takes_all_buds_of_few_trees(training, monkeypatch, passes):
 def test_boosting_stages_store_the_label_only_once(training):
     stages = ensembles._Boosters(training, [Fit(full_settings("GB", {}))]).stages(keep_trees=False)
     stored = unpack(next(stages).toArrow()["block"])
-    assert stored.column_names == ["group", "seen", "row_id", "label", "bins", "predicted"]
+    assert stored.column_names == ["group", "seen", "row_id", "label", "first", "shared", "predicted"]
     assert len(stored) == len(X)
 
 
@@ -100,6 +100,17 @@ def test_rare_resample_counts_are_drawn_like_common_ones():
 def test_adaboost_weighs_only_the_rows_that_a_fit_learns_from(training):
     fits = [Fit(full_settings("AB", {"loss": loss}), fold=fold) for fold in (0, 1) for loss in ("linear", "square")]
     rows = unpack(training.binned().rows.toArrow()["block"])
-    draw = adaboost._Weigher(fits, training.scale, ()).sampler(rows, BinMatrix(feature_matrix(rows["bins"])))
+    draw = adaboost._Weigher(fits, training.scale, ()).sampler(rows, BinMatrix(rows))
     for number, fit in enumerate(fits):
         assert draw(np.array([number])).row.tolist() == np.flatnonzero(rows["fold"].to_numpy() != fit.fold).tolist()
+
+
+def test_blocks_hold_an_intervals_bins_once_however_they_are_cut(training):
+    rows = unpack(training.binned().rows.toArrow()["block"])
+    assert rows.nbytes < 40 * len(X)
+    blocks = pa.array([pack(rows[:15]), pack(rows[15:])])
+    assert unpack(blocks[:1]).nbytes < 40 * 15
+    whole, rejoined = BinMatrix(rows), BinMatrix(unpack(blocks))
+    assert len(whole.shared) == 60
+    for name in ("first", "runs", "shared"):
+        np.testing.assert_array_equal(getattr(rejoined, name), getattr(whole, name))

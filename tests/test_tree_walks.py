@@ -45,6 +45,6 @@ def test_a_run_is_cut_only_where_its_rows_part_ways(seed, splits, intervals):
     x = np.repeat(rng.integers(9, size=(intervals, len(FEATURES)), dtype=np.int8), 20, axis=0)
     x[:, 0] = np.sort(rng.integers(9, size=(intervals, 20))).ravel()
     tree, rows = random_tree(rng, splits), np.arange(len(x))
-    bounds, leaves = tree.stretches_of_runs(x, rows, 20 * np.arange(intervals + 1), np.zeros(intervals, int))
+    bounds, leaves = tree.stretches_of_runs(x, rows[::20], x[:, 0], 20 * np.arange(intervals + 1), np.zeros(intervals, int))
     assert np.repeat(leaves, np.diff(bounds)).tolist() == tree.leaves(x).tolist()
     assert bounds.tolist() == run_bounds(rows // 20, tree.leaves(x)).tolist()
