@@ -15,7 +15,7 @@ from fillcurve.operators.cleaning import (
     scorable_rows,
     valid_snapshots,
 )
-from fillcurve.schema import HOUR_KEY, LABELS, PRICE_LABEL, SCENARIO_KEY
+from fillcurve.schema import HOUR_KEY, INTERVAL_KEY, LABELS, PRICE_LABEL, SCENARIO_KEY
 from fillcurve.sources.stored_table import StoredTable, daily_table
 
 
@@ -36,7 +36,7 @@ def merge_snapshots(path: str, load_id: str, book: DataFrame) -> StoredTable:
 
 def merge_features(path: str, load_id: str, features: DataFrame) -> StoredTable:
     """Keep one complete feature row per symbol, interval and order size: a labelled one, then the newest."""
-    table = daily_table(features.sparkSession, path, "time_interval")
+    table = daily_table(features.sparkSession, path, "time_interval", alike=INTERVAL_KEY)
     absent_labels = {name: F.lit(None).cast("double") for name in LABELS if name not in features.columns}
     rows = blank_non_finite(scorable_rows(features).withColumns(absent_labels), LABELS)
     table.upsert(load_id, rows, SCENARIO_KEY, [f"{PRICE_LABEL} IS NOT NULL", "row_id"])

@@ -31,12 +31,24 @@ _NO_LOADS = {"number": 0, "layers": {}}
 
 
 class StoredTable:
-    """The table at ``path``. ``day`` gives each row a date that depends on its key alone; without it, all share one."""
-
-    def __init__(self, spark: SparkSession, path: str, day: Column | None = None, max_layers: int = MAX_LAYERS) -> None:
+    """The table at ``path``. ``day`` gives each row a date that depends on its key alone; without it, all share one.
+
+    ``alike`` may name the part of the key within which rows repeat most of their values. Such rows are shuffled and
+    stored side by side, where they compress well.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        day: Column | None = None,
+        max_layers: int = MAX_LAYERS,
+        alike: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self._max_layers = max_layers
+        self._alike = alike
         self._is_whole = day is None
         self._partition = F.lit(_WHOLE) if day is None else day.cast("string")
         self._location = spark._jvm.org.apache.hadoop.fs.Path
@@ -59,7 +71,7 @@ class StoredTable:
         layered = {value for value in wanted if len(manifest["layers"][value]) > 1}
         rows = self._scan(manifest, wanted - layered, among)
         if layered:
-            rows = rows.unionByName(_merged(self._scan(manifest, layered, among), **manifest["rule"]))
+            rows = rows.unionByName(self._merge(self._scan(manifest, layered, among), manifest["rule"]))
         return rows.where("NOT _deleted").drop("_load", "_deleted")
 
     def live_folders(self) -> list[str]:
@@ -109,9 +121,12 @@ class StoredTable:
             layer = layer.unionByName(self._scan(last, compacted))
             last = {**last, "layers": {value: own for value, own in last["layers"].items() if value not in compacted}}
         if compacted or rule["how"] != "replace":
-            layer = _merged(layer, **rule).where(~(F.col("_deleted") & self._partition.isin(compacted)))
+            layer = self._merge(layer, rule).where(~(F.col("_deleted") & self._partition.isin(compacted)))
         self._store(load_id, layer, rule, last)
 
+    def _merge(self, layers: DataFrame, rule: dict) -> DataFrame:
+        return _merged(layers.repartition(*self._alike) if self._alike else layers, **rule)
+
     def _store(self, load_id: str, layer: DataFrame, rule: dict, last: dict) -> None:
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/data/{attempt}"
@@ -184,6 +199,6 @@ def _merged(layers: DataFrame, how: str, keys: Sequence[str], precedence: Sequen
     return layers.withColumn("_newest", newest).where("_load = _newest").drop("_newest")
 
 
-def daily_table(spark: SparkSession, path: str, time: Column | str) -> StoredTable:
+def daily_table(spark: SparkSession, path: str, time: Column | str, alike: Sequence[str] = ()) -> StoredTable:
     """A stored table with one partition per date of ``time``."""
-    return StoredTable(spark, path, F.to_date(time))
+    return StoredTable(spark, path, F.to_date(time), alike=alike)

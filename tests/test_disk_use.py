@@ -8,6 +8,7 @@ import pytest
 
 from fillcurve.config import Config
 from fillcurve.jobs import runs
+from fillcurve.jobs.upserts import merge_features
 from fillcurve.ml import scoring
 from fillcurve.ml.model import Model
 from fillcurve.operators import features
@@ -67,3 +68,13 @@ def test_the_warm_up_is_trimmed_without_gathering_each_security(spark, small_dir
     keys = shuffle_keys(stored.call_args.args[0])
     assert ["symbol", "_chunk"] in keys
     assert ["symbol"] not in keys
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_intervals_rows_stay_together_while_loads_are_merged(spark, tmp_path):
+    interval = feature_rows(np.ones((1, len(FEATURES))), [1.0])[0]
+    for load in range(2):
+        rows = [interval | {"row_id": 10 * load + size, "order_size": size} for size in range(load, 3)]
+        table = merge_features(str(tmp_path), str(load), feature_frame(spark, rows))
+    assert shuffle_keys(table.read()) == [["symbol", "time_interval"]]
+    assert sorted(table.read().select("order_size", "row_id").collect()) == [(0, 0), (1, 11), (2, 12)]
