@@ -18,6 +18,7 @@ from fillcurve.operators.features import (
     trailing_at_anchors,
     usable_intervals,
 )
+from fillcurve.operators.lookups import broadcast_if_small
 from fillcurve.schema import HORIZONS, HOUR_KEY
 from fillcurve.session import in_parallel, materialize
 from fillcurve.sources.stored_table import StoredTable, daily_table
@@ -86,9 +87,10 @@ class FeatureStore:
         history = revision.scope.selectExpr("symbol", earlier)
         dates = self.features.partitions_of(history)
         slots = self._slots.read(dates).withColumn("trade_date", F.to_date(minute_time("slot")))
-        slots, bars = slots.join(history.distinct(), _DAY_KEY, "left_semi"), self._bars.read(dates)
+        slots, bars = slots.join(broadcast_if_small(history.distinct()), _DAY_KEY, "left_semi"), self._bars.read(dates)
         features = usable_intervals(trailing_at_anchors(slots, bars, self.config), self._starts.read(), self.config)
-        return features.withColumn("trade_date", F.to_date("time_interval")).join(revision.scope, _DAY_KEY, "left_semi")
+        dated = features.withColumn("trade_date", F.to_date("time_interval"))
+        return dated.join(broadcast_if_small(revision.scope), _DAY_KEY, "left_semi")
 
 
 def _earliest_starts(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from fillcurve.ml.linear import linear_model, squared_loss_svr
 from fillcurve.ml.model import Model
 from fillcurve.ml.scoring import evaluate, predict
 from fillcurve.operators.cleaning import labelled_rows, scorable_rows
-from fillcurve.operators.features import feature_rows
-from fillcurve.operators.scaling import Scaler
-from fillcurve.schema import SCENARIO_KEY
+from fillcurve.operators.features import fan_out, scaled_sizes
+from fillcurve.operators.lookups import broadcast_if_small
+from fillcurve.operators.scaling import Scaler, standardize
+from fillcurve.schema import SCENARIO_KEY, TRAILING_NAMES
 from fillcurve.session import materialize
 from fillcurve.sources.models import bundle_frame
 from fillcurve.sources.stored_table import StoredTable, daily_table
@@ -40,8 +41,9 @@ def keep_predictions(
 
     def merge(load_id: str, new_book: DataFrame, new_bars: DataFrame) -> None:
         scope, dates = store.apply(load_id, new_book, new_bars)
-        revised = store.features.read(dates, among=scope)
-        scored = predict(feature_rows(revised, config, labels=False, scaler=scaler), model)
+        revised = store.features.read(dates, among=broadcast_if_small(scope))
+        by_size = predict(standardize(revised, TRAILING_NAMES, scaler), model, scaled_sizes(config, scaler))
+        scored = fan_out(by_size, config, False, scaler, "y_pred").withColumn("y_pred", F.expr("y_pred[order_size]"))
         rows = scored.select(*SCENARIO_KEY, "y_pred", F.to_date("time_interval").alias("trade_date"))
         predictions.replace(load_id, rows, scope)
 

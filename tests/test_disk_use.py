@@ -14,9 +14,11 @@ from fillcurve.ml.model import Model
 from fillcurve.operators import features
 from fillcurve.operators.scaling import Spread
 from fillcurve.plans.scoring import predict_from_ticks
+from fillcurve.plans.streams import stream_predict_from_ticks
 from fillcurve.schema import FEATURES, SCENARIO_KEY
 from fillcurve.sources import tables
 from fillcurve.sources.models import save_model
+from fillcurve.streaming import models
 from tests.support import assert_same_rows, feature_frame, feature_rows, physical_plan
 from tests.test_tree_walks import random_tree
 
@@ -78,3 +80,12 @@ def test_an_intervals_rows_stay_together_while_loads_are_merged(spark, tmp_path)
         table = merge_features(str(tmp_path), str(load), feature_frame(spark, rows))
     assert shuffle_keys(table.read()) == [["symbol", "time_interval"]]
     assert sorted(table.read().select("order_size", "row_id").collect()) == [(0, 0), (1, 11), (2, 12)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_stream_scores_revised_intervals_where_they_lie(spark, small_dir, monkeypatch):
+    scored = watch(monkeypatch, models, "predict")
+    stream_predict_from_ticks(spark, small_dir)
+    intervals = scored.call_args.args[0]
+    assert intervals.count() == intervals.select("symbol", "time_interval").distinct().count() > 0
+    assert "SortMergeJoin" not in physical_plan(intervals)
