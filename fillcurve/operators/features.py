@@ -63,24 +63,10 @@ def _measure_totals(book: DataFrame, minutes: int, also_sum: Sequence[str] = ())
     return slot_totals(snapshots, measures, minutes, also_sum=also_sum)
 
 
-def with_bar_measures(slots: DataFrame, bars: DataFrame, lag_hours: int = 0) -> DataFrame:
-    """Add the totals of what current bars supply: the liquidity proxy, and the imbalance if snapshots have none."""
-    hourly_imbalance = {} if f"{IMBALANCE}_sum" in slots.columns else {IMBALANCE: F.col(IMBALANCE)}
-    return _with_hourly_totals(slots, delay_bars(bars, lag_hours), {BAR_SPREAD: liquidity_proxy(), **hourly_imbalance})
-
-
-def _with_hourly_totals(slots: DataFrame, bars: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Add the sum and count of each measure of the hour's bar, whose value all snapshots of a slot share."""
-    values = [value.alias(f"_{name}") for name, value in measures.items()]
-    return (
-        slots.withColumn("_hour", F.expr("slot - pmod(slot, 60)"))
-        .join(bars.select("symbol", minute_number("hour_start").alias("_hour"), *values), ["symbol", "_hour"], "left")
-        .selectExpr(
-            *slots.columns,
-            *[f"_{name} * snapshots AS {name}_sum" for name in measures],
-            *[f"if(_{name} IS NULL, 0, snapshots) AS {name}_count" for name in measures],
-        )
-    )
+def bar_measures(slots: DataFrame, bars: DataFrame, lag_hours: int = 0) -> DataFrame:
+    """What current bars supply to each hour's slots: the liquidity proxy, and the imbalance if snapshots have none."""
+    hourly_imbalance = [] if f"{IMBALANCE}_sum" in slots.columns else [IMBALANCE]
+    return delay_bars(bars, lag_hours).select(*HOUR_KEY, liquidity_proxy().alias(BAR_SPREAD), *hourly_imbalance)
 
 
 def is_anchor(config: Config) -> Column:
@@ -100,8 +86,8 @@ def trim_warmup(slots: DataFrame, starts: DataFrame, minutes: int = WARMUP_MINUT
 
 def trailing_at_anchors(slots: DataFrame, bars: DataFrame, config: Config) -> DataFrame:
     """The 37 trailing features at the start of every anchored interval."""
-    totals = with_bar_measures(slots, bars, config.bar_lag_hours)
-    return rolling_time(totals, TRAILING, rows=slots.count()).where(is_anchor(config))
+    hourly = bar_measures(slots, bars, config.bar_lag_hours)
+    return rolling_time(slots, TRAILING, hourly=hourly).where(is_anchor(config))
 
 
 def usable_intervals(anchored: DataFrame, starts: DataFrame, config: Config, keep: Sequence[str] = ()) -> DataFrame:
@@ -140,15 +126,16 @@ def _carry_open(timed: DataFrame, slots: DataFrame, book: DataFrame, bars: DataF
 
 def rolling_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 37 trailing features at every quoted minute of the raw feeds."""
-    slots = with_bar_measures(_measure_totals(book, 1), current_bars(bars))
-    return _with_time(rolling_time(slots, TRAILING, rows=book.count()), "minute_ts", TRAILING_NAMES)
+    slots = _measure_totals(book, 1)
+    windows = rolling_time(slots, TRAILING, rows=book.count(), hourly=bar_measures(slots, current_bars(bars)))
+    return _with_time(windows, "minute_ts", TRAILING_NAMES)
 
 
 def session_features(book: DataFrame, bars: DataFrame) -> DataFrame:
     """The 15-minute and one-hour features at every quoted minute, reaching into the last session at the open."""
     bars = current_bars(bars)
     slots = materialize(_measure_totals(book, 1))
-    timed = rolling_time(with_bar_measures(slots, bars), SHORT_FEATURES, rows=slots.count())
+    timed = rolling_time(slots, SHORT_FEATURES, hourly=bar_measures(slots, bars))
     spans = {feature.suffix: feature.length for feature in SHORT_FEATURES}
     flagged = flag_session_open(_carry_open(timed, slots, book, bars), spans)
     return _with_time(flagged, "minute_ts", [f"open_{suffix}" for suffix in spans] + [f.name for f in SHORT_FEATURES])
@@ -243,11 +230,12 @@ def bar_look_ahead(book: DataFrame, bars: DataFrame, config: Config = DEFAULT_CO
     """The hourly spread feature from each snapshot's own, unfinished hour, beside that from the hour before."""
     bars = current_bars(bars)
     slots = slot_totals(valid_snapshots(book), [], slot_minutes(config))
-    for name, lag_hours in {"own_hour": 0, "lagged": 1}.items():
-        slots = _with_hourly_totals(slots, delay_bars(bars, lag_hours), {name: liquidity_proxy()})
+    own_hour = bars.select(*HOUR_KEY, liquidity_proxy().alias("own_hour"))
+    lagged = delay_bars(own_hour, 1).withColumnRenamed("own_hour", "lagged")
+    hourly = own_hour.unionByName(lagged, allowMissingColumns=True)
     features = trailing({"own_hour": "mean", "lagged": "mean"}, {"spread": HORIZONS["1h"]})
     columns = ["own_hour_spread", "lagged_spread", "own_hour_spread - lagged_spread AS look_ahead"]
-    windows = rolling_time(slots, features, rows=book.count())
+    windows = rolling_time(slots, features, rows=book.count(), hourly=hourly)
     return _with_time(windows.where(is_anchor(config)), "time_interval", columns)
 
 

@@ -58,13 +58,23 @@ def rolling_time(
     keys: Sequence[str] = SYMBOL_KEY,
     chunk_minutes: int = CHUNK_MINUTES,
     rows: int | None = None,
+    hourly: DataFrame | None = None,
 ) -> DataFrame:
     """Each feature over [slot - length, slot), null without values. The slots' step must divide every length.
 
     ``rows`` is about how many slots there are, if that is known more cheaply than by counting them. It sizes the tasks.
+    ``hourly`` holds further measures, which all snapshots of an hour share: one value each per key and ``hour_start``.
     """
     rows = slots.count() if rows is None else rows
-    return _trailing(slots, features, keys, "slot", chunk_minutes, rows, keep=["slot", "anchors"], need_all=False)
+    copies = _copy_to_chunks(slots, "slot", chunk_minutes, _reach(features))
+    if hourly is None:
+        chunks = _gather_chunks(copies, keys, rows)
+    else:
+        hours = hourly.dropna(subset=list(keys)).withColumn("slot", minute_number("hour_start")).drop("hour_start")
+        # An hour is needed wherever its last minute is.
+        hour_copies = _copy_to_chunks(hours, "slot", chunk_minutes, _reach(features) + 59)
+        chunks = _gather_with_hours(copies, hour_copies, keys, rows + hours.count())
+    return _trailing(chunks, features, keys, "slot", chunk_minutes, keep=["slot", "anchors"], need_all=False)
 
 
 def rolling_rows(
@@ -82,31 +92,62 @@ def rolling_rows(
         *[f"{name} AS {name}_sum" for name in measures],
         *[f"int({name} IS NOT NULL) AS {name}_count" for name in measures],
     )
-    return _trailing(totals, features, keys, "_position", chunk_rows, numbered.count(), keep=order, need_all=True)
+    chunks = _gather_chunks(_copy_to_chunks(totals, "_position", chunk_rows, _reach(features)), keys, numbered.count())
+    return _trailing(chunks, features, keys, "_position", chunk_rows, keep=order, need_all=True)
 
 
 def _measures(features: Sequence[Trailing]) -> list[str]:
     return list(dict.fromkeys(feature.measure for feature in features))
 
 
+def _reach(features: Sequence[Trailing]) -> int:
+    return max(feature.length for feature in features)
+
+
+def _copy_to_chunks(df: DataFrame, position: str, chunk_length: int, reach: int) -> DataFrame:
+    """Each row once for its own ``_chunk``, and once for every later one that starts within ``reach``."""
+    own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
+    return df.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
+
+
+def _gather_chunks(copies: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    # A task holds its ever wider rows in several sorts at once, which their shuffled bytes give no hint of.
+    busy_cores = min(copies.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return copies.repartition(max(2, busy_cores, math.ceil(rows / MAX_TASK_ROWS)), *keys, "_chunk")
+
+
+def _gather_with_hours(slots: DataFrame, hours: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Gather the chunks, and add to each slot the sum and count of every measure of its hour.
+
+    The hours travel in the same shuffle. A join would move all slots once more when hours are too many to broadcast.
+    """
+    measures = [name for name in hours.columns if name not in slots.columns]
+    hour = f"PARTITION BY {', '.join([*keys, '_chunk', '_hour'])}"
+    return (
+        _gather_chunks(slots.unionByName(hours, allowMissingColumns=True), keys, rows)
+        .withColumn("_hour", F.expr("slot - pmod(slot, 60)"))
+        .selectExpr(*slots.columns, *[f"max({name}) OVER ({hour}) AS _{name}" for name in measures])
+        .where("snapshots IS NOT NULL")
+        .selectExpr(
+            *slots.columns,
+            *[f"_{name} * snapshots AS {name}_sum" for name in measures],
+            *[f"if(_{name} IS NULL, 0, snapshots) AS {name}_count" for name in measures],
+        )
+    )
+
+
 def _trailing(
-    totals: DataFrame,
+    chunks: DataFrame,
     features: Sequence[Trailing],
     keys: Sequence[str],
     position: str,
     chunk_length: int,
-    rows: int,
     keep: Sequence[str],
     need_all: bool,
 ) -> DataFrame:
-    """The features over [position - length, position), from rows with a distinct position and measure totals."""
-    reach = max(feature.length for feature in features)
-    own_chunk, last_chunk = (f"floor(({position} + {ahead}) / {chunk_length})" for ahead in (0, reach))
+    """The features over [position - length, position), from gathered chunks of totals with distinct positions."""
     chunk = f"PARTITION BY {', '.join([*keys, '_chunk'])}"
     long = [feature for feature in features if feature.length > LONGEST_SLIDING_FRAME]
-    # A task holds its ever wider rows in several sorts at once, which their shuffled bytes give no hint of.
-    busy_cores = min(totals.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
-    tasks = max(2, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
 
     def in_block(feature: Trailing, direction: str, until: str) -> str:
         frame = f"ORDER BY {position} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
@@ -139,16 +180,14 @@ def _trailing(
         return feature_sql(feature, total, count, length if need_all else 1)
 
     return (
-        totals.selectExpr("*", f"explode(sequence({own_chunk}, {last_chunk})) AS _chunk")
-        .repartition(tasks, *keys, "_chunk")
-        .selectExpr("*", *dict.fromkeys(f"floor({position} / {f.length}) AS _block_{f.length}" for f in long))
+        chunks.selectExpr("*", *dict.fromkeys(f"floor({position} / {f.length}) AS _block_{f.length}" for f in long))
         .selectExpr(
             "*",
             *[f"{in_block(feature, 'ASC', '1 PRECEDING')} AS _start_{feature.name}" for feature in long],
             *[f"{in_block(feature, 'DESC', 'CURRENT ROW')} AS _rest_{feature.name}" for feature in long],
         )
         .selectExpr("*", *dict.fromkeys(part for feature in features for part in parts_of(feature)))
-        .where(f"_chunk = {own_chunk}")
+        .where(f"_chunk = floor({position} / {chunk_length})")
         .selectExpr(*keys, *keep, *map(value_of, features))
     )
 

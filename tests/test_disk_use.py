@@ -12,14 +12,26 @@ from fillcurve.jobs.upserts import merge_features
 from fillcurve.ml import scoring
 from fillcurve.ml.model import Model
 from fillcurve.operators import features
+from fillcurve.operators.cleaning import current_bars
 from fillcurve.operators.scaling import Spread
 from fillcurve.plans.scoring import predict_from_ticks
 from fillcurve.plans.streams import stream_predict_from_ticks
-from fillcurve.schema import FEATURES, SCENARIO_KEY
+from fillcurve.schema import BAR_SPREAD, FEATURES, SCENARIO_KEY
+from fillcurve.session import materialize
 from fillcurve.sources import tables
 from fillcurve.sources.models import save_model
 from fillcurve.streaming import models
-from tests.support import assert_same_rows, feature_frame, feature_rows, physical_plan
+from tests.support import (
+    assert_same_rows,
+    at,
+    bar,
+    bar_frame,
+    book_frame,
+    feature_frame,
+    feature_rows,
+    physical_plan,
+    snapshot,
+)
 from tests.test_tree_walks import random_tree
 
 
@@ -72,6 +84,17 @@ def test_the_warm_up_is_trimmed_without_gathering_each_security(spark, small_dir
     assert ["symbol"] not in keys
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_slots_meet_their_bars_in_the_shuffle_that_the_windows_need(spark):
+    times = [at("2024-03-11 09:00"), at("2024-03-11 09:05")]
+    book = book_frame(spark, [snapshot(number, "AAA", time) for number, time in enumerate(times)])
+    slots = materialize(features.feature_slots(book, Config()))
+    bars = materialize(current_bars(bar_frame(spark, [bar(0, "AAA", times[0])])))
+    anchored = features.trailing_at_anchors(slots, bars, Config())
+    assert shuffle_keys(anchored) == [["symbol", "_chunk"]]
+    assert [row[f"{BAR_SPREAD}_1h"] for row in anchored.orderBy("slot").collect()] == [None, 0.0025]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_intervals_rows_stay_together_while_loads_are_merged(spark, tmp_path):
     interval = feature_rows(np.ones((1, len(FEATURES))), [1.0])[0]

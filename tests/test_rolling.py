@@ -114,3 +114,22 @@ def test_more_rows_give_more_window_tasks_instead_of_larger_ones(spark, monkeypa
         tasks = windows.selectExpr("x_5", "spark_partition_id() AS task").toPandas().task
         assert len(tasks) == count
         assert tasks.value_counts().max() <= 500
+
+
+@pytest.mark.parametrize("chunk_minutes", [47, 120, rolling.CHUNK_MINUTES])
+def test_an_hourly_value_counts_once_per_snapshot_wherever_chunks_end(spark, chunk_minutes):
+    first_hour, minutes = dt.datetime(2024, 3, 11, 9), [*range(0, 300, 7), 14, 14, 60, 119]
+    values = {("A", 0): 2.0, ("A", 1): -3.0, ("A", 2): None, ("A", 4): 5.0, ("A", 6): 7.0, ("B", 1): 11.0}
+    quotes = [(symbol, minute) for symbol in ("A", "B", None) for minute in minutes]
+    rows = [(n, symbol, first_hour + dt.timedelta(minutes=minute), 1.0) for n, (symbol, minute) in enumerate(quotes)]
+    hours = [(symbol, first_hour + dt.timedelta(hours=hour), value) for (symbol, hour), value in values.items()]
+    strays = [(None, first_hour, 13.0), ("C", first_hour, 17.0), ("A", None, 19.0)]
+    hourly = small_frame(spark, hours + strays, "symbol string, hour_start timestamp_ntz, y double")
+    slots, features = slot_totals(small_frame(spark, rows, SERIES), [], 1), [Trailing("y", "sum", 70, "70")]
+    windows = rolling_time(slots, features, chunk_minutes=chunk_minutes, hourly=hourly).collect()
+    assert len(windows) == len(set(quotes))
+    first_slot = min(row.slot for row in windows)
+    for row in windows:
+        earlier = [minute for minute in minutes if 0 < row.slot - first_slot - minute <= 70]
+        known = [value for minute in earlier if (value := values.get((row.symbol, minute // 60))) is not None]
+        assert row.y_70 == (sum(known) if known else None)
